@@ -1,0 +1 @@
+"""Small numpy helpers that run inside tasks, on pieces whose size Spark has bounded."""

@@ -1,0 +1,113 @@
+"""Trailing-window statistics over many series laid end to end in one array.
+
+Spark evaluates a sliding frame anew for every row, so its cost grows with the frame's width. Here
+the summaries of adjacent spans are merged into spans of twice the length, which takes about
+log2(width) passes. Moments merge by the pairwise update of Chan, Golub and LeVeque (1979). It never
+subtracts large sums, so a constant window has a spread of exactly zero, and a result depends on
+nothing outside its own window.
+
+`age` is each row's position in its series, from 0. NaN stands for null.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+Summary = tuple[np.ndarray, ...]
+Merge = Callable[[Summary, Summary, int, int], Summary]
+
+
+def ages(starts: np.ndarray) -> np.ndarray:
+    """Each row's position in its series, given which rows start one."""
+    position = np.arange(len(starts))
+    return position - np.maximum.accumulate(np.where(starts, position, 0))
+
+
+def fold(rows: Summary, width: int, merge: Merge, age: np.ndarray | None = None) -> Summary:
+    """Summarise the `width` rows that end at each row, given the summary of each row alone.
+
+    `merge(older, newer, older_span, newer_span)` joins adjacent spans; zeros summarise no rows.
+    With `age`, windows stop at the start of their series. Without it only full windows are valid.
+    """
+    total, span = rows, 1
+    for bit in f"{width:b}"[1:]:
+        total = merge(_earlier(total, span, age), total, span, span)
+        span *= 2
+        if bit == "1":
+            total = merge(_earlier(rows, span, age), total, 1, span)
+            span += 1
+    return total
+
+
+def _earlier(summary: Summary, steps: int, age: np.ndarray | None) -> Summary:
+    shifted = tuple(np.concatenate([np.zeros_like(part[:steps]), part[:-steps]]) for part in summary)
+    if age is not None:
+        before_start = np.flatnonzero(age < steps)
+        for part in shifted:
+            part[before_start] = 0
+    return shifted
+
+
+def sums(columns: Summary, age: np.ndarray, width: int, decay: float = 1.0) -> Summary:
+    """Sums over up to `width` rows, in which the row k places back weighs `decay ** k`."""
+
+    def add(older: Summary, newer: Summary, _: int, newer_span: int) -> Summary:
+        return tuple(old * decay**newer_span + new for old, new in zip(older, newer))
+
+    return fold(columns, width, add, age)
+
+
+def mean_and_deviation(values: np.ndarray, age: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample standard deviation of the known values among up to `width` rows."""
+    known = ~np.isnan(values)
+    rows = known.astype(float), np.where(known, values, 0.0), np.zeros(len(values))
+    count, mean, squares = fold(rows, width, _merge_moments, age)
+    variance = np.where(count > 1, squares / np.maximum(count - 1, 1), np.nan)
+    return np.where(count > 0, mean, np.nan), np.sqrt(variance)
+
+
+def _merge_moments(older: Summary, newer: Summary, *_: int) -> Summary:
+    (old_count, old_mean, old_squares), (new_count, new_mean, new_squares) = older, newer
+    count = old_count + new_count
+    gap = new_mean - old_mean
+    step = gap * (new_count / np.maximum(count, 1))
+    return count, old_mean + step, old_squares + new_squares + gap * step * old_count
+
+
+def co_moments(x: np.ndarray, y: np.ndarray, width: int) -> Summary:
+    """The sums of squares of x and of y and of their products, about their means, in full windows."""
+    zeros = np.zeros(len(x))
+    return fold((x, y, zeros, zeros, zeros), width, _merge_co_moments)[2:]
+
+
+def _merge_co_moments(older: Summary, newer: Summary, older_span: int, newer_span: int) -> Summary:
+    (old_x, old_y, old_xx, old_yy, old_xy), (new_x, new_y, new_xx, new_yy, new_xy) = older, newer
+    share = newer_span / (older_span + newer_span)
+    gap_x, gap_y = new_x - old_x, new_y - old_y
+    pull_x, pull_y = gap_x * (share * older_span), gap_y * (share * older_span)
+    return (
+        gap_x * share + old_x,
+        gap_y * share + old_y,
+        gap_x * pull_x + old_xx + new_xx,
+        gap_y * pull_y + old_yy + new_yy,
+        gap_x * pull_y + old_xy + new_xy,
+    )
+
+
+def series_co_moments(x: np.ndarray, y: np.ndarray, first: np.ndarray) -> Summary:
+    """The row count and the same three sums for each whole series, given where each starts."""
+    count = np.diff(first, append=len(x))
+    # Measuring from a series' first value keeps the sums small, and exactly zero if it is constant.
+    x, y = x - np.repeat(x[first], count), y - np.repeat(y[first], count)
+    sx, sy, xx, yy, xy = (np.add.reduceat(terms, first) for terms in (x, y, x * x, y * y, x * y))
+    return count, xx - sx * sx / count, yy - sy * sy / count, xy - sx * sy / count
+
+
+def pearson(xx: np.ndarray, yy: np.ndarray, xy: np.ndarray) -> np.ndarray:
+    """Correlation from sums of squares and products; NaN where either side has no spread."""
+    return ratio(xy, np.sqrt(xx * yy))
+
+
+def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    """The quotient, or NaN where the denominator is zero."""
+    return np.divide(numerator, denominator, out=np.full(len(numerator), np.nan), where=denominator != 0)

@@ -1,0 +1,72 @@
+"""Lining up the returns of the pairs in one tile."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from lockstep.kernels import sliding
+
+
+class Aligned(NamedTuple):
+    """The days on which both tickers of a pair have a return: pair after pair, each in day order."""
+
+    pair: np.ndarray
+    day: np.ndarray
+    age: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+
+    def last_in(self, period: np.ndarray) -> np.ndarray:
+        """Which rows are their pair's last with that value of `period`."""
+        last = np.ones(len(self.pair), bool)
+        last[:-1] = (self.age[1:] == 0) | (period[1:] != period[:-1])
+        return last
+
+    def leading_to(self, wanted: np.ndarray, reach: int) -> tuple["Aligned", np.ndarray]:
+        """Only the wanted rows and the `reach` rows before each, and which of those are wanted."""
+        if wanted.all():
+            return self, wanted
+        n_before = np.concatenate([[0], np.cumsum(wanted)])
+        ahead = np.minimum(np.arange(len(wanted)) + reach + 1, len(wanted))
+        needed = n_before[ahead] > n_before[:-1]
+        return Aligned(*(column[needed] for column in self)), wanted[needed]
+
+
+class Tile:
+    """A few hundred pairs, and the returns of their tickers as a grid of tickers by days."""
+
+    def __init__(self, seats: pa.Table):
+        tickers = seats["ticker"].combine_chunks()
+        pairs = pa.Table.from_struct_array(seats["pairs"].combine_chunks().flatten())
+        self.pairs = pairs.filter(pc.is_in(pairs["ticker_b"], tickers))
+        self._a = pc.index_in(self.pairs["ticker_a"], tickers).to_numpy()
+        self._b = pc.index_in(self.pairs["ticker_b"], tickers).to_numpy()
+
+        days = seats["days"].combine_chunks()
+        self._days, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
+        self._grid = np.full((len(seats), len(self._days)), np.nan)
+        self._grid[days.value_parent_indices(), column] = pc.list_flatten(seats["returns"]).to_numpy()
+
+    def align(self, lag: int = 0) -> Aligned:
+        """Match each return of a pair's ticker_a with that of its ticker_b `lag` days later."""
+        later = self._shifted(lag) if lag else self._grid
+        pair, column = np.nonzero((~np.isnan(self._grid))[self._a] & (~np.isnan(later))[self._b])
+        age = sliding.ages(np.diff(pair, prepend=-1) > 0)
+        x, y = self._grid[self._a[pair], column], later[self._b[pair], column]
+        return Aligned(pair, self._days[column], age, x, y)
+
+    def _shifted(self, lag: int) -> np.ndarray:
+        column = np.minimum(np.searchsorted(self._days, self._days + lag), len(self._days) - 1)
+        return np.where(self._days[column] == self._days + lag, self._grid[:, column], np.nan)
+
+    def pack(self, pair: np.ndarray, columns: list[np.ndarray], fields: pa.StructType) -> pa.Table:
+        """The pairs, each with the list of its result rows. `pair` ascends and names each row's pair."""
+        arrays = [
+            pa.array(np.broadcast_to(column, len(pair)), from_pandas=True).cast(field.type)
+            for column, field in zip(columns, fields)
+        ]
+        bounds = np.searchsorted(pair, np.arange(len(self.pairs) + 1)).astype(np.int32)
+        results = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(arrays, fields=list(fields)))
+        return self.pairs.append_column("results", results)
