@@ -27,10 +27,13 @@ class Settings:
         baseline_lookback: The rows in an asset's baseline, today excluded.
         signal_threshold: The z-score from which an asset signals contagion, or decoupling if negative.
         bounds_tolerance: How far outside [-1, 1] a correlation may lie and still pass its check.
+        train_until: The last day whose outcome the stress forecast may learn from.
         source_format: The file format of the source tables.
         warehouse: The folder of stored tables. Without it a job stores into a new scratch folder.
         from_marts: Whether reports read the warehouse's marts instead of deriving them from prices.
         inbox: The folder that a stream watches. Without it the source table is replayed.
+        poll_seconds: How often a stream looks into its inbox. Without it, it stops once it has caught up.
+        batch_bytes: About the most that a stream reads in one batch.
         replay_batches: The number of deliveries that a replayed table is cut into.
     """
 
@@ -46,10 +49,13 @@ class Settings:
     baseline_lookback: int = 60
     signal_threshold: float = 1.5
     bounds_tolerance: float = 0.0001
+    train_until: date = date(2025, 3, 31)
     source_format: str = "parquet"
     warehouse: str | None = None
     from_marts: bool = False
     inbox: str | None = None
+    poll_seconds: int | None = None
+    batch_bytes: int = 64 * 2**30
     replay_batches: int = 3
 
     def __post_init__(self) -> None:
@@ -59,6 +65,8 @@ class Settings:
             raise ValueError("lookbacks and replay_batches must be at least 1")
         if (self.from_marts or self.inbox) and not self.warehouse:
             raise ValueError("from_marts and inbox need a warehouse")
+        if self.poll_seconds and not self.inbox:
+            raise ValueError("poll_seconds needs an inbox")
 
     def with_window(self, window_days: int | None = None) -> "Settings":
         """These settings for a job that needs a single window, by default the report window."""

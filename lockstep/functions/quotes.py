@@ -25,17 +25,17 @@ def local_trade_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
 
 
-def zoned_trade_date(utc_time: Column, zone: Column) -> Column:
-    """The local date of a zone-less UTC timestamp, or null unless `zone` is an exact IANA name."""
-    listed = F.contains(F.lit(_zone_list()), F.concat(F.lit(" "), zone, F.lit(" ")))
+def zoned_trade_date(utc_time: str, zone: str) -> Column:
+    """The local date of a column of zone-less UTC timestamps; null unless `zone` holds an exact IANA name."""
+    listed = F.expr(f"{zone} IN ({_zone_names()})")
     # Python may list a name that the JVM lacks, and converting to it would fail the whole job.
-    convertible = F.try_make_timestamp(*[F.lit(1)] * 6, zone).isNotNull()
-    return F.when(listed & convertible, F.convert_timezone(F.lit("UTC"), zone, utc_time).cast("date"))
+    convertible = F.expr(f"try_make_timestamp(2000, 1, 1, 0, 0, 0, {zone}) IS NOT NULL")
+    return F.when(listed & convertible, F.convert_timezone(F.lit("UTC"), F.col(zone), utc_time).cast("date"))
 
 
 @cache
-def _zone_list() -> str:
-    return f" {' '.join(sorted(zoneinfo.available_timezones()))} "
+def _zone_names() -> str:
+    return ", ".join(f"'{name}'" for name in sorted(zoneinfo.available_timezones()))
 
 
 def iso_date(day: Column) -> Column:

@@ -6,17 +6,27 @@ from pyspark.sql import functions as F
 from lockstep.config import DEFAULTS
 
 # Correlations that deviate by less than this differ only in floating-point noise.
-FLAT_DEVIATION = 1e-13
+FLAT_DEVIATION = 1e-12
+
+# The raw sums of a constant series cancel only up to their last bits, so this share of them is no spread.
+FLAT_SHARE = 1e-12
+
+
+def spread_from_moments(n: Column, total: Column, squares: Column) -> Column:
+    """n squared times the variance; null for a constant series."""
+    spread = n * squares - total * total
+    return F.when(spread > FLAT_SHARE * n * squares, spread)
 
 
 def pearson_from_moments(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    """Pearson correlation from raw sums; null if either side is constant.
+    """Pearson correlation from raw sums; null if either side is constant."""
+    spreads = spread_from_moments(n, sx, sxx) * spread_from_moments(n, sy, syy)
+    return F.try_divide(n * sxy - sx * sy, F.sqrt(spreads))
+
 
-    The raw sums of a constant series cancel only up to their last bits, so that much counts as zero.
-    """
-    spread_x, spread_y = n * sxx - sx * sx, n * syy - sy * sy
-    both_vary = (spread_x > 1e-13 * n * sxx) & (spread_y > 1e-13 * n * syy)
-    return F.when(both_vary, F.try_divide(n * sxy - sx * sy, F.sqrt(spread_x * spread_y)))
+def slope_from_moments(n: Column, sx: Column, sy: Column, syy: Column, sxy: Column) -> Column:
+    """How far x moves with each unit of y, from raw sums; null if y is constant."""
+    return F.try_divide(n * sxy - sx * sy, spread_from_moments(n, sy, syy))
 
 
 def zscore(value: Column, mean: Column, deviation: Column) -> Column:

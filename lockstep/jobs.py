@@ -5,9 +5,40 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lockstep.plans import audits, builds, dashboard, hedging, loading, measures, models, stress
+from lockstep.plans import (
+    audits,
+    builds,
+    dashboard,
+    hedging,
+    learning,
+    loading,
+    market_wide,
+    measures,
+    models,
+    networks,
+    steps,
+    stress,
+    updates,
+)
+from lockstep.streaming import downloads, live_feed
 
-MODULES = (loading, models, builds, dashboard, stress, hedging, measures, audits)
+MODULES = (
+    loading,
+    models,
+    builds,
+    updates,
+    downloads,
+    live_feed,
+    dashboard,
+    stress,
+    hedging,
+    measures,
+    market_wide,
+    networks,
+    learning,
+    audits,
+    steps,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -1,146 +1,158 @@
 """Correlations of pairs over trailing windows.
 
-A window counts a pair's common rows, not days. A correlation is null, and its row stays, where
-either side is constant. `pairs` come from `lockstep.operators.pairs`; their columns are kept.
+A window counts a pair's common rows, not days. A correlation is null, and its row stays, where either
+side is constant. `paired` has a `price_date`, both tickers, `return_a` and `return_b`; its other
+columns are kept. If it comes from `pair_returns`, nothing here shuffles.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.labels import corr_key
-from lockstep.kernels import sliding
-from lockstep.kernels.tiles import Aligned, Tile
-from lockstep.operators.pairs import PAIR, TileResults, map_tiles
-from lockstep.operators.returns import pack_returns
-from lockstep.operators.series import extend_series
+from lockstep.functions.signals import pearson_from_moments, slope_from_moments
+from lockstep.operators.pairs import PAIR, pair_histories, series_keys
+from lockstep.operators.series import by_date, last_rows, month_end_rows, rows_leading_to
+from lockstep.operators.trailing import in_two_parts, stack_windows, trailing_sums
 
-DateChoice = Callable[[Tile, Aligned], np.ndarray]
+_SUMS = {"sx": "return_a", "sy": "return_b"}
+_PRODUCTS = {"sxx": "return_a * return_a", "syy": "return_b * return_b", "sxy": "return_a * return_b"}
+MOMENTS = ["n", *_SUMS, *_PRODUCTS]
 
+# About the smallest weight that can still multiply a squared return in a double.
+_LEAST_WEIGHT = 1e-270
 
-def every_date(_: Tile, rows: Aligned) -> np.ndarray:
-    """Choose all of a pair's dates."""
-    return np.ones(len(rows.day), bool)
 
+def moments_by_window(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """The moments of all windows side by side, as `n_30`, `sx_30` and so on."""
+    # Returns add up to the log of a price ratio, which stays small. Only their products pile up.
+    terms = {name: [term] for name, term in _SUMS.items()}
+    terms |= {name: in_two_parts(term) for name, term in _PRODUCTS.items()}
+    return trailing_sums(paired, series_keys(paired), terms, windows).drop("return_a", "return_b")
 
-def last_date(_: Tile, rows: Aligned) -> np.ndarray:
-    """Choose a pair's last date."""
-    return rows.last_in(rows.pair)
 
+def rolling_moments(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """The row count and the sums of x, y, x*x, y*y and x*y of each window, partial ones included."""
+    return stack_windows(moments_by_window(paired, windows), windows)
 
-def month_ends(_: Tile, rows: Aligned) -> np.ndarray:
-    """Choose a pair's last date in each month."""
-    return rows.last_in(rows.day.astype("datetime64[D]").astype("datetime64[M]"))
 
+def full_windows_only(moments: DataFrame) -> DataFrame:
+    """Drop the partial windows at the start of each series."""
+    return moments.where("n = window_days")
 
-def dates_since(tile: Tile, rows: Aligned) -> np.ndarray:
-    """Choose the dates from the pair's own `since` column on."""
-    return rows.day >= tile.pairs["since"].cast("int32").to_numpy()[rows.pair]
 
+def _pearson(suffix: str = "") -> Column:
+    return pearson_from_moments(*(F.col(name + suffix) for name in MOMENTS))
 
-def rolling_correlations(
-    returns: DataFrame,
-    pairs: DataFrame,
-    windows: Sequence[int] = DEFAULTS.windows,
-    ending_on: DateChoice = every_date,
-) -> DataFrame:
-    """The Pearson correlation of each full window. Only those `ending_on` chosen dates are computed."""
 
-    def correlate(tile: Tile) -> TileResults:
-        rows = tile.align()
-        rows, wanted = rows.leading_to(ending_on(tile, rows), max(windows) - 1)
-        for width in windows:
-            keep = wanted & (rows.age >= width - 1)
-            correlation = sliding.pearson(*sliding.co_moments(rows.x, rows.y, width))
-            yield rows.pair[keep], [rows.day[keep], width, correlation[keep]]
+def correlate(moments: DataFrame) -> DataFrame:
+    """The `correlation` of each full window, in place of its moments."""
+    return full_windows_only(moments).withColumn("correlation", _pearson()).drop(*MOMENTS)
 
-    outputs = "price_date date, window_days int, correlation double"
-    return map_tiles(pack_returns(returns), pairs, correlate, outputs)
 
+def rolling_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """The Pearson correlation of every full window."""
+    return correlate(rolling_moments(paired, windows))
 
-def with_corr_key(correlations: DataFrame) -> DataFrame:
-    """The columns of the correlation mart, led by each row's key."""
-    key = corr_key(*map(F.col, [*PAIR, "window_days", "price_date"])).alias("corr_key")
-    return correlations.select(key, "price_date", *PAIR, "window_days", "correlation")
 
+def month_end_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """Each pair's last correlation in every month."""
+    return correlate(stack_windows(month_end_rows(moments_by_window(paired, windows), series_keys(paired)), windows))
 
-def rolling_moments(
-    returns: DataFrame, pairs: DataFrame, windows: Sequence[int] = DEFAULTS.windows
-) -> DataFrame:
-    """The row count and the sums of x, y, x*x, y*y and x*y of each window, partial ones included."""
 
-    def add_up(tile: Tile) -> TileResults:
-        pair, day, age, x, y = tile.align()
-        for width in windows:
-            sums = sliding.sums((x, y, x * x, y * y, x * y), age, width)
-            yield pair, [day, width, np.minimum(age + 1, width), *sums]
+def correlations_since(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """Each pair's correlations from the date in its column `since` on. Older windows are not computed."""
+    recent = rows_leading_to(paired, series_keys(paired), "since", max(windows) - 1)
+    return rolling_correlations(recent, windows).where("price_date >= since").drop("since")
 
-    outputs = (
-        "price_date date, window_days int, n long, sx double, sy double, sxx double, syy double, sxy double"
-    )
-    return map_tiles(pack_returns(returns), pairs, add_up, outputs)
 
+def last_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """Each pair's last correlation per window, which takes a plain aggregate of its last rows."""
+    keys = series_keys(paired)
+    moments = []
+    for length in windows:
+        inside = f"FILTER (WHERE recency <= {length})"
+        moments.append(f"count(*) {inside} AS n_{length}")
+        moments += [f"sum({term}) {inside} AS {name}_{length}" for name, term in (_SUMS | _PRODUCTS).items()]
+    last = last_rows(paired, keys, max(windows)).groupBy(*keys)
+    return correlate(stack_windows(last.agg(F.expr("max(price_date) AS price_date"), *map(F.expr, moments)), windows))
 
-def full_windows_only(moments: DataFrame) -> DataFrame:
-    """Drop the partial windows at the start of each series."""
-    return moments.where("n = window_days")
 
+def correlations_by_window(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """All windows' correlations side by side, as `corr_30` and so on, once the longest window is full."""
+    full = moments_by_window(paired, windows).where(f"n_{max(windows)} = {max(windows)}")
+    return full.select("price_date", *PAIR, *(_pearson(f"_{n}").alias(f"corr_{n}") for n in windows))
 
-def weighted_correlations(
-    returns: DataFrame, pairs: DataFrame, decay: float = 0.94, min_rows: int = 30
-) -> DataFrame:
-    """Correlation about zero over a pair's whole past, with the row k places back weighing decay^k."""
 
-    def correlate(tile: Tile) -> TileResults:
-        pair, day, age, x, y = tile.align()
-        whole_past = 2 ** int(age.max(initial=0)).bit_length()
-        correlation = sliding.pearson(*sliding.sums((x * x, y * y, x * y), age, whole_past, decay))
-        keep = age >= min_rows - 1
-        yield pair[keep], [day[keep], correlation[keep]]
+def with_corr_key(correlations: DataFrame) -> DataFrame:
+    """The columns of the correlation mart, led by each row's key."""
+    key = corr_key(*map(F.col, [*PAIR, "window_days", "price_date"])).alias("corr_key")
+    return correlations.select(key, "price_date", *PAIR, "window_days", "correlation")
 
-    return map_tiles(pack_returns(returns), pairs, correlate, "price_date date, correlation double")
 
+def weighted_correlations(paired: DataFrame, decay: float = 0.94, min_rows: int = 30) -> DataFrame:
+    """Correlation about zero over a pair's whole past, with the row k places back weighing decay^k.
+
+    Growing the later weights gives the same ratio as shrinking the earlier ones, so running totals do.
+    The weights start over before they overflow, in a new `era` that takes in the rows of the last one.
+    At the default decay an era lasts forty years, and anything older weighs less than a double can hold.
+    """
+    if not 0 < decay < 1:
+        raise ValueError(f"decay must lie between 0 and 1, not {decay}")
+    keys = series_keys(paired)
+    era_rows = int(math.log(_LEAST_WEIGHT, decay))
+    whole = by_date(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = paired.withColumns({"row": F.row_number().over(by_date(*keys)), "n_rows": F.count("*").over(whole)})
+    weighted = numbered.withColumn(
+        "era", F.expr(f"explode(sequence(row DIV {era_rows}, least(row + {era_rows}, n_rows) DIV {era_rows}))")
+    ).withColumn("weight", F.expr(f"pow({decay}D, era * {era_rows} - row)"))
+
+    so_far = by_date(*keys, "era").rowsBetween(Window.unboundedPreceding, 0)
+    xx, yy, xy = (F.sum(F.expr(f"weight * {term}")).over(so_far) for term in _PRODUCTS.values())
+    return (
+        weighted.withColumn("correlation", F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)))
+        .where(f"row >= {min_rows} AND era = row DIV {era_rows}")
+        .select("price_date", *PAIR, "correlation")
+    )
 
-def lead_lag_correlations(
-    session_returns: DataFrame, pairs: DataFrame, max_lag: int = 5, min_rows: int = 30
-) -> DataFrame:
-    """The whole-history correlation of ticker_a with ticker_b `lag_days` trading sessions later."""
 
-    def correlate(tile: Tile) -> TileResults:
-        for lag in range(-max_lag, max_lag + 1):
-            rows = tile.align(lag)
-            first = np.flatnonzero(rows.age == 0)
-            count, *moments = sliding.series_co_moments(rows.x, rows.y, first)
-            keep = count >= min_rows
-            yield rows.pair[first][keep], [lag, count[keep], sliding.pearson(*moments)[keep]]
+def lead_lag_correlations(histories: DataFrame, pairs: DataFrame, max_lag: int = 5, min_rows: int = 30) -> DataFrame:
+    """The whole-history correlation of each tiled pair's ticker_a with ticker_b `lag_days` sessions later.
 
-    outputs = "lag_days int, n_obs long, correlation double"
-    return map_tiles(pack_returns(session_returns, day="session"), pairs, correlate, outputs)
+    `histories` are returns packed by `sessions_ago`.
+    """
+    matches = (
+        pair_histories(histories, pairs)
+        .selectExpr("*", f"explode(sequence({-max_lag}, {max_lag})) AS lag_days")
+        .selectExpr("*", "posexplode_outer(returns_a) AS (sessions_ago, x)")
+        .withColumn("y", F.expr("get(returns_b, sessions_ago - lag_days)"))
+        .where("x IS NOT NULL AND y IS NOT NULL")
+    )
+    correlation = F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))) AS correlation")
+    return (
+        matches.groupBy(*series_keys(matches), "lag_days")
+        .agg(F.count("*").alias("n_obs"), correlation)
+        .where(f"n_obs >= {min_rows}")
+        .select(*PAIR, "lag_days", "n_obs", "correlation")
+    )
 
 
 def rolling_anchor_beta(
     returns: DataFrame, anchor: str = DEFAULTS.anchor, window_days: int = DEFAULTS.report_window
 ) -> DataFrame:
     """Every other ticker's correlation with the anchor, and its beta, in each full window."""
-
-    def regress(age: np.ndarray, own: np.ndarray, market: np.ndarray) -> tuple[np.ndarray, ...]:
-        own_squares, market_squares, products = sliding.co_moments(own, market, window_days)
-        correlation = sliding.pearson(own_squares, market_squares, products)
-        return age >= window_days - 1, correlation, sliding.ratio(products, market_squares)
-
     is_anchor = F.col("ticker") == anchor
+    own = returns.where(~is_anchor).selectExpr("price_date", "ticker AS ticker_a", "log_return AS return_a")
     # One row per calendar date.
-    market = F.broadcast(returns.where(is_anchor).selectExpr("price_date", "log_return AS anchor_return"))
-    matched = returns.where(~is_anchor).select("ticker", "price_date", "log_return").join(market, "price_date")
-    regressed = extend_series(
-        matched,
-        keys=["ticker"],
-        inputs=["log_return", "anchor_return"],
-        compute=regress,
-        outputs="is_full boolean, correlation double, beta double",
-        reach=window_days - 1,
+    market = F.broadcast(returns.where(is_anchor).selectExpr("price_date", "log_return AS return_b"))
+    moments = full_windows_only(rolling_moments(own.join(market, "price_date"), [window_days]))
+    n, sx, sy, _, syy, sxy = map(F.col, MOMENTS)
+    return moments.select(
+        F.col("ticker_a").alias("ticker"),
+        "price_date",
+        _pearson().alias("correlation"),
+        slope_from_moments(n, sx, sy, syy, sxy).alias("beta"),
     )
-    return regressed.where("is_full").select("ticker", "price_date", "correlation", "beta")

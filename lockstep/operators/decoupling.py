@@ -4,17 +4,17 @@ An asset's mean correlation with the other members is compared with its own rece
 fall is decoupling and a sharp rise contagion.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.signals import decoupling_scores, signal_flags
-from lockstep.kernels import sliding
 from lockstep.operators.pairs import PAIR
+from lockstep.operators.partitioning import spread
 from lockstep.operators.ranking import rank_within
 from lockstep.operators.regimes import GAUGE
-from lockstep.operators.series import drop_warmup, extend_series, last_rows, on_latest_date
+from lockstep.operators.series import drop_warmup, last_rows, on_latest_date
+from lockstep.operators.trailing import trailing_mean_and_std
 
 MEMBER = ["ticker", *GAUGE]
 LEADERBOARD_COLUMNS = [
@@ -33,36 +33,31 @@ LEADERBOARD_COLUMNS = [
 
 def directed_pairs(correlations: DataFrame) -> DataFrame:
     """Each row twice, once with either asset as its `ticker`."""
-    return correlations.withColumn("ticker", F.explode(F.array(*PAIR))).drop(*PAIR)
+    return correlations.selectExpr("*", "stack(2, ticker_a, ticker_b) AS ticker").drop(*PAIR)
 
 
-def asset_avg_corr(directed: DataFrame) -> DataFrame:
-    """Each member's daily mean correlation with its fellow members, skipping nulls."""
+def member_totals(directed: DataFrame) -> DataFrame:
+    """The daily sum and number of each member's known correlations with its fellow members."""
     return directed.groupBy("universe_id", "price_date", "window_days", "ticker").agg(
-        F.avg("correlation").alias("asset_avg_corr")
+        F.sum("correlation").alias("total_corr"), F.count("correlation").alias("n_known")
     )
 
 
-def lagged_baseline(
-    averages: DataFrame, lookback: int = DEFAULTS.baseline_lookback, keys: list[str] = MEMBER
-) -> DataFrame:
-    """Add `baseline_corr` and `baseline_std` over the `lookback` rows before today."""
+def asset_avg_corr(totals: DataFrame) -> DataFrame:
+    """Each member's daily mean correlation with its fellow members; null if none is known."""
+    return totals.withColumn("asset_avg_corr", F.try_divide("total_corr", "n_known")).drop("total_corr", "n_known")
 
-    def summarise(age: np.ndarray, average: np.ndarray) -> tuple[np.ndarray, ...]:
-        previous = np.where(age > 0, np.roll(average, 1), np.nan)
-        return sliding.mean_and_deviation(previous, age, lookback)
 
-    outputs = "baseline_corr double, baseline_std double"
-    return extend_series(averages, keys, ["asset_avg_corr"], summarise, outputs, reach=lookback)
+def lagged_baseline(averages: DataFrame, lookback: int = DEFAULTS.baseline_lookback) -> DataFrame:
+    """Add `baseline_corr` and `baseline_std` over the `lookback` rows before today."""
+    stats = trailing_mean_and_std(spread(averages, *MEMBER), MEMBER, "asset_avg_corr", [lookback], include_today=False)
+    return stats.selectExpr(*averages.columns, "mean AS baseline_corr", "std AS baseline_std")
 
 
-def score_decoupling(
-    averages: DataFrame, lookback: int = DEFAULTS.baseline_lookback, keys: list[str] = MEMBER
-) -> DataFrame:
+def score_decoupling(baselines: DataFrame) -> DataFrame:
     """The rows that have a baseline, with their distance from it."""
     scores = decoupling_scores(*map(F.col, ["asset_avg_corr", "baseline_corr", "baseline_std"]))
-    based = drop_warmup(lagged_baseline(averages, lookback, keys), "baseline_corr")
-    return based.select(*averages.columns, "baseline_corr", *scores)
+    return drop_warmup(baselines, "baseline_corr").select("*", *scores).drop("baseline_std")
 
 
 def rank_decouplers(scored: DataFrame) -> DataFrame:
@@ -77,7 +72,7 @@ def decoupling_flags(scored: DataFrame, threshold: float = DEFAULTS.signal_thres
 
 def latest_snapshot(scored: DataFrame) -> DataFrame:
     """The members' rows on the latest date of their universe and window."""
-    return on_latest_date(last_rows(scored, MEMBER), GAUGE)
+    return on_latest_date(last_rows(scored, MEMBER, 1).drop("recency"), GAUGE)
 
 
 def decoupling_leaderboard(scored: DataFrame, threshold: float = DEFAULTS.signal_threshold) -> DataFrame:

@@ -17,7 +17,7 @@ def calendar_gaps(closes: DataFrame, sessions: DataFrame) -> DataFrame:
             "ticker",
             F.lag("price_date").over(history).alias("last_seen"),
             F.col("price_date").alias("next_seen"),
-            (F.col("session") - F.lag("session").over(history) - 1).cast("long").alias("n_missing"),
+            (F.lag("sessions_ago").over(history) - F.col("sessions_ago") - 1).cast("long").alias("n_missing"),
         )
         .where("n_missing > 0")
     )

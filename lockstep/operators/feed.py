@@ -13,6 +13,8 @@ from lockstep.operators.returns import align_to_calendar, clean_prices, daily_cl
 
 LATE_AFTER_HOURS = 48
 
+_CLOSE_KEY = ["ticker", "date"]
+
 
 def judge_messages(feed: DataFrame) -> DataFrame:
     """Add each message's local `date`, and the `reason` it is unusable, if it is."""
@@ -22,7 +24,7 @@ def judge_messages(feed: DataFrame) -> DataFrame:
         .when(F.isnull("date"), "bad_time_zone")
         .when(~is_usable_close(F.col("close")).eqNullSafe(True), "bad_close")
     )
-    return feed.withColumn("date", zoned_trade_date(F.col("bar_at"), F.col("tz"))).withColumn("reason", reason)
+    return feed.withColumn("date", zoned_trade_date("bar_at", "tz")).withColumn("reason", reason)
 
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
@@ -78,14 +80,16 @@ def merge_updates(closes: DataFrame, updates: DataFrame) -> DataFrame:
         "(old.sent_at IS NULL OR (new.sent_at, new.message_id) > (old.sent_at, old.message_id))"
     )
     values = "adj_close", "volume", "message_id", "sent_at"
-    return closes.alias("old").join(updates.alias("new"), ["ticker", "date"], "full").selectExpr(
-        "ticker",
-        "date",
+    # A full join always shuffles, so only the matched closes go through it.
+    both = closes.join(updates, _CLOSE_KEY, "left_semi").alias("old").join(updates.alias("new"), _CLOSE_KEY, "full")
+    merged = both.selectExpr(
+        *_CLOSE_KEY,
         *(f"IF({newer}, new.{name}, old.{name}) AS {name}" for name in values),
         "CASE WHEN old.origin IS NULL THEN 'inserted' "
         "WHEN old.origin = 'kept' AND new.sent_at IS NOT NULL THEN 'updated' "
         "ELSE old.origin END AS origin",
     )
+    return closes.join(updates, _CLOSE_KEY, "left_anti").unionByName(merged)
 
 
 def changed_tickers(
@@ -105,6 +109,22 @@ def changed_tickers(
     return admitted.unionByName(revised).groupBy("ticker").agg(F.min("price_date").alias("since"))
 
 
+def changed_pairs(pairs: DataFrame, changed: DataFrame) -> DataFrame:
+    """The pairs with a changed ticker, and `since` when either has changed."""
+    return (
+        pairs.join(changed.toDF("ticker_a", "since_a"), "ticker_a", "left")
+        .join(changed.toDF("ticker_b", "since_b"), "ticker_b", "left")
+        .selectExpr(*pairs.columns, "least(since_a, since_b) AS since")
+        .where("since IS NOT NULL")
+    )
+
+
+def before_changes(rows: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that stay valid: those of unchanged series, and those before their series' `since`."""
+    is_stale = [*(rows[key] == changed[key] for key in keys), rows["price_date"] >= changed["since"]]
+    return rows.join(changed, is_stale, "left_anti")
+
+
 def hourly_health(feed: DataFrame) -> DataFrame:
     """Per hour of `sent_at`: the distinct messages, the unusable and late ones, and the distinct tickers.
 

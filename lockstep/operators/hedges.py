@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.labels import known_class
-from lockstep.operators.pairs import PAIR
+from lockstep.operators.pairs import PAIR, series_keys
 from lockstep.operators.regimes import GAUGE
 from lockstep.operators.series import by_date
 from lockstep.sources.scratch import materialize
@@ -16,21 +16,23 @@ CORRELATION_NOISE = 1e-9
 
 def pair_corr_extremes(correlations: DataFrame) -> DataFrame:
     """Each pair's lowest and highest correlation per window, with the first date it was reached."""
-    history = Window.partitionBy(*PAIR, "window_days")
+    keys = [*series_keys(correlations), "window_days"]
+    history = Window.partitionBy(*keys)
     bounded = correlations.where("correlation IS NOT NULL").withColumns(
         {"low": F.min("correlation").over(history), "high": F.max("correlation").over(history)}
     )
-    return bounded.groupBy(*PAIR, "window_days").agg(
+    extremes = bounded.groupBy(*keys).agg(
         F.expr("min(low) AS min_corr"),
         F.expr(f"min(price_date) FILTER (WHERE correlation - low <= {CORRELATION_NOISE}) AS min_date"),
         F.expr("max(high) AS max_corr"),
         F.expr(f"min(price_date) FILTER (WHERE high - correlation <= {CORRELATION_NOISE}) AS max_date"),
     )
+    return extremes.select(*PAIR, "window_days", "min_corr", "min_date", "max_corr", "max_date")
 
 
 def hedge_flips(correlations: DataFrame) -> DataFrame:
     """The dates on which a pair's correlation changed sign, from the rows of one window."""
-    history = by_date(*PAIR)
+    history = by_date(*series_keys(correlations))
     flips = (
         correlations.where(F.abs("correlation") > CORRELATION_NOISE)
         .withColumns({"previous_corr": F.lag("correlation").over(history), "row": F.row_number().over(history)})
@@ -46,13 +48,10 @@ def hedge_flips(correlations: DataFrame) -> DataFrame:
     )
 
 
-def window_divergence(correlations: DataFrame, fast: int, slow: int, threshold: float = 0.4) -> DataFrame:
+def window_divergence(by_window: DataFrame, fast: int, slow: int, threshold: float = 0.4) -> DataFrame:
     """The days on which a pair's correlation over the fast window is far from that over the slow one."""
-    both = correlations.groupBy("price_date", *PAIR).agg(
-        *(F.expr(f"max(correlation) FILTER (WHERE window_days = {n}) AS corr_{n}") for n in (fast, slow))
-    )
     return (
-        both.withColumn("gap", F.expr(f"corr_{fast} - corr_{slow}"))
+        by_window.withColumn("gap", F.expr(f"corr_{fast} - corr_{slow}"))
         .where(F.abs("gap") >= threshold)
         .withColumn("direction", F.expr("IF(gap < 0, 'decoupling', 'contagion')"))
     )

@@ -15,12 +15,6 @@ def latest_correlations(correlations: DataFrame) -> DataFrame:
     return on_latest_date(correlations, GAUGE)
 
 
-def month_end_correlations(correlations: DataFrame) -> DataFrame:
-    """The pairs on the latest date of their universe and window in each month."""
-    by_month = correlations.withColumn("month", F.trunc("price_date", "month"))
-    return on_latest_date(by_month, [*GAUGE, "month"]).drop("month")
-
-
 def mirror_pairs(correlations: DataFrame) -> DataFrame:
     """Each pair as the two cells (a, b) and (b, a)."""
     both_ways = "stack(2, ticker_a, ticker_b, ticker_b, ticker_a) AS (ticker_a, ticker_b)"

@@ -1,36 +1,29 @@
-"""The pairs that universes define, and the tiles in which they are worked on.
+"""The pairs that universes define, and their returns side by side.
 
-Every two members of a universe are a pair, so one wide universe can hold most of the work. Its
-members are therefore hashed into blocks of about BLOCK_SIZE, and each two blocks make a tile: a
-few hundred pairs among a few dozen tickers, however wide the universe. An ordinary universe is one
-tile. A ticker's returns are shuffled once per tile that needs them, not once per pair, and the
-rows of a pair are made inside the task that uses them.
-"""
+There are far more pair-days than prices, so pair-days are made in the task that uses them and are
+never shuffled. Two things could still overload a task:
 
-from collections.abc import Callable, Iterable
+- A wide universe. Its members are hashed into blocks of about BLOCK_SIZE, and each two blocks make a
+  `tile` of some dozens of pairs. An ordinary universe is one tile or a few.
+- The anchor, which is in most universes. Tiles are dealt into one `lane` per task, and the lane salts
+  the joins. A ticker's returns are shuffled once to each lane that needs them, not once per pair.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructField, StructType
 
-from lockstep.kernels.tiles import Tile
 from lockstep.operators.partitioning import salted_join, task_count
+from lockstep.operators.returns import pack_returns
 
 PAIR = ["ticker_a", "ticker_b"]
-BLOCK_SIZE = 16
-
-# Batches of result rows: the index of each row's pair in the tile, and the rows' columns.
-TileResults = Iterable[tuple[np.ndarray, list]]
+BLOCK_SIZE = 8
 
 
 def universe_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each universe's unordered pairs, with their `tile`. Repeated members count once."""
     members = members.select("universe_id", "ticker")
     widths = members.groupBy("universe_id").agg(
-        F.expr(f"greatest(round(approx_count_distinct(ticker) / {block_size}), 1)::long AS n_blocks")
+        F.expr(f"greatest(round(approx_count_distinct(ticker, 0.15) / {block_size}), 1)::long AS n_blocks")
     )
     seats = members.join(widths, "universe_id").selectExpr(
         "universe_id",
@@ -39,14 +32,18 @@ def universe_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
         "explode(sequence(0, n_blocks - 1)) AS facing",
     )
     tiles = seats.groupBy(
-        F.expr("struct(universe_id, least(block, facing) AS low, greatest(block, facing) AS high) AS tile")
+        "universe_id", F.expr("least(block, facing) AS low"), F.expr("greatest(block, facing) AS high")
     ).agg(F.expr("collect_set(struct(ticker, block, facing)) AS seats"))
-    return tiles.selectExpr("tile", "seats", "explode(seats) AS seat").selectExpr(
-        "tile",
-        "tile.universe_id",
-        "seat.ticker AS ticker_a",
-        "explode(filter(seats, other -> other.block = seat.facing AND other.ticker > seat.ticker).ticker)"
-        " AS ticker_b",
+    return (
+        tiles.selectExpr("*", "explode(seats) AS one")
+        .selectExpr("*", "explode(seats) AS other")
+        .where("one.facing = other.block AND one.ticker < other.ticker")
+        .selectExpr(
+            "xxhash64(universe_id, low, high) AS tile",
+            "universe_id",
+            "one.ticker AS ticker_a",
+            "other.ticker AS ticker_b",
+        )
     )
 
 
@@ -55,63 +52,41 @@ def listed_pairs(pairs_by_universe: DataFrame) -> DataFrame:
     return pairs_by_universe.groupBy(*PAIR).agg(F.min("tile").alias("tile"))
 
 
-def pair_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Both returns of each pair on their common dates.
+def series_keys(rows: DataFrame) -> list[str]:
+    """The columns that identify a pair's series. With `lane` among them, Spark sees it needs no shuffle."""
+    return [name for name in ("ticker_b", "ticker_a", "universe_id", "lane") if name in rows.columns]
+
 
-    These are plain joins, so that a filter on the result, as in SQL on its view, reaches the scans.
-    """
-    side_a = returns.selectExpr("ticker AS ticker_a", "price_date", "log_return AS return_a")
-    side_b = returns.selectExpr("ticker AS ticker_b", "price_date", "log_return AS return_b")
+def pair_histories(packed: DataFrame, pairs: DataFrame, *periods: str) -> DataFrame:
+    """Give tiled pairs their `lane`, and the packed `returns_a` and `returns_b` of the periods both have."""
+    n_lanes = task_count(pairs.sparkSession)
+    pairs = pairs.withColumn("lane", F.expr(f"pmod(tile, {n_lanes})::int")).drop("tile")
+    needed = pairs.selectExpr("lane", "explode(array(ticker_a, ticker_b)) AS ticker").distinct()
+    # Merge joins keep the lanes where they are, and spill if a lane outgrows its memory.
+    delivered = needed.join(packed, "ticker").repartitionById(n_lanes, "lane").hint("merge")
+    side_a, side_b = (
+        delivered.selectExpr("lane", *periods, f"ticker AS ticker_{side}", f"returns AS returns_{side}")
+        for side in "ab"
+    )
     return (
-        salted_join(pairs.select(*PAIR), side_a, ["ticker_a"], salt_by="ticker_b")
-        .join(side_b, ["ticker_b", "price_date"])
-        .select("price_date", *PAIR, "return_a", "return_b")
+        pairs.repartitionById(n_lanes, "lane")
+        .join(side_a, ["ticker_a", "lane"])
+        .join(side_b, ["ticker_b", "lane", *periods])
     )
 
 
-def in_universes(rows: DataFrame, pairs_by_universe: DataFrame) -> DataFrame:
-    """Repeat the rows of each pair for every universe that holds it, adding `universe_id`."""
-    return salted_join(pairs_by_universe.select("universe_id", *PAIR), rows, PAIR, salt_by="universe_id")
-
-
-def map_tiles(
-    packed: DataFrame, pairs: DataFrame, compute: Callable[[Tile], TileResults], outputs: str
-) -> DataFrame:
-    """Run `compute` on each tile of `pairs`, over packed returns.
-
-    The result has the columns of `pairs` other than `tile`, followed by the columns `outputs`.
-    """
-    carried = pairs.drop("tile").schema
-    added = StructType.fromDDL(outputs)
-    arrow_fields = to_arrow_type(added)
-
-    def run(seats: pa.Table) -> pa.Table:
-        tile = Tile(seats)
-        return pa.concat_tables(tile.pack(pair, columns, arrow_fields) for pair, columns in compute(tile))
-
+def pair_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both returns of tiled pairs on their common dates, with the `lane` and the pairs' other columns."""
+    by_year = returns.withColumn("new_year", F.trunc("price_date", "year"))
+    years = pair_histories(pack_returns(by_year, "datediff(price_date, new_year)", "new_year"), pairs, "new_year")
+    carried = [name for name in pairs.columns if name != "tile"]
     return (
-        _seat_returns(packed, pairs)
-        .groupBy("lane", "tile")
-        .applyInArrow(run, StructType([*carried, StructField("results", ArrayType(added))]))
-        .selectExpr(*carried.names, "inline(results)")
+        years.selectExpr("*", "posexplode_outer(returns_a) AS (day, return_a)")
+        .selectExpr("lane", "new_year + day AS price_date", *carried, "return_a", "get(returns_b, day) AS return_b")
+        .where("return_a IS NOT NULL AND return_b IS NOT NULL")
     )
 
 
-def _seat_returns(packed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per tile and ticker, with the ticker's returns and the pairs in which it is ticker_a.
-
-    The anchor sits in most tiles, and a plain join would make all those copies in one task. So the
-    tiles are salted into one `lane` per task. A ticker's returns are joined and shuffled once per
-    lane, and each lane makes the copies for its own tiles.
-    """
-    n_lanes = task_count(pairs.sparkSession)
-    pair = f"struct({', '.join(name for name in pairs.columns if name != 'tile')})"
-    requests = (
-        pairs.selectExpr("tile", f"stack(2, ticker_a, {pair}, ticker_b, NULL) AS (ticker, pair)")
-        .groupBy("tile", "ticker")
-        .agg(F.expr("collect_list(pair) AS pairs"))
-        .groupBy("ticker", F.expr(f"pmod(hash(tile), {n_lanes}) AS lane"))
-        .agg(F.expr("collect_list(struct(tile, pairs)) AS seats"))
-    )
-    delivered = requests.join(packed, "ticker").repartitionById(n_lanes, "lane")
-    return delivered.selectExpr("lane", "ticker", "days", "returns", "inline(seats)")
+def in_universes(rows: DataFrame, pairs_by_universe: DataFrame) -> DataFrame:
+    """Repeat the rows of each pair for every universe that holds it, adding `universe_id`."""
+    return salted_join(pairs_by_universe.select("universe_id", *PAIR), rows, PAIR, salt_by="universe_id")

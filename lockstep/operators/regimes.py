@@ -5,14 +5,13 @@ In a crisis assets that usually offset each other fall together, so the mean ris
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.signals import regime_label, stress_zscore
-from lockstep.kernels import sliding
-from lockstep.operators.series import extend_series
+from lockstep.operators.partitioning import spread
+from lockstep.operators.trailing import trailing_mean_and_std
 
 GAUGE = ["universe_id", "window_days"]
 
@@ -28,9 +27,17 @@ def daily_corr_stats(correlations: DataFrame) -> DataFrame:
     )
 
 
+def gauge_from_totals(member_totals: DataFrame) -> DataFrame:
+    """The daily `avg_corr` from the members' totals, in which every pair is counted twice."""
+    return member_totals.groupBy("universe_id", "price_date", "window_days").agg(
+        F.expr("try_divide(sum(total_corr), sum(n_known)) AS avg_corr")
+    )
+
+
 def trailing_stats(daily: DataFrame, lookback: int = DEFAULTS.stress_lookback) -> DataFrame:
     """Add `roll_mean`, `roll_std` and `roll_n` over the last `lookback` rows, today included."""
-    return _with_trailing_stats(daily, {"": lookback})
+    stats = trailing_mean_and_std(spread(daily, *GAUGE), GAUGE, "avg_corr", [lookback])
+    return stats.selectExpr(*daily.columns, "mean AS roll_mean", "std AS roll_std", "n AS roll_n")
 
 
 def stress_regimes(
@@ -41,12 +48,11 @@ def stress_regimes(
 ) -> DataFrame:
     """Add the trailing statistics, the z-score and the regime to the daily gauge."""
     score = stress_zscore(*map(F.col, ["avg_corr", "roll_mean", "roll_std", "roll_n"]), min_rows)
-    return trailing_stats(daily, lookback).select(
-        *daily.columns,
-        "roll_mean",
-        "roll_std",
-        score.alias("corr_zscore"),
-        regime_label(score, threshold).alias("regime"),
+    return (
+        trailing_stats(daily, lookback)
+        .withColumn("corr_zscore", score)
+        .withColumn("regime", regime_label(F.col("corr_zscore"), threshold))
+        .drop("roll_n")
     )
 
 
@@ -54,19 +60,6 @@ def zscores_by_lookback(
     daily: DataFrame, lookbacks: Sequence[int], min_rows: int = DEFAULTS.stress_min_rows
 ) -> DataFrame:
     """The gauge's `corr_zscore` under each `lookback`, all from one pass over the series."""
-    stats = _with_trailing_stats(daily, {f"_{lookback}": lookback for lookback in lookbacks})
-    variants = ", ".join(f"{n}, roll_mean_{n}, roll_std_{n}, roll_n_{n}" for n in lookbacks)
-    stacked = stats.selectExpr(*daily.columns, f"stack({len(lookbacks)}, {variants}) AS (lookback, mean, std, n)")
+    stats = trailing_mean_and_std(spread(daily, *GAUGE), GAUGE, "avg_corr", lookbacks)
     score = stress_zscore(*map(F.col, ["avg_corr", "mean", "std", "n"]), min_rows)
-    return stacked.select(*daily.columns, "lookback", score.alias("corr_zscore"))
-
-
-def _with_trailing_stats(daily: DataFrame, lookback_by_suffix: dict[str, int]) -> DataFrame:
-    def summarise(age: np.ndarray, gauge: np.ndarray) -> tuple[np.ndarray, ...]:
-        columns = ()
-        for lookback in lookback_by_suffix.values():
-            columns += *sliding.mean_and_deviation(gauge, age, lookback), np.minimum(age + 1, lookback)
-        return columns
-
-    outputs = ", ".join(f"roll_mean{s} double, roll_std{s} double, roll_n{s} long" for s in lookback_by_suffix)
-    return extend_series(daily, GAUGE, ["avg_corr"], summarise, outputs, max(lookback_by_suffix.values()))
+    return stats.select(*daily.columns, "lookback", score.alias("corr_zscore"))

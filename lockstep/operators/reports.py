@@ -92,6 +92,17 @@ def stress_breadth(regimes: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def correlation_quantiles(correlations: DataFrame) -> DataFrame:
+    """The monthly 5th, 50th and 95th percentile, from mergeable sketches with a rank error of 0.1%."""
+    months = correlations.groupBy("window_days", F.trunc("price_date", "month").alias("month_start")).agg(
+        F.expr("count(correlation) AS n_values"),
+        F.expr("approx_percentile(correlation, array(0.05, 0.5, 0.95), 1000) AS cuts"),
+    )
+    return months.where("n_values > 0").selectExpr(
+        "window_days", "month_start", "n_values", "cuts[0] AS p05", "cuts[1] AS p50", "cuts[2] AS p95"
+    )
+
+
 def regime_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days that two builds of the regime mart both have, but label differently."""
     key = [*GAUGE, "price_date"]

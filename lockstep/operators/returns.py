@@ -39,9 +39,9 @@ def trading_calendar(clean: DataFrame, anchor: str = DEFAULTS.anchor) -> DataFra
 
 
 def numbered_calendar(calendar: DataFrame) -> DataFrame:
-    """Add `session`, which counts the calendar's dates from 0, and `n_sessions`, their number."""
-    dates = calendar.selectExpr("sort_array(collect_list(price_date)) AS dates")
-    return dates.selectExpr("posexplode(dates) AS (session, price_date)", "size(dates) AS n_sessions")
+    """Add `sessions_ago`, which counts the calendar's dates backwards from 0 for the last."""
+    dates = calendar.selectExpr("sort_array(collect_set(price_date), false) AS dates")
+    return dates.selectExpr("posexplode(dates) AS (sessions_ago, price_date)")
 
 
 def align_to_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -65,11 +65,15 @@ def aligned_returns(closes: DataFrame, calendar: DataFrame) -> DataFrame:
     return log_returns(align_to_calendar(closes, calendar))
 
 
-def pack_returns(returns: DataFrame, day: str = "unix_date(price_date)") -> DataFrame:
-    """One row per ticker, with its `days` (by the integer expression `day`) and `returns` as arrays.
+def pack_returns(returns: DataFrame, slot: str, *periods: str) -> DataFrame:
+    """One row per ticker and `periods`, whose array `returns` has each return at the index `slot`.
 
-    The calendar bounds the arrays. Packed, a return takes 12 bytes in a shuffle instead of a row.
+    Slots without a return are null. The calendar bounds the arrays. Packed, a return takes about
+    ten bytes in a shuffle instead of a row, and is looked up by its index instead of by a join.
     """
-    return returns.groupBy("ticker").agg(
-        F.expr(f"collect_list({day}) AS days"), F.expr("collect_list(log_return) AS returns")
-    )
+    entries = F.expr(f"sort_array(collect_list(struct({slot} AS slot, log_return))) AS entries")
+    n_skipped = "entry.slot - coalesce(get(entries, i - 1).slot, -1) - 1"
+    padded = f"transform(entries, (entry, i) -> array_repeat(NULL, {n_skipped}) || array(entry.log_return))"
+    # An array that cannot be null keeps Spark from building it a second time just to test for that.
+    packed = f"coalesce(flatten({padded}), array()) AS returns"
+    return returns.groupBy("ticker", *periods).agg(entries).selectExpr("ticker", *periods, packed)

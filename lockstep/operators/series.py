@@ -4,17 +4,9 @@ A series has one row per `price_date`, so the calendar bounds its length. Howeve
 or however often a ticker is repeated in the raw tables, no series is a hot group.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lockstep.kernels import sliding
-from lockstep.operators.partitioning import spread
 from lockstep.sources.scratch import materialize
 
 
@@ -40,55 +32,35 @@ def with_run_start(rows: DataFrame, keys: list[str], state: Column) -> DataFrame
     return rows.withColumn("start_date", began).withColumn("start_date", F.max("start_date").over(series))
 
 
+def last_rows(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Each series' last `n` rows, with their `recency` from 1 for the very last."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("price_date"))
+    return rows.withColumn("recency", F.row_number().over(newest_first)).where(f"recency <= {n}")
+
+
+def month_end_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each series' last row in every month."""
+    month_is_over = F.lead("price_date").over(by_date(*keys)) > F.last_day("price_date")
+    return rows.withColumn("month_is_over", month_is_over).where("month_is_over IS NOT FALSE").drop("month_is_over")
+
+
+def rows_leading_to(rows: DataFrame, keys: list[str], since: str, n_before: int) -> DataFrame:
+    """Each series from the date in its column `since` on, with the `n_before` rows before that."""
+    in_reach = F.lead("price_date", n_before).over(by_date(*keys)) >= F.col(since)
+    return rows.withColumn("in_reach", in_reach).where("in_reach IS NOT FALSE").drop("in_reach")
+
+
 def latest_dates(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The greatest `price_date` of each group."""
     return rows.groupBy(*keys).agg(F.max("price_date").alias("price_date"))
 
 
-def last_rows(rows: DataFrame, keys: list[str | Column]) -> DataFrame:
-    """Each series' last row. Spark drops most of the others before the shuffle."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("price_date"))
-    return rows.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
-
-
 def on_latest_date(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows on each group's latest date. A join finds them, so a large group stays spread out."""
     rows = materialize(rows)
     return rows.join(latest_dates(rows, keys), [*keys, "price_date"], "left_semi").select(rows.columns)
 
 
-def extend_series(
-    rows: DataFrame,
-    keys: list[str],
-    inputs: list[str],
-    compute: Callable[..., tuple[np.ndarray, ...]],
-    outputs: str,
-    reach: int,
-) -> DataFrame:
-    """Add the columns `outputs`, which `compute(age, *inputs)` derives from trailing rows.
-
-    `reach` is the most rows that it looks back; `age` is exact up to there. A task streams through
-    its sorted rows, holding one Arrow batch and that many earlier rows. Keys must not be null.
-    """
-    added = StructType.fromDDL(outputs)
-    names = added.names
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier = []
-        for batch in batches:
-            block = pa.concat_batches([*earlier, batch])
-            earlier = [block.slice(max(len(block) - reach, 0))]
-            values = (block[name].to_numpy(zero_copy_only=False) for name in inputs)
-            for name, column in zip(names, compute(sliding.ages(_series_starts(block, keys)), *values)):
-                block = block.append_column(name, pa.array(column, from_pandas=True))
-            yield block.slice(len(block) - len(batch))
-
-    ordered = spread(rows, *keys).sortWithinPartitions(*keys, "price_date")
-    return ordered.mapInArrow(extend, StructType([*rows.schema, *added]))
-
-
-def _series_starts(block: pa.RecordBatch, keys: list[str]) -> np.ndarray:
-    starts = np.zeros(len(block), bool)
-    for key in keys:
-        starts[1:] |= pc.not_equal(block[key][1:], block[key][:-1]).to_numpy(zero_copy_only=False)
-    return starts
+def on_month_ends(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows on each group's latest date in every month."""
+    return on_latest_date(rows.withColumn("month", F.trunc("price_date", "month")), [*keys, "month"]).drop("month")

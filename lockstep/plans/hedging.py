@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import hedges
-from lockstep.plans.market import open_market, whole_market
+from lockstep.operators import correlation, hedges
+from lockstep.plans.market import derived_market, open_market, whole_market
 from lockstep.sources.inputs import read_input
 
 
@@ -20,8 +20,11 @@ def hedge_flips(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
 def window_divergence(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Catch the onset of a breakdown: days on which a pair's fast correlation is far from its slow one."""
-    correlations = open_market(spark, source, settings).correlations
-    return hedges.window_divergence(correlations, fast=min(settings.windows), slow=max(settings.windows))
+    fast, slow = min(settings.windows), max(settings.windows)
+    if fast == slow:
+        raise ValueError("a divergence needs two windows")
+    by_window = correlation.correlations_by_window(derived_market(spark, source, settings).paired(), [fast, slow])
+    return hedges.window_divergence(by_window, fast, slow)
 
 
 def class_correlations(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

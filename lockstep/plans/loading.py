@@ -76,16 +76,13 @@ def ingest_quote_files(spark: SparkSession, source: str, settings: Settings = DE
         raise LoadError("no configured ticker has a good line")
     warehouse = Warehouse.open(spark, settings)
     warehouse.replace(tables.REJECTED_LINES, quote_files.rejected_lines(lines))
-    warehouse.replace(tables.FILE_PRICES, quote_files.prices_from_lines(lines, assets))
-    return warehouse.read(tables.FILE_PRICES)
+    return warehouse.store(tables.FILE_PRICES, quote_files.prices_from_lines(lines, assets))
 
 
 def quote_file_rejects(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine every malformed line of the landed CSV files, with its place and reason."""
     lines = quote_files.parse_lines(read_input(spark, source, "quote_files", settings))
-    warehouse = Warehouse.open(spark, settings)
-    warehouse.replace(tables.REJECTED_LINES, quote_files.rejected_lines(lines))
-    return warehouse.read(tables.REJECTED_LINES)
+    return Warehouse.open(spark, settings).store(tables.REJECTED_LINES, quote_files.rejected_lines(lines))
 
 
 def feed_daily_closes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import correlation, decoupling, matrix, pairs, regimes, returns, series
+from lockstep.operators import correlation, decoupling, matrix, pairs, profiles, regimes, returns, series
 from lockstep.operators.pairs import PAIR
+from lockstep.operators.regimes import GAUGE
 from lockstep.sources import tables
 from lockstep.sources.inputs import read_input
 from lockstep.sources.scratch import materialize
@@ -59,9 +60,14 @@ class Market:
         return returns.aligned_returns(self.closes, self.calendar)
 
     @cached_property
-    def session_returns(self) -> DataFrame:
-        """Log returns with the number of their session."""
-        return returns.aligned_returns(self.closes, self.sessions)
+    def histories(self) -> DataFrame:
+        """Each ticker's returns as one array, by `sessions_ago`."""
+        return returns.pack_returns(returns.aligned_returns(self.closes, self.sessions), "sessions_ago")
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Each ticker's profile on the last sessions of the calendar, stored for repeated passes."""
+        return materialize(profiles.latest_profiles(self.clean, self.sessions, self.settings.report_window))
 
     @cached_property
     def named_returns(self) -> DataFrame:
@@ -80,10 +86,13 @@ class Market:
         """The pairs that any universe holds, each once."""
         return pairs.listed_pairs(self.universe_pairs)
 
-    @cached_property
-    def paired_returns(self) -> DataFrame:
-        """Both returns of each listed pair."""
-        return pairs.pair_returns(self.returns, self.listed_pairs)
+    def paired(self, by_universe: bool = False) -> DataFrame:
+        """Both returns of each pair: once, or once for every universe that holds it.
+
+        Working a shared pair out again in each universe costs less than shuffling its rows, and lets
+        the aggregates that follow do most of their work before their shuffle.
+        """
+        return pairs.pair_returns(self.returns, self.universe_pairs if by_universe else self.listed_pairs)
 
     @cached_property
     def correlations(self) -> DataFrame:
@@ -92,28 +101,26 @@ class Market:
 
     @cached_property
     def universe_correlations(self) -> DataFrame:
-        """The rolling correlations of each universe's pairs.
-
-        A shared pair is computed again in each universe's tile. That costs less than shuffling its
-        rows, and lets the aggregates that follow do nearly all their work before their shuffle.
-        """
+        """The rolling correlations of each universe's pairs."""
         return self.correlations_of(self.universe_pairs)
 
     def correlations_of(self, chosen_pairs: DataFrame) -> DataFrame:
         """The rolling correlations of some tiled pairs, with any further columns that those have."""
-        return correlation.rolling_correlations(self.returns, chosen_pairs, self.settings.windows)
+        return correlation.rolling_correlations(pairs.pair_returns(self.returns, chosen_pairs), self.settings.windows)
 
     def correlations_among(self, tickers: Sequence[str]) -> DataFrame:
         """At least the correlations among a few tickers. Only their prices and the anchor's are read."""
-        chosen = F.col("ticker").isin(*tickers)
-        chosen_pairs = pairs.listed_pairs(pairs.universe_pairs(self.members.where(chosen)))
-        return correlation.rolling_correlations(self.returns.where(chosen), chosen_pairs, self.settings.windows)
+        prices = self.prices.where(F.col("ticker").isin(*tickers, self.settings.anchor))
+        members = self.members.where(F.col("ticker").isin(*tickers))
+        return Market(prices, members, self.settings, self.one_price_a_day).correlations
+
+    def last_correlations(self, by_universe: bool = False) -> DataFrame:
+        """Each pair's last correlation per window."""
+        return correlation.last_correlations(self.paired(by_universe), self.settings.windows).drop("lane")
 
-    def last_correlations(self, by_universe: bool = False, by_month: bool = False) -> DataFrame:
-        """Each pair's last correlation per window, overall or in every month."""
-        chosen_pairs = self.universe_pairs if by_universe else self.listed_pairs
-        dates = correlation.month_ends if by_month else correlation.last_date
-        return correlation.rolling_correlations(self.returns, chosen_pairs, self.settings.windows, dates)
+    def month_end_correlations(self, by_universe: bool = False) -> DataFrame:
+        """Each pair's last correlation per window and month."""
+        return correlation.month_end_correlations(self.paired(by_universe), self.settings.windows).drop("lane")
 
     @cached_property
     def gauge(self) -> DataFrame:
@@ -123,24 +130,29 @@ class Market:
     @cached_property
     def regimes(self) -> DataFrame:
         """The gauge with its z-score and regime."""
-        rule = self.settings.stress_lookback, self.settings.stress_min_rows, self.settings.stress_threshold
-        return regimes.stress_regimes(self.gauge, *rule)
+        return self._label(self.gauge)
 
     @cached_property
-    def member_averages(self) -> DataFrame:
-        """Each member's mean correlation with the others."""
-        return decoupling.asset_avg_corr(decoupling.directed_pairs(self.universe_correlations))
+    def member_totals(self) -> DataFrame:
+        """The sum and number of each member's correlations with the others."""
+        return decoupling.member_totals(decoupling.directed_pairs(self.universe_correlations))
 
     @cached_property
     def scores(self) -> DataFrame:
         """Each member's distance from its baseline."""
-        return decoupling.score_decoupling(self.member_averages, self.settings.baseline_lookback)
+        return self._score(self.member_totals)
 
     @cached_property
     def flags(self) -> DataFrame:
         """The scores, ranked and flagged."""
         return decoupling.decoupling_flags(self.scores, self.settings.signal_threshold)
 
+    def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
+        """The labelled gauge and the flags, from a single pass over the pairs."""
+        totals = materialize(self.member_totals)
+        flags = decoupling.decoupling_flags(self._score(totals), self.settings.signal_threshold)
+        return self._label(regimes.gauge_from_totals(totals)), flags
+
     @cached_property
     def latest_matrix(self) -> DataFrame:
         """Each universe's matrix on its latest date."""
@@ -149,8 +161,22 @@ class Market:
     @cached_property
     def monthly_matrix(self) -> DataFrame:
         """Each universe's matrix at the end of every month."""
-        candidates = self.last_correlations(by_universe=True, by_month=True)
-        return matrix.complete_matrix(matrix.month_end_correlations(candidates))
+        return matrix.complete_matrix(series.on_month_ends(self.month_end_correlations(by_universe=True), GAUGE))
+
+    def narrowed(self, tickers: DataFrame, members: DataFrame | None = None) -> "Market":
+        """The market of only some tickers and universes, on the same calendar."""
+        prices = self.prices.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+        narrow = Market(prices, members, self.settings, self.one_price_a_day)
+        narrow.calendar = self.calendar
+        return narrow
+
+    def _label(self, gauge: DataFrame) -> DataFrame:
+        rule = self.settings.stress_lookback, self.settings.stress_min_rows, self.settings.stress_threshold
+        return regimes.stress_regimes(gauge, *rule)
+
+    def _score(self, totals: DataFrame) -> DataFrame:
+        averages = decoupling.asset_avg_corr(totals)
+        return decoupling.score_decoupling(decoupling.lagged_baseline(averages, self.settings.baseline_lookback))
 
 
 class StoredCorrelations(Market):
@@ -173,17 +199,22 @@ class StoredCorrelations(Market):
         return pairs.in_universes(self.correlations, self.universe_pairs)
 
     def correlations_of(self, chosen_pairs: DataFrame) -> DataFrame:
-        return self.correlations.join(chosen_pairs.drop("tile"), PAIR)
+        return self.correlations.join(materialize(chosen_pairs.drop("tile")), PAIR)
 
     def correlations_among(self, tickers: Sequence[str]) -> DataFrame:
         return self.correlations
 
-    def last_correlations(self, by_universe: bool = False, by_month: bool = False) -> DataFrame:
-        period = [F.trunc("price_date", "month").alias("month")] if by_month else []
+    def last_correlations(self, by_universe: bool = False) -> DataFrame:
+        return self._last_in(F.lit("ever"), by_universe)
+
+    def month_end_correlations(self, by_universe: bool = False) -> DataFrame:
+        return self._last_in(F.trunc("price_date", "month"), by_universe)
+
+    def _last_in(self, period: Column, by_universe: bool) -> DataFrame:
         last = (
-            self.correlations.groupBy(*PAIR, "window_days", *period)
+            self.correlations.groupBy(*PAIR, "window_days", period.alias("period"))
             .agg(F.expr("max(price_date) AS price_date"), F.expr("max_by(correlation, price_date) AS correlation"))
-            .drop("month")
+            .drop("period")
         )
         return pairs.in_universes(last, self.universe_pairs) if by_universe else last
 

@@ -3,32 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import correlation
+from lockstep.operators import correlation, reports
 from lockstep.operators.pairs import PAIR
-from lockstep.plans.market import derived_market, whole_market
+from lockstep.plans.market import derived_market, open_market, whole_market
 
 
 def rolling_moments(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each pair's trailing sums, from which correlation, covariance and hedge ratios follow."""
-    market = derived_market(spark, source, settings)
-    moments = correlation.rolling_moments(market.returns, market.listed_pairs, settings.windows)
-    return moments.select("price_date", *PAIR, "window_days", "n", "sx", "sy", "sxx", "syy", "sxy")
+    moments = correlation.rolling_moments(derived_market(spark, source, settings).paired(), settings.windows)
+    return moments.select("price_date", *PAIR, "window_days", *correlation.MOMENTS)
 
 
 def weighted_correlations(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each pair's exponentially weighted correlation, which reacts faster than a fixed window."""
-    market = derived_market(spark, source, settings)
-    weighted = correlation.weighted_correlations(market.returns, market.listed_pairs)
-    return weighted.select("price_date", *PAIR, "correlation")
+    return correlation.weighted_correlations(derived_market(spark, source, settings).paired())
 
 
 def lead_lag_correlations(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test whether one asset of a pair moves first, by correlating them up to five sessions apart."""
     market = derived_market(spark, source, settings)
-    return correlation.lead_lag_correlations(market.session_returns, market.listed_pairs)
+    return correlation.lead_lag_correlations(market.histories, market.listed_pairs)
 
 
 def rolling_anchor_beta(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track every ticker's correlation with the broad market and its sensitivity to it."""
     returns = whole_market(spark, source, settings).returns
     return correlation.rolling_anchor_beta(returns, settings.anchor, settings.report_window)
+
+
+def correlation_quantiles(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Summarise each month's pair correlations by approximate percentiles, beyond their mean."""
+    return reports.correlation_quantiles(open_market(spark, source, settings).correlations)

@@ -1,3 +1 @@
-SELECT universe_id, price_date, window_days, ticker, mean(correlation) AS asset_avg_corr
-FROM (SELECT *, unnest([ticker_a, ticker_b]) AS ticker FROM $universe_correlations)
-GROUP BY ALL
+SELECT * EXCLUDE (correlation), mean(correlation) AS asset_avg_corr FROM $directed_pairs GROUP BY ALL

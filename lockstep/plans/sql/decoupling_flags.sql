@@ -1,12 +1,2 @@
-SELECT *,
-       rank() OVER (
-           PARTITION BY universe_id, window_days, price_date ORDER BY round(asinh(decoupling_zscore), 9) NULLS LAST
-       ) AS decoupling_rank,
-       (decoupling_zscore <= -1.5) IS TRUE AS decoupling_flag,
-       (decoupling_zscore >= 1.5) IS TRUE AS contagion_flag
-FROM (
-    SELECT * EXCLUDE (baseline_std), asset_avg_corr - baseline_corr AS decoupling_score,
-           IF(baseline_std > 1e-13, decoupling_score / baseline_std, NULL) AS decoupling_zscore
-    FROM $lagged_baseline
-    WHERE baseline_corr IS NOT NULL
-)
+SELECT *, (decoupling_zscore <= -1.5) IS TRUE AS decoupling_flag, (decoupling_zscore >= 1.5) IS TRUE AS contagion_flag
+FROM $rank_decouplers

@@ -1,2 +1 @@
-SELECT * FROM $quote_bars
-WHERE NOT isnan(adj_close) AND date BETWEEN DATE '2015-12-31' AND DATE '2025-12-31'
+SELECT * FROM $drop_missing_close WHERE date BETWEEN DATE '2015-12-31' AND DATE '2025-12-31'

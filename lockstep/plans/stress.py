@@ -35,8 +35,7 @@ def top_decoupler_days(spark: SparkSession, source: str, settings: Settings = DE
 
 def stress_breadth(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell local from systemic stress by counting stressed universes and flagged assets each day."""
-    market = open_market(spark, source, settings)
-    return reports.stress_breadth(market.regimes, market.flags)
+    return reports.stress_breadth(*open_market(spark, source, settings).regimes_and_flags())
 
 
 def stress_episodes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,8 +45,7 @@ def stress_episodes(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 def decoupling_order(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for each stress episode which assets broke away first and which came after."""
-    market = open_market(spark, source, settings)
-    return episodes.decoupling_order(market.regimes, market.flags)
+    return episodes.decoupling_order(*open_market(spark, source, settings).regimes_and_flags())
 
 
 def decoupling_followers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,7 +57,7 @@ def event_review(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     """Check whether the gauge surfaced each known market event, and which asset decoupled first."""
     market = open_market(spark, source, settings)
     covered = episodes.event_days(read_input(spark, source, "market_events", settings), market.calendar)
-    return episodes.event_review(market.regimes, market.flags, materialize(covered))
+    return episodes.event_review(*market.regimes_and_flags(), materialize(covered))
 
 
 def threshold_sweep(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,5 +72,6 @@ def threshold_sweep(spark: SparkSession, source: str, settings: Settings = DEFAU
 def regime_revisions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the published regime labels that a fresh load of the quotes would change."""
     published = open_market(spark, source, settings)
-    refreshed = Market(QuoteLoad(spark, source, settings).prices, published.members, settings)
+    fresh_prices = materialize(QuoteLoad(spark, source, settings).prices)
+    refreshed = Market(fresh_prices, published.members, settings, one_price_a_day=True)
     return reports.regime_revisions(published.regimes, refreshed.regimes)

@@ -26,10 +26,11 @@ def read_input(spark: SparkSession, source: str, name: str, settings: Settings =
     return spark.read.load(f"{source}/{name}.{kind}", kind, SCHEMAS[name], **FORMAT_OPTIONS.get(kind, {}))
 
 
-def stream_input(spark: SparkSession, inbox: str, name: str, kind: str = "parquet") -> DataFrame:
-    """The files that land anywhere below `inbox`, as a stream of the rows of input table `name`."""
-    options = FORMAT_OPTIONS.get(kind, {})
-    return spark.readStream.load(inbox, kind, SCHEMAS[name], recursiveFileLookup="true", **options)
+def stream_input(spark: SparkSession, name: str, settings: Settings) -> DataFrame:
+    """The files that land anywhere below the inbox, as a stream of the rows of input table `name`."""
+    kind = settings.source_format
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(settings.batch_bytes)}
+    return spark.readStream.load(settings.inbox, kind, SCHEMAS[name], **options, **FORMAT_OPTIONS.get(kind, {}))
 
 
 def fingerprint(spark: SparkSession, source: str, names: list[str], settings: Settings = DEFAULTS) -> str:

@@ -4,18 +4,6 @@ from dataclasses import dataclass
 
 from lockstep.sources.inputs import SCHEMAS
 
-HASH_BUCKETS = 16
-
-
-def quarter_of(column: str) -> str:
-    """Partitions that follow time, so that new and corrected days touch only the last few."""
-    return f"year({column}) * 10 + quarter({column})"
-
-
-def bucket_of(column: str) -> str:
-    """Partitions for a table in which all rows of a key are replaced together."""
-    return f"pmod(xxhash64({column}), {HASH_BUCKETS})"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -26,7 +14,6 @@ class Table:
         name: Its name within the layer.
         schema: Its columns, in order.
         partition: An integer SQL expression. Rows with the same value are stored and replaced together.
-        regroup: Whether to gather each partition's rows before writing, to avoid many small files.
         required: Columns in which a null fails the write.
     """
 
@@ -34,7 +21,6 @@ class Table:
     name: str
     schema: str
     partition: str = "0"
-    regroup: bool = False
     required: tuple[str, ...] = ()
 
     @property
@@ -48,7 +34,7 @@ _MATRIX_CELLS = (
     "universe_id long, price_date date, window_days int, ticker_a string, ticker_b string, correlation double"
 )
 
-PRICES = Table("raw", "prices", SCHEMAS["prices"], bucket_of("ticker"), required=_PRICE_REQUIRED)
+PRICES = Table("raw", "prices", SCHEMAS["prices"], required=_PRICE_REQUIRED)
 FILE_PRICES = Table("raw", "file_prices", f"{SCHEMAS['prices']}, file_id long", required=_PRICE_REQUIRED)
 
 CORRELATIONS = Table(
@@ -95,17 +81,35 @@ QUALITY_REPORT = Table(
 LIVE_CLOSES = Table(
     "live",
     "closes",
-    "ticker string, date date, adj_close double, volume long, message_id long, sent_at timestamp_ntz, "
-    "origin string",
-    quarter_of("date"),
-    regroup=True,
+    "ticker string, date date, adj_close double, volume long, message_id long, sent_at timestamp_ntz, origin string",
+    "year(date)",
+    required=_PRICE_REQUIRED,
+)
+LIVE_DOWNLOADS = Table("live", "downloads", "ticker string, fetched_at timestamp_ntz")
+LIVE_PRICES = Table(
+    "live",
+    "prices",
+    f"{SCHEMAS['prices']}, fetched_at timestamp_ntz",
+    "unix_date(date(fetched_at))",
     required=_PRICE_REQUIRED,
 )
-LIVE_DOWNLOADS = Table("live", "downloads", "ticker string, fetched_at timestamp_ntz", bucket_of("ticker"))
 LIVE_RETURNS = Table(
+    "live", "returns", "ticker string, price_date date, adj_close double, log_return double", "year(price_date)"
+)
+LIVE_MATRIX = Table("live", "correlation_matrix", _MATRIX_CELLS)
+LIVE_ALERTS = Table(
     "live",
-    "returns",
-    "ticker string, price_date date, adj_close double, log_return double",
-    quarter_of("price_date"),
-    regroup=True,
+    "regime_alerts",
+    "universe_id long, window_days int, price_date date, alert string, previous_regime string, regime string, "
+    "corr_zscore double",
+)
+LIVE_LEADERBOARD = Table(
+    "live",
+    "decoupling_leaderboard",
+    "universe_id long, price_date date, decoupling_rank long, ticker string, asset_avg_corr double, "
+    "baseline_corr double, decoupling_score double, decoupling_zscore double, decoupling_flag boolean, "
+    "contagion_flag boolean",
+)
+FEED_HEALTH = Table(
+    "live", "feed_health", "hour_start timestamp_ntz, n_messages long, n_unusable long, n_late long, n_tickers long"
 )

@@ -90,10 +90,31 @@ class Warehouse:
             validate(self._scan(table, fresh))
 
         new = Version(current.number + 1, stamp, kept | fresh)
-        path = f"{self._home(table)}/versions/{new.number:08d}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(new)))
+        self._publish(table, new)
         self._tidy(table, in_use={*current.folders.values(), *new.folders.values()})
 
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table and read it back."""
+        self.replace(table, rows)
+        return self.read(table)
+
+    def create(self, table: Table) -> None:
+        """Start the table empty, unless it exists."""
+        if not self.exists(table):
+            self._publish(table, Version(1))
+
+    def revise(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass only the partitions in which the rows `touched` lie through `change`."""
+        # Partitions follow the calendar or the window lengths, so their values are few.
+        partitions = [str(part) for (part,) in touched.selectExpr(table.partition).distinct().collect()]
+        if partitions:
+            self.replace(table, change(self.read(table, partitions)), partitions)
+
+    def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of all stored rows that match one of `keys`."""
+        kept = self.read(table).join(keys, keys.columns, "left_anti")
+        self.replace(table, kept.unionByName(rows.select(table.columns)))
+
     def superseded(self, table: Table) -> list[str]:
         """The table's data folders that its current version doesn't use, for housekeeping."""
         in_use = set(self.version(table).folders.values())
@@ -103,6 +124,10 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def _publish(self, table: Table, version: Version) -> None:
+        path = f"{self._home(table)}/versions/{version.number:08d}.json"
+        files.publish_text(self.spark, path, json.dumps(asdict(version)))
+
     def _scan(self, table: Table, folders: dict[str, str]) -> DataFrame:
         paths = [f"{self._home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
         return self.spark.read.schema(table.schema).parquet(*paths)
@@ -122,8 +147,7 @@ def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
         else name
         for name in table.columns
     ]
-    placed = rows.selectExpr(*columns, f"{table.partition} AS part")
-    return placed.hint("rebalance", "part") if table.regroup else placed
+    return rows.selectExpr(*columns, f"{table.partition} AS part")
 
 
 def publish_views(models: dict[str, DataFrame]) -> None:

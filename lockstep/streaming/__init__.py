@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables current as quotes arrive."""
+"""Structured Streaming jobs that keep stored tables current as quotes land."""
