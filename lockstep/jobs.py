@@ -1,10 +1,12 @@
 """Every runnable job by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.config import Settings
 from lockstep.plans import (
     audits,
     builds,
@@ -40,12 +42,16 @@ MODULES = (
     steps,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "source", "settings"]
-}
+Job = Callable[[SparkSession, str, Settings], DataFrame]
+
+
+def _jobs_of(module: ModuleType) -> Iterator[Job]:
+    """A module's own public functions that take a session, a source and settings, and return a result."""
+    for name, function in vars(module).items():
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(function)
+            if list(signature.parameters) == ["spark", "source", "settings"] and signature.return_annotation:
+                yield function
+
+
+JOBS: dict[str, Job] = {job.__name__: job for module in MODULES for job in _jobs_of(module)}

@@ -17,20 +17,23 @@ SCHEMAS = {
     "market_events": "event_id long, title string, start_date date, end_date date, remark string",
 }
 
-FORMAT_OPTIONS = {"csv": {"header": "true"}}
+# CSV has a header and doubles its quotes. Padding is kept, a bare empty field is null and a quoted one is text.
+_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+READ_OPTIONS = {"csv": _CSV | {"nullValue": "\0"}}
+WRITE_OPTIONS = {"csv": _CSV}
 
 
 def read_input(spark: SparkSession, source: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One input table, which may be a single file or a folder of files."""
     kind = settings.source_format
-    return spark.read.load(f"{source}/{name}.{kind}", kind, SCHEMAS[name], **FORMAT_OPTIONS.get(kind, {}))
+    return spark.read.load(f"{source}/{name}.{kind}", kind, SCHEMAS[name], **READ_OPTIONS.get(kind, {}))
 
 
 def stream_input(spark: SparkSession, name: str, settings: Settings) -> DataFrame:
     """The files that land anywhere below the inbox, as a stream of the rows of input table `name`."""
     kind = settings.source_format
     options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(settings.batch_bytes)}
-    return spark.readStream.load(settings.inbox, kind, SCHEMAS[name], **options, **FORMAT_OPTIONS.get(kind, {}))
+    return spark.readStream.load(settings.inbox, kind, SCHEMAS[name], **options, **READ_OPTIONS.get(kind, {}))
 
 
 def fingerprint(spark: SparkSession, source: str, names: list[str], settings: Settings = DEFAULTS) -> str:

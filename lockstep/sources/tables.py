@@ -113,3 +113,19 @@ LIVE_LEADERBOARD = Table(
 FEED_HEALTH = Table(
     "live", "feed_health", "hour_start timestamp_ntz, n_messages long, n_unusable long, n_late long, n_tickers long"
 )
+
+# The tables that loads and builds store.
+PUBLISHED = (
+    PRICES,
+    FILE_PRICES,
+    CORRELATIONS,
+    REGIMES,
+    FLAGS,
+    LATEST_MATRIX,
+    MONTHLY_MATRIX,
+    MISSING_TICKERS,
+    REJECTED_LINES,
+    REJECTED_MESSAGES,
+    OUT_OF_BOUNDS,
+    QUALITY_REPORT,
+)

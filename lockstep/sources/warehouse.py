@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lockstep.config import Settings
 from lockstep.sources import files
 from lockstep.sources.scratch import scratch_folder
-from lockstep.sources.tables import Table
+from lockstep.sources.tables import PUBLISHED, Table
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,13 @@ class Warehouse:
         wanted = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
         return self._scan(table, {part: version.folders[part] for part in wanted})
 
+    def read_table(self, layer: str, name: str) -> DataFrame:
+        """A published table by its layer and name, in any case."""
+        for table in PUBLISHED:
+            if (table.layer, table.name) == (layer.lower(), name.lower()):
+                return self.read(table)
+        raise KeyError(f"there is no table {layer}.{name}")
+
     def replace(
         self,
         table: Table,

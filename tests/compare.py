@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,6 +25,21 @@ def run_sql(statement: str, source: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_frame(name: str, source: str) -> pd.DataFrame:
+    """The result of a named statement, for working on in plain Python."""
+    return run_sql(SQL[name], source).to_pandas()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a result, sorted by them."""
+    return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
+
+def values_of(result: DataFrame, column: str, order: str = "price_date") -> list:
+    """One column of a result, in the order of another."""
+    return [value for _, value in rows_of(result, order, column)]
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False, atol: float = 1e-9
 ) -> None:
