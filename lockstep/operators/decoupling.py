@@ -36,9 +36,9 @@ def directed_pairs(correlations: DataFrame) -> DataFrame:
     return correlations.selectExpr("*", "stack(2, ticker_a, ticker_b) AS ticker").drop(*PAIR)
 
 
-def member_totals(directed: DataFrame) -> DataFrame:
+def member_totals(correlations: DataFrame) -> DataFrame:
     """The daily sum and number of each member's known correlations with its fellow members."""
-    return directed.groupBy("universe_id", "price_date", "window_days", "ticker").agg(
+    return directed_pairs(correlations).groupBy("universe_id", "price_date", "window_days", "ticker").agg(
         F.sum("correlation").alias("total_corr"), F.count("correlation").alias("n_known")
     )
 

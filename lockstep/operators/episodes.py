@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.operators.decoupling import MEMBER
+from lockstep.operators.partitioning import salted_join
 from lockstep.operators.regimes import GAUGE
 from lockstep.operators.series import by_date, with_run_start
 from lockstep.sources.scratch import materialize
@@ -71,7 +72,7 @@ def decoupling_followers(flags: DataFrame, within_days: int = 7) -> DataFrame:
         *GAUGE, "ticker AS follower", "price_date", f"explode(sequence(1, {within_days})) AS lag_days"
     ).withColumn("onset_date", F.expr("price_date - lag_days"))
     followed = (
-        leads.join(follows, [*GAUGE, "onset_date"])
+        salted_join(leads, follows, [*GAUGE, "onset_date"], salt_by="leader")
         .where("leader != follower")
         .groupBy(*GAUGE, "leader", "follower", "onset_date")
         .agg(F.min("lag_days").alias("lag_days"))

@@ -119,12 +119,6 @@ def changed_pairs(pairs: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
-def before_changes(rows: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that stay valid: those of unchanged series, and those before their series' `since`."""
-    is_stale = [*(rows[key] == changed[key] for key in keys), rows["price_date"] >= changed["since"]]
-    return rows.join(changed, is_stale, "left_anti")
-
-
 def hourly_health(feed: DataFrame) -> DataFrame:
     """Per hour of `sent_at`: the distinct messages, the unusable and late ones, and the distinct tickers.
 

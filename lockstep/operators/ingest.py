@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
-from lockstep.functions.quotes import fill_volume, local_trade_date
+from lockstep.functions.quotes import fill_volume, is_usable_close, local_trade_date
 
 # 2^14 buckets per distinct-count sketch give a standard error of 0.8%.
 SKETCH_LOG_BUCKETS = 14
@@ -55,14 +55,18 @@ def scan_quotes(quotes: DataFrame, as_of: date = DEFAULTS.as_of, years: int = DE
 def download_summary(
     quotes: DataFrame, assets: DataFrame, as_of: date = DEFAULTS.as_of, years: int = DEFAULTS.years
 ) -> DataFrame:
-    """Each configured asset with `n_quotes`, its latest `fetched_at`, and whether that one `loads`."""
-    latest_usable = F.max(F.when(_has_close() & _in_period(as_of, years), F.col("fetched_at")))
+    """Each configured asset's `n_quotes` and latest `fetched_at`, and whether that `loads` and `is_clean` in part."""
+
+    def latest_has(close: Column) -> Column:
+        return F.max(F.when(close & _in_period(as_of, years), F.col("fetched_at"))) == F.max("fetched_at")
+
     downloads = project_quotes(quotes).groupBy("ticker").agg(
         F.count("*").alias("n_quotes"),
         F.max("fetched_at").alias("fetched_at"),
-        (latest_usable == F.max("fetched_at")).alias("loads"),
+        latest_has(_has_close()).alias("loads"),
+        latest_has(is_usable_close(F.col("adj_close"))).alias("is_clean"),
     )
-    return assets.join(downloads, "ticker", "left").fillna({"n_quotes": 0, "loads": False})
+    return assets.join(downloads, "ticker", "left").fillna({"n_quotes": 0, "loads": False, "is_clean": False})
 
 
 def missing_tickers(summary: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ never shuffled. Two things could still overload a task:
   the joins. A ticker's returns are shuffled once to each lane that needs them, not once per pair.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.operators.partitioning import salted_join, task_count
@@ -75,10 +75,16 @@ def pair_histories(packed: DataFrame, pairs: DataFrame, *periods: str) -> DataFr
     )
 
 
-def pair_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Both returns of tiled pairs on their common dates, with the `lane` and the pairs' other columns."""
+def pair_returns(returns: DataFrame, pairs: DataFrame, reach: int | None = None) -> DataFrame:
+    """Both returns of tiled pairs on their common dates, with the `lane` and the pairs' other columns.
+
+    With `reach`, only as many years are unpacked as hold that many rows before each pair's end, or
+    before the date in its column `since` if it has one.
+    """
     by_year = returns.withColumn("new_year", F.trunc("price_date", "year"))
     years = pair_histories(pack_returns(by_year, "datediff(price_date, new_year)", "new_year"), pairs, "new_year")
+    if reach:
+        years = _within_reach(years, reach)
     carried = [name for name in pairs.columns if name != "tile"]
     return (
         years.selectExpr("*", "posexplode_outer(returns_a) AS (day, return_a)")
@@ -87,6 +93,17 @@ def pair_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(years: DataFrame, reach: int) -> DataFrame:
+    counts = "value + get(returns_b, day) IS NOT NULL"
+    if "since" in years.columns:
+        counts += " AND new_year + day < since"
+    newest_first = Window.partitionBy(*series_keys(years)).orderBy(F.desc("new_year"))
+    n_later = F.sum(F.expr(f"size(filter(returns_a, (value, day) -> {counts}))")).over(
+        newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return years.withColumn("n_later", n_later).where(f"coalesce(n_later, 0) < {reach}")
+
+
 def in_universes(rows: DataFrame, pairs_by_universe: DataFrame) -> DataFrame:
     """Repeat the rows of each pair for every universe that holds it, adding `universe_id`."""
     return salted_join(pairs_by_universe.select("universe_id", *PAIR), rows, PAIR, salt_by="universe_id")

@@ -10,9 +10,9 @@ MAX_SALTED_KEYS = 100_000
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's shuffle partitions; on a single machine no more than it has cores."""
+    """The session's shuffle partitions; on a single machine at most two for each core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, spark.sparkContext.defaultParallelism) if on_one_machine(spark) else configured
+    return min(configured, 2 * spark.sparkContext.defaultParallelism) if on_one_machine(spark) else configured
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from lockstep.operators.partitioning import task_count
 from lockstep.sources.scratch import materialize
 
 TIE_TOLERANCE = 1e-10
+MAX_RANGES = 512
 
 
 def _in_tolerances(score: str) -> Column:
@@ -35,7 +36,7 @@ def with_overall_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
         "level", "stack(2, level, n_scores, false, level - 1, 0L, true) AS (point, weight, is_probe)"
     )
 
-    n_ranges = task_count(rows.sparkSession)
+    n_ranges = min(task_count(rows.sparkSession), MAX_RANGES)
     cuts = levels.approxQuantile("level", [(i + 1) / n_ranges for i in range(n_ranges)], 0.1 / n_ranges)
     points = points.withColumn("range", _range_of(F.col("point"), cuts))
 

@@ -1,5 +1,7 @@
 """What the eigenvalues of correlation matrices tell. A null or missing cell counts as zero."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,8 @@ from lockstep.sources.scratch import materialize
 MAX_DECOMPOSED_ASSETS = 512
 MAX_REPAIRED_ASSETS = 4096
 
+_BOLD_STEPS = 200
+
 
 def _sizes(cells: DataFrame) -> DataFrame:
     return materialize(cells.where("ticker_a = ticker_b").groupBy(*MATRIX).agg(F.count("*").alias("n_assets")))
@@ -95,18 +99,23 @@ def _iterated_top(cells: DataFrame, tolerance: float = 1e-6) -> DataFrame:
 def nearest_correlation_matrix(matrix: np.ndarray, tolerance: float = 1e-8) -> np.ndarray:
     """The positive semidefinite matrix with unit diagonal that is nearest in the sum of squares.
 
-    These are Higham's alternating projections (2002), in the form that only adjusts the diagonal.
+    It is what remains of the matrix without its negative eigenvalues, once its diagonal is shifted just
+    so (Higham, 2002). Steps of length 1 always find that shift. Those of Barzilai and Borwein (1988) are
+    far quicker but not sure to, so they are tried first.
     """
     if np.linalg.eigvalsh(matrix)[0] >= -tolerance:
         return matrix
-    shifted = matrix.copy()
-    while True:
-        values, vectors = np.linalg.eigh(shifted)
+    shift = step = last_shortfall = np.zeros(len(matrix))
+    for attempt in count():
+        values, vectors = np.linalg.eigh(matrix + np.diag(shift))
         valid = (vectors * values.clip(0)) @ vectors.T
         shortfall = 1 - np.diag(valid)
         if np.abs(shortfall).max() <= tolerance:
             break
-        shifted += np.diag(shortfall)
+        gain = last_shortfall - shortfall
+        length = step @ gain / (gain @ gain) if attempt < _BOLD_STEPS and gain.any() else 1
+        step = np.clip(length, 1, 1000) * shortfall
+        shift, last_shortfall = shift + step, shortfall
     repaired = (valid + valid.T) / 2
     np.fill_diagonal(repaired, 1)
     return repaired

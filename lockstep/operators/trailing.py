@@ -37,21 +37,31 @@ def trailing_sums(
     A term is given as the SQL of its parts. All lengths share one sort and one pass over each series.
     """
     series = f"PARTITION BY {', '.join(keys)} ORDER BY price_date"
-    skipped = 0 if include_today else 1
+    newest = 0 if include_today else 1
 
-    def total(aggregate: str, rows_back: int) -> str:
+    def until(rows_back: int) -> str:
         end = f"{rows_back} PRECEDING" if rows_back else "CURRENT ROW"
-        return f"coalesce({aggregate} OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}), 0)"
-
-    def window_sum(part: str, length: int) -> str:
-        return f"({total(f'sum({part})', skipped)} - {total(f'sum({part})', skipped + length)})"
-
+        return f"OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+    def window_sum(name: str, length: int) -> str:
+        return " + ".join(
+            f"(coalesce({name}{i}_until{newest}, 0) - coalesce({name}{i}_until{newest + length}, 0))"
+            for i in range(len(terms[name]))
+        )
+
+    totals = [
+        f"sum({part}) {until(rows_back)} AS {name}{i}_until{rows_back}"
+        for rows_back in (newest, *(newest + length for length in lengths))
+        for name, parts in terms.items()
+        for i, part in enumerate(parts)
+    ]
     added = []
     for length in lengths:
-        added.append(f"least({total('count(*)', skipped)}, {length}) AS n_{length}")
-        for name, parts in terms.items():
-            added.append(f"{' + '.join(window_sum(part, length) for part in parts)} AS {name}_{length}")
-    return rows.selectExpr("*", *added)
+        added.append(f"least(n_so_far, {length}) AS n_{length}")
+        added += [f"{window_sum(name, length)} AS {name}_{length}" for name in terms]
+    # Sorting first keeps the parts, which are wider than the rows they come from, out of the sort.
+    ordered = rows.sortWithinPartitions(*keys, "price_date")
+    return ordered.selectExpr("*", f"count(*) {until(newest)} AS n_so_far", *totals).selectExpr(*rows.columns, *added)
 
 
 def stack_windows(wide: DataFrame, lengths: Sequence[int], label: str = "window_days") -> DataFrame:

@@ -1,13 +1,14 @@
 """Jobs that load quotes into price tables and audit the load."""
 
 import logging
-from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import feed, ingest, quote_files
+from lockstep.operators import feed, ingest, quality, quote_files
+from lockstep.session import side_by_side
 from lockstep.sources import tables
 from lockstep.sources.inputs import read_input
 from lockstep.sources.scratch import materialize
@@ -39,19 +40,34 @@ class QuoteLoad:
         bars = ingest.scan_quotes(self._quotes, *self._period)
         return ingest.ingest_prices(bars, self.summary).select(tables.PRICES.columns)
 
-    def store(
-        self, warehouse: Warehouse, stamp: str | None = None, validate: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        """Replace the raw price table, report the tickers without data, and log an audit."""
-        if self.summary.where("loads").isEmpty():
+    def store(self, warehouse: Warehouse, stamp: str | None = None, anchor: str | None = None) -> None:
+        """Replace the raw price table, report the tickers without data, and log an audit.
+
+        Nothing is written if no row loads, or if an `anchor` is given and has no clean price.
+        """
+        n_loading, n_missing, has_anchor = self.summary.agg(
+            F.count_if("loads"),
+            F.count_if(~F.col("loads")),
+            F.bool_or(F.col("is_clean") & (F.col("ticker") == anchor)),
+        ).first()
+        if not n_loading:
             raise LoadError("no configured ticker has a usable quote")
-        warehouse.replace(tables.MISSING_TICKERS, ingest.missing_tickers(self.summary))
-        warehouse.replace(tables.PRICES, self.prices, stamp=stamp, validate=validate)
-        if n_missing := warehouse.read(tables.MISSING_TICKERS).count():
+        if anchor is not None and not has_anchor:
+            raise LoadError(f"the load has no clean price of the anchor {anchor}")
+
+        write_prices = partial(warehouse.replace, tables.PRICES, self.prices, stamp=stamp, validate=_require_key)
+        write_missing = partial(warehouse.replace, tables.MISSING_TICKERS, ingest.missing_tickers(self.summary))
+        side_by_side(warehouse.spark, [write_prices, write_missing])
+        if n_missing:
             log.warning("skipped %d configured tickers without data; see audit.missing_tickers", n_missing)
         log.info("raw.prices now holds %s", ingest.load_audit(warehouse.read(tables.PRICES)).first().asDict())
 
 
+def _require_key(prices: DataFrame) -> None:
+    if repeated := quality.check_unique(prices, ["ticker", "date"]).first():
+        raise LoadError(f"{repeated.ticker} has {repeated.n_rows} prices on {repeated.date}")
+
+
 def ingest_prices(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the raw price table with the latest download of every configured asset.
 

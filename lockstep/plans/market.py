@@ -86,13 +86,9 @@ class Market:
         """The pairs that any universe holds, each once."""
         return pairs.listed_pairs(self.universe_pairs)
 
-    def paired(self, by_universe: bool = False) -> DataFrame:
-        """Both returns of each pair: once, or once for every universe that holds it.
-
-        Working a shared pair out again in each universe costs less than shuffling its rows, and lets
-        the aggregates that follow do most of their work before their shuffle.
-        """
-        return pairs.pair_returns(self.returns, self.universe_pairs if by_universe else self.listed_pairs)
+    def paired(self, by_universe: bool = False, reach: int | None = None) -> DataFrame:
+        """Both returns of each pair, once or for every universe that holds it; all, or the last `reach` at least."""
+        return pairs.pair_returns(self.returns, self.universe_pairs if by_universe else self.listed_pairs, reach)
 
     @cached_property
     def correlations(self) -> DataFrame:
@@ -101,13 +97,22 @@ class Market:
 
     @cached_property
     def universe_correlations(self) -> DataFrame:
-        """The rolling correlations of each universe's pairs."""
+        """The rolling correlations of each universe's pairs.
+
+        Working a shared pair out again in each universe costs less than shuffling its rows, and lets
+        the aggregates that follow do most of their work before their shuffle.
+        """
         return self.correlations_of(self.universe_pairs)
 
     def correlations_of(self, chosen_pairs: DataFrame) -> DataFrame:
         """The rolling correlations of some tiled pairs, with any further columns that those have."""
         return correlation.rolling_correlations(pairs.pair_returns(self.returns, chosen_pairs), self.settings.windows)
 
+    def correlations_since(self, stale_pairs: DataFrame) -> DataFrame:
+        """The rolling correlations of some tiled pairs, each from the date in its column `since` on."""
+        windows = self.settings.windows
+        return correlation.correlations_since(pairs.pair_returns(self.returns, stale_pairs, max(windows)), windows)
+
     def correlations_among(self, tickers: Sequence[str]) -> DataFrame:
         """At least the correlations among a few tickers. Only their prices and the anchor's are read."""
         prices = self.prices.where(F.col("ticker").isin(*tickers, self.settings.anchor))
@@ -116,7 +121,8 @@ class Market:
 
     def last_correlations(self, by_universe: bool = False) -> DataFrame:
         """Each pair's last correlation per window."""
-        return correlation.last_correlations(self.paired(by_universe), self.settings.windows).drop("lane")
+        windows = self.settings.windows
+        return correlation.last_correlations(self.paired(by_universe, max(windows)), windows).drop("lane")
 
     def month_end_correlations(self, by_universe: bool = False) -> DataFrame:
         """Each pair's last correlation per window and month."""
@@ -130,17 +136,27 @@ class Market:
     @cached_property
     def regimes(self) -> DataFrame:
         """The gauge with its z-score and regime."""
-        return self._label(self.gauge)
+        return self.regimes_of(self.gauge)
+
+    def regimes_of(self, gauge: DataFrame) -> DataFrame:
+        """Any daily gauge, judged by this market's stress rule."""
+        rule = self.settings.stress_lookback, self.settings.stress_min_rows, self.settings.stress_threshold
+        return regimes.stress_regimes(gauge, *rule)
 
     @cached_property
     def member_totals(self) -> DataFrame:
         """The sum and number of each member's correlations with the others."""
-        return decoupling.member_totals(decoupling.directed_pairs(self.universe_correlations))
+        return decoupling.member_totals(self.universe_correlations)
 
     @cached_property
     def scores(self) -> DataFrame:
         """Each member's distance from its baseline."""
-        return self._score(self.member_totals)
+        return self.scores_of(self.member_totals)
+
+    def scores_of(self, member_totals: DataFrame) -> DataFrame:
+        """Any members' totals, scored against a baseline of this market's length."""
+        averages = decoupling.asset_avg_corr(member_totals)
+        return decoupling.score_decoupling(decoupling.lagged_baseline(averages, self.settings.baseline_lookback))
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -150,8 +166,8 @@ class Market:
     def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
         """The labelled gauge and the flags, from a single pass over the pairs."""
         totals = materialize(self.member_totals)
-        flags = decoupling.decoupling_flags(self._score(totals), self.settings.signal_threshold)
-        return self._label(regimes.gauge_from_totals(totals)), flags
+        flags = decoupling.decoupling_flags(self.scores_of(totals), self.settings.signal_threshold)
+        return self.regimes_of(regimes.gauge_from_totals(totals)), flags
 
     @cached_property
     def latest_matrix(self) -> DataFrame:
@@ -170,14 +186,6 @@ class Market:
         narrow.calendar = self.calendar
         return narrow
 
-    def _label(self, gauge: DataFrame) -> DataFrame:
-        rule = self.settings.stress_lookback, self.settings.stress_min_rows, self.settings.stress_threshold
-        return regimes.stress_regimes(gauge, *rule)
-
-    def _score(self, totals: DataFrame) -> DataFrame:
-        averages = decoupling.asset_avg_corr(totals)
-        return decoupling.score_decoupling(decoupling.lagged_baseline(averages, self.settings.baseline_lookback))
-
 
 class StoredCorrelations(Market):
     """A market whose correlations come from the stored mart. Later models are derived from that."""

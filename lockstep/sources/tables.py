@@ -96,6 +96,15 @@ LIVE_PRICES = Table(
 LIVE_RETURNS = Table(
     "live", "returns", "ticker string, price_date date, adj_close double, log_return double", "year(price_date)"
 )
+LIVE_GAUGE = Table(
+    "live", "gauge", "universe_id long, price_date date, window_days int, avg_corr double", "year(price_date)"
+)
+LIVE_MEMBER_TOTALS = Table(
+    "live",
+    "member_totals",
+    "universe_id long, price_date date, window_days int, ticker string, total_corr double, n_known long",
+    "year(price_date)",
+)
 LIVE_MATRIX = Table("live", "correlation_matrix", _MATRIX_CELLS)
 LIVE_ALERTS = Table(
     "live",

@@ -12,6 +12,7 @@ A table has one writer at a time. Folders of earlier runs are never removed; `su
 import json
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,10 @@ class Version:
     stamp: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
 
+    def only(self, partitions: Collection[str]) -> dict[str, str]:
+        """The data folders of those of the partitions that have rows."""
+        return {part: self.folders[part] for part in partitions if part in self.folders}
+
 
 class Warehouse:
     """The stored tables below one folder."""
@@ -55,13 +60,12 @@ class Warehouse:
         """Whether a write of the table has ever finished."""
         return self.version(table).number > 0
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions, under its declared column names."""
+    def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
+        """The table as it is now, under its declared column names; with `missing_ok`, empty if never written."""
         version = self.version(table)
-        if not version.number:
+        if not version.number and not missing_ok:
             raise FileNotFoundError(f"{table.layer}.{table.name} has not been built in {self.root}")
-        wanted = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
-        return self._scan(table, {part: version.folders[part] for part in wanted})
+        return self._scan(table, version.folders)
 
     def read_table(self, layer: str, name: str) -> DataFrame:
         """A published table by its layer and name, in any case."""
@@ -97,7 +101,8 @@ class Warehouse:
             validate(self._scan(table, fresh))
 
         new = Version(current.number + 1, stamp, kept | fresh)
-        self._publish(table, new)
+        path = f"{self._home(table)}/versions/{new.number:08d}.json"
+        files.publish_text(self.spark, path, json.dumps(asdict(new)))
         self._tidy(table, in_use={*current.folders.values(), *new.folders.values()})
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -105,23 +110,30 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def create(self, table: Table) -> None:
-        """Start the table empty, unless it exists."""
-        if not self.exists(table):
-            self._publish(table, Version(1))
-
     def revise(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass only the partitions in which the rows `touched` lie through `change`."""
+        """Pass only the partitions in which the rows `touched` lie through `change`. A new table starts empty."""
         # Partitions follow the calendar or the window lengths, so their values are few.
         partitions = [str(part) for (part,) in touched.selectExpr(table.partition).distinct().collect()]
-        if partitions:
-            self.replace(table, change(self.read(table, partitions)), partitions)
+        self.replace(table, change(self._scan(table, self.version(table).only(partitions))), partitions)
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match one of `keys`."""
-        kept = self.read(table).join(keys, keys.columns, "left_anti")
+        kept = self.read(table, missing_ok=True).join(keys, keys.columns, "left_anti")
         self.replace(table, kept.unionByName(rows.select(table.columns)))
 
+    def upsert_since(self, table: Table, changed: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of the series that `changed` names, each from its `since` on.
+
+        The table must be kept by the year of `price_date`. Years before the first change are left alone.
+        """
+        (first_year,) = changed.selectExpr(f"coalesce(year(min(since)), {date.max.year + 1})").first()
+        version = self.version(table)
+        years = [year for year in version.folders if int(year) >= first_year]
+        stored = self._scan(table, version.only(years))
+        same_series = [stored[key] == changed[key] for key in changed.columns if key != "since"]
+        kept = stored.join(changed, [*same_series, stored["price_date"] >= changed["since"]], "left_anti")
+        self.replace(table, kept.unionByName(rows.select(table.columns)), years)
+
     def superseded(self, table: Table) -> list[str]:
         """The table's data folders that its current version doesn't use, for housekeeping."""
         in_use = set(self.version(table).folders.values())
@@ -131,10 +143,6 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _publish(self, table: Table, version: Version) -> None:
-        path = f"{self._home(table)}/versions/{version.number:08d}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(version)))
-
     def _scan(self, table: Table, folders: dict[str, str]) -> DataFrame:
         paths = [f"{self._home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
         return self.spark.read.schema(table.schema).parquet(*paths)

@@ -20,11 +20,9 @@ def load_batch(warehouse: Warehouse, assets: DataFrame, settings: Settings, quot
     Each ticker's latest download is recorded apart from its prices, because one without a usable
     close leaves no price behind and must still shut out older downloads that land after it.
     """
-    newest = F.max("fetched_at").alias("fetched_at")
-    landed = materialize(quotes.groupBy("ticker").agg(newest))
-    known = warehouse.read(tables.LIVE_DOWNLOADS)
-    latest = warehouse.store(tables.LIVE_DOWNLOADS, known.unionByName(landed).groupBy("ticker").agg(newest))
-    current = materialize(ingest.attach_asset_meta(latest.join(landed, ["ticker", "fetched_at"]), assets))
+    landed = ingest.attach_asset_meta(quotes.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at")), assets)
+    known = warehouse.read(tables.LIVE_DOWNLOADS, missing_ok=True).toDF("ticker", "previous")
+    current = materialize(landed.join(known, "ticker", "left").where("previous IS NULL OR previous <= fetched_at"))
 
     def merge(stored: DataFrame) -> DataFrame:
         bars = ingest.scan_quotes(quotes, settings.as_of, settings.years)
@@ -33,14 +31,13 @@ def load_batch(warehouse: Warehouse, assets: DataFrame, settings: Settings, quot
         return stored.join(current, "ticker", "left_anti").unionByName(reloaded)
 
     # Prices are kept by download day, so only the days that these tickers leave or join are rewritten.
-    leaving = warehouse.read(tables.LIVE_PRICES).join(current, "ticker", "left_semi")
-    warehouse.revise(tables.LIVE_PRICES, leaving.select("fetched_at").union(current.select("fetched_at")), merge)
+    days = current.selectExpr("explode(array_compact(array(previous, fetched_at))) AS fetched_at")
+    warehouse.revise(tables.LIVE_PRICES, days, merge)
+    warehouse.upsert(tables.LIVE_DOWNLOADS, current.select("ticker"), current)
 
 
 def stream_quote_ingest(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a raw price table current from a stream of downloads, in which a ticker's latest one counts."""
     stream = Stream(spark, source, "quotes", "quote_ingest", settings)
-    for table in tables.LIVE_DOWNLOADS, tables.LIVE_PRICES:
-        stream.warehouse.create(table)
     stream.run(partial(load_batch, stream.warehouse, read_input(spark, source, "assets", settings), settings))
-    return stream.warehouse.read(tables.LIVE_PRICES).select(tables.PRICES.columns)
+    return stream.warehouse.read(tables.LIVE_PRICES, missing_ok=True).select(tables.PRICES.columns)

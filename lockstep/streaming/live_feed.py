@@ -2,18 +2,18 @@
 
 A correction can reach back any distance, and a late close of the anchor adds a day to everybody's
 calendar. So the state is a stored table of closes. Each batch is merged into it, and then only the
-tickers or universes that the batch changed are derived again.
+tickers or universes that the batch changed are derived again, from their first changed date on.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import decoupling, episodes, feed
+from lockstep.operators import decoupling, episodes, feed, regimes
 from lockstep.plans.market import Market, read_prices
-from lockstep.plans.updates import LiveCloses, replace_since
+from lockstep.plans.updates import LiveCloses
 from lockstep.sources import tables
 from lockstep.sources.inputs import read_input
 from lockstep.sources.scratch import materialize
@@ -21,59 +21,81 @@ from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.stream import Stream
 
 
-@dataclass(frozen=True)
-class LiveModel:
-    """A stored table that is derived from the closes: per universe if it has that column, else per ticker."""
+def revise_returns(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
+    """Replace the returns of the changed tickers."""
+    fresh = market.narrowed(changed).returns.join(changed, "ticker").where("price_date >= since")
+    warehouse.upsert_since(tables.LIVE_RETURNS, changed, fresh)
 
-    table: tables.Table
-    derive: Callable[[Market], DataFrame]
 
-    @property
-    def by_universe(self) -> bool:
-        """Whether the table's rows belong to universes."""
-        return "universe_id" in self.table.columns
+def revise_matrices(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
+    """Replace the latest matrices of the universes with a changed ticker."""
+    stale = StaleUniverses(warehouse, market, changed)
+    stale.publish(tables.LIVE_MATRIX, stale.market.latest_matrix)
 
-    def revise(self, warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
-        """Replace the rows that depend on the changed tickers."""
-        if self.by_universe:
-            universes = materialize(market.members.join(changed, "ticker").select("universe_id").distinct())
-            members = market.members.join(universes, "universe_id", "left_semi")
-            warehouse.upsert(self.table, universes, self.derive(market.narrowed(members, members)))
-        else:
-            fresh = self.derive(market.narrowed(changed)).join(changed, "ticker").where("price_date >= since")
-            replace_since(warehouse, self.table, ["ticker"], changed, fresh)
 
+def revise_alerts(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
+    """Add, revise and withdraw the alerts of the universes with a changed ticker."""
+    stale = StaleUniverses(warehouse, market, changed)
+    gauge = stale.catch_up(tables.LIVE_GAUGE, regimes.daily_corr_stats)
+    stale.publish(tables.LIVE_ALERTS, episodes.regime_alerts(market.regimes_of(gauge)))
 
-RETURNS = LiveModel(tables.LIVE_RETURNS, lambda market: market.returns)
-MATRIX = LiveModel(tables.LIVE_MATRIX, lambda market: market.latest_matrix)
-ALERTS = LiveModel(tables.LIVE_ALERTS, lambda market: episodes.regime_alerts(market.regimes))
-LEADERBOARD = LiveModel(
-    tables.LIVE_LEADERBOARD,
-    lambda market: decoupling.decoupling_leaderboard(market.scores, market.settings.signal_threshold),
-)
 
+def revise_leaderboards(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
+    """Replace the leaderboards of the universes with a changed ticker."""
+    stale = StaleUniverses(warehouse, market, changed)
+    scores = market.scores_of(stale.catch_up(tables.LIVE_MEMBER_TOTALS, decoupling.member_totals))
+    stale.publish(tables.LIVE_LEADERBOARD, decoupling.decoupling_leaderboard(scores, market.settings.signal_threshold))
 
-def _keep_current(spark: SparkSession, source: str, settings: Settings, model: LiveModel) -> DataFrame:
-    stream = Stream(spark, source, "quote_feed", model.table.name, settings)
+
+class StaleUniverses:
+    """The universes that have a changed ticker, and the `market` of their members alone."""
+
+    def __init__(self, warehouse: Warehouse, market: Market, changed: DataFrame):
+        self._warehouse = warehouse
+        first_change = F.min("since").alias("since")
+        self._changed = materialize(market.members.join(changed, "ticker").groupBy("universe_id").agg(first_change))
+        members = self._own(market.members)
+        self.market = market.narrowed(members, members)
+
+    def catch_up(self, table: tables.Table, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Revise a stored daily summary of the correlations, and return these universes' whole history of it."""
+        stale_pairs = self.market.universe_pairs.join(self._changed, "universe_id")
+        self._warehouse.upsert_since(table, self._changed, summarise(self.market.correlations_since(stale_pairs)))
+        return self._own(self._warehouse.read(table))
+
+    def publish(self, table: tables.Table, rows: DataFrame) -> None:
+        """Make `rows` all that the table holds for these universes."""
+        self._warehouse.upsert(table, self._changed.select("universe_id"), rows)
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._changed, "universe_id", "left_semi")
+
+
+def _keep_current(
+    spark: SparkSession,
+    source: str,
+    settings: Settings,
+    table: tables.Table,
+    revise: Callable[[Warehouse, Market, DataFrame], None],
+) -> DataFrame:
+    stream = Stream(spark, source, "quote_feed", table.name, settings)
     warehouse = stream.warehouse
-    members = read_input(spark, source, "universe_members", settings) if model.by_universe else None
+    members = read_input(spark, source, "universe_members", settings) if "universe_id" in table.columns else None
     closes = LiveCloses(warehouse, settings)
 
-    def build() -> None:
-        warehouse.replace(model.table, model.derive(closes.market(members)))
+    def all_tickers() -> DataFrame:
+        return materialize(closes.read().groupBy("ticker").agg(F.min("date").alias("since")))
 
     def handle(messages: DataFrame) -> None:
         updates = closes.merge(messages)
-        if warehouse.exists(model.table):
-            model.revise(warehouse, closes.market(members), closes.changed_by(updates))
-        else:
-            build()
+        changed = closes.changed_by(updates) if warehouse.exists(table) else all_tickers()
+        revise(warehouse, closes.market(members), changed)
 
     closes.start_from(read_prices(spark, source, settings))
     stream.run(handle)
-    if not warehouse.exists(model.table):
-        build()
-    return warehouse.read(model.table)
+    if not warehouse.exists(table):
+        revise(warehouse, closes.market(members), all_tickers())
+    return warehouse.read(table)
 
 
 def stream_price_upsert(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,22 +109,22 @@ def stream_price_upsert(spark: SparkSession, source: str, settings: Settings = D
 
 def stream_returns(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the calendar-aligned log returns current, revising them when closes or anchor dates come late."""
-    return _keep_current(spark, source, settings, RETURNS)
+    return _keep_current(spark, source, settings, tables.LIVE_RETURNS, revise_returns)
 
 
 def stream_correlation_matrix(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every universe's latest correlation matrix current."""
-    return _keep_current(spark, source, settings, MATRIX)
+    return _keep_current(spark, source, settings, tables.LIVE_MATRIX, revise_matrices)
 
 
 def stream_regime_alerts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise an alert when a universe enters or leaves stress, and withdraw it if a correction undoes that."""
-    return _keep_current(spark, source, settings, ALERTS)
+    return _keep_current(spark, source, settings, tables.LIVE_ALERTS, revise_alerts)
 
 
 def stream_decoupling_leaderboard(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each universe's decoupling leaderboard current."""
-    return _keep_current(spark, source, settings.with_window(), LEADERBOARD)
+    return _keep_current(spark, source, settings.with_window(), tables.LIVE_LEADERBOARD, revise_leaderboards)
 
 
 def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,6 +135,5 @@ def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DE
         hours = materialize(updated)
         stream.warehouse.upsert(tables.FEED_HEALTH, hours.select("hour_start"), hours)
 
-    stream.warehouse.create(tables.FEED_HEALTH)
     stream.run(store_hours, shape=feed.hourly_health)
-    return stream.warehouse.read(tables.FEED_HEALTH)
+    return stream.warehouse.read(tables.FEED_HEALTH, missing_ok=True)
