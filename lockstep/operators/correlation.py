@@ -87,10 +87,10 @@ def correlations_by_window(paired: DataFrame, windows: Sequence[int] = DEFAULTS.
     return full.select("price_date", *PAIR, *(_pearson(f"_{n}").alias(f"corr_{n}") for n in windows))
 
 
-def with_corr_key(correlations: DataFrame) -> DataFrame:
-    """The columns of the correlation mart, led by each row's key."""
+def with_corr_key(correlations: DataFrame, *further: str) -> DataFrame:
+    """The columns of the correlation mart, led by each row's key, and any `further` ones."""
     key = corr_key(*map(F.col, [*PAIR, "window_days", "price_date"])).alias("corr_key")
-    return correlations.select(key, "price_date", *PAIR, "window_days", "correlation")
+    return correlations.select(key, "price_date", *PAIR, "window_days", "correlation", *further)
 
 
 def weighted_correlations(paired: DataFrame, decay: float = 0.94, min_rows: int = 30) -> DataFrame:

@@ -8,7 +8,6 @@ from lockstep.functions.labels import known_class
 from lockstep.operators.pairs import PAIR, series_keys
 from lockstep.operators.regimes import GAUGE
 from lockstep.operators.series import by_date
-from lockstep.sources.scratch import materialize
 
 # Correlations closer together than this count as equal.
 CORRELATION_NOISE = 1e-9
@@ -75,20 +74,18 @@ def class_correlations(classed_correlations: DataFrame) -> DataFrame:
     )
 
 
-def correlation_by_regime(universe_correlations: DataFrame, regimes: DataFrame) -> DataFrame:
-    """Each pair's mean correlation by its universe's regime. A hedge fails if stress turns it positive."""
-    day = [*GAUGE, "price_date"]
-    labels = regimes.where("regime != 'WARMUP'").select(*day, "regime")
+def correlation_by_regime(labelled: DataFrame) -> DataFrame:
+    """Each pair's mean correlation by its universe's `regime`. A hedge fails if stress turns it positive."""
     means = [
         F.expr(f"avg(correlation) FILTER (WHERE regime = '{regime}') AS {regime.lower()}_corr")
         for regime in ("STRESS", "NORMAL", "CALM")
     ]
     return (
-        universe_correlations.where("correlation IS NOT NULL")
-        .join(materialize(labels), day)
-        .groupBy(*GAUGE, *PAIR)
+        labelled.where("correlation IS NOT NULL AND regime != 'WARMUP'")
+        .groupBy(*dict.fromkeys([*GAUGE, *PAIR, *series_keys(labelled)]))
         .agg(F.expr("count_if(regime = 'STRESS') AS n_stress_days"), *means)
         .withColumn("hedge_fails", F.expr("(calm_corr < 0 AND stress_corr > 0) IS TRUE"))
+        .drop("lane")
     )
 
 

@@ -12,7 +12,7 @@ never shuffled. Two things could still overload a task:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.operators.partitioning import salted_join, task_count
+from lockstep.operators.partitioning import salted_join, spread, task_count
 from lockstep.operators.returns import pack_returns
 
 PAIR = ["ticker_a", "ticker_b"]
@@ -25,7 +25,8 @@ def universe_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     widths = members.groupBy("universe_id").agg(
         F.expr(f"greatest(round(approx_count_distinct(ticker, 0.15) / {block_size}), 1)::long AS n_blocks")
     )
-    seats = members.join(widths, "universe_id").selectExpr(
+    # A member faces every block, so a wide universe is spread out before its rows multiply.
+    seats = spread(members.join(widths, "universe_id"), "universe_id", "ticker").selectExpr(
         "universe_id",
         "ticker",
         "pmod(xxhash64(ticker), n_blocks) AS block",
@@ -47,9 +48,10 @@ def universe_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     )
 
 
-def listed_pairs(pairs_by_universe: DataFrame) -> DataFrame:
-    """Each pair once, in the first tile that holds it."""
-    return pairs_by_universe.groupBy(*PAIR).agg(F.min("tile").alias("tile"))
+def listed_pairs(pairs_by_universe: DataFrame, routed: bool = False) -> DataFrame:
+    """Each pair once, in the first tile that holds it. If `routed`, with its `sole_universe` unless it is shared."""
+    route = [F.expr("IF(count(*) = 1, min(universe_id), NULL) AS sole_universe")] if routed else []
+    return pairs_by_universe.groupBy(*PAIR).agg(F.min("tile").alias("tile"), *route)
 
 
 def series_keys(rows: DataFrame) -> list[str]:
@@ -57,22 +59,27 @@ def series_keys(rows: DataFrame) -> list[str]:
     return [name for name in ("ticker_b", "ticker_a", "universe_id", "lane") if name in rows.columns]
 
 
+def with_lane(pairs: DataFrame) -> DataFrame:
+    """Tiled pairs with their `lane` in place of their tile."""
+    return pairs.withColumn("lane", F.expr(f"pmod(tile, {task_count(pairs.sparkSession)})::int")).drop("tile")
+
+
+def into_lanes(rows: DataFrame) -> DataFrame:
+    """Move each row to the task of its `lane`. Such rows join on the lane and further keys without a shuffle."""
+    return rows.repartitionById(task_count(rows.sparkSession), "lane")
+
+
 def pair_histories(packed: DataFrame, pairs: DataFrame, *periods: str) -> DataFrame:
     """Give tiled pairs their `lane`, and the packed `returns_a` and `returns_b` of the periods both have."""
-    n_lanes = task_count(pairs.sparkSession)
-    pairs = pairs.withColumn("lane", F.expr(f"pmod(tile, {n_lanes})::int")).drop("tile")
+    pairs = with_lane(pairs)
     needed = pairs.selectExpr("lane", "explode(array(ticker_a, ticker_b)) AS ticker").distinct()
     # Merge joins keep the lanes where they are, and spill if a lane outgrows its memory.
-    delivered = needed.join(packed, "ticker").repartitionById(n_lanes, "lane").hint("merge")
+    delivered = into_lanes(needed.join(packed, "ticker")).hint("merge")
     side_a, side_b = (
         delivered.selectExpr("lane", *periods, f"ticker AS ticker_{side}", f"returns AS returns_{side}")
         for side in "ab"
     )
-    return (
-        pairs.repartitionById(n_lanes, "lane")
-        .join(side_a, ["ticker_a", "lane"])
-        .join(side_b, ["ticker_b", "lane", *periods])
-    )
+    return into_lanes(pairs).join(side_a, ["ticker_a", "lane"]).join(side_b, ["ticker_b", "lane", *periods])
 
 
 def pair_returns(returns: DataFrame, pairs: DataFrame, reach: int | None = None) -> DataFrame:
@@ -105,5 +112,12 @@ def _within_reach(years: DataFrame, reach: int) -> DataFrame:
 
 
 def in_universes(rows: DataFrame, pairs_by_universe: DataFrame) -> DataFrame:
-    """Repeat the rows of each pair for every universe that holds it, adding `universe_id`."""
-    return salted_join(pairs_by_universe.select("universe_id", *PAIR), rows, PAIR, salt_by="universe_id")
+    """Repeat the rows of each pair for every universe that holds it, adding `universe_id`.
+
+    Rows that name their `sole_universe` need no join, and so stay together the way they were stored.
+    """
+    if "sole_universe" not in rows.columns:
+        return salted_join(pairs_by_universe.select("universe_id", *PAIR), rows, PAIR, salt_by="universe_id")
+    routed = rows.where("sole_universe IS NOT NULL").withColumnRenamed("sole_universe", "universe_id")
+    shared = rows.where("sole_universe IS NULL").drop("sole_universe")
+    return routed.unionByName(in_universes(shared, pairs_by_universe))

@@ -47,7 +47,8 @@ def _decomposed_top(cells: DataFrame) -> DataFrame:
     def top_eigenvalue(matrices: pa.Array) -> pa.Array:
         return pa.array([np.linalg.eigvalsh(_square(*matrix.values.flatten())[1])[-1] for matrix in matrices])
 
-    gathered = spread(cells, *MATRIX).groupBy(*MATRIX).agg(F.collect_list(F.struct(*PAIR, "correlation")).alias("cells"))
+    all_cells = F.collect_list(F.struct(*PAIR, "correlation")).alias("cells")
+    gathered = spread(cells, *MATRIX).groupBy(*MATRIX).agg(all_cells)
     return gathered.select(*MATRIX, top_eigenvalue("cells").alias("top_eigenvalue"))
 
 
@@ -60,11 +61,11 @@ def _iterated_top(cells: DataFrame, tolerance: float = 1e-6) -> DataFrame:
 
     @F.arrow_udf("double")
     def settled_top(alphas: pa.Array, betas: pa.Array) -> pa.Array:
-        def top(alpha: list[float], beta: list[float]) -> float | None:
+        def judge(alpha: list[float], beta: list[float]) -> float | None:
             values, vectors = np.linalg.eigh(np.diag(alpha) + np.diag(beta[:-1], -1))
             return values[-1] if beta[-1] * abs(vectors[-1, -1]) <= tolerance * abs(values[-1]) else None
 
-        return pa.array(map(top, alphas.to_pylist(), betas.to_pylist()), pa.float64())
+        return pa.array(map(judge, alphas.to_pylist(), betas.to_pylist()), pa.float64())
 
     entry = [*MATRIX, "ticker_a"]
     length = F.expr("sqrt(sum(rest * rest)) AS beta")

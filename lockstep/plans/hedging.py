@@ -36,8 +36,7 @@ def class_correlations(spark: SparkSession, source: str, settings: Settings = DE
 
 def correlation_by_regime(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find diversifiers that fail under stress, from each pair's mean correlation by regime."""
-    market = open_market(spark, source, settings)
-    return hedges.correlation_by_regime(market.universe_correlations, market.regimes)
+    return hedges.correlation_by_regime(open_market(spark, source, settings).labelled_correlations())
 
 
 def drawdown_protection(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -73,7 +73,8 @@ class Market:
     def named_returns(self) -> DataFrame:
         """Log returns with the name and class of the price row that counted."""
         details = "asset_name", "asset_class"
-        named = returns.aligned_returns(returns.daily_closes(self.clean, *details), self.calendar)
+        closes = self.clean if self.one_price_a_day else returns.daily_closes(self.clean, *details)
+        named = returns.aligned_returns(closes, self.calendar)
         return named.select("ticker", *details, "price_date", "adj_close", "log_return")
 
     @cached_property
@@ -143,6 +144,14 @@ class Market:
         rule = self.settings.stress_lookback, self.settings.stress_min_rows, self.settings.stress_threshold
         return regimes.stress_regimes(gauge, *rule)
 
+    def labelled_correlations(self) -> DataFrame:
+        """Each universe's correlations with its `regime` of that day. The labels, being fewer, go to the lanes."""
+        lanes = pairs.with_lane(self.universe_pairs).select("universe_id", "lane").distinct()
+        labels = materialize(self.regimes.select(*GAUGE, "price_date", "regime")).join(lanes, "universe_id")
+        return self.universe_correlations.join(
+            pairs.into_lanes(labels).hint("shuffle_hash"), ["lane", *GAUGE, "price_date"]
+        )
+
     @cached_property
     def member_totals(self) -> DataFrame:
         """The sum and number of each member's correlations with the others."""
@@ -188,15 +197,19 @@ class Market:
 
 
 class StoredCorrelations(Market):
-    """A market whose correlations come from the stored mart. Later models are derived from that."""
+    """A market whose correlations come from the stored mart. Later models are derived from that.
+
+    The `mart` may be the routed one only if it was built for these very universes.
+    """
 
-    def __init__(self, warehouse: Warehouse, market: Market):
+    def __init__(self, warehouse: Warehouse, market: Market, mart: tables.Table = tables.CORRELATIONS):
         super().__init__(market.prices, market.members, market.settings, market.one_price_a_day)
         self.warehouse = warehouse
+        self.mart = mart
 
     @cached_property
     def correlations(self) -> DataFrame:
-        return self._read(tables.CORRELATIONS).drop("corr_key")
+        return self._read(self.mart).drop("corr_key")
 
     @cached_property
     def universe_pairs(self) -> DataFrame:
@@ -218,6 +231,10 @@ class StoredCorrelations(Market):
     def month_end_correlations(self, by_universe: bool = False) -> DataFrame:
         return self._last_in(F.trunc("price_date", "month"), by_universe)
 
+    def labelled_correlations(self) -> DataFrame:
+        day = [*GAUGE, "price_date"]
+        return self.universe_correlations.join(self.regimes.select(*day, "regime"), day)
+
     def _last_in(self, period: Column, by_universe: bool) -> DataFrame:
         last = (
             self.correlations.groupBy(*PAIR, "window_days", period.alias("period"))
@@ -249,6 +266,9 @@ class StoredMarts(StoredCorrelations):
     def scores(self) -> DataFrame:
         return self.flags.drop("decoupling_rank", "decoupling_flag", "contagion_flag")
 
+    def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
+        return self.regimes, self.flags
+
     @cached_property
     def latest_matrix(self) -> DataFrame:
         return self._read(tables.LATEST_MATRIX)

@@ -1,6 +1,6 @@
 """The stored tables: their layer, columns and partitioning."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from lockstep.sources.inputs import SCHEMAS
 
@@ -43,6 +43,8 @@ CORRELATIONS = Table(
     "corr_key string, price_date date, ticker_a string, ticker_b string, window_days int, correlation double",
     "year(price_date)",
 )
+# The same table with a note that a build leaves for itself: the universe of each pair that has only one.
+ROUTED_CORRELATIONS = replace(CORRELATIONS, schema=f"{CORRELATIONS.schema}, sole_universe long")
 REGIMES = Table(
     "marts",
     "fct_stress_regimes",

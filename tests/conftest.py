@@ -20,8 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, so that a result which depends on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # On tables this small the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")

@@ -102,8 +102,8 @@ def odd_market() -> dict[str, list[tuple]]:
     prices += [(day(31), "A", name, None, closes["A"][31], None) for name in (None, "", "z", "é")]
     prices += [(day(4) + timedelta(1), "C", "weekend", "", 9e9, 0)]
 
-    restated = {ticker: {n: close * (0.5 if n < 50 else 1) for n, close in own.items()} for ticker, own in closes.items()}
-    quotes = quote_rows(closes, at(300)) + quote_rows({t: restated[t] for t in tickers[:8]}, at(301))
+    restated = {t: {n: close * (0.5 if n < 50 else 1) for n, close in closes[t].items()} for t in tickers[:8]}
+    quotes = quote_rows(closes, at(300)) + quote_rows(restated, at(301))
     texts = [None, "", "junk", "2025-02-30", "2025-1-5", "2015-12-30", "2015-12-31T23:00", "2026-01-01"]
     quotes += [(50, "A", text, 1.0, 1.0, at(301)) for text in texts]
     quotes += [(50, "A", "2025-12-31", close, 2.9, at(301)) for close in (None, nan, -1.0, 0.0)]

@@ -57,7 +57,8 @@ def test_the_correlation_key_is_null_if_a_part_is(check):
 
 
 def test_a_label_falls_back_to_the_ticker_only_for_a_null_name(check):
-    check(labels.asset_label, ["string", "string"], [("A", "Gold", "A — Gold"), ("A", None, "A — A"), ("A", "", "A — ")])
+    cases = [("A", "Gold", "A — Gold"), ("A", None, "A — A"), ("A", "", "A — ")]
+    check(labels.asset_label, ["string", "string"], cases)
 
 
 def test_thresholds_are_inclusive(check):
