@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.config import Settings
 from lockstep.jobs import JOBS
-from lockstep.plans.builds import publish_all
+from lockstep.plans.publishing import expose_to_sql
 from lockstep.session import build_session
 from lockstep.sources.inputs import WRITE_OPTIONS
 from lockstep.sources.scratch import scratch_scope
@@ -74,6 +74,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.command == "run":
             result = JOBS[args.job](spark, args.source, settings)
         else:
-            publish_all(spark, args.source, settings)
+            expose_to_sql(spark, args.source, settings)
             result = spark.sql(args.statement)
         _deliver(result, args.output, args.output_format)

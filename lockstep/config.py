@@ -61,6 +61,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not self.windows or min(self.windows) < 2 or len(set(self.windows)) < len(self.windows):
             raise ValueError(f"windows must be different lengths of at least 2, not {self.windows}")
+        if len(self.pair) != 2:
+            raise ValueError(f"a pair is two tickers, not {self.pair}")
         if min(self.stress_lookback, self.baseline_lookback, self.replay_batches) < 1:
             raise ValueError("lookbacks and replay_batches must be at least 1")
         if (self.from_marts or self.inbox) and not self.warehouse:

@@ -56,4 +56,5 @@ def parse_number(text: Column) -> Column:
 def parse_volume(text: Column) -> Column:
     """`fill_volume` for text, keeping the digits that a double would lose."""
     whole_part = F.regexp_extract(text, PLAIN_DECIMAL, 1)
-    return F.coalesce(F.when(whole_part != "", whole_part.try_cast("long")), fill_volume(parse_number(text)))
+    exact = F.zeroifnull(whole_part.try_cast("long"))
+    return F.when(whole_part != "", exact).otherwise(fill_volume(parse_number(text)))

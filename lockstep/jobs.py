@@ -18,6 +18,7 @@ from lockstep.plans import (
     measures,
     models,
     networks,
+    publishing,
     steps,
     stress,
     updates,
@@ -28,6 +29,7 @@ MODULES = (
     loading,
     models,
     builds,
+    publishing,
     updates,
     downloads,
     live_feed,

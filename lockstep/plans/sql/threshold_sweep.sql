@@ -1,9 +1,7 @@
 WITH scored AS (
-    SELECT window_days, lookback, price_date IN (SELECT price_date FROM $event_days) AS in_event,
-           (avg_corr - mean(avg_corr) OVER past) / stddev_samp(avg_corr) OVER past AS z
-    FROM (SELECT *, unnest([126, 252, 504]) AS lookback FROM $daily_corr_stats)
-    WINDOW past AS (PARTITION BY universe_id, window_days, lookback ORDER BY price_date ROWS lookback - 1 PRECEDING)
-    QUALIFY count(*) OVER past >= 60 AND stddev_samp(avg_corr) OVER past > 1e-13
+    SELECT window_days, lookback, price_date IN (SELECT price_date FROM $event_days) AS in_event, corr_zscore AS z
+    FROM $stress_zscore
+    WHERE z IS NOT NULL
 ),
 rules AS (
     FROM unnest([30, 90]) a (window_days), unnest([126, 252, 504]) b (lookback),

@@ -5,12 +5,40 @@ from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
 from lockstep.functions import quotes, signals
-from lockstep.operators import catalogue, correlation, decoupling, ingest, matrix, regimes, returns, series
+from lockstep.operators import (
+    catalogue,
+    correlation,
+    decoupling,
+    feed,
+    ingest,
+    matrix,
+    quality,
+    quote_files,
+    regimes,
+    returns,
+    series,
+    trailing,
+)
 from lockstep.operators.pairs import PAIR
+from lockstep.plans import measures, stress
 from lockstep.plans.market import derived_market, open_market, whole_market
 from lockstep.sources.inputs import read_input
 
 
+def union_quotes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the readable bars of downloads, files and the feed in one table, to compare what each channel says."""
+    lines = quote_files.parse_lines(read_input(spark, source, "quote_files", settings))
+    channels = {
+        "download": drop_missing_close(spark, source, settings).where("date IS NOT NULL"),
+        "file": lines.where("reason IS NULL"),
+        "feed": feed.price_updates(read_input(spark, source, "quote_feed", settings)),
+    }
+    return ingest.union_quotes(
+        bars.select(F.lit(name).alias("channel"), "date", "ticker", "adj_close", "volume")
+        for name, bars in channels.items()
+    )
+
+
 def project_quotes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show every downloaded quote with its local date and whole volume, as the loader reads it."""
     return ingest.project_quotes(read_input(spark, source, "quotes", settings))
@@ -44,6 +72,11 @@ def fill_volume(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     return filled.where("volume IS DISTINCT FROM loaded").select("fetch_id", "ticker", "date", "volume", "loaded")
 
 
+def iso_date(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show each trading day with the text that stands for it in correlation keys."""
+    return whole_market(spark, source, settings).calendar.withColumn("text", quotes.iso_date(F.col("price_date")))
+
+
 def align_to_calendar(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the clean prices that lie on the anchor's calendar."""
     market = whole_market(spark, source, settings)
@@ -55,10 +88,15 @@ def log_returns(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     return returns.log_returns(whole_market(spark, source, settings).closes)
 
 
+def stack_windows(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the correlations only on the days that have one for every window, to compare like with like."""
+    by_window = correlation.correlations_by_window(derived_market(spark, source, settings).paired(), settings.windows)
+    return trailing.stack_windows(by_window, settings.windows).withColumnRenamed("corr", "correlation")
+
+
 def full_windows_only(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the trailing sums of the windows that are full enough for a correlation."""
-    moments = correlation.rolling_moments(derived_market(spark, source, settings).paired(), settings.windows)
-    return correlation.full_windows_only(moments).drop("lane")
+    return correlation.full_windows_only(measures.rolling_moments(spark, source, settings))
 
 
 def pearson_from_moments(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,6 +105,12 @@ def pearson_from_moments(spark: SparkSession, source: str, settings: Settings =
     return full_windows_only(spark, source, settings).withColumn("correlation", pearson)
 
 
+def corr_key(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the correlation keys that several rows share, and the pairs whose hyphens cause that."""
+    keyed = correlation.with_corr_key(open_market(spark, source, settings).correlations)
+    return quality.check_unique(keyed, ["corr_key"], F.min(F.concat_ws("-", *PAIR)).alias("tickers"))
+
+
 def select_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the report window's slice of the correlation mart."""
     correlations = open_market(spark, source, settings.with_window()).correlations
@@ -83,6 +127,18 @@ def trailing_stats(spark: SparkSession, source: str, settings: Settings = DEFAUL
     return regimes.trailing_stats(daily_corr_stats(spark, source, settings), settings.stress_lookback)
 
 
+def stress_zscore(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show each day's z-score under every lookback that the threshold sweep tries."""
+    gauge = daily_corr_stats(spark, source, settings).select("universe_id", "price_date", "window_days", "avg_corr")
+    return regimes.zscores_by_lookback(gauge, stress.SWEEP_LOOKBACKS, settings.stress_min_rows)
+
+
+def regime_label(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the regime that each day would have under each of those lookbacks."""
+    label = signals.regime_label(F.col("corr_zscore"), settings.stress_threshold)
+    return stress_zscore(spark, source, settings).withColumn("regime", label)
+
+
 def directed_pairs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the correlations that go into each member's daily average."""
     directed = decoupling.directed_pairs(open_market(spark, source, settings).universe_correlations)
@@ -99,6 +155,11 @@ def lagged_baseline(spark: SparkSession, source: str, settings: Settings = DEFAU
     return decoupling.lagged_baseline(asset_avg_corr(spark, source, settings), settings.baseline_lookback)
 
 
+def drop_warmup(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the members' days that have a baseline, which are the ones that get scored."""
+    return series.drop_warmup(lagged_baseline(spark, source, settings), "baseline_corr")
+
+
 def decoupling_scores(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each member's distance from its baseline, on the days that it has one."""
     return open_market(spark, source, settings).scores
@@ -109,6 +170,19 @@ def rank_decouplers(spark: SparkSession, source: str, settings: Settings = DEFAU
     return decoupling.rank_decouplers(decoupling_scores(spark, source, settings))
 
 
+def signal_flags(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show only the days on which a member signals decoupling or contagion."""
+    flags = signals.signal_flags(F.col("decoupling_zscore"), settings.signal_threshold)
+    return decoupling_scores(spark, source, settings).select("*", *flags).where("decoupling_flag OR contagion_flag")
+
+
+def signal_bucket(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how many days each member has spent decoupling, in contagion and neutral."""
+    signal = signals.signal_bucket(F.col("decoupling_zscore"), settings.signal_threshold).alias("signal")
+    members = decoupling_scores(spark, source, settings).groupBy(*regimes.GAUGE, "ticker", signal)
+    return members.agg(F.count("*").alias("n_days"))
+
+
 def latest_snapshot(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the members' scores on each universe's latest day, for every window."""
     return decoupling.latest_snapshot(decoupling_scores(spark, source, settings))
@@ -139,3 +213,8 @@ def matrix_tickers(spark: SparkSession, source: str, settings: Settings = DEFAUL
 def matrix_diagonal(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the diagonal of each latest matrix."""
     return matrix.matrix_diagonal(matrix_tickers(spark, source, settings))
+
+
+def complete_matrix(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show each latest matrix whole, without replacing the stored one."""
+    return matrix.complete_matrix(latest_correlations(spark, source, settings))

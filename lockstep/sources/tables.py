@@ -63,6 +63,12 @@ FLAGS = Table(
 )
 LATEST_MATRIX = Table("marts", "fct_correlation_matrix_latest", _MATRIX_CELLS, "window_days")
 MONTHLY_MATRIX = Table("marts", "fct_correlation_matrix_monthly", _MATRIX_CELLS, "window_days")
+CATALOGUE = Table(
+    "marts",
+    "dim_assets",
+    "universe_id long, display_order int, ticker string, name string, asset_class string, class_label string, "
+    "label string",
+)
 
 MISSING_TICKERS = Table(
     "audit",
@@ -134,6 +140,7 @@ PUBLISHED = (
     FLAGS,
     LATEST_MATRIX,
     MONTHLY_MATRIX,
+    CATALOGUE,
     MISSING_TICKERS,
     REJECTED_LINES,
     REJECTED_MESSAGES,

@@ -41,6 +41,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._seen: dict[str, Version] = {}
         self._written: dict[Table, list[files.OwnFolder]] = {}
 
     @classmethod
@@ -50,11 +51,13 @@ class Warehouse:
 
     def version(self, table: Table) -> Version:
         """The table's current version. It is number 0 until a write has finished."""
-        folder = f"{self._home(table)}/versions"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        home = self._home(table)
+        # A stream adds a version with every batch, so they are listed only if there may be an unseen one.
+        if home not in self._seen or files.exists(self.spark, self._version_file(table, self._seen[home].number + 1)):
+            names = [name for name in files.list_names(self.spark, f"{home}/versions") if name.endswith(".json")]
+            latest = files.read_text(self.spark, f"{home}/versions/{names[-1]}") if names else "{}"
+            self._seen[home] = Version(**json.loads(latest))
+        return self._seen[home]
 
     def exists(self, table: Table) -> bool:
         """Whether a write of the table has ever finished."""
@@ -101,8 +104,8 @@ class Warehouse:
             validate(self._scan(table, fresh))
 
         new = Version(current.number + 1, stamp, kept | fresh)
-        path = f"{self._home(table)}/versions/{new.number:08d}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(new)))
+        files.publish_text(self.spark, self._version_file(table, new.number), json.dumps(asdict(new)))
+        self._seen[self._home(table)] = new
         self._tidy(table, in_use={*current.folders.values(), *new.folders.values()})
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -143,6 +146,9 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def _version_file(self, table: Table, number: int) -> str:
+        return f"{self._home(table)}/versions/{number:08d}.json"
+
     def _scan(self, table: Table, folders: dict[str, str]) -> DataFrame:
         paths = [f"{self._home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
         return self.spark.read.schema(table.schema).parquet(*paths)
@@ -163,9 +169,3 @@ def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
         for name in table.columns
     ]
     return rows.selectExpr(*columns, f"{table.partition} AS part")
-
-
-def publish_views(models: dict[str, DataFrame]) -> None:
-    """Expose models to SQL under their names, storing no rows."""
-    for name, rows in models.items():
-        rows.createOrReplaceTempView(name)
