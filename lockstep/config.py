@@ -1,6 +1,6 @@
 """The parameters that all jobs share, and the vocabulary of the data."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 # The asset classes that the raw price table accepts.
@@ -9,6 +9,8 @@ ASSET_CLASSES = ("equity", "bond", "commodity", "crypto", "fx")
 # The labels of the stress gauge.
 REGIME_LABELS = ("STRESS", "NORMAL", "CALM", "WARMUP")
 
+_OPERATIONAL = ("source_format", "warehouse", "from_marts", "inbox", "poll_seconds", "batch_bytes", "replay_batches")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -70,6 +72,10 @@ class Settings:
         if self.poll_seconds and not self.inbox:
             raise ValueError("poll_seconds needs an inbox")
 
+    def rules(self) -> dict:
+        """The settings that decide what is computed, as opposed to where and when."""
+        return {name: value for name, value in asdict(self).items() if name not in _OPERATIONAL}
+
     def with_window(self, window_days: int | None = None) -> "Settings":
         """These settings for a job that needs a single window, by default the report window."""
         return replace(self, windows=(window_days or self.report_window,))

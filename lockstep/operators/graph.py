@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.operators.pairs import PAIR
+from lockstep.operators.partitioning import join_summary
 from lockstep.sources.scratch import materialize
 
 # Each date has a graph of its own.
@@ -71,7 +72,7 @@ def correlation_clusters(correlations: DataFrame, threshold: float = 0.5) -> Dat
         placed = placed.join(merged, _NODE, "left").selectExpr("price_date", "ticker", "coalesce(root, node) AS node")
     placed = materialize(placed)
     clusters = placed.groupBy(*_NODE).agg(F.min("ticker").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return placed.join(clusters, _NODE).drop("node")
+    return join_summary(placed, clusters, _NODE).drop("node")
 
 
 def spanning_forest(correlations: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.session import on_one_machine
+from lockstep.sources.scratch import materialize
 
 ROWS_PER_SALT = 1_000
 MAX_SALTED_KEYS = 100_000
@@ -20,6 +21,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate of their own groups, of which one may hold a large share.
+
+    A window would gather that group in one task, and so would a join straight onto the aggregate. Once the
+    aggregate is stored, Spark broadcasts it if it is small, and can otherwise split the large group.
+    """
+    return rows.join(materialize(summary), keys, how)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: list[str], salt_by: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -7,6 +7,7 @@ or however often a ticker is repeated in the raw tables, no series is a hot grou
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lockstep.operators.partitioning import join_summary
 from lockstep.sources.scratch import materialize
 
 
@@ -56,9 +57,9 @@ def latest_dates(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def on_latest_date(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows on each group's latest date. A join finds them, so a large group stays spread out."""
+    """The rows on each group's latest date."""
     rows = materialize(rows)
-    return rows.join(latest_dates(rows, keys), [*keys, "price_date"], "left_semi").select(rows.columns)
+    return join_summary(rows, latest_dates(rows, keys), [*keys, "price_date"], "left_semi").select(rows.columns)
 
 
 def on_month_ends(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -32,10 +32,9 @@ Pick = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 def compare_in_buckets(seekers: DataFrame, offers: DataFrame, pick: Pick, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The picked `correlation`s of each seeking `ticker` with the `peer`s on offer in its `bucket`."""
     sides = seekers.selectExpr("bucket", "true AS seeks").union(offers.selectExpr("bucket", "false"))
-    grids = sides.groupBy("bucket").agg(
-        F.expr(f"count_if(seeks) DIV {block_rows} + 1 AS n_down"),
-        F.expr(f"count_if(NOT seeks) DIV {block_rows} + 1 AS n_across"),
-    )
+    n_down = F.expr(f"count_if(seeks) DIV {block_rows} + 1 AS n_down")
+    n_across = F.expr(f"count_if(NOT seeks) DIV {block_rows} + 1 AS n_across")
+    grids = materialize(sides.groupBy("bucket").agg(n_down, n_across))
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.join(grids, "bucket").selectExpr(

@@ -40,7 +40,7 @@ class QuoteLoad:
         bars = ingest.scan_quotes(self._quotes, *self._period)
         return ingest.ingest_prices(bars, self.summary).select(tables.PRICES.columns)
 
-    def store(self, warehouse: Warehouse, stamp: str | None = None, anchor: str | None = None) -> None:
+    def store(self, warehouse: Warehouse, anchor: str | None = None) -> None:
         """Replace the raw price table, report the tickers without data, and log an audit.
 
         Nothing is written if no row loads, or if an `anchor` is given and has no clean price.
@@ -55,7 +55,7 @@ class QuoteLoad:
         if anchor is not None and not has_anchor:
             raise LoadError(f"the load has no clean price of the anchor {anchor}")
 
-        write_prices = partial(warehouse.replace, tables.PRICES, self.prices, stamp=stamp, validate=_require_key)
+        write_prices = partial(warehouse.replace, tables.PRICES, self.prices, validate=_require_key)
         write_missing = partial(warehouse.replace, tables.MISSING_TICKERS, ingest.missing_tickers(self.summary))
         side_by_side(warehouse.spark, [write_prices, write_missing])
         if n_missing:

@@ -1,7 +1,10 @@
 """The input tables. Each is read with a declared schema from `<source>/<name>.<format>`."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep import __version__
 from lockstep.config import DEFAULTS, Settings
 
 # Timestamps are UTC and stored without a zone, so the session's time zone cannot shift them.
@@ -36,9 +39,9 @@ def stream_input(spark: SparkSession, name: str, settings: Settings) -> DataFram
     return spark.readStream.load(settings.inbox, kind, SCHEMAS[name], **options, **READ_OPTIONS.get(kind, {}))
 
 
-def fingerprint(spark: SparkSession, source: str, names: list[str], settings: Settings = DEFAULTS) -> str:
-    """A text that changes whenever a file of these tables does. No file's content is read."""
+def input_stamp(spark: SparkSession, source: str, names: list[str], settings: Settings = DEFAULTS) -> str:
+    """A digest that changes with any file of these tables, any rule and the library. No file's content is read."""
     paths = [f"{source}/{name}.{settings.source_format}" for name in names]
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup="true")
     n_files, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return f"{n_files}:{digest}"
+    return hashlib.sha256(f"{n_files} {digest} {settings.rules()} {__version__}".encode()).hexdigest()

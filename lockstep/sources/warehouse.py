@@ -12,7 +12,6 @@ A table has one writer at a time. Folders of earlier runs are never removed; `su
 import json
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,27 +29,28 @@ class Version:
     stamp: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
 
-    def only(self, partitions: Collection[str]) -> dict[str, str]:
-        """The data folders of those of the partitions that have rows."""
-        return {part: self.folders[part] for part in partitions if part in self.folders}
-
 
 class Warehouse:
-    """The stored tables below one folder."""
+    """The stored tables below one folder.
+
+    A `stamp` names the inputs of a job. Tables are then written under it, and one that was written
+    under any other is stale: it doesn't exist for this job, and none of its rows are carried over.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stamp: str | None = None):
         self.spark = spark
         self.root = root
+        self.stamp = stamp
         self._seen: dict[str, Version] = {}
         self._written: dict[Table, list[files.OwnFolder]] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, settings: Settings) -> "Warehouse":
+    def open(cls, spark: SparkSession, settings: Settings, stamp: str | None = None) -> "Warehouse":
         """The configured warehouse, or else an empty one in shared scratch space."""
-        return cls(spark, settings.warehouse or scratch_folder(spark, "warehouse").path)
+        return cls(spark, settings.warehouse or scratch_folder(spark, "warehouse").path, stamp)
 
     def version(self, table: Table) -> Version:
-        """The table's current version. It is number 0 until a write has finished."""
+        """The table's latest version, stale or not. It is number 0 until a write has finished."""
         home = self._home(table)
         # A stream adds a version with every batch, so they are listed only if there may be an unseen one.
         if home not in self._seen or files.exists(self.spark, self._version_file(table, self._seen[home].number + 1)):
@@ -60,15 +60,15 @@ class Warehouse:
         return self._seen[home]
 
     def exists(self, table: Table) -> bool:
-        """Whether a write of the table has ever finished."""
-        return self.version(table).number > 0
+        """Whether the table has a finished version that is not stale."""
+        version = self.version(table)
+        return version.number > 0 and self.stamp in (None, version.stamp)
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """The table as it is now, under its declared column names; with `missing_ok`, empty if never written."""
-        version = self.version(table)
-        if not version.number and not missing_ok:
+        """The table as it is now, under its declared column names; with `missing_ok`, empty if it doesn't exist."""
+        if not (missing_ok or self.exists(table)):
             raise FileNotFoundError(f"{table.layer}.{table.name} has not been built in {self.root}")
-        return self._scan(table, version.folders)
+        return self._scan(table, self._folders(table))
 
     def read_table(self, layer: str, name: str) -> DataFrame:
         """A published table by its layer and name, in any case."""
@@ -77,36 +77,12 @@ class Warehouse:
                 return self.read(table)
         raise KeyError(f"there is no table {layer}.{name}")
 
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        stamp: str | None = None,
-        validate: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Make `rows` the content of the table, or of the given partitions only.
-
-        `validate` sees the written rows before any reader does, and may raise to refuse them.
-        """
-        current = self.version(table)
-        folder = files.OwnFolder(self.spark, self._home(table), "data")
-        _lay_out(table, rows).write.partitionBy("part").parquet(folder.path)
-        self._written.setdefault(table, []).append(folder)
-
-        names = files.list_names(self.spark, folder.path)
-        fresh = {name.removeprefix("part="): folder.name for name in names if name.startswith("part=")}
-        replaced = current.folders if partitions is None else partitions
-        kept = {part: name for part, name in current.folders.items() if part not in replaced}
-        if strays := fresh.keys() & kept.keys():
-            raise ValueError(f"rows for {table.name} lie in partitions not being replaced: {sorted(strays)}")
+    def replace(self, table: Table, rows: DataFrame, validate: Callable[[DataFrame], None] | None = None) -> None:
+        """Make `rows` the table's content. `validate` sees them before any reader does, and may raise to refuse."""
+        fresh = self._write(table, rows)
         if validate:
             validate(self._scan(table, fresh))
-
-        new = Version(current.number + 1, stamp, kept | fresh)
-        files.publish_text(self.spark, self._version_file(table, new.number), json.dumps(asdict(new)))
-        self._seen[self._home(table)] = new
-        self._tidy(table, in_use={*current.folders.values(), *new.folders.values()})
+        self._publish(table, fresh)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
@@ -116,8 +92,8 @@ class Warehouse:
     def revise(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass only the partitions in which the rows `touched` lie through `change`. A new table starts empty."""
         # Partitions follow the calendar or the window lengths, so their values are few.
-        partitions = [str(part) for (part,) in touched.selectExpr(table.partition).distinct().collect()]
-        self.replace(table, change(self._scan(table, self.version(table).only(partitions))), partitions)
+        partitions = touched.selectExpr(table.partition).distinct().collect()
+        self._rewrite(table, [str(part) for (part,) in partitions], change)
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match one of `keys`."""
@@ -129,16 +105,17 @@ class Warehouse:
 
         The table must be kept by the year of `price_date`. Years before the first change are left alone.
         """
-        (first_year,) = changed.selectExpr(f"coalesce(year(min(since)), {date.max.year + 1})").first()
-        version = self.version(table)
-        years = [year for year in version.folders if int(year) >= first_year]
-        stored = self._scan(table, version.only(years))
-        same_series = [stored[key] == changed[key] for key in changed.columns if key != "since"]
-        kept = stored.join(changed, [*same_series, stored["price_date"] >= changed["since"]], "left_anti")
-        self.replace(table, kept.unionByName(rows.select(table.columns)), years)
+
+        def change(stored: DataFrame) -> DataFrame:
+            same_series = [stored[key] == changed[key] for key in changed.columns if key != "since"]
+            kept = stored.join(changed, [*same_series, stored["price_date"] >= changed["since"]], "left_anti")
+            return kept.unionByName(rows.select(table.columns))
+
+        (first_year,) = changed.selectExpr("year(min(since))").first()
+        self._rewrite(table, [year for year in self._folders(table) if first_year and int(year) >= first_year], change)
 
     def superseded(self, table: Table) -> list[str]:
-        """The table's data folders that its current version doesn't use, for housekeeping."""
+        """The table's data folders that its latest version doesn't use, for housekeeping."""
         in_use = set(self.version(table).folders.values())
         names = files.list_names(self.spark, self._home(table))
         return [f"{self._home(table)}/{n}" for n in names if n.startswith("data-") and n not in in_use]
@@ -149,12 +126,35 @@ class Warehouse:
     def _version_file(self, table: Table, number: int) -> str:
         return f"{self._home(table)}/versions/{number:08d}.json"
 
+    def _folders(self, table: Table) -> dict[str, str]:
+        return self.version(table).folders if self.exists(table) else {}
+
     def _scan(self, table: Table, folders: dict[str, str]) -> DataFrame:
         paths = [f"{self._home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _tidy(self, table: Table, in_use: set[str]) -> None:
-        """Remove this run's own folders once they are two versions old; readers may be on the last."""
+    def _rewrite(self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        kept = dict(self._folders(table))
+        taken = {part: kept.pop(part) for part in partitions if part in kept}
+        fresh = self._write(table, change(self._scan(table, taken)))
+        if strays := fresh.keys() & kept.keys():
+            raise ValueError(f"rows for {table.name} lie in partitions not being replaced: {sorted(strays)}")
+        self._publish(table, kept | fresh)
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        folder = files.OwnFolder(self.spark, self._home(table), "data")
+        self._written.setdefault(table, []).append(folder)
+        _lay_out(table, rows).write.partitionBy("part").parquet(folder.path)
+        names = files.list_names(self.spark, folder.path)
+        return {name.removeprefix("part="): folder.name for name in names if name.startswith("part=")}
+
+    def _publish(self, table: Table, folders: dict[str, str]) -> None:
+        last = self.version(table)
+        new = Version(last.number + 1, self.stamp, folders)
+        files.publish_text(self.spark, self._version_file(table, new.number), json.dumps(asdict(new)))
+        self._seen[self._home(table)] = new
+        # This run's own folders go once they are two versions old. Readers may still be on the last.
+        in_use = {*last.folders.values(), *folders.values()}
         for folder in [own for own in self._written[table] if own.name not in in_use]:
             folder.remove()
             self._written[table].remove(folder)

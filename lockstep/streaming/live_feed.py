@@ -15,7 +15,7 @@ from lockstep.operators import decoupling, episodes, feed, regimes
 from lockstep.plans.market import Market, read_prices
 from lockstep.plans.updates import LiveCloses
 from lockstep.sources import tables
-from lockstep.sources.inputs import read_input
+from lockstep.sources.inputs import input_stamp, read_input
 from lockstep.sources.scratch import materialize
 from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.stream import Stream
@@ -79,9 +79,11 @@ def _keep_current(
     revise: Callable[[Warehouse, Market, DataFrame], None],
 ) -> DataFrame:
     stream = Stream(spark, source, "quote_feed", table.name, settings)
-    warehouse = stream.warehouse
-    members = read_input(spark, source, "universe_members", settings) if "universe_id" in table.columns else None
-    closes = LiveCloses(warehouse, settings)
+    closes = LiveCloses(stream.warehouse, settings)
+    static_inputs = ["universe_members"] if "universe_id" in table.columns else []
+    members = read_input(spark, source, "universe_members", settings) if static_inputs else None
+    # After a restart with other universes or rules the closes stay, and all that is derived from them is redone.
+    warehouse = Warehouse(spark, stream.warehouse.root, input_stamp(spark, source, static_inputs, settings))
 
     def all_tickers() -> DataFrame:
         return materialize(closes.read().groupBy("ticker").agg(F.min("date").alias("since")))
