@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
+from lockstep.operators.partitioning import join_summary
 from lockstep.operators.returns import align_to_calendar
 from lockstep.operators.series import by_date, with_run_start
 
@@ -58,6 +59,21 @@ def return_outliers(returns: DataFrame, max_deviations: float = 10.0) -> DataFra
     )
 
 
+def excluded_members(members: DataFrame, returns: DataFrame, shown: DataFrame, window_days: int) -> DataFrame:
+    """The members that are not among the tickers `shown` in their universe's matrix, and the first `reason` why."""
+    histories = returns.groupBy("ticker").agg(F.count("*").alias("n_returns"), F.max("price_date").alias("last_return"))
+    dates = shown.groupBy("universe_id").agg(F.max("price_date").alias("matrix_date"))
+    absent = members.select("universe_id", "ticker").distinct().join(shown, ["universe_id", "ticker"], "left_anti")
+    reason = (
+        F.when(F.col("n_returns") == 0, "no_returns")
+        .when(F.col("n_returns") < window_days, "short_history")
+        .when(F.col("last_return") < F.col("matrix_date"), "stale")
+        .otherwise("too_few_common_days")
+    )
+    described = join_summary(join_summary(absent, histories, ["ticker"], "left"), dates, ["universe_id"], "left")
+    return described.fillna(0, ["n_returns"]).withColumn("reason", reason)
+
+
 def price_restatements(old_closes: DataFrame, new_closes: DataFrame) -> DataFrame:
     """Per ticker: the dates that a new load adds, drops, keeps and restates, and by what factor."""
     old = old_closes.selectExpr("ticker", "price_date", "adj_close AS old")

@@ -42,6 +42,17 @@ def regime_alerts(regimes: DataFrame) -> DataFrame:
     )
 
 
+def regime_transitions(regimes: DataFrame) -> DataFrame:
+    """How often each regime is followed by each on the next row, and the `share` of its successions that is."""
+    moves = (
+        regimes.withColumn("next_regime", F.lead("regime").over(by_date(*GAUGE)))
+        .where("regime != 'WARMUP' AND next_regime != 'WARMUP'")
+        .groupBy(*GAUGE, "regime", "next_regime")
+        .agg(F.count("*").alias("n_days"))
+    )
+    return moves.withColumn("share", F.col("n_days") / F.sum("n_days").over(Window.partitionBy(*GAUGE, "regime")))
+
+
 def decoupling_order(regimes: DataFrame, flags: DataFrame) -> DataFrame:
     """The assets flagged during each episode, ranked by their first flag in it."""
     day = [*GAUGE, "price_date"]

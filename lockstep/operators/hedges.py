@@ -1,13 +1,19 @@
 """Whether diversifiers hold: how pair correlations swing, flip and behave when the market falls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.labels import known_class
-from lockstep.operators.pairs import PAIR, series_keys
+from lockstep.operators.correlation import full_windows_only
+from lockstep.operators.pairs import PAIR, pair_returns, series_keys
+from lockstep.operators.partitioning import salted_join, spread
 from lockstep.operators.regimes import GAUGE
 from lockstep.operators.series import by_date
+from lockstep.operators.trailing import in_two_parts, stack_windows, trailing_sums
+from lockstep.sources.scratch import materialize
 
 # Correlations closer together than this count as equal.
 CORRELATION_NOISE = 1e-9
@@ -89,6 +95,45 @@ def correlation_by_regime(labelled: DataFrame) -> DataFrame:
     )
 
 
+def tail_dependence(returns: DataFrame, pairs: DataFrame, one_in: int = 20, min_rows: int = 60) -> DataFrame:
+    """How often both assets of each tiled pair have one of their worst days at once.
+
+    A ticker's worst days are the losses among its lowest `one_in`-th of returns. `lift` is the number of
+    joint ones over the number that independent assets would have; null if either has none in common rows.
+    """
+    history = Window.partitionBy("ticker")
+    is_low = F.rank().over(history.orderBy("log_return")) * one_in <= F.count("*").over(history)
+    worst_days = returns.withColumn("log_return", (is_low & (F.col("log_return") < 0)).cast("byte"))
+    paired = pair_returns(worst_days, pairs)
+    counts = paired.groupBy(*series_keys(paired)).agg(
+        F.expr("count(*) AS n_obs"),
+        F.expr("sum(return_a) AS n_worst_a"),
+        F.expr("sum(return_b) AS n_worst_b"),
+        F.expr("sum(return_a * return_b) AS n_joint"),
+    )
+    lift = "try_divide(n_joint * n_obs, n_worst_a * n_worst_b) AS lift"
+    return counts.where(f"n_obs >= {min_rows}").selectExpr(*PAIR, "n_obs", "n_worst_a", "n_worst_b", "n_joint", lift)
+
+
+def effective_breadth(returns: DataFrame, members: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """As how many independent assets an equally weighted portfolio of each universe behaved, per full window.
+
+    That is the members' mean squared return over the portfolio's. It falls toward 1 as they move together.
+    """
+    holdings = materialize(members.select("universe_id", "ticker").distinct())
+    held = salted_join(holdings, returns.select("ticker", "price_date", "log_return"), ["ticker"], "universe_id")
+    daily = held.groupBy("universe_id", "price_date").agg(
+        F.expr("count(*) AS n_assets"),
+        F.expr("avg(log_return * log_return) AS member_square"),
+        F.expr("pow(avg(log_return), 2) AS portfolio_square"),
+    )
+    terms = {"members": in_two_parts("member_square"), "portfolio": in_two_parts("portfolio_square")}
+    sums = stack_windows(trailing_sums(spread(daily, "universe_id"), ["universe_id"], terms, windows), windows)
+    return full_windows_only(sums).selectExpr(
+        "universe_id", "price_date", "window_days", "n_assets", "try_divide(members, portfolio) AS n_effective"
+    )
+
+
 def anchor_drawdowns(closes: DataFrame, anchor: str = DEFAULTS.anchor, min_fall: float = 0.05) -> DataFrame:
     """The anchor's falls from a record close to the lowest close before the next record."""
     history = by_date("ticker")

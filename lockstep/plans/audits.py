@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import ASSET_CLASSES, DEFAULTS, Settings
-from lockstep.operators import correlation, diagnostics, ingest, quality, returns
+from lockstep.operators import correlation, diagnostics, ingest, matrix, quality, returns
 from lockstep.plans.loading import QuoteLoad
 from lockstep.plans.market import open_market, read_prices, whole_market
 from lockstep.sources import tables
@@ -70,6 +70,13 @@ def return_outliers(spark: SparkSession, source: str, settings: Settings = DEFAU
     return diagnostics.return_outliers(whole_market(spark, source, settings).returns)
 
 
+def excluded_members(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Explain why a member is missing from its universe's latest heatmap."""
+    market = open_market(spark, source, settings.with_window())
+    shown = matrix.matrix_tickers(market.latest_matrix)
+    return diagnostics.excluded_members(market.members, market.returns, shown, settings.report_window)
+
+
 def price_restatements(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare a fresh load with the raw price table: the history it adds, drops and restates."""
     fresh = returns.clean_prices(QuoteLoad(spark, source, settings).prices)

@@ -39,6 +39,18 @@ def correlation_by_regime(spark: SparkSession, source: str, settings: Settings =
     return hedges.correlation_by_regime(open_market(spark, source, settings).labelled_correlations())
 
 
+def tail_dependence(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find pairs that crash together, which a correlation over all days can hide."""
+    market = derived_market(spark, source, settings)
+    return hedges.tail_dependence(market.returns, market.listed_pairs)
+
+
+def effective_breadth(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show what co-movement costs: as how many independent assets each universe's portfolio behaved."""
+    market = derived_market(spark, source, settings)
+    return hedges.effective_breadth(market.returns, market.members, settings.windows)
+
+
 def drawdown_protection(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which assets gained during each fall of the broad market, and which fell with it."""
     market = whole_market(spark, source, settings)

@@ -43,6 +43,11 @@ def stress_episodes(spark: SparkSession, source: str, settings: Settings = DEFAU
     return episodes.stress_episodes(open_market(spark, source, settings).regimes)
 
 
+def regime_transitions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how sticky each regime is, and whether stress builds up through normal days or strikes out of calm."""
+    return episodes.regime_transitions(open_market(spark, source, settings).regimes)
+
+
 def decoupling_order(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for each stress episode which assets broke away first and which came after."""
     return episodes.decoupling_order(*open_market(spark, source, settings).regimes_and_flags())
