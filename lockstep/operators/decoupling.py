@@ -75,6 +75,6 @@ def latest_snapshot(scored: DataFrame) -> DataFrame:
     return on_latest_date(last_rows(scored, MEMBER, 1).drop("recency"), GAUGE)
 
 
-def decoupling_leaderboard(scored: DataFrame, threshold: float = DEFAULTS.signal_threshold) -> DataFrame:
-    """Each universe's latest day, ranked and flagged, from the scored rows of one window."""
-    return decoupling_flags(latest_snapshot(scored), threshold).select(*LEADERBOARD_COLUMNS)
+def decoupling_leaderboard(latest_scores: DataFrame, threshold: float = DEFAULTS.signal_threshold) -> DataFrame:
+    """The latest scores of one window, ranked and flagged."""
+    return decoupling_flags(latest_scores, threshold).select(*LEADERBOARD_COLUMNS)

@@ -11,7 +11,7 @@ CSV_FIELDS = ("Date", "Open", "High", "Low", "Close", "Volume")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
-    """Every line but blank ones and headers, with its typed fields and the `reason` it is bad, if it is."""
+    """Every line but blank ones and headers, with its typed fields and, if it is bad, its text and the `reason`."""
     lines = (
         files.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("position", "line"))
         .where("line != '' AND NOT startswith(line, 'Date,')")
@@ -31,7 +31,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.isnull("date"), "bad_date")
         .when(F.isnull("adj_close"), "bad_close")
     )
-    return typed.withColumn("reason", reason).drop("body", "position", "fields")
+    judged = typed.withColumn("reason", reason).drop("body", "position", "fields")
+    return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

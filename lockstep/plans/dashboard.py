@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
 from lockstep.functions.quotes import iso_date
-from lockstep.operators import catalogue, decoupling, matrix, reports, series
+from lockstep.operators import catalogue, decoupling, matrix, reports
 from lockstep.operators.regimes import GAUGE
 from lockstep.plans.market import open_market
 from lockstep.sources.inputs import read_input
@@ -36,8 +36,8 @@ def correlation_matrix_wide(spark: SparkSession, source: str, settings: Settings
 
 def latest_dates(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how fresh each universe's correlation matrix is, per window."""
-    last = open_market(spark, source, settings).last_correlations(by_universe=True)
-    return series.latest_dates(last, GAUGE).select(*GAUGE, iso_date(F.col("price_date")).alias("latest_date"))
+    dates = open_market(spark, source, settings).matrix_dates
+    return dates.select(*GAUGE, iso_date(F.col("price_date")).alias("latest_date"))
 
 
 def pair_history(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,14 +61,14 @@ def regime_markers(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 def decoupling_leaderboard(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank each universe's assets on its latest day by how sharply they are decoupling."""
-    scores = open_market(spark, source, settings.with_window()).scores
-    board = decoupling.decoupling_leaderboard(scores, settings.signal_threshold)
+    latest = open_market(spark, source, settings.with_window()).latest_scores
+    board = decoupling.decoupling_leaderboard(latest, settings.signal_threshold)
     return board.orderBy("universe_id", "decoupling_rank", "ticker")
 
 
 def decoupling_snapshot(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the bar chart: the latest decoupling z-scores with labels and signals."""
-    latest = decoupling.latest_snapshot(open_market(spark, source, settings.with_window()).scores)
+    latest = open_market(spark, source, settings.with_window()).latest_scores
     assets = read_input(spark, source, "assets", settings)
     bars = reports.decoupling_snapshot(latest, assets, settings.signal_threshold)
     return bars.orderBy("universe_id", F.asc_nulls_last("decoupling_zscore"), "ticker")

@@ -28,6 +28,7 @@ class QuoteLoad:
         self._quotes = read_input(spark, source, "quotes", settings)
         self._assets = read_input(spark, source, "assets", settings)
         self._period = settings.as_of, settings.years
+        self._anchor = settings.anchor
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -40,22 +41,23 @@ class QuoteLoad:
         bars = ingest.scan_quotes(self._quotes, *self._period)
         return ingest.ingest_prices(bars, self.summary).select(tables.PRICES.columns)
 
-    def store(self, warehouse: Warehouse, anchor: str | None = None) -> None:
+    def store(self, warehouse: Warehouse, feeds_models: bool = False) -> None:
         """Replace the raw price table, report the tickers without data, and log an audit.
 
-        Nothing is written if no row loads, or if an `anchor` is given and has no clean price.
+        Nothing is written if no row loads. A load that `feeds_models` must also have one price per ticker
+        and day, and a clean one of the anchor: without that every model is empty and every check passes.
         """
         n_loading, n_missing, has_anchor = self.summary.agg(
             F.count_if("loads"),
             F.count_if(~F.col("loads")),
-            F.bool_or(F.col("is_clean") & (F.col("ticker") == anchor)),
+            F.bool_or(F.col("is_clean") & (F.col("ticker") == self._anchor)),
         ).first()
         if not n_loading:
             raise LoadError("no configured ticker has a usable quote")
-        if anchor is not None and not has_anchor:
-            raise LoadError(f"the load has no clean price of the anchor {anchor}")
+        if feeds_models and not has_anchor:
+            raise LoadError(f"the load has no clean price of the anchor {self._anchor}")
 
-        write_prices = partial(warehouse.replace, tables.PRICES, self.prices, validate=_require_key)
+        write_prices = partial(warehouse.replace, tables.PRICES, self.prices, _require_key if feeds_models else None)
         write_missing = partial(warehouse.replace, tables.MISSING_TICKERS, ingest.missing_tickers(self.summary))
         side_by_side(warehouse.spark, [write_prices, write_missing])
         if n_missing:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lockstep.config import DEFAULTS, Settings
 from lockstep.operators import correlation, decoupling, matrix, pairs, profiles, regimes, returns, series
 from lockstep.operators.pairs import PAIR
+from lockstep.operators.partitioning import join_summary
 from lockstep.operators.regimes import GAUGE
 from lockstep.sources import tables
 from lockstep.sources.inputs import read_input
@@ -160,6 +161,11 @@ class Market:
         """Each member's distance from its baseline."""
         return self.scores_of(self.member_totals)
 
+    @cached_property
+    def latest_scores(self) -> DataFrame:
+        """The scores on the latest date of their universe and window."""
+        return decoupling.latest_snapshot(self.scores)
+
     def scores_of(self, member_totals: DataFrame) -> DataFrame:
         """Any members' totals, scored against a baseline of this market's length."""
         averages = decoupling.asset_avg_corr(member_totals)
@@ -181,6 +187,11 @@ class Market:
         """Each universe's matrix on its latest date."""
         return matrix.complete_matrix(matrix.latest_correlations(self.last_correlations(by_universe=True)))
 
+    @cached_property
+    def matrix_dates(self) -> DataFrame:
+        """The date of each latest matrix."""
+        return series.latest_dates(self.last_correlations(by_universe=True), GAUGE)
+
     @cached_property
     def monthly_matrix(self) -> DataFrame:
         """Each universe's matrix at the end of every month."""
@@ -264,6 +275,15 @@ class StoredMarts(StoredCorrelations):
     def scores(self) -> DataFrame:
         return self.flags.drop("decoupling_rank", "decoupling_flag", "contagion_flag")
 
+    @cached_property
+    def latest_scores(self) -> DataFrame:
+        latest = series.latest_dates(self.scores, GAUGE)
+        return join_summary(self.scores, latest, [*GAUGE, "price_date"], "left_semi").select(self.scores.columns)
+
+    @cached_property
+    def matrix_dates(self) -> DataFrame:
+        return series.latest_dates(self.latest_matrix, GAUGE)
+
     def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
         return self.regimes, self.flags
 

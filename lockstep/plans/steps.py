@@ -185,7 +185,7 @@ def signal_bucket(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
 def latest_snapshot(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the members' scores on each universe's latest day, for every window."""
-    return decoupling.latest_snapshot(decoupling_scores(spark, source, settings))
+    return open_market(spark, source, settings).latest_scores
 
 
 def label_assets(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -44,7 +44,8 @@ def revise_leaderboards(warehouse: Warehouse, market: Market, changed: DataFrame
     """Replace the leaderboards of the universes with a changed ticker."""
     stale = StaleUniverses(warehouse, market, changed)
     scores = market.scores_of(stale.catch_up(tables.LIVE_MEMBER_TOTALS, decoupling.member_totals))
-    stale.publish(tables.LIVE_LEADERBOARD, decoupling.decoupling_leaderboard(scores, market.settings.signal_threshold))
+    board = decoupling.decoupling_leaderboard(decoupling.latest_snapshot(scores), market.settings.signal_threshold)
+    stale.publish(tables.LIVE_LEADERBOARD, board)
 
 
 class StaleUniverses:
