@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. The jobs also run on any other session."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,17 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Give a Spark setting another value inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def side_by_side(spark: SparkSession, actions: list[Callable]) -> list:
     """Run independent Spark actions at once, so that one's small stages fill another's idle cores."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import Settings
+from lockstep.operators.partitioning import task_count
+from lockstep.session import setting
 from lockstep.sources.inputs import read_input, stream_input
 from lockstep.sources.scratch import scratch_scope
 from lockstep.sources.warehouse import Warehouse
@@ -66,10 +68,11 @@ class Stream:
             .option("checkpointLocation", f"{self.warehouse.root}/progress")
             .foreachBatch(handle_batch)
         )
-        if settings.poll_seconds:
-            query = writer.trigger(processingTime=f"{settings.poll_seconds} seconds").start()
-        else:
-            query = writer.trigger(availableNow=True).start()
+        seconds = settings.poll_seconds
+        pace = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        # A stream keeps a state store for each shuffle partition it starts with, and never merges small ones.
+        with setting(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)):
+            query = writer.trigger(**pace).start()
         try:
             query.awaitTermination()
         finally:
