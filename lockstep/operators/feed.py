@@ -119,23 +119,27 @@ def changed_pairs(pairs: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(feed: DataFrame) -> DataFrame:
-    """Per hour of `sent_at`: the distinct messages, the unusable and late ones, and the distinct tickers.
-
-    Streams have no distinct count. So a message makes two facts, itself and its ticker, and each fact
-    is counted the first time it is seen. State is keyed by fact, so neither an hour nor a ticker is hot.
-    """
-    facts = judge_messages(feed).selectExpr(
+def ticker_health(feed: DataFrame) -> DataFrame:
+    """Per hour of `sent_at` and ticker: the distinct messages, and the unusable and late ones. Works on streams."""
+    messages = judge_messages(feed).selectExpr(
+        "message_id",
+        "ticker",
         "timestampadd(HOUR, hour(sent_at), date(sent_at)::timestamp_ntz) AS hour_start",
-        f"""stack(
-            2,
-            message_id, NULL, reason IS NOT NULL, sent_at > bar_at + INTERVAL {LATE_AFTER_HOURS} HOURS,
-            NULL, ticker, false, false
-        ) AS (message_id, ticker, is_unusable, is_late)""",
+        "reason IS NOT NULL AS is_unusable",
+        f"sent_at > bar_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late",
     )
-    return facts.dropDuplicates(["hour_start", "message_id", "ticker"]).groupBy("hour_start").agg(
-        F.count("message_id").alias("n_messages"),
-        F.count_if("is_unusable").alias("n_unusable"),
-        F.count_if("is_late").alias("n_late"),
-        F.count("ticker").alias("n_tickers"),
+    return (
+        messages.dropDuplicates(["message_id"])
+        .groupBy("hour_start", "ticker")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if("is_unusable").alias("n_unusable"),
+            F.count_if("is_late").alias("n_late"),
+        )
     )
+
+
+def hourly_health(by_ticker: DataFrame) -> DataFrame:
+    """Those figures per hour, with the exact number of tickers."""
+    totals = (F.sum(name).alias(name) for name in ("n_messages", "n_unusable", "n_late"))
+    return by_ticker.groupBy("hour_start").agg(*totals, F.count("ticker").alias("n_tickers"))

@@ -127,6 +127,12 @@ LIVE_LEADERBOARD = Table(
     "baseline_corr double, decoupling_score double, decoupling_zscore double, decoupling_flag boolean, "
     "contagion_flag boolean",
 )
+TICKER_HEALTH = Table(
+    "live",
+    "ticker_health",
+    "hour_start timestamp_ntz, ticker string, n_messages long, n_unusable long, n_late long",
+    "unix_date(date(hour_start))",
+)
 FEED_HEALTH = Table(
     "live", "feed_health", "hour_start timestamp_ntz, n_messages long, n_unusable long, n_late long, n_tickers long"
 )

@@ -20,6 +20,8 @@ from lockstep.sources import files
 from lockstep.sources.scratch import scratch_folder
 from lockstep.sources.tables import PUBLISHED, Table
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -89,11 +91,11 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def revise(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass only the partitions in which the rows `touched` lie through `change`. A new table starts empty."""
+    def revise(self, table: Table, touched: DataFrame, change: Change) -> DataFrame:
+        """Pass only the partitions in which the rows `touched` lie through `change`, and read them back."""
         # Partitions follow the calendar or the window lengths, so their values are few.
         partitions = touched.selectExpr(table.partition).distinct().collect()
-        self._rewrite(table, [str(part) for (part,) in partitions], change)
+        return self._rewrite(table, [str(part) for (part,) in partitions], change)
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match one of `keys`."""
@@ -133,13 +135,14 @@ class Warehouse:
         paths = [f"{self._home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _rewrite(self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(self, table: Table, partitions: Collection[str], change: Change) -> DataFrame:
         kept = dict(self._folders(table))
         taken = {part: kept.pop(part) for part in partitions if part in kept}
         fresh = self._write(table, change(self._scan(table, taken)))
         if strays := fresh.keys() & kept.keys():
             raise ValueError(f"rows for {table.name} lie in partitions not being replaced: {sorted(strays)}")
         self._publish(table, kept | fresh)
+        return self._scan(table, fresh)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = files.OwnFolder(self.spark, self._home(table), "data")

@@ -6,6 +6,7 @@ tickers or universes that the batch changed are derived again, from their first
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,13 +131,20 @@ def stream_decoupling_leaderboard(spark: SparkSession, source: str, settings: Se
     return _keep_current(spark, source, settings.with_window(), tables.LIVE_LEADERBOARD, revise_leaderboards)
 
 
+def store_health(warehouse: Warehouse, updated: DataFrame) -> None:
+    """Store the tickers' updated counts, and add up their days' hours again. A stream cannot count distinct tickers."""
+    updated = materialize(updated)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        same_key = [stored[key].eqNullSafe(updated[key]) for key in ("hour_start", "ticker")]
+        return stored.join(updated, same_key, "left_anti").unionByName(updated).hint("rebalance", "hour_start")
+
+    hours = feed.hourly_health(warehouse.revise(tables.TICKER_HEALTH, updated, merge))
+    warehouse.upsert(tables.FEED_HEALTH, hours.select("hour_start"), hours)
+
+
 def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Watch the feed hour by hour for its volume, its unusable messages and its late bars."""
     stream = Stream(spark, source, "quote_feed", "feed_health", settings)
-
-    def store_hours(updated: DataFrame) -> None:
-        hours = materialize(updated)
-        stream.warehouse.upsert(tables.FEED_HEALTH, hours.select("hour_start"), hours)
-
-    stream.run(store_hours, shape=feed.hourly_health)
+    stream.run(partial(store_health, stream.warehouse), shape=feed.ticker_health)
     return stream.warehouse.read(tables.FEED_HEALTH, missing_ok=True)
