@@ -86,12 +86,12 @@ def correlation_by_regime(labelled: DataFrame) -> DataFrame:
         F.expr(f"avg(correlation) FILTER (WHERE regime = '{regime}') AS {regime.lower()}_corr")
         for regime in ("STRESS", "NORMAL", "CALM")
     ]
+    judged = labelled.where("correlation IS NOT NULL AND regime != 'WARMUP'")
     return (
-        labelled.where("correlation IS NOT NULL AND regime != 'WARMUP'")
-        .groupBy(*dict.fromkeys([*GAUGE, *PAIR, *series_keys(labelled)]))
+        judged.groupBy(*series_keys(judged), "window_days")
         .agg(F.expr("count_if(regime = 'STRESS') AS n_stress_days"), *means)
+        .select(*GAUGE, *PAIR, "n_stress_days", "stress_corr", "normal_corr", "calm_corr")
         .withColumn("hedge_fails", F.expr("(calm_corr < 0 AND stress_corr > 0) IS TRUE"))
-        .drop("lane")
     )
 
 
@@ -103,6 +103,7 @@ def tail_dependence(returns: DataFrame, pairs: DataFrame, one_in: int = 20, min_
     """
     history = Window.partitionBy("ticker")
     is_low = F.rank().over(history.orderBy("log_return")) * one_in <= F.count("*").over(history)
+    # The pairing takes any number per ticker and day, so a 0 or 1 goes in the place of the return.
     worst_days = returns.withColumn("log_return", (is_low & (F.col("log_return") < 0)).cast("byte"))
     paired = pair_returns(worst_days, pairs)
     counts = paired.groupBy(*series_keys(paired)).agg(
