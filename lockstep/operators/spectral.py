@@ -1,6 +1,4 @@
-"""What the eigenvalues of correlation matrices tell. A null or missing cell counts as zero."""
-
-from itertools import count
+"""The strongest common direction of correlation matrices. A null or missing cell counts as zero."""
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +11,16 @@ from lockstep.operators.pairs import PAIR
 from lockstep.operators.partitioning import spread
 from lockstep.sources.scratch import materialize
 
-# The widest matrices that one task takes on.
+# The widest matrix that one task takes on.
 MAX_DECOMPOSED_ASSETS = 512
-MAX_REPAIRED_ASSETS = 4096
-
-_BOLD_STEPS = 200
 
 
-def _sizes(cells: DataFrame) -> DataFrame:
+def matrix_sizes(cells: DataFrame) -> DataFrame:
+    """Each matrix's `n_assets`."""
     return materialize(cells.where("ticker_a = ticker_b").groupBy(*MATRIX).agg(F.count("*").alias("n_assets")))
 
 
-def _square(ticker_a: pa.Array, ticker_b: pa.Array, correlation: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def to_square(ticker_a: pa.Array, ticker_b: pa.Array, correlation: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """One matrix's sorted tickers, and its cells in that order."""
     tickers = pc.unique(ticker_a).sort()
     matrix = np.zeros((len(tickers), len(tickers)))
@@ -34,7 +30,7 @@ def _square(ticker_a: pa.Array, ticker_b: pa.Array, correlation: pa.Array) -> tu
 
 def market_mode_share(cells: DataFrame, max_decomposed: int = MAX_DECOMPOSED_ASSETS) -> DataFrame:
     """Each matrix's largest eigenvalue, and the share of all variance that it stands for."""
-    sizes = _sizes(cells)
+    sizes = matrix_sizes(cells)
     wide = sizes.where(f"n_assets > {max_decomposed}")
     tops = _decomposed_top(cells.join(wide, MATRIX, "left_anti"))
     if not wide.isEmpty():
@@ -45,7 +41,7 @@ def market_mode_share(cells: DataFrame, max_decomposed: int = MAX_DECOMPOSED_ASS
 def _decomposed_top(cells: DataFrame) -> DataFrame:
     @F.arrow_udf("double")
     def top_eigenvalue(matrices: pa.Array) -> pa.Array:
-        return pa.array([np.linalg.eigvalsh(_square(*matrix.values.flatten())[1])[-1] for matrix in matrices])
+        return pa.array([np.linalg.eigvalsh(to_square(*matrix.values.flatten())[1])[-1] for matrix in matrices])
 
     all_cells = F.collect_list(F.struct(*PAIR, "correlation")).alias("cells")
     gathered = spread(cells, *MATRIX).groupBy(*MATRIX).agg(all_cells)
@@ -95,47 +91,3 @@ def _iterated_top(cells: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         done = judged.where("top_eigenvalue IS NOT NULL").select(*MATRIX, "top_eigenvalue")
         settled = settled.union(done) if settled else done
     return settled
-
-
-def nearest_correlation_matrix(matrix: np.ndarray, tolerance: float = 1e-8) -> np.ndarray:
-    """The positive semidefinite matrix with unit diagonal that is nearest in the sum of squares.
-
-    It is what remains of the matrix without its negative eigenvalues, once its diagonal is shifted just
-    so (Higham, 2002). Steps of length 1 always find that shift. Those of Barzilai and Borwein (1988) are
-    far quicker but not sure to, so they are tried first.
-    """
-    if np.linalg.eigvalsh(matrix)[0] >= -tolerance:
-        return matrix
-    shift = step = last_shortfall = np.zeros(len(matrix))
-    for attempt in count():
-        values, vectors = np.linalg.eigh(matrix + np.diag(shift))
-        valid = (vectors * values.clip(0)) @ vectors.T
-        shortfall = 1 - np.diag(valid)
-        if np.abs(shortfall).max() <= tolerance:
-            break
-        gain = last_shortfall - shortfall
-        length = step @ gain / (gain @ gain) if attempt < _BOLD_STEPS and gain.any() else 1
-        step = np.clip(length, 1, 1000) * shortfall
-        shift, last_shortfall = shift + step, shortfall
-    repaired = (valid + valid.T) / 2
-    np.fill_diagonal(repaired, 1)
-    return repaired
-
-
-def nearest_valid_matrix(cells: DataFrame, max_assets: int = MAX_REPAIRED_ASSETS) -> DataFrame:
-    """Every cell of each matrix, with its `repaired` value in the nearest valid correlation matrix.
-
-    A repair takes dozens of full decompositions in one task, so a matrix beyond `max_assets` is refused.
-    """
-    if wide := _sizes(cells).where(f"n_assets > {max_assets}").first():
-        raise ValueError(f"universe {wide.universe_id} has {wide.n_assets} assets; {max_assets} can be repaired")
-
-    def repair(key: tuple, given: pa.Table) -> pa.Table:
-        tickers, matrix = _square(*(given[name].combine_chunks() for name in (*PAIR, "correlation")))
-        down, across = np.indices(matrix.shape).reshape(2, -1)
-        columns = [pa.repeat(value, matrix.size) for value in key] + [tickers.take(down), tickers.take(across)]
-        columns += [matrix.ravel(), nearest_correlation_matrix(matrix).ravel()]
-        return pa.table(columns, [*MATRIX, *PAIR, "correlation", "repaired"])
-
-    schema = cells.selectExpr(*MATRIX, *PAIR, "correlation", "correlation AS repaired").schema
-    return spread(cells, *MATRIX).groupBy(*MATRIX).applyInArrow(repair, schema)

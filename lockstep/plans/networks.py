@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import graph, series, spectral
+from lockstep.operators import graph, repair, series, spectral
 from lockstep.operators.regimes import GAUGE
 from lockstep.plans.market import open_market
 from lockstep.sources.scratch import materialize
@@ -38,4 +38,4 @@ def market_mode_share(spark: SparkSession, source: str, settings: Settings = DEF
 
 def nearest_valid_matrix(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Repair the latest matrices, whose pairs rest on different dates, so that risk models can use them."""
-    return spectral.nearest_valid_matrix(open_market(spark, source, settings).latest_matrix).drop("price_date")
+    return repair.nearest_valid_matrix(open_market(spark, source, settings).latest_matrix).drop("price_date")

@@ -6,13 +6,14 @@ tickers or universes that the batch changed are derived again, from their first
 """
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import decoupling, episodes, feed, regimes
+from lockstep.operators import decoupling, episodes, feed, regimes, returns
 from lockstep.plans.market import Market, read_prices
 from lockstep.plans.updates import LiveCloses
 from lockstep.sources import tables
@@ -24,8 +25,9 @@ from lockstep.streaming.stream import Stream
 
 def revise_returns(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
     """Replace the returns of the changed tickers."""
-    fresh = market.narrowed(changed).returns.join(changed, "ticker").where("price_date >= since")
-    warehouse.upsert_since(tables.LIVE_RETURNS, changed, fresh)
+    (first_change,) = changed.agg(F.min("since")).first()
+    recent = returns.returns_since(market.closes, market.calendar, first_change or date.max)
+    warehouse.upsert_since(tables.LIVE_RETURNS, changed, recent.join(changed, "ticker").where("price_date >= since"))
 
 
 def revise_matrices(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
