@@ -1,9 +1,11 @@
 """The few file operations that jobs need, on whichever file system Spark is set up for."""
 
+import os
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -11,6 +13,24 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, file: str) -> str:
+    """A path with its file system spelled out, such as hdfs://host/folder."""
+    system, path = _locate(spark, file)
+    return system.makeQualified(path).toString()
+
+
+def is_local(spark: SparkSession, file: str) -> bool:
+    """Whether each machine looks for this path in its own directory tree."""
+    return qualified(spark, file).startswith("file:")
+
+
+def visible_to_executors(spark: SparkSession, folder: str) -> bool:
+    """Whether a task on every core finds a local folder, as it does if the folder is a shared mount."""
+    found = F.udf(os.path.isdir, "boolean")(F.lit(qualified(spark, folder).removeprefix("file:")))
+    n_cores = spark.sparkContext.defaultParallelism
+    return spark.range(n_cores, numPartitions=n_cores).agg(F.bool_and(found)).first()[0]
+
+
 def exists(spark: SparkSession, file: str) -> bool:
     """Whether a file or folder exists."""
     system, path = _locate(spark, file)
@@ -61,3 +81,9 @@ class OwnFolder:
         """Remove the folder with all that was written into it."""
         system, path = _locate(self._spark, self.path)
         system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        system, path = _locate(self._spark, self.path)
+        system.mkdirs(path)
+        system.deleteOnExit(path)

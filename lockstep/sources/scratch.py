@@ -4,11 +4,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.session import on_one_machine
-from lockstep.sources.files import OwnFolder
+from lockstep.sources.files import OwnFolder, is_local, visible_to_executors
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -25,9 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _application_folder(context: SparkContext, shared: str) -> str:
+    """This application's own part of the shared folder, which goes when the application ends."""
+    spark = SparkSession.getActiveSession() or SparkSession(context)
+    folder = OwnFolder(spark, shared, "lockstep")
+    folder.remove_at_exit()
+    if not on_one_machine(spark) and is_local(spark, shared) and not visible_to_executors(spark, folder.path):
+        raise RuntimeError(f"spark.checkpoint.dir is {shared}, which lies on one machine's own disk")
+    return folder.path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in shared scratch space."""
-    return OwnFolder(spark, _scope.get() or f"{shared_folder(spark)}/lockstep", purpose)
+    return OwnFolder(spark, _scope.get() or _application_folder(spark.sparkContext, shared_folder(spark)), purpose)
 
 
 @contextmanager
@@ -42,13 +55,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
-    This cuts the lineage of a result that is used several times or in a loop. Unlike a checkpoint,
-    it also tells Spark the result's true size, which Spark checks before it broadcasts a join side.
+    This cuts the lineage of a result that is used several times. Unlike a checkpoint, it also tells
+    Spark the result's true size, which Spark checks before it broadcasts a join side.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Passes:
+    """The state of a loop in scratch space. Storing a pass frees the one before it."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize the new state. The state that the last call returned can no longer be read."""
+        folder = scratch_folder(rows.sparkSession, "pass")
+        stored = _store(rows, folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
