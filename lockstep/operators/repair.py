@@ -1,175 +1,134 @@
 """The nearest valid correlation matrix: positive semidefinite with unit diagonal, in the sum of squares.
 
-It is what remains of the given matrix without its negative eigenvalues, once its diagonal is shifted
-just so (Higham, 2002). A null or missing cell counts as zero. An ordinary matrix is decomposed in one
-task. A wider one stays spread out in square blocks, and needs only products of those; that takes
-hundreds of passes, but no task ever holds more than a strip of it.
+It is what remains of the given matrix without its negative eigenvalues, once its diagonal is lowered just so
+(Higham, 2002). The eigenvectors are found by block Jacobi rotations, for all matrices together. They are kept in
+strips, and in each pass the strips of a matrix meet in pairs, as in a round-robin tournament. A task solves the
+problem exactly within the vectors of its pair, while the other strips' share of the diagonal stays as it was.
 """
 
-import math
-from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
-from typing import TypeVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.functions.vectors import from_matrix, to_matrix
 from lockstep.operators.matrix import MATRIX
 from lockstep.operators.pairs import PAIR
-from lockstep.operators.partitioning import spread
-from lockstep.operators.spectral import matrix_sizes, to_square
-from lockstep.sources.scratch import materialize
-
-MAX_ASSETS_IN_TASK = 4096
-MAX_BLOCK_SIDE = 1024
-MAX_STRIP_CELLS = 2**23
-TOLERANCE = 1e-7
+from lockstep.operators.strips import STRIP_CELLS, NotConverged, Rows, map_groups, matrix_axes, to_strips, unpack
+from lockstep.sources.scratch import Passes, materialize
 
 _BOLD_STEPS = 200
-_PLACE = ["down", "across"]
-_BLOCK = "down long, across long, block array<double>"
-
-Matrix = TypeVar("Matrix")
-
-
-def nearest_valid_matrix(cells: DataFrame, max_in_task: int = MAX_ASSETS_IN_TASK) -> DataFrame:
-    """Every cell of each matrix, with its `repaired` value in the nearest valid one."""
-    wide = matrix_sizes(cells).where(f"n_assets > {max_in_task}")
-    schema = cells.selectExpr(*MATRIX, *PAIR, "correlation", "correlation AS repaired").schema
-    ordinary = spread(cells.join(wide, MATRIX, "left_anti"), *MATRIX).groupBy(*MATRIX)
-    parts = [ordinary.applyInArrow(_repair_in_task, schema)]
-    # Each of these stands for millions of cells, so they are few.
-    for matrix in wide.collect():
-        side = min(max_in_task, MAX_BLOCK_SIDE, MAX_STRIP_CELLS // matrix.n_assets)
-        parts.append(_repair_in_blocks(cells, matrix, side))
-    return reduce(DataFrame.unionByName, parts)
+_MAX_STEPS = 20_000
+# `images` are the given matrix times the `vectors`. `lift` are those with negative eigenvalues, scaled so that their
+# outer products cancel that part of the matrix. `raised` is what those products add to the diagonal.
+_STATE = (
+    "n_assets long, n_strips long, strip long, vectors binary, images binary, lift binary, raised binary, error double"
+)
 
 
-def _with_unit_diagonal(project: Callable[[np.ndarray], tuple[Matrix, np.ndarray]], n_assets: int) -> Matrix:
-    """Search the shift for which `project`, which gives a matrix and its diagonal, has ones on the diagonal.
+def _solve(vectors: np.ndarray, images: np.ndarray, lowered: np.ndarray, others: np.ndarray, tolerance: float):
+    """Lower the diagonal by as much as all strips raise it, and return that with the eigenpairs within `vectors`.
 
-    Steps of length 1 always find it. Those of Barzilai and Borwein (1988) are far quicker but not sure to,
+    Steps of length 1 always get there. Those of Barzilai and Borwein (1988) are far quicker but not sure to,
     so they are tried first.
     """
-    shift = step = last_shortfall = np.zeros(n_assets)
-    for attempt in count():
-        valid, diagonal = project(shift)
-        shortfall = 1 - diagonal
-        if np.abs(shortfall).max() <= TOLERANCE:
-            return valid
-        gain = last_shortfall - shortfall
+    given, step, last_gap = vectors @ images.T, 0 * lowered, 0 * lowered
+    for attempt in range(_MAX_STEPS):
+        values, rotation = np.linalg.eigh(given - (vectors * lowered) @ vectors.T)
+        gap = others - values[values < 0] @ (rotation.T[values < 0] @ vectors) ** 2 - lowered
+        if np.abs(gap).max() <= tolerance:
+            return lowered, values, rotation.T
+        gain = last_gap - gap
         length = step @ gain / (gain @ gain) if attempt < _BOLD_STEPS and gain.any() else 1
-        step = np.clip(length, 1, 1000) * shortfall
-        shift, last_shortfall = shift + step, shortfall
-
-
-def _repair_in_task(key: tuple, given: pa.Table) -> pa.Table:
-    tickers, matrix = to_square(*(given[name].combine_chunks() for name in (*PAIR, "correlation")))
-
-    def project(shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        values, vectors = np.linalg.eigh(matrix + np.diag(shift))
-        valid = (vectors * values.clip(0)) @ vectors.T
-        return (valid + valid.T) / 2, np.diag(valid)
-
-    repaired = matrix if np.linalg.eigvalsh(matrix)[0] >= -TOLERANCE else _with_unit_diagonal(project, len(matrix))
-    np.fill_diagonal(repaired, 1)
-    down, across = np.indices(matrix.shape).reshape(2, -1)
-    columns = [pa.repeat(value, matrix.size) for value in key] + [tickers.take(down), tickers.take(across)]
-    return pa.table([*columns, matrix.ravel(), repaired.ravel()], [*MATRIX, *PAIR, "correlation", "repaired"])
-
-
-def _repair_in_blocks(cells: DataFrame, matrix: Row, side: int) -> DataFrame:
-    for name in MATRIX:
-        cells = cells.where(F.col(name) == matrix[name])
-    position = F.row_number().over(Window.partitionBy(*MATRIX).orderBy("ticker_a")) - 1
-    rows = materialize(cells.where("ticker_a = ticker_b").select(*MATRIX, "ticker_a", position.alias("i")))
-    columns = rows.selectExpr("ticker_a AS ticker_b", "i AS j")
-    given = materialize(cells.join(rows, "ticker_a").join(columns, "ticker_b").select("i", "j", "correlation"))
-    grid = _Grid(math.ceil(matrix.n_assets / side), side)
-
-    def project(shift: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-        largest = matrix.n_assets + np.abs(shift).max()
-        valid = grid.to_cells(grid.without_negative_part(grid.to_blocks(given, shift), largest))
-        # One value per asset: the square root of the number of cells.
-        diagonal = valid.where("i = j").toArrow().sort_by("i")["value"].to_numpy()
-        return valid, diagonal[: matrix.n_assets]
-
-    upper = _with_unit_diagonal(project, matrix.n_assets).where("i <= j")
+        step, last_gap = np.clip(length, 1, 1000) * gap, gap
+        lowered = lowered + step
+    raise NotConverged(f"a diagonal is not within {tolerance} after {_MAX_STEPS} steps")
+
+
+def _rotate(pair: Rows, tolerance: float):
+    pair = sorted(pair, key=lambda row: row.strip)
+    n_assets = pair[0].n_assets
+    images = [unpack(row.images, n_assets) for row in pair]
+    if pair[0].vectors:
+        vectors = [unpack(row.vectors, n_assets) for row in pair]
+        before, own = np.frombuffer(pair[0].all_raised), sum(np.frombuffer(row.raised) for row in pair)
+    else:
+        vectors = [np.eye(len(rows), n_assets, row.first) for row, rows in zip(pair, images)]
+        before = own = np.zeros(n_assets)
+    ends = np.cumsum([0, *map(len, images)])
+    vectors, images = np.vstack(vectors), np.vstack(images)
+    lowered, values, rotation = _solve(vectors, images, before, before - own, tolerance / 10)
+    vectors, images = rotation @ vectors, rotation @ images
+    error = max(np.linalg.norm(images - vectors * (lowered + values[:, None])), np.abs(lowered - before).max())
+    for row, part in zip(pair, map(slice, ends, ends[1:])):
+        negative = values[part] < -tolerance / 10
+        lift = np.sqrt(-values[part][negative, None]) * vectors[part][negative]
+        arrays = {"vectors": vectors[part], "images": images[part], "lift": lift, "raised": (lift**2).sum(axis=0)}
+        place = {"n_assets": n_assets, "n_strips": row.n_strips, "strip": row.strip, "error": error}
+        yield place | {name: array.tobytes() for name, array in arrays.items()}
+
+
+def _sum_up(strips: Rows):
+    raised, squares, n_strips = 0, 0, 0
+    for strip in strips:
+        raised, squares, n_strips = raised + np.frombuffer(strip.raised), squares + strip.error**2, n_strips + 1
+    yield {"all_raised": raised.tobytes(), "all_error": squares**0.5, "sweep": n_strips}
+
+
+def _lifts(strips: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
+    """The `lift` of every strip, once its matrix's vectors are eigenvectors and its diagonal has settled."""
+    running = strips.selectExpr("*", "values AS images", "NULL::binary AS vectors").drop("values")
+    states, totals, finished = Passes(), Passes(), []
+    for turn in count():
+        # The last seat stays while the others go round. With an odd number of strips it is empty.
+        last = "(n_strips + n_strips % 2 - 1)"
+        opposite = f"least(strip, pmod({2 * turn} - strip, {last}))"
+        paired = running.withColumn("pair", F.expr(f"IF(strip = {last}, {turn} % {last}, {opposite})"))
+        state = states.store(map_groups(paired, ["pair"], partial(_rotate, tolerance=tolerance), _STATE))
+        schema = "all_raised binary, all_error double, sweep long"
+        total = totals.store(map_groups(state.select(*MATRIX, "raised", "error"), [], _sum_up, schema))
+        unsettled = total.where(f"all_error > {tolerance}")
+        n_all, n_open, sweep = total.selectExpr(
+            "count(*)", f"count_if(all_error > {tolerance})", f"min(sweep) FILTER (WHERE all_error > {tolerance})"
+        ).first()
+        if n_open < n_all or not n_all:
+            finished.append(materialize(state.select(*MATRIX, "lift").join(unsettled, MATRIX, "left_anti")))
+        if not n_open:
+            return reduce(DataFrame.union, finished).where("length(lift) > 0")
+        if turn >= max_sweeps * sweep:
+            raise NotConverged(f"{n_open} matrices are not within {tolerance} after {max_sweeps} sweeps")
+        running = state.drop("lift").join(unsettled, MATRIX)
+
+
+def _lifted_cells(rows: Rows):
+    """A strip's cells up to the diagonal, as given and with the outer products of all lifts added."""
+    given, added = None, 0
+    for row in rows:
+        if row.values:
+            given = unpack(row.values, row.n_assets)
+        else:
+            lift = unpack(row.lift, row.n_assets)
+            added = added + lift[:, row.first : row.first + row.height].T @ lift
+    down, across = np.tril_indices(len(given), row.first, row.n_assets)
+    yield {"i": down + row.first, "j": across, "given": given[down, across], "lifted": (given + added)[down, across]}
+
+
+def nearest_valid_matrix(
+    cells: DataFrame, tolerance: float = 2e-7, strip_cells: int = STRIP_CELLS, max_sweeps: int = 1000
+) -> DataFrame:
+    """Every cell of each matrix, with its `repaired` value in the nearest valid one."""
+    axes = matrix_axes(cells, strip_cells)
+    strips = to_strips(cells, axes)
+    sized = strips.selectExpr(*MATRIX, "n_assets", "first", "length(values) DIV (8 * n_assets) AS height", "values")
+    lifts = sized.drop("values").join(_lifts(strips, tolerance, max_sweeps), MATRIX)
+    schema = "i array<long>, j array<long>, given array<double>, lifted array<double>"
     both_ways = "inline(array_distinct(array(struct(i, j), struct(j AS i, i AS j))))"
     return (
-        upper.selectExpr(both_ways, "IF(i = j, 1, value) AS repaired")
-        .join(given, ["i", "j"], "left")
-        .join(rows, "i")
-        .join(columns, "j")
-        .fillna(0, ["correlation"])
-        .drop("i", "j")
+        map_groups(sized.unionByName(lifts, allowMissingColumns=True), ["first"], _lifted_cells, schema)
+        .selectExpr(*MATRIX, "inline(arrays_zip(i, j, given, lifted))")
+        .selectExpr(*MATRIX, "given AS correlation", "IF(i = j, 1, lifted) AS repaired", both_ways)
+        .join(axes.selectExpr(*MATRIX, "place AS i", "ticker AS ticker_a"), [*MATRIX, "i"])
+        .join(axes.selectExpr(*MATRIX, "place AS j", "ticker AS ticker_b"), [*MATRIX, "j"])
+        .select(*MATRIX, *PAIR, "correlation", "repaired")
     )
-
-
-class _Grid:
-    """Algebra on a matrix that is kept as `n_blocks` by `n_blocks` rows, each a square of `side` cells."""
-
-    def __init__(self, n_blocks: int, side: int):
-        self.n_blocks = n_blocks
-        self.side = side
-
-    def to_blocks(self, cells: DataFrame, shift: np.ndarray) -> DataFrame:
-        """The cells (i, j, correlation) as blocks, with `shift` added to the diagonal. Empty blocks are left out."""
-        side = self.side
-
-        def fill(place: tuple, given: pa.Table) -> pa.Table:
-            i, j, values = (given[name].fill_null(0).to_numpy() for name in ("i", "j", "correlation"))
-            block = np.zeros((side, side))
-            block[i % side, j % side] = values + shift[i] * (i == j)
-            return _block_row(place, block)
-
-        placed = cells.selectExpr("*", f"i DIV {self.side} AS down", f"j DIV {self.side} AS across")
-        return materialize(placed.groupBy(*_PLACE).applyInArrow(fill, _BLOCK))
-
-    def to_cells(self, blocks: DataFrame) -> DataFrame:
-        """The blocks as cells (i, j, value)."""
-        return blocks.selectExpr(*_PLACE, "posexplode(block) AS (cell, value)").selectExpr(
-            f"down * {self.side} + cell DIV {self.side} AS i",
-            f"across * {self.side} + cell % {self.side} AS j",
-            "value",
-        )
-
-    def times(self, left: DataFrame, right: DataFrame, keep: float = 0.0, weight: float = 1.0) -> DataFrame:
-        """keep * left + weight * left @ right. A block is made from a row of `left` and a column of `right`."""
-        side = self.side
-
-        def multiply(place: tuple, row: pa.Table, column: pa.Table) -> pa.Table:
-            ours, theirs = (
-                dict(zip(strip["k"].to_pylist(), to_matrix(strip["block"]).reshape(-1, side, side)))
-                for strip in (row, column)
-            )
-            products = (weight * ours[k] @ theirs[k] for k in sorted(ours.keys() & theirs.keys()))
-            own = ours.get(place[1].as_py(), np.zeros((side, side)))
-            return _block_row(place, sum(products, keep * own))
-
-        everywhere = f"explode(sequence(0L, {self.n_blocks - 1}))"
-        rows = left.selectExpr("down", everywhere, "across", "block").toDF(*_PLACE, "k", "block")
-        columns = right.selectExpr(everywhere, "across", "down", "block").toDF(*_PLACE, "k", "block")
-        return rows.groupBy(*_PLACE).cogroup(columns.groupBy(*_PLACE)).applyInArrow(multiply, _BLOCK)
-
-    def without_negative_part(self, blocks: DataFrame, largest: float) -> DataFrame:
-        """(M + M sign(M)) / 2, for a symmetric M with no eigenvalue beyond `largest` in size.
-
-        The scaled Newton-Schulz steps of Chen and Chow (2014) drive every eigenvalue to its sign. They go on
-        until one as small as the tolerance, whose course `least` follows, would have arrived.
-        """
-        sign, unit, least = blocks, 1 / largest, TOLERANCE / largest
-        while least < 1 - 1e-13:
-            boost = min(math.sqrt(3 / (1 + least + least**2)), 1.69)
-            scale = boost * unit
-            sign = materialize(self.times(sign, self.times(sign, sign), 1.5 * scale, -0.5 * scale**3))
-            unit, least = 1, 1.5 * boost * least - 0.5 * (boost * least) ** 3
-        return materialize(self.times(blocks, sign, 0.5, 0.5))
-
-
-def _block_row(place: tuple, block: np.ndarray) -> pa.Table:
-    return pa.table([*([index] for index in place), from_matrix(block.reshape(1, -1))], [*_PLACE, "block"])

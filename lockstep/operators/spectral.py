@@ -1,93 +1,70 @@
-"""The strongest common direction of correlation matrices. A null or missing cell counts as zero."""
+"""The strongest common direction of correlation matrices, by block Lanczos iteration with restarts.
+
+All matrices advance together. In a pass every strip multiplies its matrix's few trial vectors. Then the products
+are gathered by matrix, which takes a fixed number of values per asset, and yield the next trial vectors.
+"""
+
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.operators.matrix import MATRIX
-from lockstep.operators.pairs import PAIR
-from lockstep.operators.partitioning import spread
-from lockstep.sources.scratch import materialize
-
-# The widest matrix that one task takes on.
-MAX_DECOMPOSED_ASSETS = 512
-
-
-def matrix_sizes(cells: DataFrame) -> DataFrame:
-    """Each matrix's `n_assets`."""
-    return materialize(cells.where("ticker_a = ticker_b").groupBy(*MATRIX).agg(F.count("*").alias("n_assets")))
-
-
-def to_square(ticker_a: pa.Array, ticker_b: pa.Array, correlation: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """One matrix's sorted tickers, and its cells in that order."""
-    tickers = pc.unique(ticker_a).sort()
-    matrix = np.zeros((len(tickers), len(tickers)))
-    matrix[pc.index_in(ticker_a, tickers), pc.index_in(ticker_b, tickers)] = correlation.fill_null(0)
-    return tickers, matrix
-
-
-def market_mode_share(cells: DataFrame, max_decomposed: int = MAX_DECOMPOSED_ASSETS) -> DataFrame:
-    """Each matrix's largest eigenvalue, and the share of all variance that it stands for."""
-    sizes = matrix_sizes(cells)
-    wide = sizes.where(f"n_assets > {max_decomposed}")
-    tops = _decomposed_top(cells.join(wide, MATRIX, "left_anti"))
-    if not wide.isEmpty():
-        tops = tops.unionByName(_iterated_top(materialize(cells.join(wide, MATRIX, "left_semi"))))
-    return sizes.join(tops, MATRIX).withColumn("mode_share", F.expr("top_eigenvalue / n_assets"))
-
-
-def _decomposed_top(cells: DataFrame) -> DataFrame:
-    @F.arrow_udf("double")
-    def top_eigenvalue(matrices: pa.Array) -> pa.Array:
-        return pa.array([np.linalg.eigvalsh(to_square(*matrix.values.flatten())[1])[-1] for matrix in matrices])
-
-    all_cells = F.collect_list(F.struct(*PAIR, "correlation")).alias("cells")
-    gathered = spread(cells, *MATRIX).groupBy(*MATRIX).agg(all_cells)
-    return gathered.select(*MATRIX, top_eigenvalue("cells").alias("top_eigenvalue"))
-
-
-def _iterated_top(cells: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Lanczos' iteration, in which the cells stay spread out and each product with a vector is a join.
-
-    It projects each matrix onto a small tridiagonal one, with the diagonal `alphas` and the `betas` beside
-    it, and grows that until the residual of its largest eigenvalue is within the relative `tolerance`.
-    """
-
-    @F.arrow_udf("double")
-    def settled_top(alphas: pa.Array, betas: pa.Array) -> pa.Array:
-        def judge(alpha: list[float], beta: list[float]) -> float | None:
-            values, vectors = np.linalg.eigh(np.diag(alpha) + np.diag(beta[:-1], -1))
-            return values[-1] if beta[-1] * abs(vectors[-1, -1]) <= tolerance * abs(values[-1]) else None
-
-        return pa.array(map(judge, alphas.to_pylist(), betas.to_pylist()), pa.float64())
-
-    entry = [*MATRIX, "ticker_a"]
-    length = F.expr("sqrt(sum(rest * rest)) AS beta")
-    vectors = cells.where("ticker_a = ticker_b").selectExpr(*entry, "0D AS last", "1 + hash(ticker_a) / 2e9 AS rest")
-    running = vectors.groupBy(*MATRIX).agg(length, F.expr("array() AS alphas"), F.expr("array() AS betas"))
-    settled = None
-    while not running.isEmpty():
-        unit = vectors.join(running, MATRIX).selectExpr(*entry, "rest / beta AS value", "beta * last AS pull")
-        products = (
-            cells.join(unit.withColumnRenamed("ticker_a", "ticker_b"), [*MATRIX, "ticker_b"])
-            .groupBy(*entry)
-            .agg(F.expr("sum(correlation * value) AS product"))
-        )
-        stepped = materialize(unit.join(products, entry))
-        alphas = stepped.groupBy(*MATRIX).agg(F.expr("sum((product - pull) * value) AS alpha"))
-        vectors = stepped.join(alphas, MATRIX).selectExpr(
-            *entry, "alpha", "value AS last", "product - pull - alpha * value AS rest"
-        )
-        grown = (
-            vectors.groupBy(*MATRIX, "alpha")
-            .agg(length)
-            .join(running.drop("beta"), MATRIX)
-            .selectExpr(*MATRIX, "beta", "alphas || array(alpha) AS alphas", "betas || array(beta) AS betas")
-        )
-        judged = materialize(grown.withColumn("top_eigenvalue", settled_top("alphas", "betas")))
-        running = judged.where("top_eigenvalue IS NULL")
-        done = judged.where("top_eigenvalue IS NOT NULL").select(*MATRIX, "top_eigenvalue")
-        settled = settled.union(done) if settled else done
-    return settled
+from lockstep.operators.strips import STRIP_CELLS, NotConverged, Rows, map_groups, matrix_axes, to_strips, unpack
+from lockstep.sources.scratch import Passes, materialize
+
+_N_TRIALS = 16
+_N_KEPT = 48
+_STATE = "n_assets long, top_eigenvalue double, basis binary, images binary, trials binary"
+
+
+def _trials(row) -> np.ndarray:
+    """The orthonormal vectors to multiply next. The first ones are the same for all matrices of a size."""
+    if row.trials:
+        return unpack(row.trials, row.n_assets)
+    return np.linalg.qr(np.random.default_rng(0).standard_normal((row.n_assets, _N_TRIALS)))[0].T
+
+
+def _multiply(strips: Rows):
+    for strip in strips:
+        product = unpack(strip.values, strip.n_assets) @ _trials(strip).T
+        yield {"n_assets": strip.n_assets, "first": strip.first, "product": product.tobytes()}
+
+
+def _refine(rows: Rows, tolerance: float):
+    """Solve the eigenproblem within the vectors tried so far. What those leave unexplained is tried next."""
+    rows = sorted(rows, key=lambda row: -1 if row.first is None else row.first)
+    state, n_assets = rows[0], rows[0].n_assets
+    products = np.frombuffer(b"".join(row.product or b"" for row in rows)).reshape(n_assets, -1).T
+    basis = np.vstack([unpack(state.basis or b"", n_assets), _trials(state)])
+    images = np.vstack([unpack(state.images or b"", n_assets), products])
+    values, rotation = np.linalg.eigh(basis @ images.T)
+    values, rotation = values[::-1][:_N_KEPT], rotation.T[::-1][:_N_KEPT]
+    basis, images = rotation @ basis, rotation @ images
+    residuals = (images - values[:, None] * basis)[:_N_TRIALS]
+    if np.linalg.norm(residuals[0]) <= tolerance * abs(values[0]):
+        yield {"n_assets": n_assets, "top_eigenvalue": values[0]}
+    else:
+        trials = np.linalg.qr(np.vstack([basis, residuals]).T)[0].T[len(basis) :]
+        yield {"n_assets": n_assets, "basis": basis.tobytes(), "images": images.tobytes(), "trials": trials.tobytes()}
+
+
+def market_mode_share(
+    cells: DataFrame, tolerance: float = 1e-5, strip_cells: int = STRIP_CELLS, max_passes: int = 500
+) -> DataFrame:
+    """Each matrix's largest eigenvalue, within the relative `tolerance`, and its share of all variance."""
+    strips = to_strips(cells, matrix_axes(cells, strip_cells))
+    unset = [f"NULL::binary AS {name}" for name in ("basis", "images", "trials")]
+    running = strips.selectExpr(*MATRIX, "n_assets", *unset).where("first = 0")
+    passes, finished = Passes(), []
+    for _ in range(max_passes):
+        due = strips.join(running.select(*MATRIX, "trials"), MATRIX)
+        products = map_groups(due, ["strip"], _multiply, "n_assets long, first long, product binary")
+        gathered = products.unionByName(running, allowMissingColumns=True)
+        state = passes.store(map_groups(gathered, [], partial(_refine, tolerance=tolerance), _STATE))
+        finished.append(materialize(state.select(*MATRIX, "n_assets", "top_eigenvalue").dropna()))
+        running = state.where("top_eigenvalue IS NULL")
+        if running.isEmpty():
+            return reduce(DataFrame.union, finished).withColumn("mode_share", F.expr("top_eigenvalue / n_assets"))
+    raise NotConverged(f"{running.count()} eigenvalues are not within {tolerance} after {max_passes} passes")
