@@ -14,28 +14,32 @@ from pyspark.sql import functions as F
 
 from lockstep.operators.partitioning import spread
 from lockstep.operators.regimes import GAUGE
+from lockstep.operators.strips import NotConverged
 
 STATES = ("CALM", "NORMAL", "STRESS")
-N_STEPS = 12
+# A fit is finished once a step changes the log-likelihood of a day by less than this on average.
+TOLERANCE = 1e-7
 SERIES_AT_ONCE = 256
 
 # Transitions that are counted before any is seen, in the order of STATES.
 _PRIOR_MOVES = np.array([[20, 0.5, 0.1], [0.5, 20, 0.5], [0.1, 0.5, 20]])
+_MAX_STEPS = 20_000
 # In units of the series' own variance.
 _LEAST_VARIANCE = 0.01
 
 
-def state_probabilities(likelihood: np.ndarray, moves: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each day's state probabilities given the whole series, and the expected count of each transition.
+def state_probabilities(likelihood: np.ndarray, moves: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each day's state probabilities given the whole series, the expected count of each transition, and the evidence.
 
     `likelihood` is days x series x states, `moves` series x states x states. `known` is days x series, and
     false on the padding after a series' end, where the likelihood must be the same for all states.
     """
     forward, backward = np.empty_like(likelihood), np.ones_like(likelihood)
-    expected = np.ones_like(likelihood[0])
+    expected, evidence = np.ones_like(likelihood[0]), np.empty_like(likelihood[..., :1])
     for day, today in enumerate(likelihood):
         joint = expected * today
-        forward[day] = joint / joint.sum(axis=1, keepdims=True)
+        evidence[day] = joint.sum(axis=1, keepdims=True)
+        forward[day] = joint / evidence[day]
         expected = np.einsum("si,sij->sj", forward[day], moves)
     for day in range(len(likelihood) - 2, -1, -1):
         joint = np.einsum("sij,sj->si", moves, likelihood[day + 1] * backward[day + 1])
@@ -45,28 +49,43 @@ def state_probabilities(likelihood: np.ndarray, moves: np.ndarray, known: np.nda
     weight = known[1:] / np.einsum("dsi,sij,dsj->ds", forward[:-1], moves, ahead)
     counts = moves * np.einsum("dsi,dsj->sij", forward[:-1] * weight[..., None], ahead)
     smoothed = forward * backward
-    return smoothed / smoothed.sum(axis=2, keepdims=True), counts
+    return smoothed / smoothed.sum(axis=2, keepdims=True), counts, np.log(evidence).sum(axis=(0, 2))
 
 
-def fit_states(series: list[np.ndarray]) -> list[np.ndarray]:
-    """For each series, its days x states probabilities, with the states in order of their mean."""
-    known = np.arange(max(map(len, series)))[:, None] < [len(gauge) for gauge in series]
-    values = np.zeros((*known.shape, 1))
+def fit_states(series: list[np.ndarray], tolerance: float = TOLERANCE) -> list[np.ndarray]:
+    """For each series, its days x states probabilities, with the states in order of their mean.
+
+    Each series leaves the fit when its own likelihood has settled, so the others in its batch don't affect it.
+    """
+    lengths = np.array([len(gauge) for gauge in series])
+    values = np.zeros((lengths.max(), len(series), 1))
     for i, gauge in enumerate(series):
         values[: len(gauge), i, 0] = (gauge - gauge.mean()) / max(gauge.std(), 1e-9)
 
     means, variances = np.tile([-1.0, 0.0, 1.0], (len(series), 1)), np.full((len(series), len(STATES)), 0.25)
     counts = np.zeros((len(series), len(STATES), len(STATES)))
-    for _ in range(N_STEPS):
+    fitted, running, fit = {}, np.arange(len(series)), np.full(len(series), -np.inf)
+    for _ in range(_MAX_STEPS):
+        known = np.arange(len(values))[:, None] < lengths[running]
         moves = (counts + _PRIOR_MOVES) / (counts + _PRIOR_MOVES).sum(axis=2, keepdims=True)
         surprise = ((values - means) ** 2 / variances + np.log(variances)) / 2 * known[..., None]
-        probabilities, counts = state_probabilities(np.exp(surprise.min(2, keepdims=True) - surprise), moves, known)
+        least = surprise.min(axis=2, keepdims=True)
+        probabilities, counts, evidence = state_probabilities(np.exp(least - surprise), moves, known)
+        before, fit = fit, (evidence - least.sum(axis=(0, 2))) / lengths[running]
+        moving = np.abs(fit - before) > tolerance
+        for i in np.flatnonzero(~moving):
+            fitted[running[i]] = probabilities[: lengths[running[i]], i, np.argsort(means[i])]
+        if not moving.any():
+            return [fitted[i] for i in range(len(series))]
+
         # The last estimate counts as one more day, so that a state without days keeps its place.
         weights = probabilities * known[..., None]
         n_days = weights.sum(axis=0) + 1
         means = ((weights * values).sum(axis=0) + means) / n_days
         variances = (((weights * (values - means) ** 2).sum(axis=0) + variances) / n_days).clip(_LEAST_VARIANCE)
-    return [probabilities[: len(gauge), i, np.argsort(means[i])] for i, gauge in enumerate(series)]
+        running, means, variances, counts, fit = (each[moving] for each in (running, means, variances, counts, fit))
+        values = values[: lengths[running].max(), moving]
+    raise NotConverged(f"{len(running)} fits are not within {tolerance} after {_MAX_STEPS} steps")
 
 
 def hidden_state_regimes(gauge: DataFrame) -> DataFrame:

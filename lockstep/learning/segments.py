@@ -1,46 +1,81 @@
-"""Groups of tickers that move alike, by k-means on their unit profiles."""
+"""Groups of tickers that move alike, by k-means on their unit profiles.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+The groups depend on the profiles alone. The starting centres are drawn by hashes of the tickers, and profiles are
+added up as integers, whose sums are the same in any order and under any partitioning.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.functions.vectors import squared_length
-from lockstep.operators.partitioning import spread
-from lockstep.sources.scratch import materialize
+from lockstep.functions.vectors import from_matrix, to_matrix
 
 # Profiles closer together than this are the same but for rounding.
 SAME_PROFILE = 1e-9
+# The unit in which profiles are added up. A long holds the sum of a hundred million.
+_UNIT = 2.0**-36
 
 
-def asset_segments(profiles: DataFrame, n_segments: int = 5) -> DataFrame:
-    """Each ticker's `segment`, numbered from 0, and its `distance` from that segment's mean profile."""
-    # A fixed placement and order make the seeded start, and with it the groups, the same in every run.
-    points = spread(profiles.select("ticker", "profile"), "ticker").sortWithinPartitions("ticker")
-    points = points.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        return profiles.selectExpr("ticker", "0 AS segment", "0D AS distance")
-    model = KMeans(k=n_segments, predictionCol="group", seed=0, maxIter=60, tol=1e-3).fit(points)
-    measured, groups = _measure(model.transform(points))
+def _nearest(profile: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    vectors = to_matrix(profile)
+    return vectors, np.argmin([((vectors - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+
+
+def _measure(profiles: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add each profile's `segment`, that of its nearest centre, and its `distance` from that segment's mean."""
+
+    @F.arrow_udf("segment int, distance double")
+    def place(profile: pa.Array) -> pa.Array:
+        vectors, segment = _nearest(profile, centres)
+        distance = np.linalg.norm(vectors - means[segment], axis=1)
+        return pa.StructArray.from_arrays([segment.astype(np.int32), distance], ["segment", "distance"])
+
+    return profiles.withColumn("place", place("profile")).select("ticker", "profile", "place.*")
 
-    # With few distinct profiles, k-means can end up with fewer groups than there could be.
-    while len(groups) < n_segments:
-        farthest = measured.orderBy(F.desc("distance"), "ticker").first()
-        if farthest.distance < SAME_PROFILE:
+
+def _seeded(profiles: DataFrame, centres: np.ndarray, n_segments: int) -> np.ndarray:
+    """Add centres while there are too few, each drawn with a chance that grows with its squared distance."""
+    while len(centres) < n_segments:
+        far = _measure(profiles, centres, centres).where(f"distance > {SAME_PROFILE}")
+        wait = F.expr(f"-ln(xxhash64(ticker, {len(centres)}) / pow(2, 64) + 0.5) / (distance * distance)")
+        if not (drawn := far.orderBy(wait, "ticker").first()):
             break
-        moved = F.when(F.col("profile") == F.lit(farthest.profile), groups[-1] + 1).otherwise(F.col("group"))
-        measured, groups = _measure(measured.withColumn("group", moved))
+        centres = np.vstack([centres, drawn.profile])
+    return centres
+
+
+def _means(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The size and the mean of each centre's group, empty groups left out."""
 
-    segment = F.array_position(F.lit(groups), F.col("group")).cast("int") - 1
-    return measured.select("ticker", segment.alias("segment"), "distance")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first column counts the tickers.
+        tallies = np.zeros((len(centres), 1 + centres.shape[1]), np.int64)
+        for batch in batches:
+            vectors, segment = _nearest(batch["profile"], centres)
+            np.add.at(tallies, segment, np.insert(np.rint(vectors / _UNIT).astype(np.int64), 0, 1, axis=1))
+        yield pa.record_batch([from_matrix(tallies.reshape(1, -1))], ["tallies"])
 
+    parts = profiles.select("profile").mapInArrow(add_up, "tallies array<long>")
+    totals = parts.selectExpr("posexplode(tallies)").groupBy("pos").agg(F.sum("col").alias("total"))
+    tallies = totals.toArrow().sort_by("pos")["total"].to_numpy().reshape(len(centres), -1)
+    tallies = tallies[tallies[:, 0] > 0]
+    return tallies[:, 0], tallies[:, 1:] * _UNIT / tallies[:, :1]
 
-def _measure(grouped: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The profiles with their distance from their group's mean, and the groups that have any."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean")
-    # One row per segment.
-    means = F.broadcast(grouped.groupBy("group").agg(mean))
-    distance = F.sqrt(squared_length(F.zip_with("profile", "mean", lambda own, mean: own - mean))).alias("distance")
-    measured = materialize(grouped.join(means, "group").select("ticker", "profile", "group", distance))
-    return measured, sorted(group for (group,) in measured.select("group").distinct().collect())
+
+def asset_segments(profiles: DataFrame, n_segments: int = 5, tolerance: float = 1e-4) -> DataFrame:
+    """Each ticker's `segment`, numbered from 0, and its `distance` from that segment's mean profile.
+
+    The fit ends when a step lowers the mean squared distance by less than `tolerance`, which one must.
+    """
+    if not (first := profiles.orderBy(F.xxhash64("ticker"), "ticker").first()):
+        return profiles.selectExpr("ticker", "0 AS segment", "0D AS distance")
+    means, explained = np.array([first.profile]), -np.inf
+    while True:
+        centres = _seeded(profiles, means, n_segments)
+        sizes, means = _means(profiles, centres)
+        before, explained = explained, sizes @ (means**2).sum(axis=1) / sizes.sum()
+        if explained - before < tolerance and len(means) == len(centres):
+            return _measure(profiles, centres, means).drop("profile")
