@@ -6,112 +6,190 @@ approximate, but every reported correlation is the true one. `profiles` are read
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lockstep.functions.vectors import from_matrix, to_matrix, vector_sum
+from lockstep.functions.vectors import from_matrix, to_matrix
 from lockstep.operators.partitioning import spread
-from lockstep.sources.scratch import materialize
+from lockstep.sources.scratch import Passes, materialize
 
 BLOCK_ROWS = 2048
-BUCKET_ROWS = 128
 _BLOCK = ["bucket", "down", "across"]
 
-# These bound all that a search collects: one centre per cell, and the tickers on which it is tuned.
-MAX_CELLS = 65_536
-TRIAL_TICKERS = 400
+# How many tickers share a pattern on average, and how many hyperplanes make a signature.
+_PATTERN_ROWS = 16
+_SIGNATURE_BITS = 512
+
+# The size that the cells of a tree aim at, the most branches of a node, and the trees of the first pass.
+CELL_ROWS = 256
+_FAN_OUT = 64
+_FIRST_TREES = 4
 
 # Given a block's correlations, the row and column indexes of those to keep.
 Pick = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def compare_in_buckets(seekers: DataFrame, offers: DataFrame, pick: Pick, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The picked `correlation`s of each seeking `ticker` with the `peer`s on offer in its `bucket`."""
+def _in_blocks(seekers: DataFrame, offers: DataFrame, block_rows: int):
+    """The seekers of each `bucket` beside its offers, in blocks of about `block_rows` of each."""
     sides = seekers.selectExpr("bucket", "true AS seeks").union(offers.selectExpr("bucket", "false"))
-    n_down = F.expr(f"count_if(seeks) DIV {block_rows} + 1 AS n_down")
-    n_across = F.expr(f"count_if(NOT seeks) DIV {block_rows} + 1 AS n_across")
-    grids = materialize(sides.groupBy("bucket").agg(n_down, n_across))
+    n_down = F.expr(f"ceil(count_if(seeks) / {block_rows}) AS n_down")
+    n_across = F.expr(f"ceil(count_if(NOT seeks) / {block_rows}) AS n_across")
+    grids = materialize(sides.groupBy("bucket").agg(n_down, n_across).where("n_down > 0 AND n_across > 0"))
 
-    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.join(grids, "bucket").selectExpr(
-            "bucket",
-            "ticker",
-            "profile",
-            f"pmod(xxhash64(ticker), n_{own}) AS {own}",
-            f"explode(sequence(0, n_{other} - 1)) AS {other}",
+            *rows.columns, f"pmod(xxhash64(ticker), n_{own}) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}"
         )
         # Naming the columns anew lets Spark tell the two sides apart when they come from one table.
         return spread(placed.toDF(*placed.columns), *_BLOCK).groupBy(*_BLOCK)
 
+    return dealt(seekers, "down", "across").cogroup(dealt(offers, "across", "down"))
+
+
+def compare_in_buckets(seekers: DataFrame, offers: DataFrame, pick: Pick, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The picked `correlation`s of each seeking `ticker` with the `peer`s on offer in its `bucket`."""
+
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        left, right = left.sort_by("ticker"), right.sort_by("ticker")
         rows = columns = np.empty(0, int)
         scores = np.empty((0, 0))
         if len(left) and len(right):
             scores = to_matrix(left["profile"]) @ to_matrix(right["profile"]).T
             rows, columns = pick(scores)
         found = left["ticker"].take(rows), right["ticker"].take(columns), scores[rows, columns].round(12)
-        return pa.table(list(found), ["ticker", "peer", "correlation"])
+        return pa.table([left["bucket"].take(rows).cast("int64"), *found], ["bucket", "ticker", "peer", "correlation"])
 
-    blocks = in_blocks(seekers, "down", "across").cogroup(in_blocks(offers, "across", "down"))
-    return blocks.applyInArrow(compare, "ticker string, peer string, correlation double")
+    blocks = _in_blocks(*(side.select("bucket", "ticker", "profile") for side in (seekers, offers)), block_rows)
+    return blocks.applyInArrow(compare, "bucket long, ticker string, peer string, correlation double")
 
 
 def lookalike_assets(profiles: DataFrame, threshold: float = 0.9, miss_rate: float = 0.001) -> DataFrame:
-    """The pairs that correlate at `threshold` or more. Each is missed with a chance of at most `miss_rate`.
+    """The pairs that correlate at `threshold` or more. Each is missed with a chance of about `miss_rate` at most.
 
-    A bucket is a pattern of the sides of random hyperplanes on which a profile lies (Charikar, 2002).
-    Patterns grow longer with the market to keep buckets small, and more are drawn to keep the miss rate.
+    A signature tells on which side of some random hyperplanes a profile lies (Charikar, 2002), and a bucket is a
+    pattern of a few of its bits. Patterns grow longer with the market to keep buckets small, and more are drawn to
+    keep the miss rate. Only signatures go to the buckets. A pair with close ones is then scored once.
     """
-    n_bits = max(1, math.ceil(math.log2(max(profiles.count(), 1) / BUCKET_ROWS)))
-    same_pattern = (1 - math.acos(min(threshold, 0.999)) / math.pi) ** n_bits
-    n_patterns = math.ceil(math.log(miss_rate) / math.log1p(-same_pattern))
+    # The share of the bits in which a pair right at the threshold differs, and its standard deviation.
+    apart = math.acos(min(threshold, 0.999)) / math.pi
+    scatter = math.sqrt(apart * (1 - apart) / _SIGNATURE_BITS)
+    n_bits = max(1, math.ceil(math.log2(max(profiles.count(), 1) / _PATTERN_ROWS)))
+    n_patterns = math.ceil(math.log(miss_rate) / math.log1p(-((1 - apart - scatter) ** n_bits)))
+    chosen_bits = np.random.default_rng(0).random((n_patterns, _SIGNATURE_BITS)).argsort(axis=1)[:, :n_bits]
+
+    def sides(signature: pa.Array) -> np.ndarray:
+        return np.unpackbits(to_matrix(signature).view(np.uint8), axis=1)
+
+    def patterns(bits: np.ndarray) -> np.ndarray:
+        return np.column_stack([bits[:, chosen] @ (1 << np.arange(n_bits)) for chosen in chosen_bits])
 
     @F.arrow_udf("array<long>")
-    def buckets(profile: pa.Array) -> pa.Array:
+    def signature(profile: pa.Array) -> pa.Array:
         vectors = to_matrix(profile)
-        planes = np.random.default_rng(0).standard_normal((n_patterns, vectors.shape[1], n_bits))
-        patterns = np.column_stack([(vectors @ normals > 0) @ (1 << np.arange(n_bits)) for normals in planes])
-        return from_matrix(patterns * n_patterns + np.arange(n_patterns))
+        planes = np.random.default_rng(1).standard_normal((vectors.shape[1], _SIGNATURE_BITS))
+        return from_matrix(np.packbits(vectors @ planes > 0, axis=1).view(np.int64))
 
-    hashed = materialize(profiles.select("ticker", "profile", buckets("profile").alias("buckets")))
-    placed = hashed.withColumn("bucket", F.explode("buckets"))
+    @F.arrow_udf("array<long>")
+    def buckets(signatures: pa.Array) -> pa.Array:
+        return from_matrix(patterns(sides(signatures)) * n_patterns + np.arange(n_patterns))
+
+    def screen(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows = columns = np.empty(0, int)
+        if len(left) and len(right):
+            ours, theirs = sides(left["signature"]), sides(right["signature"])
+            agreement = (ours - np.float32(0.5)) @ (theirs - np.float32(0.5)).T * 4 / _SIGNATURE_BITS
+            rows, columns = np.nonzero(agreement >= 1 - 2 * (apart + 4 * scatter))
+            # A pair is left to the first pattern in which it meets.
+            for own, other in zip(patterns(ours).T[: left["bucket"][0].as_py() % n_patterns], patterns(theirs).T):
+                unmet = own[rows] != other[columns]
+                rows, columns = rows[unmet], columns[unmet]
+        pairs = pa.table([left["ticker"].take(rows), right["ticker"].take(columns)], ["ticker_a", "ticker_b"])
+        return pairs.filter(pc.less(pairs["ticker_a"], pairs["ticker_b"]))
+
+    signed = materialize(profiles.select("ticker", signature("profile").alias("signature")))
+    placed = signed.withColumn("bucket", F.explode(buckets("signature")))
+    dot_product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (total, term) -> total + term)"
     return (
-        compare_in_buckets(placed, placed, lambda scores: np.nonzero(scores >= threshold))
-        .where("ticker < peer")
-        .groupBy(F.col("ticker").alias("ticker_a"), F.col("peer").alias("ticker_b"))
-        .agg(F.max("correlation").alias("correlation"))
+        _in_blocks(placed, placed, BLOCK_ROWS)
+        .applyInArrow(screen, "ticker_a string, ticker_b string")
+        .join(profiles.selectExpr("ticker AS ticker_a", "profile AS a"), "ticker_a")
+        .join(profiles.selectExpr("ticker AS ticker_b", "profile AS b"), "ticker_b")
+        .selectExpr("ticker_a", "ticker_b", f"round({dot_product}, 12) AS correlation")
+        .where(F.col("correlation") >= threshold)
     )
 
 
-def market_peers(profiles: DataFrame, k: int = 5, slack: float = 0.02, recall: float = 0.97) -> DataFrame:
+def market_peers(profiles: DataFrame, k: int = 5, slack: float = 0.02, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Each ticker's `k` most correlated peers, by `peer_rank`.
 
-    The market is divided into cells around learned centres, and a ticker searches only its nearest cells.
-    How many is tuned on trial tickers, so that a share `recall` of the peers found are within `slack` of
-    the true k-th best. Well-clustered markets are thus searched cheaply, and noisy ones no less well.
+    Random trees divide the market into cells of about `cell_rows`, and a ticker is compared with its own cell in each.
+    It stops searching once the trees keep turning up the same peers within `slack` of its k-th best, since it is
+    then unlikely to have missed a better one. For the tickers that go on, the trees double with each pass.
     """
+    copies, distinct = _distinct_profiles(profiles)
+    n_distinct = distinct.count()
+    n_wanted = min(k, n_distinct - 1)
+    seekers, passes, settled, trees = distinct, Passes(), [], range(_FIRST_TREES)
+    met = distinct.selectExpr("ticker", "ticker AS peer", "1D AS correlation", "0L AS n_meetings").limit(0)
+    while n_wanted > 0 and not seekers.isEmpty():
+        cells = _tree_cells(distinct, trees, n_distinct, cell_rows)
+        found = compare_in_buckets(cells.join(seekers, "ticker", "left_semi"), cells, _highest(2 * k + 1))
+        tallies = (
+            found.selectExpr("ticker", "peer", "correlation", "1L AS n_meetings")
+            .union(met.join(seekers, "ticker", "left_semi"))
+            .groupBy("ticker", "peer")
+            .agg(F.max("correlation").alias("correlation"), F.sum("n_meetings").alias("n_meetings"))
+        )
+        met = passes.store(_best_peers(tallies, 4 * k).drop("peer_rank"))
+        settled.append(materialize(_well_searched(met, n_wanted, slack)))
+        seekers = materialize(seekers.select("ticker").join(settled[-1], "ticker", "left_anti"))
+        trees = range(trees.stop, 2 * trees.stop)
+
     # Of a group of copies, however large, only the first k + 1 can be anybody's peers.
-    copies = Window.partitionBy(F.expr("xxhash64(transform(profile, value -> bigint(value * 1e7)))")).orderBy("ticker")
-    numbered = profiles.select("ticker", "profile", F.row_number().over(copies).alias("copy"))
-    candidates = materialize(numbered.where(f"copy <= {k + 1}").drop("copy"))
-    if not (n_candidates := candidates.count()):
-        return candidates.selectExpr("ticker", "1 AS peer_rank", "ticker AS peer", "0D AS correlation")
-
-    centres = _learn_centres(candidates, min(math.isqrt(n_candidates), MAX_CELLS))
-    offers = materialize(candidates.withColumn("bucket", _nearest_cell(centres)))
-    sizes = np.zeros(len(centres))
-    for cell, size in offers.groupBy("bucket").count().collect():
-        sizes[cell] = size
-    n_probes = _tune_probes(_trial_rows(profiles, TRIAL_TICKERS, seed=1), offers, centres, k, slack, recall)
-    probes = materialize(profiles.select("ticker", "profile", _cells_to_search(centres, sizes, n_probes, k + 1)))
-    found = compare_in_buckets(probes.withColumn("bucket", F.explode("cells")), offers, _highest(k + 1))
+    first_copies = copies.withColumn("copy", F.row_number().over(Window.partitionBy("original").orderBy("ticker")))
+    among_originals = reduce(DataFrame.union, settled, distinct.selectExpr("ticker", "ticker", "1D"))
+    found = (
+        among_originals.toDF("original", "peer_original", "correlation")
+        .join(first_copies.where(f"copy <= {k + 1}").toDF("peer", "peer_original", "copy"), "peer_original")
+        .join(copies, "original")
+    )
     return _best_peers(found, k).select("ticker", "peer_rank", "peer", "correlation")
 
 
+def _distinct_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ticker's `original`, the first ticker with exactly its profile, and those originals with their profiles."""
+    distinct = materialize(profiles.groupBy("profile").agg(F.min("ticker").alias("ticker")))
+    copies = profiles.join(distinct.toDF("profile", "original"), "profile")
+    return materialize(copies.select("ticker", "original")), distinct
+
+
+def _tree_cells(profiles: DataFrame, trees: range, n_profiles: int, cell_rows: int) -> DataFrame:
+    """Each profile's `bucket` in each tree. A crowded node draws some members as centres, and all go to the nearest."""
+    nodes = profiles.selectExpr("ticker", f"explode(sequence({trees[0]}L, {trees[-1]})) AS bucket")
+    levels = Passes()
+    for level in range(2 + math.ceil(math.log(max(n_profiles / cell_rows, 1), _FAN_OUT))):
+        crowded = materialize(nodes.groupBy("bucket").count().where(f"count > {2 * cell_rows}"))
+        if crowded.isEmpty():
+            break
+        members = nodes.join(crowded, "bucket").join(profiles, "ticker")
+        n_centres = f"least(count DIV {cell_rows} + 1, {_FAN_OUT})"
+        centres = members.where(f"pmod(xxhash64(ticker, bucket, {level}), count) < {n_centres}")
+        moved = nodes.join(compare_in_buckets(members, centres, _nearest), ["bucket", "ticker"], "left")
+        nodes = levels.store(moved.selectExpr("ticker", "xxhash64(bucket, peer) AS bucket"))
+    return nodes.join(profiles, "ticker")
+
+
+def _nearest(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best column of each row. Ties fall at random, so that a crowd of all but equal profiles is split too."""
+    return np.arange(len(scores)), (scores + np.random.default_rng(0).random(scores.shape) * 1e-9).argmax(axis=1)
+
+
 def _highest(n: int) -> Pick:
     def pick(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kept = min(n, scores.shape[1])
@@ -126,70 +204,14 @@ def _best_peers(found: DataFrame, k: int) -> DataFrame:
     return ranked.where(f"peer_rank <= {k}")
 
 
-def _trial_rows(profiles: DataFrame, n: int, seed: int) -> pa.Table:
-    return profiles.select("ticker", "profile").orderBy(F.xxhash64("ticker", F.lit(seed))).limit(n).toArrow()
-
-
-def _learn_centres(profiles: DataFrame, n_cells: int, n_steps: int = 2) -> np.ndarray:
-    """Start from random profiles, which puts more cells where the market is dense, and move each to its mean."""
-    centres = to_matrix(_trial_rows(profiles, n_cells, seed=0)["profile"])
-    for _ in range(n_steps):
-        cells = profiles.withColumn("cell", _nearest_cell(centres)).groupBy("cell")
-        totals = cells.agg(vector_sum("profile", centres.shape[1]).alias("total")).toArrow().sort_by("cell")
-        centres = to_matrix(totals["total"])
-        centres = centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
-    return centres
-
-
-def _closeness(profile: pa.Array, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """The profiles' correlations with the centres, a few rows at a time."""
-    vectors = to_matrix(profile)
-    return (chunk @ centres.T for chunk in np.array_split(vectors, len(vectors) // BUCKET_ROWS + 1))
-
-
-def _nearest_cell(centres: np.ndarray) -> Column:
-    @F.arrow_udf("long")
-    def nearest(profile: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([scores.argmax(axis=1) for scores in _closeness(profile, centres)]))
-
-    return nearest("profile")
-
-
-def _cells_to_search(centres: np.ndarray, sizes: np.ndarray, n_probes: int, min_offers: int) -> Column:
-    """The `n_probes` nearest cells, and further ones until they hold `min_offers` candidates."""
-
-    def choose(scores: np.ndarray) -> np.ndarray:
-        nearest_first = np.argsort(-scores)
-        n_needed = np.searchsorted(sizes[nearest_first].cumsum(), min_offers) + 1
-        return nearest_first[: max(n_probes, n_needed)].copy()
-
-    @F.arrow_udf("array<long>")
-    def cells(profile: pa.Array) -> pa.Array:
-        return pa.array([choose(row) for scores in _closeness(profile, centres) for row in scores])
-
-    return cells("profile").alias("cells")
-
-
-def _tune_probes(trial: pa.Table, offers: DataFrame, centres: np.ndarray, k: int, slack: float, recall: float) -> int:
-    """How many cells the trial tickers must search, judged by their true best peers in one pass over all offers."""
-    tickers, vectors = trial["ticker"].combine_chunks(), to_matrix(trial["profile"])
-    n_best = 4 * k
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = vectors @ to_matrix(batch["profile"]).T
-            rows, columns = _highest(n_best + 1)(scores)
-            peers = batch.select(["ticker", "bucket"]).take(columns).rename_columns(["peer", "bucket"])
-            yield peers.append_column("ticker", tickers.take(rows)).append_column("correlation", scores[rows, columns])
-
-    found = offers.mapInArrow(search, "peer string, bucket long, ticker string, correlation double")
-    truth = _best_peers(found, n_best).groupBy("ticker").agg(
-        F.expr(f"min(correlation) FILTER (WHERE peer_rank <= {k}) - {slack} AS good_enough"),
-        F.expr("collect_list(struct(bucket, correlation)) AS peers"),
+def _well_searched(met: DataFrame, k: int, slack: float) -> DataFrame:
+    """The `k` best peers of the tickers that have met their good peers often enough, or can find no better ones."""
+    own = Window.partitionBy("ticker")
+    best_first = own.orderBy(F.desc("correlation")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    evidence = F.sum(F.expr(f"IF(correlation >= bar - {slack}, least(n_meetings, {_FIRST_TREES}), 0)")).over(own)
+    return (
+        met.withColumn("bar", F.nth_value("correlation", k).over(best_first))
+        .withColumn("evidence", evidence)
+        .where(f"(evidence >= {0.9 * _FIRST_TREES * k} OR bar >= {1 - slack}) AND correlation >= bar")
+        .select("ticker", "peer", "correlation")
     )
-    vector_of = dict(zip(tickers.to_pylist(), vectors))
-    needed = [1]
-    for ticker, good_enough, peers in truth.collect():
-        scores = centres @ vector_of[ticker]
-        needed += sorted((scores >= scores[cell]).sum() for cell, value in peers if value >= good_enough)[:k]
-    return int(np.quantile(needed, recall, method="higher"))
