@@ -1,5 +1,7 @@
 """Scores, and the labels that thresholds put on them. Every threshold is inclusive."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,27 +10,23 @@ from lockstep.config import DEFAULTS
 # Correlations that deviate by less than this differ only in floating-point noise.
 FLAT_DEVIATION = 1e-12
 
-# The raw sums of a constant series cancel only up to their last bits, so this share of them is no spread.
-FLAT_SHARE = 1e-12
-
 
 def spread_from_moments(n: Column, total: Column, squares: Column) -> Column:
-    """n squared times the variance; null for a constant series."""
+    """n squared times the variance; null if its two terms are equal but for the rounding of their last bits."""
     spread = n * squares - total * total
-    return F.when(spread > FLAT_SHARE * n * squares, spread)
+    return F.when(spread > 2 * sys.float_info.epsilon * total * total, spread)
 
 
 def pearson_from_moments(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    """Pearson correlation from raw sums; null if either side is constant."""
+    """Pearson correlation from sums about any origin; null if either side is constant.
+
+    The nearer the origin lies to the values, the less of the sums cancels. The operators use the window's mean or
+    one of its values, about which a constant series has sums of exactly zero.
+    """
     spreads = spread_from_moments(n, sx, sxx) * spread_from_moments(n, sy, syy)
     return F.try_divide(n * sxy - sx * sy, F.sqrt(spreads))
 
 
-def slope_from_moments(n: Column, sx: Column, sy: Column, syy: Column, sxy: Column) -> Column:
-    """How far x moves with each unit of y, from raw sums; null if y is constant."""
-    return F.try_divide(n * sxy - sx * sy, spread_from_moments(n, sy, syy))
-
-
 def zscore(value: Column, mean: Column, deviation: Column) -> Column:
     """Standard deviations from the mean; null if the deviation is zero or unknown."""
     return F.when(deviation > FLAT_DEVIATION, F.try_divide(value - mean, deviation))

@@ -12,30 +12,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
+from lockstep.functions.exact import product_error, rounded, upper_half
 from lockstep.functions.labels import corr_key
-from lockstep.functions.signals import pearson_from_moments, slope_from_moments
+from lockstep.functions.signals import pearson_from_moments
 from lockstep.operators.pairs import PAIR, pair_histories, series_keys
 from lockstep.operators.series import by_date, last_rows, month_end_rows, rows_leading_to
-from lockstep.operators.trailing import in_two_parts, stack_windows, trailing_sums
+from lockstep.operators.trailing import stack_windows, trailing_sums
 
 _SUMS = {"sx": "return_a", "sy": "return_b"}
 _PRODUCTS = {"sxx": "return_a * return_a", "syy": "return_b * return_b", "sxy": "return_a * return_b"}
 MOMENTS = ["n", *_SUMS, *_PRODUCTS]
+# The sums of products about the window's means.
+CENTRED = ["cxx", "cyy", "cxy"]
 
 # About the smallest weight that can still multiply a squared return in a double.
 _LEAST_WEIGHT = 1e-270
 
 
+def _fine_sums(paired: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The windows' sums in parts that together hold about thirty digits, such as `xy0_30` to `xy2_30`.
+
+    `x_since` and `y_since` are the `row`s at which each side last changed.
+    """
+    keys = series_keys(paired)
+    series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY price_date)"
+    sides = {"x": "return_a", "y": "return_b"}
+    rows = (
+        paired.selectExpr("*", f"row_number() {series} AS row", *(f"lag({r}) {series} AS {s}_before" for s, r in sides.items()))
+        .selectExpr("*", *(f"coalesce({column}, 0D) AS {side}" for side, column in sides.items()))
+        .selectExpr("*", *map(upper_half, sides))
+    )
+    terms = {}
+    for side in sides:
+        terms |= {f"{side}0": [rounded(side, 30)], f"{side}1": [f"{side} - {rounded(side, 30)}"]}
+    for u, v in "xx", "yy", "xy":
+        coarse, error = rounded(f"{u} * {v}", 30), product_error(u, v)
+        middle = rounded(f"{u} * {v} - {coarse} + {error}", 68)
+        terms |= {f"{u}{v}0": [coarse], f"{u}{v}1": [middle], f"{u}{v}2": [f"{u} * {v} - {coarse} - {middle} + {error}"]}
+    changes = {f"{side}_since": f"max(IF({side} = {side}_before, 0, row))" for side in sides}
+    return trailing_sums(rows, keys, terms, windows, so_far=changes)
+
+
+def _centred(u: str, v: str, length: int) -> str:
+    """The sum of u * v about the means. It keeps its digits however little the returns vary, as those of cash do."""
+    n, su, sv = f"n_{length}", f"s{u}_{length}", f"s{v}_{length}"
+    coarse, middle, fine = (f"{n} * {u}{v}{part}_{length}" for part in range(3))
+    lost = f"{product_error(su, sv)} + {su} * {sv}_lost + {su}_lost * {sv}"
+    value = f"({coarse} - {su} * {sv} + {middle} + ({fine} - ({lost}))) / {n}"
+    return f"IF(row - least({u}_since, {v}_since) + 1 >= {n}, 0D, {value}) AS c{u}{v}_{length}"
+
+
 def moments_by_window(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
-    """The moments of all windows side by side, as `n_30`, `sx_30` and so on."""
-    # Returns add up to the log of a price ratio, which stays small. Only their products pile up.
-    terms = {name: [term] for name, term in _SUMS.items()}
-    terms |= {name: in_two_parts(term) for name, term in _PRODUCTS.items()}
-    return trailing_sums(paired, series_keys(paired), terms, windows).drop("return_a", "return_b")
+    """The plain and the centred moments of all windows side by side, as `n_30`, `sx_30`, `cxy_30` and so on."""
+    sums, halves, moments = [], [], []
+    for length in windows:
+        moments += [f"n_{length}", f"sx_{length}", f"sy_{length}"]
+        for side in "xy":
+            total, coarse, fine = f"s{side}_{length}", f"{side}0_{length}", f"{side}1_{length}"
+            sums.append(f"{coarse} + {fine} AS {total}")
+            halves += [upper_half(total), f"{coarse} - {total} + {fine} AS {total}_lost"]
+        for u, v in "xx", "yy", "xy":
+            moments.append(f"{' + '.join(f'{u}{v}{part}_{length}' for part in range(3))} AS s{u}{v}_{length}")
+            moments.append(_centred(u, v, length))
+    carried = [name for name in paired.columns if name not in _SUMS.values()]
+    return _fine_sums(paired, windows).selectExpr("*", *sums).selectExpr("*", *halves).selectExpr(*carried, *moments)
 
 
 def rolling_moments(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
-    """The row count and the sums of x, y, x*x, y*y and x*y of each window, partial ones included."""
+    """The row count, the sums of x, y, x*x, y*y and x*y, and the centred sums of each window, partial ones included."""
     return stack_windows(moments_by_window(paired, windows), windows)
 
 
@@ -44,23 +88,30 @@ def full_windows_only(moments: DataFrame) -> DataFrame:
     return moments.where("n = window_days")
 
 
-def _pearson(suffix: str = "") -> Column:
-    return pearson_from_moments(*(F.col(name + suffix) for name in MOMENTS))
+def centred_pearson(suffix: str = "") -> Column:
+    """The correlation from the centred moments whose names end in `suffix`."""
+    return pearson_from_moments(F.lit(1.0), F.lit(0.0), F.lit(0.0), *(F.col(name + suffix) for name in CENTRED))
+
+
+def _side_by_side(paired: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Every row with `n_<length>` and `correlation_<length>` of each window."""
+    carried = [name for name in paired.columns if name not in _SUMS.values()]
+    own = [column for n in windows for column in (f"n_{n}", centred_pearson(f"_{n}").alias(f"correlation_{n}"))]
+    return moments_by_window(paired, windows).select(*carried, *own)
 
 
-def correlate(moments: DataFrame) -> DataFrame:
-    """The `correlation` of each full window, in place of its moments."""
-    return full_windows_only(moments).withColumn("correlation", _pearson()).drop(*MOMENTS)
+def _full_windows(side_by_side: DataFrame, windows: Sequence[int]) -> DataFrame:
+    return full_windows_only(stack_windows(side_by_side, windows)).drop("n")
 
 
 def rolling_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
     """The Pearson correlation of every full window."""
-    return correlate(rolling_moments(paired, windows))
+    return _full_windows(_side_by_side(paired, windows), windows)
 
 
 def month_end_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
     """Each pair's last correlation in every month."""
-    return correlate(stack_windows(month_end_rows(moments_by_window(paired, windows), series_keys(paired)), windows))
+    return _full_windows(month_end_rows(_side_by_side(paired, windows), series_keys(paired)), windows)
 
 
 def correlations_since(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
@@ -70,21 +121,23 @@ def correlations_since(paired: DataFrame, windows: Sequence[int] = DEFAULTS.wind
 
 
 def last_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
-    """Each pair's last correlation per window, which takes a plain aggregate of its last rows."""
+    """Each pair's last correlation per window, which takes a plain aggregate of its last rows about the very last."""
     keys = series_keys(paired)
-    moments = []
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("price_date"))
+    about_last = {name: F.col(name) - F.first(name).over(newest_first) for name in _SUMS.values()}
+    results = [F.max("price_date").alias("price_date")]
     for length in windows:
-        inside = f"FILTER (WHERE recency <= {length})"
-        moments.append(f"count(*) {inside} AS n_{length}")
-        moments += [f"sum({term}) {inside} AS {name}_{length}" for name, term in (_SUMS | _PRODUCTS).items()]
-    last = last_rows(paired, keys, max(windows)).groupBy(*keys)
-    return correlate(stack_windows(last.agg(F.expr("max(price_date) AS price_date"), *map(F.expr, moments)), windows))
+        sums = ["count(*)", *(f"sum({term})" for term in (_SUMS | _PRODUCTS).values())]
+        moments = [F.expr(f"{total} FILTER (WHERE recency <= {length})") for total in sums]
+        results += [moments[0].alias(f"n_{length}"), pearson_from_moments(*moments).alias(f"correlation_{length}")]
+    last = last_rows(paired, keys, max(windows)).withColumns(about_last)
+    return _full_windows(last.groupBy(*keys).agg(*results), windows)
 
 
 def correlations_by_window(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
     """All windows' correlations side by side, as `corr_30` and so on, once the longest window is full."""
     full = moments_by_window(paired, windows).where(f"n_{max(windows)} = {max(windows)}")
-    return full.select("price_date", *PAIR, *(_pearson(f"_{n}").alias(f"corr_{n}") for n in windows))
+    return full.select("price_date", *PAIR, *(centred_pearson(f"_{n}").alias(f"corr_{n}") for n in windows))
 
 
 def with_corr_key(correlations: DataFrame, *further: str) -> DataFrame:
@@ -149,10 +202,9 @@ def rolling_anchor_beta(
     # One row per calendar date.
     market = F.broadcast(returns.where(is_anchor).selectExpr("price_date", "log_return AS return_b"))
     moments = full_windows_only(rolling_moments(own.join(market, "price_date"), [window_days]))
-    n, sx, sy, _, syy, sxy = map(F.col, MOMENTS)
     return moments.select(
         F.col("ticker_a").alias("ticker"),
         "price_date",
-        _pearson().alias("correlation"),
-        slope_from_moments(n, sx, sy, syy, sxy).alias("beta"),
+        centred_pearson().alias("correlation"),
+        F.try_divide("cxy", "cyy").alias("beta"),
     )

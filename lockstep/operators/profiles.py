@@ -9,20 +9,23 @@ A ticker has a profile if it has a return on the window's last session and one o
 and is not constant. `histories` are returns packed by `sessions_ago`.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
-from lockstep.functions.signals import signal_bucket, spread_from_moments, zscore
+from lockstep.functions.signals import signal_bucket, zscore
 from lockstep.functions.vectors import from_matrix, squared_length, vector_sum
 from lockstep.operators.ranking import with_overall_rank
 from lockstep.operators.returns import align_to_calendar, log_returns, pack_returns
 
+_TICKERS_AT_ONCE = 1_000
+_PROFILES_AT_ONCE = 20_000
+
 
 def latest_profiles(clean: DataFrame, sessions: DataFrame, length: int = DEFAULTS.report_window) -> DataFrame:
     """Each ticker's `profile` on the last `length` sessions, and the `returns` behind it, newest first."""
@@ -32,54 +35,71 @@ def latest_profiles(clean: DataFrame, sessions: DataFrame, length: int = DEFAULT
     closes = ends.selectExpr(
         "ticker", "slot", "last.adj_close", "explode(array_distinct(array(first_date, last.price_date))) AS price_date"
     )
-    history = Window.partitionBy("ticker")
-    total, squares = (F.sum(F.expr(term)).over(history) for term in ("log_return", "log_return * log_return"))
-    described = log_returns(closes).withColumns(
-        {
-            "spans_window": (F.min("slot").over(history) == 0) & (F.max("slot").over(history) >= length - 1),
-            "mean": total / length,
-            "norm": F.sqrt(spread_from_moments(F.lit(length), total, squares) / length),
-        }
-    )
+    # Taking the returns about one of them first keeps the digits of those that hardly vary, as those of cash do.
     return (
-        pack_returns(described.where("spans_window AND norm IS NOT NULL"), "slot", "mean", "norm")
+        pack_returns(log_returns(closes), "slot")
+        .where(f"returns[0] IS NOT NULL AND size(returns) >= {length}")
         .withColumn("returns", F.expr(f"transform(slice(returns, 1, {length}), value -> coalesce(value, 0))"))
-        .selectExpr("ticker", "returns", "transform(returns, value -> (value - mean) / norm) AS profile")
+        .where("array_min(returns) < array_max(returns)")
+        .withColumn("profile", F.expr("transform(returns, value -> value - returns[0])"))
+        .withColumn("mean", F.expr(f"aggregate(profile, 0D, (total, value) -> total + value) / {length}"))
+        .withColumn("profile", F.expr(f"zip_with(profile, array_repeat(mean, {length}), (value, by) -> value - by)"))
+        .withColumn("norm", F.sqrt(squared_length(F.col("profile"))))
+        .selectExpr("ticker", "returns", f"zip_with(profile, array_repeat(norm, {length}), (value, by) -> value / by) AS profile")
     )
 
 
-def _rolling_profiles(history: pa.ListScalar, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `sessions_ago` at which one ticker's profiles end, and those profiles."""
-    returns = history.values.to_numpy(zero_copy_only=False)
-    if len(returns) < length:
-        return np.empty(0, int), np.empty((0, length))
-    windows = sliding_window_view(np.nan_to_num(returns), length)
-    ends = np.flatnonzero(~np.isnan(returns[: len(windows)]) & (np.ptp(windows, axis=1) > 0))
-    centred = windows[ends]
-    centred -= centred.mean(axis=1, keepdims=True)
-    return ends, centred / np.linalg.norm(centred, axis=1, keepdims=True)
+class _Windows:
+    """All windows with a profile in a batch of histories: of which `ticker`, by its row, and at which `session`."""
+
+    def __init__(self, histories: pa.ListArray, length: int):
+        returns = histories.flatten().to_numpy(zero_copy_only=False)
+        ticker, sizes = pc.list_parent_indices(histories).to_numpy(), histories.value_lengths().to_numpy()
+        session = np.arange(len(returns)) - (sizes.cumsum() - sizes)[ticker]
+        self._length, self._returns = length, np.nan_to_num(returns)
+        n_changes = np.cumsum(np.diff(self._returns, prepend=0) != 0)
+        starts = np.flatnonzero(~np.isnan(returns) & (session + length <= sizes[ticker]))
+        self._starts = starts[n_changes[starts + length - 1] > n_changes[starts]]
+        self.ticker, self.session = ticker[self._starts], session[self._starts]
+
+    def latest(self, sessions: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The last `n` windows at these sessions of each ticker that has one today, and their recency from 0."""
+        chosen = np.flatnonzero(np.isin(self.session, sessions))
+        newest = np.searchsorted(self.ticker[chosen], self.ticker[chosen])
+        recency = np.arange(len(chosen)) - newest
+        wanted = (recency < n) & (self.session[chosen][newest] == 0)
+        return chosen[wanted], recency[wanted]
 
+    def profiles(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The chosen windows with their profiles, some thousands at a time."""
+        for first in range(0, len(chosen), _PROFILES_AT_ONCE):
+            part = chosen[first : first + _PROFILES_AT_ONCE]
+            centred = self._returns[self._starts[part, None] + np.arange(self._length)]
+            centred = centred - centred[:, :1]
+            centred -= centred.mean(axis=1, keepdims=True)
+            yield part, centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
-def market_profiles(histories: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Per window and `sessions_ago`: `n_tickers` with a profile, if two or more, and the `total` of those.
 
-    A task adds its tickers' profiles up as it goes, so it shuffles one row per session and window.
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, _TICKERS_AT_ONCE) for batch in batches for i in range(0, len(batch), _TICKERS_AT_ONCE))
+
+
+def market_profiles(histories: DataFrame, windows: Sequence[int], sessions: np.ndarray | None = None) -> DataFrame:
+    """Per window and `sessions_ago`, or just at some `sessions`: `n_tickers` with a profile, and the `total` of those.
+
+    A task adds its tickers' profiles up before the shuffle. Sessions with fewer than two profiles are left out.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The first column of each tally counts the tickers.
-        tallies = {length: np.zeros((0, length + 1)) for length in windows}
-        for history in (history for batch in batches for history in batch["returns"]):
-            for length, tally in tallies.items():
-                if len(tally) < len(history):
-                    tally = tallies[length] = np.pad(tally, ((0, len(history) - len(tally)), (0, 0)))
-                ends, profiles = _rolling_profiles(history, length)
-                tally[ends, 0] += 1
-                tally[ends, 1:] += profiles
-        for length, tally in tallies.items():
-            ends = np.flatnonzero(tally[:, 0]).astype(np.int32)
-            columns = [np.full_like(ends, length), ends, tally[ends, 0].astype(np.int64), from_matrix(tally[ends, 1:])]
-            yield pa.record_batch(columns, ["window_days", "sessions_ago", "n_tickers", "total"])
+        for batch, length in ((batch, length) for batch in _slices(batches) for length in windows):
+            found = _Windows(batch["returns"], length)
+            by_session = np.argsort(found.session, kind="stable")
+            if sessions is not None:
+                by_session = by_session[np.isin(found.session[by_session], sessions)]
+            for part, profiles in found.profiles(by_session):
+                ends, firsts, counts = np.unique(found.session[part].astype(np.int32), True, return_counts=True)
+                columns = [np.full_like(ends, length), ends, counts, from_matrix(np.add.reduceat(profiles, firsts))]
+                yield pa.record_batch(columns, ["window_days", "sessions_ago", "n_tickers", "total"])
 
     return (
         histories.select("returns")
@@ -105,27 +125,41 @@ def market_wide_gauge(
     )
 
 
-def market_averages(histories: DataFrame, length: int, n_values: int) -> DataFrame:
-    """The last `n_values` of `asset_avg_corr` of each ticker that has one today, by `recency` from 0."""
-    # One row per session.
-    rows = market_profiles(histories, [length]).collect()
-    n_sessions = max((row.sessions_ago + 1 for row in rows), default=0)
-    counts, totals = np.zeros(n_sessions), np.zeros((n_sessions, length))
-    for row in rows:
-        counts[row.sessions_ago], totals[row.sessions_ago] = row.n_tickers, row.total
+def _sessions_with(histories: DataFrame, length: int, pick: Callable[[_Windows], np.ndarray], least: int) -> np.ndarray:
+    """The sessions that `pick` names at least so many times. The calendar bounds them."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            counted = np.unique(pick(_Windows(batch["returns"], length)), return_counts=True)
+            yield pa.record_batch(list(counted), ["session", "n"])
 
-    def recent_averages(history: pa.ListScalar) -> np.ndarray | None:
-        ends, profiles = _rolling_profiles(history, length)
-        chosen = np.flatnonzero(np.isin(ends, np.flatnonzero(counts)))[:n_values]
-        ends, profiles = ends[chosen], profiles[chosen]
-        return ((profiles * totals[ends]).sum(axis=1) - 1) / (counts[ends] - 1) if 0 in ends else None
+    counts = histories.select("returns").mapInArrow(tally, "session long, n long").groupBy("session").sum("n")
+    return counts.where(F.col("sum(n)") >= least).toArrow()["session"].to_numpy()
 
-    @F.arrow_udf("array<double>")
-    def averages(returns: pa.Array) -> pa.Array:
-        return pa.array(map(recent_averages, returns), pa.list_(pa.float64()))
 
+def market_averages(histories: DataFrame, length: int, n_values: int) -> DataFrame:
+    """The last `n_values` of `asset_avg_corr` of each ticker that has one today, by `recency` from 0.
+
+    Which sessions those are is found first, without any profile. Profiles are then built for these alone.
+    """
     current = histories.where("returns[0] IS NOT NULL")
-    return current.select("ticker", F.posexplode(averages("returns")).alias("recency", "asset_avg_corr"))
+    shared = _sessions_with(histories, length, lambda found: found.session, 2)
+    needed = _sessions_with(current, length, lambda found: found.session[found.latest(shared, n_values)[0]], 1)
+    counts, totals = np.zeros(needed.max(initial=0) + 1), np.zeros((needed.max(initial=0) + 1, length))
+    for row in market_profiles(histories, [length], needed).collect():
+        counts[row.sessions_ago], totals[row.sessions_ago] = row.n_tickers, row.total
+
+    def averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = _Windows(batch["returns"], length)
+            chosen, recency = found.latest(shared, n_values)
+            for part, profiles in found.profiles(chosen):
+                ends = found.session[part]
+                values = ((profiles * totals[ends]).sum(axis=1) - 1) / (counts[ends] - 1)
+                columns = [batch["ticker"].take(found.ticker[part]), recency[np.searchsorted(chosen, part)], values]
+                yield pa.record_batch(columns, ["ticker", "recency", "asset_avg_corr"])
+
+    return current.mapInArrow(averages, "ticker string, recency long, asset_avg_corr double")
 
 
 def market_wide_decouplers(

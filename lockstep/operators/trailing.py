@@ -11,17 +11,15 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
+from lockstep.functions.exact import rounded
+
 # Correlations are cut at these binary places into three digits whose products add up exactly.
 _DIGIT_PLACES = (16, 33, 50)
 
 
-def _rounded(value: str, binary_places: int) -> str:
-    return f"(rint(({value}) * {2.0**binary_places}D) * {2.0**-binary_places}D)"
-
-
 def in_two_parts(term: str) -> list[str]:
     """A term as a multiple of 2^-30, whose totals are exact, and a remainder whose totals stay tiny."""
-    coarse = _rounded(term, 30)
+    coarse = rounded(term, 30)
     return [coarse, f"{term} - {coarse}"]
 
 
@@ -31,10 +29,12 @@ def trailing_sums(
     terms: Mapping[str, Sequence[str]],
     lengths: Sequence[int],
     include_today: bool = True,
+    so_far: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add the row count `n_<length>` and the sums `<term>_<length>` over up to each length of rows.
 
-    A term is given as the SQL of its parts. All lengths share one sort and one pass over each series.
+    A term is given as the SQL of its parts. All lengths share one sort and one pass over each series, and so do
+    the named aggregates in `so_far`, which take in all rows up to the newest.
     """
     series = f"PARTITION BY {', '.join(keys)} ORDER BY price_date"
     newest = 0 if include_today else 1
@@ -61,7 +61,9 @@ def trailing_sums(
         added += [f"{window_sum(name, length)} AS {name}_{length}" for name in terms]
     # Sorting first keeps the parts, which are wider than the rows they come from, out of the sort.
     ordered = rows.sortWithinPartitions(*keys, "price_date")
-    return ordered.selectExpr("*", f"count(*) {until(newest)} AS n_so_far", *totals).selectExpr(*rows.columns, *added)
+    running = {"n_so_far": "count(*)", **(so_far or {})}
+    totals += [f"{aggregate} {until(newest)} AS {name}" for name, aggregate in running.items()]
+    return ordered.selectExpr("*", *totals).selectExpr(*rows.columns, *(so_far or ()), *added)
 
 
 def stack_windows(wide: DataFrame, lengths: Sequence[int], label: str = "window_days") -> DataFrame:
@@ -84,7 +86,7 @@ def trailing_mean_and_std(
     Nulls count only as rows. Correlations can hover around 0.999, where a variance from raw sums would
     be all rounding error. Taken digit by digit it is not, and a constant series has exactly none.
     """
-    cuts = ["0", *(_rounded(column, places) for places in _DIGIT_PLACES)]
+    cuts = ["0", *(rounded(column, places) for places in _DIGIT_PLACES)]
     digits = {name: f"({fine} - {coarse})" for name, coarse, fine in zip("abc", cuts, cuts[1:])}
     products = list(combinations_with_replacement(digits, 2))
     terms = {"known": [f"int({column} IS NOT NULL)"]}
