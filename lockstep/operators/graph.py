@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lockstep.config import DEFAULTS
 from lockstep.operators.pairs import PAIR
 from lockstep.operators.partitioning import join_summary
-from lockstep.sources.scratch import materialize
+from lockstep.sources.scratch import Passes, materialize
 
 # Each date has a graph of its own.
 _NODE = ["price_date", "node"]
@@ -27,13 +27,14 @@ def _merge_passes(edges: DataFrame) -> Iterator[DataFrame]:
     In each pass every node picks its lowest-ranked edge, and the nodes thus joined merge into one. That
     at least halves them, however long the chains. A pass yields each node's `rank` and its new `root`.
     """
-    edges = materialize(edges)
+    passes = Passes()
+    edges = passes.store(edges)
     while not edges.isEmpty():
         both_ways = edges.selectExpr("price_date", "stack(2, node, other, other, node) AS (node, root)", "rank")
         picks = both_ways.groupBy(*_NODE).agg(F.expr("min(struct(rank, root)) AS pick"))
-        merged = _follow_to_roots(materialize(picks.select(*_NODE, "pick.*")))
+        merged = _follow_to_roots(picks.select(*_NODE, "pick.*"))
         yield merged
-        edges = materialize(
+        edges = passes.store(
             edges.join(merged.select(*_NODE, "root"), _NODE)
             .join(merged.selectExpr("price_date", "node AS other", "root AS other_root"), ["price_date", "other"])
             .where("root != other_root")
@@ -50,13 +51,14 @@ def _follow_to_roots(picks: DataFrame) -> DataFrame:
         ahead = targets.selectExpr("price_date", "node AS root", "root AS next", "arrived AS next_arrived")
         return pointers.join(ahead, ["price_date", "root"]).selectExpr(*_NODE, "rank", *outcome)
 
-    picks = picks.withColumn("arrived", F.lit(False))
+    passes = Passes()
+    picks = passes.store(picks).withColumn("arrived", F.lit(False))
     pointers = hop(picks, picks, "IF(next = node, least(node, root), next) AS root", "next = node AS arrived")
     while True:
         further = pointers
         for _ in range(_HOPS_PER_PASS):
             further = hop(further, pointers, "next AS root", "next_arrived AS arrived")
-        pointers = materialize(further)
+        pointers = passes.store(further)
         if pointers.where("NOT arrived").isEmpty():
             return pointers
 
@@ -99,11 +101,12 @@ def contagion_paths(correlations: DataFrame, anchor: str = DEFAULTS.anchor, thre
         .where(F.col("next") != anchor)
     )
     first = links.where(F.col("ticker") == anchor)
-    reached = materialize(first.selectExpr("next AS ticker", "1 AS hops", "link AS strength", "true AS improved"))
+    passes = Passes()
+    reached = passes.store(first.selectExpr("next AS ticker", "1 AS hops", "link AS strength", "true AS improved"))
     while not (frontier := reached.where("improved")).isEmpty():
         known = reached.selectExpr("ticker", "hops", "strength", "strength AS before")
         extended = frontier.join(links, "ticker").selectExpr("next", "hops + 1", "strength * link", "-1D")
-        reached = materialize(
+        reached = passes.store(
             known.union(extended)
             .groupBy("ticker")
             .agg(
