@@ -7,22 +7,33 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lockstep.config import Settings
 from lockstep.jobs import JOBS
 from lockstep.plans.publishing import expose_to_sql
 from lockstep.session import build_session
 from lockstep.sources.inputs import WRITE_OPTIONS
-from lockstep.sources.scratch import scratch_scope
+from lockstep.sources.scratch import materialize, scratch_scope
+from lockstep.sources.tables import PUBLISHED
+from lockstep.sources.warehouse import Warehouse
 
 # How to read the settings whose type cannot read its own text.
 _READERS = {
     date: date.fromisoformat,
     tuple[int, ...]: lambda text: tuple(map(int, text.split(","))),
+    tuple[date, ...]: lambda text: tuple(map(date.fromisoformat, text.split(","))),
     tuple[str, str]: lambda text: tuple(text.split(",")),
     str | None: str,
     int | None: int,
 }
+# The jobs that run checks, and the rows of their results that report a failure.
+_FAILURES = {
+    "full_refresh": "NOT passed",
+    "quality_report": "NOT passed",
+    "build_models_gated": "status = 'failed'",
+    "scheduled_refreshes": "exit_code != 0",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,7 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lockstep", description="Measure how financial assets move together.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    commands.add_parser("run", parents=[shared], help="run a job").add_argument("job", choices=JOBS, metavar="JOB")
+    run = commands.add_parser("run", parents=[shared], help="run a job")
+    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--strict", action="store_true", help=f"exit with 1 if a check fails in {', '.join(_FAILURES)}")
+    commands.add_parser("superseded", help="list the folders that no table uses any more").add_argument("warehouse")
     commands.add_parser("sql", parents=[shared], help="query the views and stored tables").add_argument("statement")
     return parser
 
@@ -54,6 +68,13 @@ def _deliver(result: DataFrame, output: str | None, kind: str) -> None:
         result.show(truncate=60)
 
 
+def _has_failures(job: str, result: DataFrame, settings: Settings) -> bool:
+    failures = result.where(_FAILURES[job])
+    if "run_date" in result.columns:
+        failures = failures.where(F.col("run_date").isin(*settings.run_dates))
+    return not failures.isEmpty()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
@@ -62,6 +83,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:30} {job.__doc__.splitlines()[0]}")
         return
+    if args.command == "superseded":
+        warehouse = Warehouse(build_session(), args.warehouse)
+        for folder in (folder for table in PUBLISHED for folder in warehouse.superseded(table)):
+            print(folder)
+        return
+    strict = args.command == "run" and args.strict
+    if strict and args.job not in _FAILURES:
+        parser.error(f"{args.job} runs no checks, so --strict does not apply")
     try:
         settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
     except ValueError as problem:
@@ -76,4 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         else:
             expose_to_sql(spark, args.source, settings)
             result = spark.sql(args.statement)
+        if strict:
+            result = materialize(result)
         _deliver(result, args.output, args.output_format)
+        if strict and _has_failures(args.job, result, settings):
+            raise SystemExit(1)

@@ -10,6 +10,7 @@ ASSET_CLASSES = ("equity", "bond", "commodity", "crypto", "fx")
 REGIME_LABELS = ("STRESS", "NORMAL", "CALM", "WARMUP")
 
 _OPERATIONAL = ("source_format", "warehouse", "from_marts", "inbox", "poll_seconds", "batch_bytes", "replay_batches")
+_SELECTIVE = ("pair", "universe", "table", "run_dates", "report_window", "train_until")
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,10 @@ class Settings:
     Attributes:
         anchor: The broad market, whose priced dates are the trading calendar.
         pair: The two tickers whose correlation history is charted.
+        universe: The one universe that reports show. Without it they show all.
+        table: The table that read_table gives, as layer.name.
         as_of: The last day that a load takes.
+        run_dates: The days for which scheduled_refreshes runs, in order.
         years: How many years of history a load takes.
         windows: The lengths of the correlation windows, in rows.
         report_window: The window shown by reports that show only one.
@@ -41,7 +45,10 @@ class Settings:
 
     anchor: str = "MKT00"
     pair: tuple[str, str] = ("MKT00", "BND00")
+    universe: int | None = None
+    table: str = "raw.prices"
     as_of: date = date(2025, 12, 31)
+    run_dates: tuple[date, ...] = (date(2025, 10, 31), date(2025, 12, 30), date(2025, 12, 31), date(2026, 1, 2))
     years: int = 10
     windows: tuple[int, ...] = (30, 90)
     report_window: int = 90
@@ -73,8 +80,8 @@ class Settings:
             raise ValueError("poll_seconds needs an inbox")
 
     def rules(self) -> dict:
-        """The settings that decide what is computed, as opposed to where and when."""
-        return {name: value for name, value in asdict(self).items() if name not in _OPERATIONAL}
+        """The settings that decide what the tables hold, as opposed to where they lie and what is shown of them."""
+        return {name: value for name, value in asdict(self).items() if name not in _OPERATIONAL + _SELECTIVE}
 
     def with_window(self, window_days: int | None = None) -> "Settings":
         """These settings for a job that needs a single window, by default the report window."""

@@ -19,6 +19,7 @@ from lockstep.plans import (
     models,
     networks,
     publishing,
+    schedule,
     steps,
     stress,
     updates,
@@ -29,6 +30,7 @@ MODULES = (
     loading,
     models,
     builds,
+    schedule,
     publishing,
     updates,
     downloads,

@@ -4,11 +4,12 @@ Of the messages for one ticker and day, the latest `sent_at` wins, then the high
 That order is total, so the outcome doesn't depend on how the messages are batched or repeated.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.quotes import fill_volume, is_usable_close, zoned_trade_date
+from lockstep.operators.pairs import with_ticker_facts
 from lockstep.operators.returns import align_to_calendar, clean_prices, daily_closes
 
 LATE_AFTER_HOURS = 48
@@ -67,11 +68,12 @@ def starting_closes(prices: DataFrame) -> DataFrame:
         "NULL::long AS message_id",
         "NULL::timestamp_ntz AS sent_at",
         "'kept' AS origin",
+        "0 AS revision",
     )
 
 
-def merge_updates(closes: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert updates into closes, unless a stored close comes from a later message.
+def merge_updates(closes: DataFrame, updates: DataFrame, revision: int) -> DataFrame:
+    """Upsert updates into closes, unless a stored close comes from a later message. Changed rows get the `revision`.
 
     `origin` compares with the starting table and not with the last merge, so merging twice is harmless.
     """
@@ -88,10 +90,30 @@ def merge_updates(closes: DataFrame, updates: DataFrame) -> DataFrame:
         "CASE WHEN old.origin IS NULL THEN 'inserted' "
         "WHEN old.origin = 'kept' AND new.sent_at IS NOT NULL THEN 'updated' "
         "ELSE old.origin END AS origin",
+        f"IF({newer}, {revision}, old.revision) AS revision",
     )
     return closes.join(updates, _CLOSE_KEY, "left_anti").unionByName(merged)
 
 
+def close_versions(prices: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every value that each close has had, numbered from 1, with the period in which it stood.
+
+    The raw prices give the first version. A message opens another if its close differs from the standing one. Messages
+    are first reduced to one per close and sending time, so a close that is sent over and over is no hot key.
+    """
+    sent = _usable_messages(feed).groupBy(*_CLOSE_KEY, F.col("version.sent_at").alias("valid_from"))
+    messages = sent.agg(F.max("version").alias("last")).select(*_CLOSE_KEY, "last.adj_close", "last.message_id", "valid_from")
+    claims = starting_closes(prices).select(*_CLOSE_KEY, "adj_close", "message_id", "sent_at").toDF(*messages.columns)
+    in_order = Window.partitionBy(*_CLOSE_KEY).orderBy(F.asc_nulls_first("valid_from"))
+    return (
+        claims.union(messages)
+        .withColumn("standing", F.lag("adj_close").over(in_order))
+        .where("adj_close IS DISTINCT FROM standing")
+        .withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
+        .drop("standing")
+    )
+
+
 def changed_tickers(
     updates: DataFrame, merged: DataFrame, calendar: DataFrame, anchor: str = DEFAULTS.anchor
 ) -> DataFrame:
@@ -111,35 +133,26 @@ def changed_tickers(
 
 def changed_pairs(pairs: DataFrame, changed: DataFrame) -> DataFrame:
     """The pairs with a changed ticker, and `since` when either has changed."""
-    return (
-        pairs.join(changed.toDF("ticker_a", "since_a"), "ticker_a", "left")
-        .join(changed.toDF("ticker_b", "since_b"), "ticker_b", "left")
-        .selectExpr(*pairs.columns, "least(since_a, since_b) AS since")
-        .where("since IS NOT NULL")
-    )
+    dated = with_ticker_facts(pairs, changed).selectExpr(*pairs.columns, "least(fact_a, fact_b) AS since")
+    return dated.where("since IS NOT NULL")
 
 
-def ticker_health(feed: DataFrame) -> DataFrame:
-    """Per hour of `sent_at` and ticker: the distinct messages, and the unusable and late ones. Works on streams."""
-    messages = judge_messages(feed).selectExpr(
+def message_health(feed: DataFrame) -> DataFrame:
+    """Each message's hour of `sent_at`, and whether it is unusable or late. A redelivery gives the same row."""
+    return judge_messages(feed).selectExpr(
         "message_id",
         "ticker",
         "timestampadd(HOUR, hour(sent_at), date(sent_at)::timestamp_ntz) AS hour_start",
         "reason IS NOT NULL AS is_unusable",
         f"sent_at > bar_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late",
     )
-    return (
-        messages.dropDuplicates(["message_id"])
-        .groupBy("hour_start", "ticker")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if("is_unusable").alias("n_unusable"),
-            F.count_if("is_late").alias("n_late"),
-        )
-    )
 
 
-def hourly_health(by_ticker: DataFrame) -> DataFrame:
-    """Those figures per hour, with the exact number of tickers."""
-    totals = (F.sum(name).alias(name) for name in ("n_messages", "n_unusable", "n_late"))
-    return by_ticker.groupBy("hour_start").agg(*totals, F.count("ticker").alias("n_tickers"))
+def hourly_health(messages: DataFrame) -> DataFrame:
+    """Per hour of some distinct messages: how many there are, are unusable and are late, and their exact tickers."""
+    return messages.groupBy("hour_start").agg(
+        F.count("*").alias("n_messages"),
+        F.count_if("is_unusable").alias("n_unusable"),
+        F.count_if("is_late").alias("n_late"),
+        F.count_distinct("ticker").alias("n_tickers"),
+    )

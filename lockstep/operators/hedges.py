@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.labels import known_class
 from lockstep.operators.correlation import full_windows_only
-from lockstep.operators.pairs import PAIR, pair_returns, series_keys
+from lockstep.operators.pairs import PAIR, pair_returns, series_keys, with_ticker_facts
 from lockstep.operators.partitioning import salted_join, spread
 from lockstep.operators.regimes import GAUGE
 from lockstep.operators.series import by_date
@@ -65,12 +65,9 @@ def window_divergence(by_window: DataFrame, fast: int, slow: int, threshold: flo
 def with_class_pair(pairs: DataFrame, assets: DataFrame) -> DataFrame:
     """Add the two tickers' classes in alphabetical order. An unknown class is 'other'."""
     classes = assets.select("ticker", known_class(F.col("asset_class")))
-    both = "nvl(first_class, 'other'), nvl(second_class, 'other')"
-    return (
-        pairs.join(classes.toDF("ticker_a", "first_class"), "ticker_a", "left")
-        .join(classes.toDF("ticker_b", "second_class"), "ticker_b", "left")
-        .selectExpr(*pairs.columns, f"least({both}) AS class_a", f"greatest({both}) AS class_b")
-    )
+    both = "nvl(fact_a, 'other'), nvl(fact_b, 'other')"
+    classed = with_ticker_facts(pairs, classes)
+    return classed.selectExpr(*pairs.columns, f"least({both}) AS class_a", f"greatest({both}) AS class_b")
 
 
 def class_correlations(classed_correlations: DataFrame) -> DataFrame:
@@ -116,14 +113,53 @@ def tail_dependence(returns: DataFrame, pairs: DataFrame, one_in: int = 20, min_
     return counts.where(f"n_obs >= {min_rows}").selectExpr(*PAIR, "n_obs", "n_worst_a", "n_worst_b", "n_joint", lift)
 
 
+def _portfolio_days(returns: DataFrame, members: DataFrame) -> GroupedData:
+    """The members' returns, grouped by universe and date. Repeated members count once."""
+    holdings = materialize(members.select("universe_id", "ticker").distinct())
+    held = salted_join(holdings, returns.select("ticker", "price_date", "log_return"), ["ticker"], "universe_id")
+    return held.groupBy("universe_id", "price_date")
+
+
+def stress_loss_backtest(
+    returns: DataFrame, members: DataFrame, regimes: DataFrame, lookback: int = 252, min_rows: int = 60, one_in: int = 20
+) -> DataFrame:
+    """How often each universe's equally weighted portfolio broke its value at risk, by the regime of the day before.
+
+    The value at risk is the loss that one in `one_in` of the last `lookback` days reached, today excluded. Only days
+    with returns of two members or more count, and only those with `min_rows` before them are tested.
+    """
+    daily = _portfolio_days(returns, members).agg(F.expr("-avg(log_return) AS loss"), F.expr("count(*) AS n_assets"))
+    series = by_date("universe_id")
+    tested = (
+        spread(daily.where("n_assets >= 2"), "universe_id")
+        .select(
+            "universe_id",
+            "loss",
+            F.lag("price_date").over(series).alias("price_date"),
+            F.collect_list("loss").over(series.rowsBetween(-lookback, -1)).alias("past"),
+        )
+        .where(f"size(past) >= {min_rows}")
+        .withColumn("at_risk", F.expr(f"element_at(sort_array(past), -int(ceil(size(past) / {one_in})))"))
+    )
+    return (
+        tested.join(regimes, ["universe_id", "price_date"])
+        .groupBy(*GAUGE, "regime")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr("count_if(loss > at_risk) AS n_breaches"),
+            F.expr("count_if(loss > at_risk) / count(*) AS breach_rate"),
+            F.expr("avg(at_risk) AS avg_value_at_risk"),
+            F.expr("avg(loss) FILTER (WHERE loss > at_risk) AS avg_breach_loss"),
+        )
+    )
+
+
 def effective_breadth(returns: DataFrame, members: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
     """As how many independent assets an equally weighted portfolio of each universe behaved, per full window.
 
     That is the members' mean squared return over the portfolio's. It falls toward 1 as they move together.
     """
-    holdings = materialize(members.select("universe_id", "ticker").distinct())
-    held = salted_join(holdings, returns.select("ticker", "price_date", "log_return"), ["ticker"], "universe_id")
-    daily = held.groupBy("universe_id", "price_date").agg(
+    daily = _portfolio_days(returns, members).agg(
         F.expr("count(*) AS n_assets"),
         F.expr("avg(log_return * log_return) AS member_square"),
         F.expr("pow(avg(log_return), 2) AS portfolio_square"),

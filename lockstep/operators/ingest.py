@@ -4,7 +4,7 @@ A download restates the ticker's history for the dividends and splits known by t
 different downloads must not be mixed. Only a ticker's latest download counts, usable or not.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
 
@@ -47,8 +47,17 @@ def drop_missing_close(bars: DataFrame) -> DataFrame:
     return bars.where(_has_close())
 
 
-def scan_quotes(quotes: DataFrame, as_of: date = DEFAULTS.as_of, years: int = DEFAULTS.years) -> DataFrame:
-    """The bars of all downloads that have a close and lie in the `years` up to `as_of`."""
+def scan_quotes(
+    quotes: DataFrame,
+    as_of: date = DEFAULTS.as_of,
+    years: int = DEFAULTS.years,
+    tickers: DataFrame | Collection[str] | None = None,
+) -> DataFrame:
+    """The bars that have a close and lie in the `years` up to `as_of`, of the `tickers` in a list or table, or of all."""
+    if isinstance(tickers, DataFrame):
+        quotes = quotes.join(tickers, "ticker", "left_semi")
+    elif tickers is not None:
+        quotes = quotes.where(F.col("ticker").isin(*tickers))
     return drop_missing_close(project_quotes(quotes)).where(_in_period(as_of, years))
 
 

@@ -9,14 +9,20 @@ never shuffled. Two things could still overload a task:
   the joins. A ticker's returns are shuffled once to each lane that needs them, not once per pair.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.operators.partitioning import salted_join, spread, task_count
+from lockstep.operators.partitioning import salted_join, spread
 from lockstep.operators.returns import pack_returns
+from lockstep.session import task_count
+from lockstep.sources.scratch import materialize
 
 PAIR = ["ticker_a", "ticker_b"]
 BLOCK_SIZE = 8
+# The days that one number of a mask covers, with two bits for each.
+STRETCH_DAYS = 32
 
 
 def universe_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -69,12 +75,15 @@ def into_lanes(rows: DataFrame) -> DataFrame:
     return rows.repartitionById(task_count(rows.sparkSession), "lane")
 
 
-def pair_histories(packed: DataFrame, pairs: DataFrame, *periods: str) -> DataFrame:
-    """Give tiled pairs their `lane`, and the packed `returns_a` and `returns_b` of the periods both have."""
-    pairs = with_lane(pairs)
-    needed = pairs.selectExpr("lane", "explode(array(ticker_a, ticker_b)) AS ticker").distinct()
+def pair_histories(packed: DataFrame, pairs: DataFrame, *periods: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Give tiled pairs their `lane`, and the packed `returns_a` and `returns_b` of the periods both have.
+
+    `wanted` lists the periods that each pair needs, by lane. No others are then sent to the lanes.
+    """
+    pairs, keys = with_lane(pairs), periods if wanted else ()
+    needed = (wanted or pairs).selectExpr("lane", *keys, "explode(array(ticker_a, ticker_b)) AS ticker").distinct()
     # Merge joins keep the lanes where they are, and spill if a lane outgrows its memory.
-    delivered = into_lanes(needed.join(packed, "ticker")).hint("merge")
+    delivered = into_lanes(needed.join(packed, ["ticker", *keys])).hint("merge")
     side_a, side_b = (
         delivered.selectExpr("lane", *periods, f"ticker AS ticker_{side}", f"returns AS returns_{side}")
         for side in "ab"
@@ -82,16 +91,26 @@ def pair_histories(packed: DataFrame, pairs: DataFrame, *periods: str) -> DataFr
     return into_lanes(pairs).join(side_a, ["ticker_a", "lane"]).join(side_b, ["ticker_b", "lane", *periods])
 
 
-def pair_returns(returns: DataFrame, pairs: DataFrame, reach: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Reach:
+    """How much of each pair's history is needed: `n_rows` before its end, or before the date in its column `since`.
+
+    With `varied_within`, only rows count that lie in a stretch of at most so many rows in which both tickers rise on
+    some days and not on others. Every window of that length around such a stretch has a correlation.
+    """
+
+    n_rows: int
+    varied_within: int | None = None
+
+
+def pair_returns(returns: DataFrame, pairs: DataFrame, reach: Reach | None = None) -> DataFrame:
     """Both returns of tiled pairs on their common dates, with the `lane` and the pairs' other columns.
 
-    With `reach`, only as many years are unpacked as hold that many rows before each pair's end, or
-    before the date in its column `since` if it has one.
+    With a `reach`, years that no pair in a lane needs are neither sent there nor unpacked.
     """
     by_year = returns.withColumn("new_year", F.trunc("price_date", "year"))
-    years = pair_histories(pack_returns(by_year, "datediff(price_date, new_year)", "new_year"), pairs, "new_year")
-    if reach:
-        years = _within_reach(years, reach)
+    packed = pack_returns(by_year, "datediff(price_date, new_year)", "new_year")
+    years = pair_histories(packed, pairs, "new_year", wanted=reach and years_in_reach(by_year, pairs, reach))
     carried = [name for name in pairs.columns if name != "tile"]
     return (
         years.selectExpr("*", "posexplode_outer(returns_a) AS (day, return_a)")
@@ -100,24 +119,39 @@ def pair_returns(returns: DataFrame, pairs: DataFrame, reach: int | None = None)
     )
 
 
-def _within_reach(years: DataFrame, reach: int) -> DataFrame:
-    counts = "value + get(returns_b, day) IS NOT NULL"
-    if "since" in years.columns:
-        counts += " AND new_year + day < since"
+def years_in_reach(by_year: DataFrame, pairs: DataFrame, reach: Reach) -> DataFrame:
+    """Each pair's years within `reach`, worked out exactly from masks of a hundred bytes per ticker and year.
+
+    A mask has a number for every 32 days: a low bit for each day with a return, and a high one if that is a rise.
+    """
+    day = "datediff(price_date, new_year)"
+    bits = f"shiftleft(IF(log_return > 0, {2**32 + 1}L, 1L), {day} % 32)"
+    stretches = by_year.groupBy("ticker", "new_year", F.expr(f"{day} DIV 32 AS stretch")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    mask = ", ".join(f"max(IF(stretch = {stretch}, bits, NULL))" for stretch in range(12))
+    masks = stretches.groupBy("ticker", "new_year").agg(F.expr(f"array({mask}) AS returns"))
+
+    common = f"(a & returns_b[i] & {2**32 - 1}L)"
+    counts = ["true"]
+    if "since" in pairs.columns:
+        counts.append("new_year + 32 * (i + 1) <= since")
+    if reach.varied_within:
+        counts += [f"(shiftright({side}, 32) & {common}) NOT IN (0, {common})" for side in ("a", "returns_b[i]")]
+        counts.append(f"bit_count({common}) <= {reach.varied_within}")
+    by_stretch = f"transform(returns_a, (a, i) -> IF({' AND '.join(counts)}, bit_count({common}), 0))"
+    years = pair_histories(masks, pairs, "new_year")
     newest_first = Window.partitionBy(*series_keys(years)).orderBy(F.desc("new_year"))
-    n_later = F.sum(F.expr(f"size(filter(returns_a, (value, day) -> {counts}))")).over(
+    n_later = F.sum(F.expr(f"aggregate({by_stretch}, 0, (total, n) -> total + coalesce(n, 0))")).over(
         newest_first.rowsBetween(Window.unboundedPreceding, -1)
     )
-    return years.withColumn("n_later", n_later).where(f"coalesce(n_later, 0) < {reach}")
+    return years.withColumn("n_later", n_later).where(f"coalesce(n_later, 0) < {reach.n_rows}")
 
 
 def in_universes(rows: DataFrame, pairs_by_universe: DataFrame) -> DataFrame:
-    """Repeat the rows of each pair for every universe that holds it, adding `universe_id`.
+    """Repeat the rows of each pair for every universe that holds it, adding `universe_id`."""
+    return salted_join(pairs_by_universe.select("universe_id", *PAIR), rows, PAIR, salt_by="universe_id")
 
-    Rows that name their `sole_universe` need no join, and so stay together the way they were stored.
-    """
-    if "sole_universe" not in rows.columns:
-        return salted_join(pairs_by_universe.select("universe_id", *PAIR), rows, PAIR, salt_by="universe_id")
-    routed = rows.where("sole_universe IS NOT NULL").withColumnRenamed("sole_universe", "universe_id")
-    shared = rows.where("sole_universe IS NULL").drop("sole_universe")
-    return routed.unionByName(in_universes(shared, pairs_by_universe))
+
+def with_ticker_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add what `facts` says of each ticker of the pairs, as `fact_a` and `fact_b`. The anchor's pairs are salted."""
+    with_first = salted_join(materialize(pairs), facts.toDF("ticker_a", "fact_a"), ["ticker_a"], "ticker_b", how="left")
+    return salted_join(with_first, facts.toDF("ticker_b", "fact_b"), ["ticker_b"], "ticker_a", how="left")

@@ -1,21 +1,15 @@
 """Spreading work whose cost Spark cannot see from the bytes that it shuffles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.session import on_one_machine
+from lockstep.session import task_count
 from lockstep.sources.scratch import materialize
 
 ROWS_PER_SALT = 1_000
 MAX_SALTED_KEYS = 100_000
 
 
-def task_count(spark: SparkSession) -> int:
-    """The session's shuffle partitions; on a single machine at most two for each core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, 2 * spark.sparkContext.defaultParallelism) if on_one_machine(spark) else configured
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of heavy work, so that adaptive execution won't merge the tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
@@ -31,9 +25,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: list[str], salt_by: str, rows_per_salt: int = ROWS_PER_SALT
+    many: DataFrame, few: DataFrame, keys: list[str], salt_by: str, rows_per_salt: int = ROWS_PER_SALT, how: str = "inner"
 ) -> DataFrame:
-    """An inner join in which one key may hold a large share of `many`, such as the anchor.
+    """An inner or left join in which one key may hold a large share of `many`, such as the anchor.
 
     Each of that key's small rows in `many` pulls a whole history from `few`, so the join's input
     looks harmless to Spark's skew handling while its output is not. Here the key's rows in `many`
@@ -56,4 +50,4 @@ def salted_join(
     copied = few.join(busiest, keys, "left").selectExpr(
         *few.columns, "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
     )
-    return dealt.join(copied, [*keys, "salt"]).drop("salt")
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")

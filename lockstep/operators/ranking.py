@@ -6,7 +6,7 @@ Scores that are equal on paper differ in their last bits, so these ranks treat n
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.operators.partitioning import task_count
+from lockstep.session import task_count
 from lockstep.sources.scratch import materialize
 
 TIE_TOLERANCE = 1e-10

@@ -1,15 +1,21 @@
 """Jobs that feed a dashboard: its catalogue, heatmap, charts and leaderboard."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
 from lockstep.functions.quotes import iso_date
+from lockstep.functions.signals import signal_bucket
 from lockstep.operators import catalogue, decoupling, matrix, reports
 from lockstep.operators.regimes import GAUGE
-from lockstep.plans.market import open_market
+from lockstep.plans import builds
+from lockstep.plans.market import open_market, reported_members
 from lockstep.sources.inputs import read_input
 from lockstep.sources.scratch import materialize
+from lockstep.sources.warehouse import StaleTable, Warehouse
 
 
 def _ordered(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -19,8 +25,8 @@ def _ordered(rows: DataFrame, *order: str | Column) -> DataFrame:
 
 def asset_universe(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the loader's asset list and the display catalogues into one labelled dimension."""
-    members, assets = (read_input(spark, source, name, settings) for name in ("universe_members", "assets"))
-    return catalogue.asset_universe(members, assets)
+    assets = read_input(spark, source, "assets", settings)
+    return catalogue.asset_universe(reported_members(spark, source, settings), assets)
 
 
 def assets_by_class(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,3 +78,55 @@ def decoupling_snapshot(spark: SparkSession, source: str, settings: Settings = D
     assets = read_input(spark, source, "assets", settings)
     bars = reports.decoupling_snapshot(latest, assets, settings.signal_threshold)
     return bars.orderBy("universe_id", F.asc_nulls_last("decoupling_zscore"), "ticker")
+
+
+def _on_finished_build(spark: SparkSession, source: str, settings: Settings) -> Settings:
+    """Settings that read four marts of one build. Unless they do already, what that build lacks is stored first."""
+    if not settings.from_marts:
+        build = builds.build_from_prices(spark, source, settings, resumes=True)
+        build.run()
+        settings = replace(settings, warehouse=build.warehouse.root, from_marts=True)
+    warehouse = Warehouse.open(spark, settings)
+    if len({warehouse.version(mart).stamp for mart in builds.MARTS.values()}) > 1:
+        raise StaleTable(f"the marts in {warehouse.root} don't all come from one finished build")
+    return settings
+
+
+def _panel(name: str, rows: DataFrame, order: list[str | Column], *shown: str) -> DataFrame:
+    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy("universe_id").orderBy(*order)))
+    return numbered.selectExpr("universe_id", f"'{name}' AS panel", "position", "price_date", "window_days", *shown)
+
+
+def universe_dashboard(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Serve one universe's heatmap, pair chart, regime chart and leaderboard from the marts of one finished build.
+
+    The universe is the chosen one, or else the first that lists both tickers of the pair. Each row is one point.
+    """
+    stored = _on_finished_build(spark, source, settings)
+    members = reported_members(spark, source, settings)
+    if settings.universe is None:
+        of_pair = members.where(F.col("ticker").isin(*settings.pair)).groupBy("universe_id")
+        members = of_pair.agg(F.count_distinct("ticker").alias("n_listed")).where("n_listed = 2")
+    (universe,) = members.agg(F.min("universe_id")).first()
+
+    market = open_market(spark, source, replace(stored.with_window(), universe=universe))
+    places = market.members.groupBy("universe_id", "ticker").agg(F.min("display_order"))
+    cells = market.latest_matrix
+    for side in "ab":
+        cells = cells.join(places.toDF("universe_id", f"ticker_{side}", f"place_{side}"), ["universe_id", f"ticker_{side}"])
+    ticker_a, ticker_b = sorted(settings.pair)
+    history = reports.pair_history(open_market(spark, source, replace(stored, universe=None)).correlations, *settings.pair)
+    named = {"universe_id": F.lit(universe).cast("long"), "ticker_a": F.lit(ticker_a), "ticker_b": F.lit(ticker_b)}
+    bars = catalogue.label_assets(
+        decoupling.rank_decouplers(market.latest_scores), read_input(spark, source, "assets", settings)
+    ).withColumn("signal", signal_bucket(F.col("decoupling_zscore"), settings.signal_threshold))
+
+    of_pairs = "ticker_a", "ticker_b", "correlation AS value"
+    of_bars = "ticker AS ticker_a", "decoupling_zscore AS value", "signal", "label"
+    panels = [
+        _panel("heatmap", cells, ["place_a", "ticker_a", "place_b", "ticker_b"], *of_pairs),
+        _panel("pair", history.withColumns(named), ["price_date", "window_days"], *of_pairs),
+        _panel("regime", market.regimes, ["price_date"], "avg_corr AS value", "regime AS signal"),
+        _panel("decoupling", bars, ["decoupling_rank", "ticker"], *of_bars),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), panels).where(F.lit(universe is not None))

@@ -56,3 +56,9 @@ def drawdown_protection(spark: SparkSession, source: str, settings: Settings = D
     market = whole_market(spark, source, settings)
     drawdowns = hedges.anchor_drawdowns(market.closes, settings.anchor)
     return hedges.drawdown_protection(market.clean, drawdowns, settings.anchor)
+
+
+def stress_loss_backtest(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether the regimes warn of losses: how often a portfolio breaks its value at risk after each."""
+    market = open_market(spark, source, settings)
+    return hedges.stress_loss_backtest(market.returns, market.members, market.regimes)

@@ -1,6 +1,7 @@
 """Jobs that load quotes into price tables and audit the load."""
 
 import logging
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,11 @@ class LoadError(RuntimeError):
 
 
 class QuoteLoad:
-    """One full load of the downloaded quotes."""
+    """One full load of the downloaded quotes, or of those that were `fetched_by` some day."""
 
-    def __init__(self, spark: SparkSession, source: str, settings: Settings):
-        self._quotes = read_input(spark, source, "quotes", settings)
+    def __init__(self, spark: SparkSession, source: str, settings: Settings, fetched_by: date | None = None):
+        quotes = read_input(spark, source, "quotes", settings)
+        self._quotes = quotes.where(F.col("fetched_at").cast("date") <= fetched_by) if fetched_by else quotes
         self._assets = read_input(spark, source, "assets", settings)
         self._period = settings.as_of, settings.years
         self._anchor = settings.anchor
@@ -38,11 +40,11 @@ class QuoteLoad:
     @cached_property
     def prices(self) -> DataFrame:
         """The rows that the load yields."""
-        bars = ingest.scan_quotes(self._quotes, *self._period)
+        bars = ingest.scan_quotes(self._quotes, *self._period, tickers=self._assets)
         return ingest.ingest_prices(bars, self.summary).select(tables.PRICES.columns)
 
     def store(self, warehouse: Warehouse, feeds_models: bool = False) -> None:
-        """Replace the raw price table, report the tickers without data, and log an audit.
+        """Replace the raw price table, report the tickers without data, and store an audit.
 
         Nothing is written if no row loads. A load that `feeds_models` must also have one price per ticker
         and day, and a clean one of the anchor: without that every model is empty and every check passes.
@@ -62,7 +64,7 @@ class QuoteLoad:
         side_by_side(warehouse.spark, [write_prices, write_missing])
         if n_missing:
             log.warning("skipped %d configured tickers without data; see audit.missing_tickers", n_missing)
-        log.info("raw.prices now holds %s", ingest.load_audit(warehouse.read(tables.PRICES)).first().asDict())
+        warehouse.replace(tables.LOAD_AUDIT, ingest.load_audit(warehouse.read(tables.PRICES)))
 
 
 def _require_key(prices: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """The chain of models from prices to marts, which the jobs draw on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
 from lockstep.operators import correlation, decoupling, matrix, pairs, profiles, regimes, returns, series
-from lockstep.operators.pairs import PAIR
+from lockstep.operators.pairs import PAIR, Reach
 from lockstep.operators.partitioning import join_summary
 from lockstep.operators.regimes import GAUGE
 from lockstep.sources import tables
@@ -88,8 +88,8 @@ class Market:
         """The pairs that any universe holds, each once."""
         return pairs.listed_pairs(self.universe_pairs)
 
-    def paired(self, by_universe: bool = False, reach: int | None = None) -> DataFrame:
-        """Both returns of each pair, once or for every universe that holds it; all, or the last `reach` at least."""
+    def paired(self, by_universe: bool = False, reach: Reach | None = None) -> DataFrame:
+        """Both returns of each pair, once or for every universe that holds it; all, or those in `reach` at least."""
         return pairs.pair_returns(self.returns, self.universe_pairs if by_universe else self.listed_pairs, reach)
 
     @cached_property
@@ -113,7 +113,8 @@ class Market:
     def correlations_since(self, stale_pairs: DataFrame) -> DataFrame:
         """The rolling correlations of some tiled pairs, each from the date in its column `since` on."""
         windows = self.settings.windows
-        return correlation.correlations_since(pairs.pair_returns(self.returns, stale_pairs, max(windows)), windows)
+        paired = pairs.pair_returns(self.returns, stale_pairs, Reach(max(windows)))
+        return correlation.correlations_since(paired, windows)
 
     def correlations_among(self, tickers: Sequence[str]) -> DataFrame:
         """At least the correlations among a few tickers. Only their prices and the anchor's are read."""
@@ -124,7 +125,7 @@ class Market:
     def last_correlations(self, by_universe: bool = False) -> DataFrame:
         """Each pair's last correlation per window."""
         windows = self.settings.windows
-        return correlation.last_correlations(self.paired(by_universe, max(windows)), windows).drop("lane")
+        return correlation.last_correlations(self.paired(by_universe, Reach(max(windows))), windows).drop("lane")
 
     def month_end_correlations(self, by_universe: bool = False) -> DataFrame:
         """Each pair's last correlation per window and month."""
@@ -163,8 +164,15 @@ class Market:
 
     @cached_property
     def latest_scores(self) -> DataFrame:
-        """The scores on the latest date of their universe and window."""
-        return decoupling.latest_snapshot(self.scores)
+        """The scores on the latest date of their universe and window.
+
+        A member's last score rests on a baseline's worth of rows up to its last known correlation, so older history is
+        left out. That correlation may lie a stretch of the pairs' masks before their end, or years if closes froze.
+        """
+        windows = self.settings.windows
+        reach = Reach(max(windows) + self.settings.baseline_lookback + pairs.STRETCH_DAYS, varied_within=min(windows))
+        recent = correlation.rolling_correlations(self.paired(by_universe=True, reach=reach), windows)
+        return decoupling.latest_snapshot(self.scores_of(decoupling.member_totals(recent)))
 
     def scores_of(self, member_totals: DataFrame) -> DataFrame:
         """Any members' totals, scored against a baseline of this market's length."""
@@ -197,28 +205,28 @@ class Market:
         """Each universe's matrix at the end of every month."""
         return matrix.complete_matrix(series.on_month_ends(self.month_end_correlations(by_universe=True), GAUGE))
 
+    def prices_of(self, tickers: DataFrame) -> DataFrame:
+        """The prices of some tickers."""
+        return self.prices.join(tickers, "ticker", "left_semi")
+
     def narrowed(self, tickers: DataFrame, members: DataFrame | None = None) -> "Market":
         """The market of only some tickers and universes, on the same calendar."""
-        prices = self.prices.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+        prices = self.prices_of(tickers.select("ticker").distinct())
         narrow = Market(prices, members, self.settings, self.one_price_a_day)
         narrow.calendar = self.calendar
         return narrow
 
 
 class StoredCorrelations(Market):
-    """A market whose correlations come from the stored mart. Later models are derived from that.
-
-    The `mart` may be the routed one only if it was built for these very universes.
-    """
+    """A market whose correlations come from the stored mart. Later models are derived from that."""
 
-    def __init__(self, warehouse: Warehouse, market: Market, mart: tables.Table = tables.CORRELATIONS):
+    def __init__(self, warehouse: Warehouse, market: Market):
         super().__init__(market.prices, market.members, market.settings, market.one_price_a_day)
         self.warehouse = warehouse
-        self.mart = mart
 
     @cached_property
     def correlations(self) -> DataFrame:
-        return self._read(self.mart).drop("corr_key")
+        return self._read(tables.CORRELATIONS).drop("corr_key")
 
     @cached_property
     def universe_pairs(self) -> DataFrame:
@@ -256,8 +264,41 @@ class StoredCorrelations(Market):
         return series.select_window(self.warehouse.read(table), *self.settings.windows)
 
 
+class RoutedCorrelations(StoredCorrelations):
+    """A build's own correlation mart, which knows these very universes. Each model reads only the folders it needs."""
+
+    @cached_property
+    def universe_correlations(self) -> DataFrame:
+        return self._in_universes(lambda year: True)
+
+    @cached_property
+    def latest_matrix(self) -> DataFrame:
+        """The stored regimes tell each universe's latest date, and the calendar bounds those dates."""
+        latest = materialize(series.latest_dates(self.warehouse.read(tables.REGIMES), GAUGE))
+        days = latest.agg(F.collect_set("price_date")).first()[0]
+        on_days = self._in_universes({day.year for day in days}.__contains__).where(F.col("price_date").isin(days))
+        return matrix.complete_matrix(materialize(on_days.join(latest, matrix.MATRIX, "left_semi")))
+
+    def _in_universes(self, wanted: Callable[[int], bool]) -> DataFrame:
+        def read(shared: bool) -> DataFrame:
+            mart = self.warehouse.read(tables.ROUTED_CORRELATIONS, parts=lambda p: p % 2 == shared and wanted(p // 2))
+            return mart.drop("corr_key")
+
+        routed = read(shared=False).withColumnRenamed("sole_universe", "universe_id")
+        return routed.unionByName(pairs.in_universes(read(shared=True).drop("sole_universe"), self.universe_pairs))
+
+
 class StoredMarts(StoredCorrelations):
-    """A market whose four marts all come from the warehouse, as a dashboard reads them."""
+    """A market whose four marts all come from the warehouse, as a dashboard reads them. Stale ones are refused."""
+
+    def _read(self, table: tables.Table) -> DataFrame:
+        self.warehouse.require_fresh(table)
+        rows = super()._read(table)
+        if self.settings.universe is None:
+            return rows
+        if "universe_id" in rows.columns:
+            return rows.where(F.col("universe_id") == self.settings.universe)
+        return rows.join(self.universe_pairs, PAIR, "left_semi").select(rows.columns)
 
     @cached_property
     def regimes(self) -> DataFrame:
@@ -312,7 +353,13 @@ def derived_market(spark: SparkSession, source: str, settings: Settings) -> Mark
     return Market(read_prices(spark, source, settings), members, settings)
 
 
+def reported_members(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    """The members of all universes, or of the one that the settings choose."""
+    members = read_input(spark, source, "universe_members", settings)
+    return members if settings.universe is None else members.where(F.col("universe_id") == settings.universe)
+
+
 def open_market(spark: SparkSession, source: str, settings: Settings) -> Market:
-    """The market for reports: its stored marts if the settings ask for those, else derived ones."""
-    market = derived_market(spark, source, settings)
+    """The market for reports, on all universes or the chosen one: its stored marts if asked for, else derived ones."""
+    market = Market(read_prices(spark, source, settings), reported_members(spark, source, settings), settings)
     return StoredMarts(Warehouse.open(spark, settings), market) if settings.from_marts else market

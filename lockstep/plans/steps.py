@@ -50,8 +50,9 @@ def drop_missing_close(spark: SparkSession, source: str, settings: Settings = DE
 
 
 def scan_quotes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the downloaded bars that have a close and lie in the period that a load takes."""
-    return ingest.scan_quotes(read_input(spark, source, "quotes", settings), settings.as_of, settings.years)
+    """Show the configured tickers' downloaded bars that have a close and lie in the period that a load takes."""
+    downloads, assets = (read_input(spark, source, name, settings) for name in ("quotes", "assets"))
+    return ingest.scan_quotes(downloads, settings.as_of, settings.years, assets)
 
 
 def attach_asset_meta(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,8 +102,9 @@ def full_windows_only(spark: SparkSession, source: str, settings: Settings = DEF
 
 def pearson_from_moments(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each correlation beside the sums that it comes from."""
-    pearson = signals.pearson_from_moments(*map(F.col, correlation.MOMENTS))
-    return full_windows_only(spark, source, settings).withColumn("correlation", pearson)
+    moments = correlation.rolling_moments(derived_market(spark, source, settings).paired(), settings.windows)
+    pearson = correlation.centred_pearson().alias("correlation")
+    return correlation.full_windows_only(moments).select("price_date", *PAIR, "window_days", *correlation.MOMENTS, pearson)
 
 
 def corr_key(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

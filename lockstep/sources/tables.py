@@ -1,9 +1,18 @@
 """The stored tables: their layer, columns and partitioning."""
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from lockstep.sources.inputs import SCHEMAS
 
+# A cell's number is its month's number times this, plus its bucket.
+MAX_BUCKETS = 1000
+
+
+def month_number(day: date) -> int:
+    """A day's month as one number, such as 202510."""
+    return 100 * day.year + day.month
+
 
 @dataclass(frozen=True)
 class Table:
@@ -15,6 +24,9 @@ class Table:
         schema: Its columns, in order.
         partition: An integer SQL expression. Rows with the same value are stored and replaced together.
         required: Columns in which a null fails the write.
+        follows: The tables that it derives from. It is stale once one of them changes.
+        key: The columns by which updates name its rows. Such a table is partitioned into cells instead: by a hash
+            bucket of the key, and by the month of the column `day` if it has one.
     """
 
     layer: str
@@ -22,12 +34,24 @@ class Table:
     schema: str
     partition: str = "0"
     required: tuple[str, ...] = ()
+    follows: tuple["Table", ...] = ()
+    key: str | None = None
+    day: str | None = None
 
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return [field.split()[0] for field in self.schema.split(",")]
 
+    def bucket(self, n_buckets: int) -> str:
+        """The SQL of a key's bucket."""
+        return f"pmod(xxhash64({self.key}), {n_buckets})"
+
+    def cell(self, n_buckets: int) -> str:
+        """The SQL of a row's cell."""
+        month = f"(100 * year({self.day}) + month({self.day}))" if self.day else "0"
+        return f"({month} * {MAX_BUCKETS}L + {self.bucket(n_buckets)})"
+
 
 _PRICE_REQUIRED = ("date", "ticker", "adj_close")
 _MATRIX_CELLS = (
@@ -35,6 +59,7 @@ _MATRIX_CELLS = (
 )
 
 PRICES = Table("raw", "prices", SCHEMAS["prices"], required=_PRICE_REQUIRED)
+MEMBERS = Table("raw", "universe_members", SCHEMAS["universe_members"])
 FILE_PRICES = Table("raw", "file_prices", f"{SCHEMAS['prices']}, file_id long", required=_PRICE_REQUIRED)
 
 CORRELATIONS = Table(
@@ -42,9 +67,17 @@ CORRELATIONS = Table(
     "fct_rolling_correlations",
     "corr_key string, price_date date, ticker_a string, ticker_b string, window_days int, correlation double",
     "year(price_date)",
+    follows=(PRICES,),
 )
 # The same table with a note that a build leaves for itself: the universe of each pair that has only one.
-ROUTED_CORRELATIONS = replace(CORRELATIONS, schema=f"{CORRELATIONS.schema}, sole_universe long")
+# Its partitions are twice the year, plus 1 for the pairs that several universes share.
+ROUTED_CORRELATIONS = replace(
+    CORRELATIONS,
+    schema=f"{CORRELATIONS.schema}, sole_universe long",
+    partition="2 * year(price_date) + int(sole_universe IS NULL)",
+)
+# The same table as updates keep it.
+REVISED_CORRELATIONS = replace(CORRELATIONS, key="ticker_a, ticker_b", day="price_date")
 REGIMES = Table(
     "marts",
     "fct_stress_regimes",
@@ -52,6 +85,7 @@ REGIMES = Table(
     "min_corr double, max_corr double, n_pairs long, roll_mean double, roll_std double, "
     "corr_zscore double, regime string",
     "window_days",
+    follows=(PRICES, CORRELATIONS),
 )
 FLAGS = Table(
     "marts",
@@ -60,8 +94,11 @@ FLAGS = Table(
     "baseline_corr double, decoupling_score double, decoupling_zscore double, decoupling_rank long, "
     "decoupling_flag boolean, contagion_flag boolean",
     "window_days",
+    follows=(PRICES, CORRELATIONS),
+)
+LATEST_MATRIX = Table(
+    "marts", "fct_correlation_matrix_latest", _MATRIX_CELLS, "window_days", follows=(PRICES, CORRELATIONS)
 )
-LATEST_MATRIX = Table("marts", "fct_correlation_matrix_latest", _MATRIX_CELLS, "window_days")
 MONTHLY_MATRIX = Table("marts", "fct_correlation_matrix_monthly", _MATRIX_CELLS, "window_days")
 CATALOGUE = Table(
     "marts",
@@ -75,6 +112,19 @@ MISSING_TICKERS = Table(
     "missing_tickers",
     "ticker string, name string, asset_class string, n_quotes long, reason string",
 )
+LOAD_AUDIT = Table("audit", "load_audit", "n_rows long, first_date date, last_date date, n_tickers long")
+RUN_LOG = Table(
+    "audit",
+    "run_log",
+    f"run_date date, status string, exit_code int, {LOAD_AUDIT.schema}, n_missing long, n_failed_checks long",
+)
+CLOSE_VERSIONS = Table(
+    "audit",
+    "close_versions",
+    "ticker string, date date, version int, adj_close double, message_id long, valid_from timestamp_ntz, "
+    "valid_to timestamp_ntz",
+    "year(date)",
+)
 REJECTED_LINES = Table(
     "audit", "rejected_lines", "file_id long, line_number int, ticker string, reason string, line string"
 )
@@ -89,36 +139,45 @@ QUALITY_REPORT = Table(
 LIVE_CLOSES = Table(
     "live",
     "closes",
-    "ticker string, date date, adj_close double, volume long, message_id long, sent_at timestamp_ntz, origin string",
-    "year(date)",
+    "ticker string, date date, adj_close double, volume long, message_id long, sent_at timestamp_ntz, origin string, "
+    "revision int",
     required=_PRICE_REQUIRED,
+    key="ticker",
+    day="date",
 )
-LIVE_DOWNLOADS = Table("live", "downloads", "ticker string, fetched_at timestamp_ntz")
+LIVE_DOWNLOADS = Table("live", "downloads", "ticker string, fetched_at timestamp_ntz", key="ticker")
+# A download restates its ticker's whole history, so these cells have no months.
 LIVE_PRICES = Table(
-    "live",
-    "prices",
-    f"{SCHEMAS['prices']}, fetched_at timestamp_ntz",
-    "unix_date(date(fetched_at))",
-    required=_PRICE_REQUIRED,
+    "live", "prices", f"{SCHEMAS['prices']}, fetched_at timestamp_ntz", required=_PRICE_REQUIRED, key="ticker"
 )
 LIVE_RETURNS = Table(
-    "live", "returns", "ticker string, price_date date, adj_close double, log_return double", "year(price_date)"
+    "live",
+    "returns",
+    "ticker string, price_date date, adj_close double, log_return double",
+    key="ticker",
+    day="price_date",
 )
 LIVE_GAUGE = Table(
-    "live", "gauge", "universe_id long, price_date date, window_days int, avg_corr double", "year(price_date)"
+    "live",
+    "gauge",
+    "universe_id long, price_date date, window_days int, avg_corr double",
+    key="universe_id",
+    day="price_date",
 )
 LIVE_MEMBER_TOTALS = Table(
     "live",
     "member_totals",
     "universe_id long, price_date date, window_days int, ticker string, total_corr double, n_known long",
-    "year(price_date)",
+    key="universe_id",
+    day="price_date",
 )
-LIVE_MATRIX = Table("live", "correlation_matrix", _MATRIX_CELLS)
+LIVE_MATRIX = Table("live", "correlation_matrix", _MATRIX_CELLS, key="universe_id")
 LIVE_ALERTS = Table(
     "live",
     "regime_alerts",
     "universe_id long, window_days int, price_date date, alert string, previous_regime string, regime string, "
     "corr_zscore double",
+    key="universe_id",
 )
 LIVE_LEADERBOARD = Table(
     "live",
@@ -126,20 +185,25 @@ LIVE_LEADERBOARD = Table(
     "universe_id long, price_date date, decoupling_rank long, ticker string, asset_avg_corr double, "
     "baseline_corr double, decoupling_score double, decoupling_zscore double, decoupling_flag boolean, "
     "contagion_flag boolean",
+    key="universe_id",
 )
-TICKER_HEALTH = Table(
+SEEN_MESSAGES = Table(
     "live",
-    "ticker_health",
-    "hour_start timestamp_ntz, ticker string, n_messages long, n_unusable long, n_late long",
+    "seen_messages",
+    "message_id long, ticker string, hour_start timestamp_ntz, is_unusable boolean, is_late boolean",
     "unix_date(date(hour_start))",
 )
 FEED_HEALTH = Table(
-    "live", "feed_health", "hour_start timestamp_ntz, n_messages long, n_unusable long, n_late long, n_tickers long"
+    "live",
+    "feed_health",
+    "hour_start timestamp_ntz, n_messages long, n_unusable long, n_late long, n_tickers long",
+    "100 * year(hour_start) + month(hour_start)",
 )
 
 # The tables that loads and builds store.
 PUBLISHED = (
     PRICES,
+    MEMBERS,
     FILE_PRICES,
     CORRELATIONS,
     REGIMES,
@@ -148,6 +212,9 @@ PUBLISHED = (
     MONTHLY_MATRIX,
     CATALOGUE,
     MISSING_TICKERS,
+    LOAD_AUDIT,
+    RUN_LOG,
+    CLOSE_VERSIONS,
     REJECTED_LINES,
     REJECTED_MESSAGES,
     OUT_OF_BOUNDS,

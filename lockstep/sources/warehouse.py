@@ -9,27 +9,40 @@ folder, and becomes the table only when a small numbered file names it:
 A table has one writer at a time. Folders of earlier runs are never removed; `superseded` lists them.
 """
 
+import copy
 import json
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lockstep.config import Settings
-from lockstep.sources import files
-from lockstep.sources.scratch import scratch_folder
-from lockstep.sources.tables import PUBLISHED, Table
+from lockstep.config import DEFAULTS, Settings
+from lockstep.session import task_count
+from lockstep.sources import catalog, files
+from lockstep.sources.scratch import materialize, scratch_folder
+from lockstep.sources.tables import MAX_BUCKETS, MEMBERS, PRICES, PUBLISHED, Table, month_number
 
 Change = Callable[[DataFrame], DataFrame]
 
 
+class StaleTable(RuntimeError):
+    """A table was built before one that it derives from, so it may contradict that one."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """A finished state of a table: the data folder of each partition, and what it was built from."""
+    """A finished state of a table: the data folder of each partition, and what it was built from.
+
+    `upstream` has the version numbers of other tables that it reflects. `n_buckets` is 0 unless it is kept in cells.
+    """
 
     number: int = 0
     stamp: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    upstream: dict[str, int] = field(default_factory=dict)
+    n_buckets: int = 0
 
 
 class Warehouse:
@@ -43,48 +56,91 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.stamp = stamp
+        self._reflected: tuple[Table, ...] = ()
         self._seen: dict[str, Version] = {}
-        self._written: dict[Table, list[files.OwnFolder]] = {}
+        self._written: dict[str, list[files.OwnFolder]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, settings: Settings, stamp: str | None = None) -> "Warehouse":
         """The configured warehouse, or else an empty one in shared scratch space."""
         return cls(spark, settings.warehouse or scratch_folder(spark, "warehouse").path, stamp)
 
+    def under(self, stamp: str | None, *reflected: Table) -> "Warehouse":
+        """This warehouse under another stamp. What it writes also records the versions of the `reflected` tables."""
+        other = copy.copy(self)
+        other.stamp, other._reflected = stamp, reflected
+        return other
+
     def version(self, table: Table) -> Version:
         """The table's latest version, stale or not. It is number 0 until a write has finished."""
         home = self._home(table)
         # A stream adds a version with every batch, so they are listed only if there may be an unseen one.
         if home not in self._seen or files.exists(self.spark, self._version_file(table, self._seen[home].number + 1)):
             names = [name for name in files.list_names(self.spark, f"{home}/versions") if name.endswith(".json")]
-            latest = files.read_text(self.spark, f"{home}/versions/{names[-1]}") if names else "{}"
-            self._seen[home] = Version(**json.loads(latest))
+            self._seen[home] = self._numbered(table, int(names[-1].removesuffix(".json")) if names else 0)
         return self._seen[home]
 
     def exists(self, table: Table) -> bool:
-        """Whether the table has a finished version that is not stale."""
+        """Whether the table has a finished version under this stamp."""
         version = self.version(table)
         return version.number > 0 and self.stamp in (None, version.stamp)
 
-    def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """The table as it is now, under its declared column names; with `missing_ok`, empty if it doesn't exist."""
+    def overtaken_by(self, table: Table) -> list[str]:
+        """The tables that this one follows and that have changed since it was written."""
+        reflected = self.version(table).upstream
+        return [other.name for other in table.follows if self.version(other).number != reflected.get(other.name, 0)]
+
+    def require_fresh(self, table: Table) -> None:
+        """Refuse a table that a stopped build has left behind the tables that it follows."""
+        if self.exists(table) and (newer := self.overtaken_by(table)):
+            raise StaleTable(f"{table.layer}.{table.name} is older than {' and '.join(newer)}; finish the build first")
+
+    def read(self, table: Table, missing_ok: bool = False, parts: Callable[[int], bool] | None = None) -> DataFrame:
+        """The table as it is now, or only the partitions that `parts` accepts; with `missing_ok`, empty if absent."""
         if not (missing_ok or self.exists(table)):
             raise FileNotFoundError(f"{table.layer}.{table.name} has not been built in {self.root}")
-        return self._scan(table, self._folders(table))
-
-    def read_table(self, layer: str, name: str) -> DataFrame:
-        """A published table by its layer and name, in any case."""
+        return self._scan(table, {p: name for p, name in self._folders(table).items() if not parts or parts(int(p))})
+
+    def read_buckets(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The cells that hold all rows of some keys."""
+        buckets = self._distinct(keys, table.bucket(self._n_buckets(table)))
+        return self.read(table, missing_ok=True, parts=lambda cell: cell % MAX_BUCKETS in buckets)
+
+    def read_months(self, table: Table, since: date) -> DataFrame:
+        """The cells that hold all rows from a day on."""
+        return self.read(table, parts=lambda cell: cell // MAX_BUCKETS >= month_number(since))
+
+    def read_rewritten(self, table: Table, after: int) -> DataFrame:
+        """The partitions that were written after the version with this number."""
+        before, now = self._numbered(table, after).folders, self._folders(table)
+        return self.read(table, parts=lambda part: before.get(str(part)) != now[str(part)])
+
+    def read_table(self, layer: str, name: str, anchor: str = DEFAULTS.anchor) -> DataFrame:
+        """A published table, or a staging model over the stored raw tables, by its layer and name in any case."""
+        layer, name = layer.lower(), name.lower()
+        if layer == "staging" and name in catalog.STAGING:
+            self.read(PRICES)
+            return self.spark.sql(catalog.staging_queries(*(f"({self._query(t)})" for t in (PRICES, MEMBERS)), anchor)[name])
         for table in PUBLISHED:
-            if (table.layer, table.name) == (layer.lower(), name.lower()):
+            if (table.layer, table.name) == (layer, name):
+                self.require_fresh(table)
                 return self.read(table)
         raise KeyError(f"there is no table {layer}.{name}")
 
+    def enter_in_catalog(self, anchor: str = DEFAULTS.anchor) -> None:
+        """Give the published tables and the staging models their `layer.name` in SQL. Later writes keep those current."""
+        for table in filter(self.exists, PUBLISHED):
+            catalog.define(self.spark, self.root, table.layer, table.name, self._query(table))
+        for name, query in catalog.staging_queries("raw.prices", "raw.universe_members", anchor).items():
+            catalog.define(self.spark, self.root, "staging", name, query)
+
     def replace(self, table: Table, rows: DataFrame, validate: Callable[[DataFrame], None] | None = None) -> None:
         """Make `rows` the table's content. `validate` sees them before any reader does, and may raise to refuse."""
+        draft = self._draft(table)
         fresh = self._write(table, rows)
         if validate:
             validate(self._scan(table, fresh))
-        self._publish(table, fresh)
+        self._publish(table, replace(draft, folders=fresh))
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
@@ -93,28 +149,45 @@ class Warehouse:
 
     def revise(self, table: Table, touched: DataFrame, change: Change) -> DataFrame:
         """Pass only the partitions in which the rows `touched` lie through `change`, and read them back."""
-        # Partitions follow the calendar or the window lengths, so their values are few.
-        partitions = touched.selectExpr(table.partition).distinct().collect()
-        return self._rewrite(table, [str(part) for (part,) in partitions], change)
+        return self._rewrite(table, self._distinct(touched, self._partition(table)), change)
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match one of `keys`."""
-        kept = self.read(table, missing_ok=True).join(keys, keys.columns, "left_anti")
-        self.replace(table, kept.unionByName(rows.select(table.columns)))
+
+        def change(stored: DataFrame) -> DataFrame:
+            return stored.join(keys, keys.columns, "left_anti").unionByName(rows.select(table.columns))
+
+        self.revise(table, keys, change)
 
     def upsert_since(self, table: Table, changed: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of the series that `changed` names, each from its `since` on.
 
-        The table must be kept by the year of `price_date`. Years before the first change are left alone.
+        Only the cells in which some row really differs are rewritten. An old correction thus leaves the months alone
+        that its windows don't reach. A table that a build has stored in bulk is first cut into cells, once.
         """
+        if self.exists(table) and not (bulk := self.version(table)).n_buckets:
+            cells = self._write(table, self.read(table))
+            self._publish(table, replace(bulk, folders=cells, n_buckets=self._n_buckets(table)))
 
-        def change(stored: DataFrame) -> DataFrame:
+        def join_changed(stored: DataFrame, how: str) -> DataFrame:
             same_series = [stored[key] == changed[key] for key in changed.columns if key != "since"]
-            kept = stored.join(changed, [*same_series, stored["price_date"] >= changed["since"]], "left_anti")
-            return kept.unionByName(rows.select(table.columns))
-
-        (first_year,) = changed.selectExpr("year(min(since))").first()
-        self._rewrite(table, [year for year in self._folders(table) if first_year and int(year) >= first_year], change)
+            return stored.join(changed, [*same_series, stored[table.day] >= changed["since"]], how)
+
+        starts = dict(changed.groupBy(F.expr(table.bucket(self._n_buckets(table)))).agg(F.min("since")).collect())
+        later = self.read(
+            table, True, lambda cell: cell // MAX_BUCKETS >= month_number(starts.get(cell % MAX_BUCKETS, date.max))
+        )
+        new = materialize(rows.select(table.columns))
+        compared = [F.rint(F.col(name) * 1e13) if kind == "double" else name for name, kind in new.dtypes]
+        differing = join_changed(later, "left_semi").union(new).groupBy(compared).count().where("count = 1")
+        cells = self._distinct(differing, self._partition(table))
+        inside = new.where(f"{self._partition(table)} IN ({', '.join(map(str, cells)) or 'NULL'})")
+        self._rewrite(table, cells, lambda stored: join_changed(stored, "left_anti").union(inside))
+
+    def free_replaced(self) -> None:
+        """Remove the folders that this run wrote and has since replaced, without waiting for their last readers."""
+        for home in self._written:
+            self._free(home, self._seen[home].folders.values())
 
     def superseded(self, table: Table) -> list[str]:
         """The table's data folders that its latest version doesn't use, for housekeeping."""
@@ -128,42 +201,78 @@ class Warehouse:
     def _version_file(self, table: Table, number: int) -> str:
         return f"{self._home(table)}/versions/{number:08d}.json"
 
+    def _numbered(self, table: Table, number: int) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(table, number)) if number else "{}"))
+
     def _folders(self, table: Table) -> dict[str, str]:
         return self.version(table).folders if self.exists(table) else {}
 
+    def _n_buckets(self, table: Table) -> int:
+        """A table keeps the number of buckets that suited the cluster when it was first written."""
+        if not table.key:
+            return 0
+        wanted = max(2, task_count(self.spark) // (4 if table.day else 1))
+        return self.version(table).n_buckets or min(wanted, MAX_BUCKETS)
+
+    def _partition(self, table: Table) -> str:
+        return table.cell(self._n_buckets(table)) if table.key else table.partition
+
+    def _distinct(self, rows: DataFrame, partition: str) -> set[int]:
+        """The calendar and the number of buckets bound these values."""
+        return {value for (value,) in rows.selectExpr(partition).distinct().collect()}
+
     def _scan(self, table: Table, folders: dict[str, str]) -> DataFrame:
         paths = [f"{self._home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _rewrite(self, table: Table, partitions: Collection[str], change: Change) -> DataFrame:
-        kept = dict(self._folders(table))
-        taken = {part: kept.pop(part) for part in partitions if part in kept}
-        fresh = self._write(table, change(self._scan(table, taken)))
+    def _query(self, table: Table) -> str:
+        """Plain SQL that reads the table's latest version."""
+        if not (folders := self.version(table).folders):
+            nulls = (f"NULL::{kind} AS {name}" for name, kind in map(str.split, table.schema.split(",")))
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        paths = ",".join(f"{name}/part={part}" for part, name in sorted(folders.items()))
+        home = files.qualified(self.spark, self._home(table)).replace("`", "``")
+        return f"SELECT {', '.join(table.columns)} FROM parquet.`{home}/{{{paths}}}`"
+
+    def _rewrite(self, table: Table, partitions: Collection[int], change: Change) -> DataFrame:
+        draft, kept = self._draft(table), dict(self._folders(table))
+        taken = {part: kept.pop(part) for part in map(str, partitions) if part in kept}
+        fresh = self._write(table, change(self._scan(table, taken))) if partitions else {}
         if strays := fresh.keys() & kept.keys():
             raise ValueError(f"rows for {table.name} lie in partitions not being replaced: {sorted(strays)}")
-        self._publish(table, kept | fresh)
+        self._publish(table, replace(draft, folders=kept | fresh))
         return self._scan(table, fresh)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = files.OwnFolder(self.spark, self._home(table), "data")
-        self._written.setdefault(table, []).append(folder)
-        _lay_out(table, rows).write.partitionBy("part").parquet(folder.path)
+        self._written.setdefault(self._home(table), []).append(folder)
+        _lay_out(table, rows, self._partition(table)).write.partitionBy("part").parquet(folder.path)
         names = files.list_names(self.spark, folder.path)
         return {name.removeprefix("part="): folder.name for name in names if name.startswith("part=")}
 
-    def _publish(self, table: Table, folders: dict[str, str]) -> None:
+    def _draft(self, table: Table) -> Version:
+        """The next version but for its folders, made before the rows are read."""
+        upstream = {other.name: self.version(other).number for other in (*table.follows, *self._reflected)}
+        return replace(self.version(table), stamp=self.stamp, upstream=upstream, n_buckets=self._n_buckets(table))
+
+    def _publish(self, table: Table, draft: Version) -> None:
         last = self.version(table)
-        new = Version(last.number + 1, self.stamp, folders)
+        new = replace(draft, number=last.number + 1)
         files.publish_text(self.spark, self._version_file(table, new.number), json.dumps(asdict(new)))
         self._seen[self._home(table)] = new
+        for listed in PUBLISHED:
+            if self._home(listed) == self._home(table) and catalog.is_defined(self.spark, self.root, table.layer, table.name):
+                catalog.define(self.spark, self.root, table.layer, table.name, self._query(listed))
         # This run's own folders go once they are two versions old. Readers may still be on the last.
-        in_use = {*last.folders.values(), *folders.values()}
-        for folder in [own for own in self._written[table] if own.name not in in_use]:
+        self._free(self._home(table), {*last.folders.values(), *new.folders.values()})
+
+    def _free(self, home: str, in_use: Collection[str]) -> None:
+        for folder in [own for own in self._written.get(home, ()) if own.name not in in_use]:
             folder.remove()
-            self._written[table].remove(folder)
+            self._written[home].remove(folder)
 
 
-def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
+def _lay_out(table: Table, rows: DataFrame, partition: str) -> DataFrame:
     """The table's columns, guarded against forbidden nulls, and each row's partition."""
     columns = [
         f"coalesce({name}, raise_error('{table.name}.{name} must not be null')) AS {name}"
@@ -171,4 +280,5 @@ def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
         else name
         for name in table.columns
     ]
-    return rows.selectExpr(*columns, f"{table.partition} AS part")
+    rows = rows.selectExpr(*columns, f"{partition} AS part")
+    return rows.repartition(task_count(rows.sparkSession), "part") if table.key else rows

@@ -20,8 +20,9 @@ def load_batch(warehouse: Warehouse, assets: DataFrame, settings: Settings, quot
     Each ticker's latest download is recorded apart from its prices, because one without a usable
     close leaves no price behind and must still shut out older downloads that land after it.
     """
-    landed = ingest.attach_asset_meta(quotes.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at")), assets)
-    known = warehouse.read(tables.LIVE_DOWNLOADS, missing_ok=True).toDF("ticker", "previous")
+    latest = quotes.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at"))
+    landed = materialize(ingest.attach_asset_meta(latest, assets))
+    known = warehouse.read_buckets(tables.LIVE_DOWNLOADS, landed).toDF("ticker", "previous")
     current = materialize(landed.join(known, "ticker", "left").where("previous IS NULL OR previous <= fetched_at"))
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -30,9 +31,7 @@ def load_batch(warehouse: Warehouse, assets: DataFrame, settings: Settings, quot
         reloaded = ingest.ingest_prices(ingest.union_quotes([earlier_bars, bars]), current)
         return stored.join(current, "ticker", "left_anti").unionByName(reloaded)
 
-    # Prices are kept by download day, so only the days that these tickers leave or join are rewritten.
-    days = current.selectExpr("explode(array_compact(array(previous, fetched_at))) AS fetched_at")
-    warehouse.revise(tables.LIVE_PRICES, days, merge)
+    warehouse.revise(tables.LIVE_PRICES, current, merge)
     warehouse.upsert(tables.LIVE_DOWNLOADS, current.select("ticker"), current)
 
 

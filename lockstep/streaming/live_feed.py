@@ -26,7 +26,7 @@ from lockstep.streaming.stream import Stream
 def revise_returns(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
     """Replace the returns of the changed tickers."""
     (first_change,) = changed.agg(F.min("since")).first()
-    recent = returns.returns_since(market.closes, market.calendar, first_change or date.max)
+    recent = returns.returns_since(market.narrowed(changed).closes, market.calendar, first_change or date.max)
     warehouse.upsert_since(tables.LIVE_RETURNS, changed, recent.join(changed, "ticker").where("price_date >= since"))
 
 
@@ -65,7 +65,7 @@ class StaleUniverses:
         """Revise a stored daily summary of the correlations, and return these universes' whole history of it."""
         stale_pairs = self.market.universe_pairs.join(self._changed, "universe_id")
         self._warehouse.upsert_since(table, self._changed, summarise(self.market.correlations_since(stale_pairs)))
-        return self._own(self._warehouse.read(table))
+        return self._own(self._warehouse.read_buckets(table, self._changed))
 
     def publish(self, table: tables.Table, rows: DataFrame) -> None:
         """Make `rows` all that the table holds for these universes."""
@@ -94,8 +94,8 @@ def _keep_current(
 
     def handle(messages: DataFrame) -> None:
         updates = closes.merge(messages)
-        changed = closes.changed_by(updates) if warehouse.exists(table) else all_tickers()
-        revise(warehouse, closes.market(members), changed)
+        market = closes.market(members)
+        revise(warehouse, market, closes.changed_by(updates, market) if warehouse.exists(table) else all_tickers())
 
     closes.start_from(read_prices(spark, source, settings))
     stream.run(handle)
@@ -133,20 +133,23 @@ def stream_decoupling_leaderboard(spark: SparkSession, source: str, settings: Se
     return _keep_current(spark, source, settings.with_window(), tables.LIVE_LEADERBOARD, revise_leaderboards)
 
 
-def store_health(warehouse: Warehouse, updated: DataFrame) -> None:
-    """Store the tickers' updated counts, and add up their days' hours again. A stream cannot count distinct tickers."""
-    updated = materialize(updated)
+def store_health(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Record the messages as seen, and count their days' hours again.
 
-    def merge(stored: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(updated[key]) for key in ("hour_start", "ticker")]
-        return stored.join(updated, same_key, "left_anti").unionByName(updated).hint("rebalance", "hour_start")
+    A redelivery has the `sent_at` of its original, so it meets that in the day's partition however late it comes.
+    The stream itself thus keeps no state.
+    """
+    arrived = materialize(feed.message_health(messages))
 
-    hours = feed.hourly_health(warehouse.revise(tables.TICKER_HEALTH, updated, merge))
+    def merge(seen: DataFrame) -> DataFrame:
+        return seen.unionByName(arrived).distinct().withColumn("day", F.to_date("hour_start")).hint("rebalance", "day")
+
+    hours = materialize(feed.hourly_health(warehouse.revise(tables.SEEN_MESSAGES, arrived, merge)))
     warehouse.upsert(tables.FEED_HEALTH, hours.select("hour_start"), hours)
 
 
 def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Watch the feed hour by hour for its volume, its unusable messages and its late bars."""
     stream = Stream(spark, source, "quote_feed", "feed_health", settings)
-    stream.run(partial(store_health, stream.warehouse), shape=feed.ticker_health)
+    stream.run(partial(store_health, stream.warehouse))
     return stream.warehouse.read(tables.FEED_HEALTH, missing_ok=True)

@@ -1,20 +1,20 @@
 """Following an inbox of files, with progress that survives a stop.
 
 Spark repeats a batch whose end it didn't record, so every batch handler must be safe to run twice.
-No stream has a watermark: a correction counts however late it comes.
+No stream has a watermark or any state outside its tables: a correction counts however late it comes.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import Settings
-from lockstep.operators.partitioning import task_count
-from lockstep.session import setting
-from lockstep.sources.inputs import read_input, stream_input
+from lockstep.sources import files
+from lockstep.sources.inputs import input_stamp, read_input, stream_input
 from lockstep.sources.scratch import scratch_scope
 from lockstep.sources.warehouse import Warehouse
 
@@ -33,46 +33,50 @@ class Stream:
         self.settings = settings
         self.warehouse = Warehouse(spark, f"{Warehouse.open(spark, settings).root}/streams/{name}")
 
-    def run(self, handle: Callable[[DataFrame], None], shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Hand each batch of new rows, or of updates to their streaming `shape`, to `handle`.
+    def run(self, handle: Callable[[DataFrame], None]) -> None:
+        """Hand each batch of new rows to `handle`.
 
-        Without an inbox the source table is replayed as a backfill: it lands in a few deliveries, in
-        order of arrival, and for each the stream starts anew from its saved progress.
+        Without an inbox the source table is replayed as a backfill: it lands in a few deliveries, in order of
+        arrival, and for each the stream starts anew from its saved progress. A delivery is named after the source's
+        files and its period, so a second replay lands nothing twice.
         """
         if self.settings.inbox:
-            self._follow(self.settings, handle, shape)
+            self._follow(self.settings, handle)
             return
         root = self.warehouse.root
         replay = replace(self.settings, warehouse=root, inbox=f"{root}/inbox", source_format="parquet")
-        for delivery in self._deliveries():
-            delivery.write.parquet(replay.inbox, mode="append")
-            self._follow(replay, handle, shape)
+        stamp = input_stamp(self.spark, self.source, [self.table], Settings(source_format=self.settings.source_format))
+        for period, delivery in self._deliveries():
+            place = f"{replay.inbox}/{stamp[:16]}-{period}"
+            if not files.exists(self.spark, place):
+                draft = files.OwnFolder(self.spark, root, "delivery").path
+                delivery.write.parquet(draft)
+                files.move(self.spark, draft, place)
+            self._follow(replay, handle)
 
-    def _deliveries(self) -> Iterator[DataFrame]:
+    def _deliveries(self) -> Iterator[tuple[str, DataFrame]]:
         rows = read_input(self.spark, self.source, self.table, self.settings)
-        arrival = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {ARRIVAL[self.table]})")
-        n = self.settings.replay_batches
-        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", [i / n for i in range(n)], 0.01)
-        for start, end in pairwise([float("-inf"), *sorted(set(cuts))[1:], float("inf")]):
-            yield rows.where((arrival >= start) & (arrival < end))
+        hour = F.expr(f"timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', {ARRIVAL[self.table]})")
+        # The calendar bounds the hours.
+        hours = sorted(rows.where(hour.isNotNull()).groupBy(hour).count().collect())
+        so_far, n = list(accumulate(count for _, count in hours)), self.settings.replay_batches
+        cuts = {hours[bisect_left(so_far, so_far[-1] * i / n)][0] for i in range(1, n)} - {hours[-1][0]} if hours else ()
+        for start, end in pairwise([float("-inf"), *sorted(cuts), float("inf")]):
+            yield f"{start}-to-{end}", rows.where((hour > start) & (hour <= end))
 
-    def _follow(self, settings: Settings, handle: Callable, shape: Callable | None) -> None:
+    def _follow(self, settings: Settings, handle: Callable) -> None:
         def handle_batch(batch: DataFrame, _: int) -> None:
             with scratch_scope(self.spark):
                 handle(batch)
 
-        rows = stream_input(self.spark, self.table, settings)
-        writer = (
-            (shape(rows) if shape else rows)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/progress")
+        seconds = settings.poll_seconds
+        query = (
+            stream_input(self.spark, self.table, settings)
+            .writeStream.option("checkpointLocation", f"{self.warehouse.root}/progress")
             .foreachBatch(handle_batch)
+            .trigger(**{"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True})
+            .start()
         )
-        seconds = settings.poll_seconds
-        pace = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        # A stream keeps a state store for each shuffle partition it starts with, and never merges small ones.
-        with setting(self.spark, "spark.sql.shuffle.partitions", task_count(self.spark)):
-            query = writer.trigger(**pace).start()
         try:
             query.awaitTermination()
         finally:
