@@ -27,20 +27,22 @@ class SparseModel:
         return self.bias + np.bincount(rows, self.weights[numbers], len(features))
 
 
-def fit_sparse(features: pa.ListArray, labels: np.ndarray, n_features: int, penalty: float = 0.5) -> SparseModel:
-    """Fit with an L1 penalty by coordinate descent, until a sweep no longer lowers the loss.
+def fit_sparse(
+    features: pa.ListArray, labels: np.ndarray, n_features: int, lasso: float = 0.1, ridge: float = 0.3
+) -> SparseModel:
+    """Fit with an elastic net by coordinate descent, until a sweep no longer lowers the loss.
 
-    A feature gets a weight only if it explains what stronger ones do not. That matters for long texts, in which
-    many small chance weights would add up.
+    The lasso denies chance features the small weights that would add up in a long text. The ridge lets words that
+    mostly occur together each keep enough weight to count alone.
     """
     rows, numbers = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy()
     holders = np.split(rows[np.argsort(numbers, kind="stable")], np.bincount(numbers, minlength=n_features).cumsum())
     bias, weights = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)), np.zeros(n_features)
     logits, loss = np.full(len(labels), bias), np.inf
 
-    def step(weight: float, members: np.ndarray | slice, shrink: float) -> float:
+    def step(weight: float, members: np.ndarray | slice, shrink: float, pull: float) -> float:
         chances = sigmoid(logits[members])
-        slope, curvature = (chances - labels[members]).sum(), chances @ (1 - chances) + 0.1
+        slope, curvature = (chances - labels[members]).sum() + pull * weight, chances @ (1 - chances) + pull + 0.1
         target = weight - slope / curvature
         target -= max(-shrink / curvature, min(shrink / curvature, target))
         change = max(-1.0, min(1.0, target - weight))
@@ -50,10 +52,11 @@ def fit_sparse(features: pa.ListArray, labels: np.ndarray, n_features: int, pena
     while True:
         slopes = np.abs(np.bincount(numbers, (sigmoid(logits) - labels)[rows], n_features))
         strongest = np.argsort(-slopes, kind="stable")
-        for feature in strongest[((slopes > penalty) | (weights != 0))[strongest]].tolist():
-            weights[feature] = step(weights[feature], holders[feature], penalty)
-        bias = step(bias, slice(None), 0.0)
-        before, loss = loss, (np.logaddexp(0, logits) - labels * logits).sum() + penalty * np.abs(weights).sum()
+        for feature in strongest[((slopes > lasso) | (weights != 0))[strongest]].tolist():
+            weights[feature] = step(weights[feature], holders[feature], lasso, ridge)
+        bias = step(bias, slice(None), 0.0, 0.0)
+        penalty = lasso * np.abs(weights).sum() + ridge * (weights @ weights) / 2
+        before, loss = loss, (np.logaddexp(0, logits) - labels * logits).sum() + penalty
         if before - loss <= _TOLERANCE * (loss + 1):
             return SparseModel(bias, weights)
 

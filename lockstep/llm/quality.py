@@ -12,19 +12,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm import quality_features
 from lockstep.llm.corpus import one_per_id
 from lockstep.llm.logistic import Calibration, SparseModel, calibrate, fit_sparse, sigmoid
-from lockstep.llm.tasks import Rows, map_rows
+from lockstep.llm.tasks import PerWorker, Rows, map_rows
 from lockstep.sources.scratch import materialize
 
 FAULTS = ("junk", "toxic")
 VIEWS = ("content", "metadata")
-# The value of chi-squared that chance exceeds once in a thousand times.
-_TELLING = 10.83
+# The value of twice the log-likelihood ratio that chance exceeds once in ten thousand times.
+_TELLING = 15.1
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,12 @@ def _term_lists(rows: Rows) -> Rows:
         yield b" ".join(quality_features.terms(set(quality_features.plain_words(text)))), *faults
 
 
-def _vocabulary(taught: DataFrame, max_terms: int) -> dict[bytes, int]:
-    """For each fault, the terms that go with it most clearly, by chi-squared."""
+def _surprise(seen: Column, expected: Column) -> Column:
+    return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, expected))).otherwise(0)
+
+
+def _vocabulary(taught: DataFrame, max_terms: int) -> list[bytes]:
+    """For each fault, the terms that go with it most clearly, by the likelihood ratio (Dunning, 1993)."""
     lists = map_rows(taught.select("text", *FAULTS), _term_lists, "terms binary, junk int, toxic int")
     # Every document has the empty term once, which so counts them all.
     terms = lists.selectExpr("explode(array_union(split(CAST(terms AS string), ' '), array(''))) AS term", *FAULTS)
@@ -83,18 +87,17 @@ def _vocabulary(taught: DataFrame, max_terms: int) -> dict[bytes, int]:
     for fault in FAULTS if totals else ():
         n_faulty, n_all = totals[f"sum_{fault}"], totals[f"count_{fault}"]
         if n_faulty and n_faulty < n_all:
-            holders, rate = F.col(f"count_{fault}"), n_faulty / n_all
-            excess = F.col(f"sum_{fault}") - holders * rate
-            strength = F.try_divide(excess * excess, holders * (1 - holders / n_all) * rate * (1 - rate))
-            best = counts.where((excess > 0) & (strength > _TELLING)).orderBy(strength.desc(), "term").limit(max_terms)
+            holders, faulty, rate = F.col(f"count_{fault}"), F.col(f"sum_{fault}"), n_faulty / n_all
+            strength = _surprise(faulty, holders * rate) + _surprise(holders - faulty, holders * (1 - rate))
+            telling = counts.where((faulty > holders * rate) & (strength > _TELLING))
+            best = telling.orderBy(strength.desc(), "term").limit(max_terms)
             chosen.update(bytes(row.term) for row in best.select(F.col("term").cast("binary")).collect())
-    return {term: number for number, term in enumerate(sorted(chosen))}
+    return sorted(chosen)
 
 
-def _views(rows: Rows, vocabulary: dict[bytes, int]) -> Rows:
+def _views(rows: Rows, content: PerWorker) -> Rows:
     for text, source, lang, *others in rows:
-        content = quality_features.content_features(text, vocabulary)
-        yield content, quality_features.metadata_features(text, source, lang), *others
+        yield content.get().features(text), quality_features.metadata_features(text, source, lang), *others
 
 
 def _fit(sample: pa.Table, pseudo: pa.Table | None, fault: str, sizes: dict[str, int]) -> FaultModel:
@@ -172,16 +175,16 @@ def score_quality(
     # Copies of a text are held out together.
     held_out = F.expr(f"IF(coalesce(junk, toxic) IS NULL, NULL, pmod(xxhash64(text), 1000) / 1000 < {training.held_out})")
     labelled = documents.join(sample, "doc_id", "left").withColumn("held_out", held_out)
-    vocabulary = _vocabulary(labelled.where("NOT held_out"), training.max_terms)
+    content = partial(quality_features.ContentView, _vocabulary(labelled.where("NOT held_out"), training.max_terms))
     views = materialize(
         map_rows(
             labelled.select("text", "source", "lang", "doc_id", "held_out", *FAULTS),
-            partial(_views, vocabulary=vocabulary),
+            partial(_views, content=PerWorker(documents.sparkSession, content)),
             "content array<int>, metadata array<int>, doc_id long, held_out boolean, junk int, toxic int",
         )
     )
-    n_content = quality_features.N_CONTENT_MEASURES * quality_features.N_BINS + len(vocabulary)
-    models = co_train(views, {"content": n_content, "metadata": quality_features.N_METADATA_FEATURES}, training)
+    sizes = {"content": content().n_features, "metadata": quality_features.N_METADATA_FEATURES}
+    models = co_train(views, sizes, training)
     unlearned = {f"{fault}_{view}": F.lit(0.0) for fault in FAULTS if fault not in models for view in (*VIEWS, "both")}
     return (
         _with_chances(views, models)

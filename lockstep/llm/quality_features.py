@@ -6,17 +6,25 @@ view sees what a crawler notes about the page: its source, language, size, layou
 
 import string
 import zlib
+from collections import Counter
+from itertools import chain
 from math import log2, sqrt
 
 from xxhash import xxh3_64_intdigest
 
+from lockstep.llm.tasks import Memo
+
 N_BINS = 32
-N_CONTENT_MEASURES = 6
+_N_CONTENT_MEASURES = 6
 _N_PAGE_MEASURES = 5
 _N_TAGS = 1 << 14
 N_METADATA_FEATURES = _N_PAGE_MEASURES * N_BINS + _N_TAGS
 
-_STEM_BYTES = 4
+_STEM_BYTES = 4, 5, 6, 7
+# A term has one feature for each of these that it occurs once in as many words, or more often. So a stray word
+# counts for less in a long text.
+_RARITIES = 4000, 1000, 250
+_MEMO_BYTES = 5_000_000
 _PUNCTUATION = string.punctuation.encode()
 _SYMBOLS = _PUNCTUATION.translate(None, b".,'-")
 _UPPER, _DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
@@ -30,31 +38,46 @@ def plain_words(text: bytes) -> list[bytes]:
 
 def terms(distinct_words: set[bytes]) -> set[bytes]:
     """The words and their first letters, through which one form of a word speaks for the others."""
-    return distinct_words | {word[:_STEM_BYTES] + b"*" for word in distinct_words}
+    return distinct_words | {word[:n] + b"*" for word in distinct_words for n in _STEM_BYTES if n < len(word)}
 
 
 def _binned(measures: list[float]) -> list[int]:
     return [place * N_BINS + min(max(int(value), 0), N_BINS - 1) for place, value in enumerate(measures)]
 
 
-def content_features(text: bytes, vocabulary: dict[bytes, int]) -> list[int]:
-    """The content view. `vocabulary` numbers the telling terms from 0."""
-    words = plain_words(text)
-    distinct = set(words)
-
-    def share(characters: bytes) -> float:
-        return 8 * sqrt(1 - len(text.translate(None, characters)) / len(text)) if text else 0
-
-    measures = [
-        share(_SYMBOLS),
-        share(_UPPER),
-        share(_DIGITS),
-        share(b".,"),
-        8 * len(distinct) / max(len(words), 1),
-        8 * sqrt(sum(map(bytes.__eq__, words, words[1:])) / max(len(words), 1)),
-    ]
-    known = terms(distinct) & vocabulary.keys()
-    return _binned(measures) + sorted(N_CONTENT_MEASURES * N_BINS + vocabulary[term] for term in known)
+class ContentView:
+    """The content view, for some telling terms."""
+
+    def __init__(self, vocabulary: list[bytes]):
+        self._numbers = {term: number for number, term in enumerate(vocabulary)}
+        self._telling = Memo(self._numbers_of, _MEMO_BYTES)
+        self.n_features = _N_CONTENT_MEASURES * N_BINS + len(vocabulary) * len(_RARITIES)
+
+    def _numbers_of(self, word: bytes) -> tuple[int, ...]:
+        return tuple(self._numbers[term] for term in terms({word}) if term in self._numbers)
+
+    def features(self, text: bytes) -> list[int]:
+        """The numbers of a text's features."""
+        words = plain_words(text)
+
+        def share(characters: bytes) -> float:
+            return 8 * sqrt(1 - len(text.translate(None, characters)) / len(text)) if text else 0
+
+        measures = [
+            share(_SYMBOLS),
+            share(_UPPER),
+            share(_DIGITS),
+            share(b".,"),
+            8 * len(set(words)) / max(len(words), 1),
+            8 * sqrt(sum(map(bytes.__eq__, words, words[1:])) / max(len(words), 1)),
+        ]
+        counts = Counter(chain.from_iterable(filter(None, map(self._telling.__getitem__, words))))
+        return _binned(measures) + [
+            _N_CONTENT_MEASURES * N_BINS + term * len(_RARITIES) + level
+            for term, count in sorted(counts.items())
+            for level, rarity in enumerate(_RARITIES)
+            if count * rarity >= len(words)
+        ]
 
 
 def metadata_features(text: bytes, source: str | None, lang: str | None) -> list[int]:
