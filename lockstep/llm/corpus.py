@@ -41,7 +41,8 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 def document_texts(documents: DataFrame) -> DataFrame:
     """`doc_id` and `text` of each document, by the rule of `one_per_id`. A null text is empty."""
-    return one_per_id(documents.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(text, '') AS text"))
+    texts = one_per_id(documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text"))
+    return texts.selectExpr("doc_id", "coalesce(text, '') AS text")
 
 
 def settle(rows: DataFrame) -> DataFrame:

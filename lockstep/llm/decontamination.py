@@ -22,7 +22,11 @@ from lockstep.sources.scratch import materialize
 WINDOW_SIZES = (1, 3, 7, 15, 23, 31, 39, 47, 55, 63)
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
-_FEATURES = "transform(slice(words, 2, size(words)), (word, place) -> xxhash64(words[place], word)) AS features"
+# The lambda must not name `words`: wherever Spark inlines that column, it would split the text again for every word.
+_FEATURES = (
+    "zip_with(slice(words, 1, greatest(size(words) - 1, 0)), slice(words, 2, size(words)), "
+    "(word, next) -> xxhash64(word, next)) AS features"
+)
 
 
 def _shingles(words: str, width: int) -> str:
