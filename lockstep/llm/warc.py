@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lockstep.llm.corpus import one_per_id, settle
@@ -93,9 +93,12 @@ def write_warc(
     )
     responses = join_summary(payloads, repeated, ["sha256"]).select("page_id", "response_id")
     n_archives = max(task_count(spark), (payloads.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1)
+    # Pages meet their responses in the shuffle that deals them into archives, so a payload travels once.
     dealt = (
-        pages.repartition(n_archives, "page_id")
-        .join(responses.repartition(n_archives, "page_id"), "page_id", "left")
+        pages.unionByName(responses, allowMissingColumns=True)
+        .repartition(n_archives, "page_id")
+        .withColumn("response_id", F.max("response_id").over(Window.partitionBy("page_id")))
+        .where("payload IS NOT NULL")
         .sortWithinPartitions("page_id")
         .selectExpr("page_id", "url", "payload", "coalesce(response_id, page_id)")
     )
