@@ -37,8 +37,9 @@ def _fine_sums(paired: DataFrame, windows: Sequence[int]) -> DataFrame:
     keys = series_keys(paired)
     series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY price_date)"
     sides = {"x": "return_a", "y": "return_b"}
+    previous = [f"lag({column}) {series} AS {side}_before" for side, column in sides.items()]
     rows = (
-        paired.selectExpr("*", f"row_number() {series} AS row", *(f"lag({r}) {series} AS {s}_before" for s, r in sides.items()))
+        paired.selectExpr("*", f"row_number() {series} AS row", *previous)
         .selectExpr("*", *(f"coalesce({column}, 0D) AS {side}" for side, column in sides.items()))
         .selectExpr("*", *map(upper_half, sides))
     )
@@ -48,7 +49,8 @@ def _fine_sums(paired: DataFrame, windows: Sequence[int]) -> DataFrame:
     for u, v in "xx", "yy", "xy":
         coarse, error = rounded(f"{u} * {v}", 30), product_error(u, v)
         middle = rounded(f"{u} * {v} - {coarse} + {error}", 68)
-        terms |= {f"{u}{v}0": [coarse], f"{u}{v}1": [middle], f"{u}{v}2": [f"{u} * {v} - {coarse} - {middle} + {error}"]}
+        fine = f"{u} * {v} - {coarse} - {middle} + {error}"
+        terms |= {f"{u}{v}0": [coarse], f"{u}{v}1": [middle], f"{u}{v}2": [fine]}
     changes = {f"{side}_since": f"max(IF({side} = {side}_before, 0, row))" for side in sides}
     return trailing_sums(rows, keys, terms, windows, so_far=changes)
 

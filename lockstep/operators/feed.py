@@ -102,7 +102,9 @@ def close_versions(prices: DataFrame, feed: DataFrame) -> DataFrame:
     are first reduced to one per close and sending time, so a close that is sent over and over is no hot key.
     """
     sent = _usable_messages(feed).groupBy(*_CLOSE_KEY, F.col("version.sent_at").alias("valid_from"))
-    messages = sent.agg(F.max("version").alias("last")).select(*_CLOSE_KEY, "last.adj_close", "last.message_id", "valid_from")
+    messages = sent.agg(F.max("version").alias("last")).select(
+        *_CLOSE_KEY, "last.adj_close", "last.message_id", "valid_from"
+    )
     claims = starting_closes(prices).select(*_CLOSE_KEY, "adj_close", "message_id", "sent_at").toDF(*messages.columns)
     in_order = Window.partitionBy(*_CLOSE_KEY).orderBy(F.asc_nulls_first("valid_from"))
     return (

@@ -121,7 +121,12 @@ def _portfolio_days(returns: DataFrame, members: DataFrame) -> GroupedData:
 
 
 def stress_loss_backtest(
-    returns: DataFrame, members: DataFrame, regimes: DataFrame, lookback: int = 252, min_rows: int = 60, one_in: int = 20
+    returns: DataFrame,
+    members: DataFrame,
+    regimes: DataFrame,
+    lookback: int = 252,
+    min_rows: int = 60,
+    one_in: int = 20,
 ) -> DataFrame:
     """How often each universe's equally weighted portfolio broke its value at risk, by the regime of the day before.
 

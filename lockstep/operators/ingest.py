@@ -53,7 +53,7 @@ def scan_quotes(
     years: int = DEFAULTS.years,
     tickers: DataFrame | Collection[str] | None = None,
 ) -> DataFrame:
-    """The bars that have a close and lie in the `years` up to `as_of`, of the `tickers` in a list or table, or of all."""
+    """The bars with a close in the `years` up to `as_of`: of the `tickers` in a list or a table, or of all."""
     if isinstance(tickers, DataFrame):
         quotes = quotes.join(tickers, "ticker", "left_semi")
     elif tickers is not None:

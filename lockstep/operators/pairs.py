@@ -125,22 +125,24 @@ def years_in_reach(by_year: DataFrame, pairs: DataFrame, reach: Reach) -> DataFr
     A mask has a number for every 32 days: a low bit for each day with a return, and a high one if that is a rise.
     """
     day = "datediff(price_date, new_year)"
-    bits = f"shiftleft(IF(log_return > 0, {2**32 + 1}L, 1L), {day} % 32)"
-    stretches = by_year.groupBy("ticker", "new_year", F.expr(f"{day} DIV 32 AS stretch")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    mask = ", ".join(f"max(IF(stretch = {stretch}, bits, NULL))" for stretch in range(12))
+    bits = f"shiftleft(IF(log_return > 0, {2**STRETCH_DAYS + 1}L, 1L), {day} % {STRETCH_DAYS})"
+    by_stretch = by_year.groupBy("ticker", "new_year", F.expr(f"{day} DIV {STRETCH_DAYS} AS stretch"))
+    stretches = by_stretch.agg(F.expr(f"bit_or({bits}) AS bits"))
+    mask = ", ".join(f"max(IF(stretch = {stretch}, bits, NULL))" for stretch in range(366 // STRETCH_DAYS + 1))
     masks = stretches.groupBy("ticker", "new_year").agg(F.expr(f"array({mask}) AS returns"))
 
-    common = f"(a & returns_b[i] & {2**32 - 1}L)"
+    common = f"(a & returns_b[i] & {2**STRETCH_DAYS - 1}L)"
     counts = ["true"]
     if "since" in pairs.columns:
-        counts.append("new_year + 32 * (i + 1) <= since")
+        counts.append(f"new_year + {STRETCH_DAYS} * (i + 1) <= since")
     if reach.varied_within:
-        counts += [f"(shiftright({side}, 32) & {common}) NOT IN (0, {common})" for side in ("a", "returns_b[i]")]
+        for side in "a", "returns_b[i]":
+            counts.append(f"(shiftright({side}, {STRETCH_DAYS}) & {common}) NOT IN (0, {common})")
         counts.append(f"bit_count({common}) <= {reach.varied_within}")
-    by_stretch = f"transform(returns_a, (a, i) -> IF({' AND '.join(counts)}, bit_count({common}), 0))"
+    n_counted = f"transform(returns_a, (a, i) -> IF({' AND '.join(counts)}, bit_count({common}), 0))"
     years = pair_histories(masks, pairs, "new_year")
     newest_first = Window.partitionBy(*series_keys(years)).orderBy(F.desc("new_year"))
-    n_later = F.sum(F.expr(f"aggregate({by_stretch}, 0, (total, n) -> total + coalesce(n, 0))")).over(
+    n_later = F.sum(F.expr(f"aggregate({n_counted}, 0, (total, n) -> total + coalesce(n, 0))")).over(
         newest_first.rowsBetween(Window.unboundedPreceding, -1)
     )
     return years.withColumn("n_later", n_later).where(f"coalesce(n_later, 0) < {reach.n_rows}")

@@ -25,7 +25,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: list[str], salt_by: str, rows_per_salt: int = ROWS_PER_SALT, how: str = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    keys: list[str],
+    salt_by: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    how: str = "inner",
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of `many`, such as the anchor.
 

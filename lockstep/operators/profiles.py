@@ -45,7 +45,8 @@ def latest_profiles(clean: DataFrame, sessions: DataFrame, length: int = DEFAULT
         .withColumn("mean", F.expr(f"aggregate(profile, 0D, (total, value) -> total + value) / {length}"))
         .withColumn("profile", F.expr(f"zip_with(profile, array_repeat(mean, {length}), (value, by) -> value - by)"))
         .withColumn("norm", F.sqrt(squared_length(F.col("profile"))))
-        .selectExpr("ticker", "returns", f"zip_with(profile, array_repeat(norm, {length}), (value, by) -> value / by) AS profile")
+        .withColumn("profile", F.expr(f"zip_with(profile, array_repeat(norm, {length}), (value, by) -> value / by)"))
+        .select("ticker", "returns", "profile")
     )
 
 

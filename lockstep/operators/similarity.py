@@ -6,8 +6,7 @@ approximate, but every reported correlation is the true one. `profiles` are read
 """
 
 import math
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,8 @@ _PATTERN_ROWS = 16
 _SIGNATURE_BITS = 512
 
 # The size that the cells of a tree aim at, the most branches of a node, and the trees of the first pass.
-CELL_ROWS = 256
-_FAN_OUT = 64
+CELL_ROWS = 512
+_FAN_OUT = 32
 _FIRST_TREES = 4
 
 # Given a block's correlations, the row and column indexes of those to keep.
@@ -44,7 +43,9 @@ def _in_blocks(seekers: DataFrame, offers: DataFrame, block_rows: int):
 
     def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.join(grids, "bucket").selectExpr(
-            *rows.columns, f"pmod(xxhash64(ticker), n_{own}) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}"
+            *rows.columns,
+            f"pmod(xxhash64(ticker), n_{own}) AS {own}",
+            f"explode(sequence(0, n_{other} - 1)) AS {other}",
         )
         # Naming the columns anew lets Spark tell the two sides apart when they come from one table.
         return spread(placed.toDF(*placed.columns), *_BLOCK).groupBy(*_BLOCK)
@@ -129,31 +130,35 @@ def market_peers(profiles: DataFrame, k: int = 5, slack: float = 0.02, cell_rows
     """Each ticker's `k` most correlated peers, by `peer_rank`.
 
     Random trees divide the market into cells of about `cell_rows`, and a ticker is compared with its own cell in each.
-    It stops searching once the trees keep turning up the same peers within `slack` of its k-th best, since it is
-    then unlikely to have missed a better one. For the tickers that go on, the trees double with each pass.
+    From the second pass on, the peers of a ticker are also introduced to each other (Dong et al., 2011), and the trees
+    double. A ticker stops searching once the trees keep turning up the same peers within `slack` of its k-th best, or
+    once a whole pass has left its best 2k peers as they were. It is then unlikely to have missed a better one.
     """
     copies, distinct = _distinct_profiles(profiles)
     n_distinct = distinct.count()
     n_wanted = min(k, n_distinct - 1)
-    seekers, passes, settled, trees = distinct, Passes(), [], range(_FIRST_TREES)
+    seekers, passes, trees = distinct.selectExpr("ticker", "NULL::double AS standing"), Passes(), range(_FIRST_TREES)
     met = distinct.selectExpr("ticker", "ticker AS peer", "1D AS correlation", "0L AS n_meetings").limit(0)
-    while n_wanted > 0 and not seekers.isEmpty():
-        cells = _tree_cells(distinct, trees, n_distinct, cell_rows)
-        found = compare_in_buckets(cells.join(seekers, "ticker", "left_semi"), cells, _highest(2 * k + 1))
+
+    def with_found(found: DataFrame, n_meetings: int) -> DataFrame:
         tallies = (
-            found.selectExpr("ticker", "peer", "correlation", "1L AS n_meetings")
-            .union(met.join(seekers, "ticker", "left_semi"))
+            met.union(found.select("ticker", "peer", "correlation", F.lit(n_meetings)))
             .groupBy("ticker", "peer")
             .agg(F.max("correlation").alias("correlation"), F.sum("n_meetings").alias("n_meetings"))
         )
-        met = passes.store(_best_peers(tallies, 4 * k).drop("peer_rank"))
-        settled.append(materialize(_well_searched(met, n_wanted, slack)))
-        seekers = materialize(seekers.select("ticker").join(settled[-1], "ticker", "left_anti"))
+        return passes.store(_best_peers(tallies, 4 * k).drop("peer_rank"))
+
+    while n_wanted > 0 and not seekers.isEmpty():
+        cells = _tree_cells(distinct, trees, n_distinct, cell_rows)
+        met = with_found(compare_in_buckets(cells.join(seekers, "ticker", "left_semi"), cells, _highest(2 * k + 1)), 1)
+        for _ in range(2 if trees.start else 0):
+            met = with_found(_introductions(met, seekers, distinct, 2 * k), 0)
+        seekers = materialize(_still_seeking(met.join(seekers, "ticker"), seekers, n_wanted, slack))
         trees = range(trees.stop, 2 * trees.stop)
 
     # Of a group of copies, however large, only the first k + 1 can be anybody's peers.
     first_copies = copies.withColumn("copy", F.row_number().over(Window.partitionBy("original").orderBy("ticker")))
-    among_originals = reduce(DataFrame.union, settled, distinct.selectExpr("ticker", "ticker", "1D"))
+    among_originals = distinct.selectExpr("ticker", "ticker", "1D").union(_best_peers(met, k).select(met.columns[:3]))
     found = (
         among_originals.toDF("original", "peer_original", "correlation")
         .join(first_copies.where(f"copy <= {k + 1}").toDF("peer", "peer_original", "copy"), "peer_original")
@@ -204,14 +209,43 @@ def _best_peers(found: DataFrame, k: int) -> DataFrame:
     return ranked.where(f"peer_rank <= {k}")
 
 
-def _well_searched(met: DataFrame, k: int, slack: float) -> DataFrame:
-    """The `k` best peers of the tickers that have met their good peers often enough, or can find no better ones."""
-    own = Window.partitionBy("ticker")
-    best_first = own.orderBy(F.desc("correlation")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    evidence = F.sum(F.expr(f"IF(correlation >= bar - {slack}, least(n_meetings, {_FIRST_TREES}), 0)")).over(own)
-    return (
-        met.withColumn("bar", F.nth_value("correlation", k).over(best_first))
-        .withColumn("evidence", evidence)
-        .where(f"(evidence >= {0.9 * _FIRST_TREES * k} OR bar >= {1 - slack}) AND correlation >= bar")
-        .select("ticker", "peer", "correlation")
+def _introductions(met: DataFrame, seekers: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
+    """The best correlations within each circle that has a seeker: a ticker's `n` best peers and `n` best admirers."""
+    best = _best_peers(met, n).select("ticker", "peer", "correlation")
+    admirers = _best_peers(best.selectExpr("peer AS ticker", "ticker AS peer", "correlation"), n)
+    invited = best.select("ticker", "peer").union(admirers.select("ticker", "peer"))
+    seats = materialize(invited.distinct().toDF("host", "ticker"))
+    circles = (
+        seats.join(seats.join(seekers, "ticker").select("host").distinct(), "host")
+        .join(profiles, "ticker")
+        .groupBy("host")
+        .agg(F.expr("sort_array(collect_list(struct(ticker, profile))) AS guests"))
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for guests in (batch["guests"] for batch in batches):
+            sizes = guests.value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                tickers, profile = guests.filter(sizes == size).flatten().flatten()
+                vectors = to_matrix(profile).reshape(len(tickers) // size, size, -1)
+                scores = (vectors @ vectors.transpose(0, 2, 1)).reshape(-1, size)
+                rows, columns = _highest(n + 1)(scores)
+                found = tickers.take(rows), tickers.take(rows - rows % size + columns), scores[rows, columns].round(12)
+                yield pa.record_batch(list(found), ["ticker", "peer", "correlation"])
+
+    return circles.mapInArrow(compare, "ticker string, peer string, correlation double")
+
+
+def _still_seeking(met: DataFrame, seekers: DataFrame, k: int, slack: float) -> DataFrame:
+    """The seekers that may yet find better peers, with the `standing` sum of their best 2k correlations."""
+    bar = F.max(F.expr(f"IF(peer_rank = {k}, correlation, NULL)")).over(Window.partitionBy("ticker"))
+    evidence = f"sum(IF(correlation >= bar - {slack}, least(n_meetings, {_FIRST_TREES}), 0))"
+    standing = f"sum(correlation) FILTER (WHERE peer_rank <= {2 * k})"
+    reasons = f"{evidence} >= {0.9 * _FIRST_TREES * k} OR bar >= {1 - slack} OR abs({standing} - max(standing)) < 1e-9"
+    judged = (
+        _best_peers(met, 4 * k)
+        .withColumn("bar", bar)
+        .groupBy("ticker", "bar")
+        .agg(F.expr(f"{standing} AS standing"), F.expr(f"bar IS NOT NULL AND ({reasons}) AS is_done"))
     )
+    return seekers.select("ticker").join(judged, "ticker", "left").where("is_done IS NOT TRUE").select(seekers.columns)

@@ -113,9 +113,11 @@ def universe_dashboard(spark: SparkSession, source: str, settings: Settings = DE
     places = market.members.groupBy("universe_id", "ticker").agg(F.min("display_order"))
     cells = market.latest_matrix
     for side in "ab":
-        cells = cells.join(places.toDF("universe_id", f"ticker_{side}", f"place_{side}"), ["universe_id", f"ticker_{side}"])
+        member = ["universe_id", f"ticker_{side}"]
+        cells = cells.join(places.toDF(*member, f"place_{side}"), member)
     ticker_a, ticker_b = sorted(settings.pair)
-    history = reports.pair_history(open_market(spark, source, replace(stored, universe=None)).correlations, *settings.pair)
+    all_pairs = open_market(spark, source, replace(stored, universe=None)).correlations
+    history = reports.pair_history(all_pairs, *settings.pair)
     named = {"universe_id": F.lit(universe).cast("long"), "ticker_a": F.lit(ticker_a), "ticker_b": F.lit(ticker_b)}
     bars = catalogue.label_assets(
         decoupling.rank_decouplers(market.latest_scores), read_input(spark, source, "assets", settings)

@@ -104,7 +104,8 @@ def pearson_from_moments(spark: SparkSession, source: str, settings: Settings =
     """Show each correlation beside the sums that it comes from."""
     moments = correlation.rolling_moments(derived_market(spark, source, settings).paired(), settings.windows)
     pearson = correlation.centred_pearson().alias("correlation")
-    return correlation.full_windows_only(moments).select("price_date", *PAIR, "window_days", *correlation.MOMENTS, pearson)
+    full = correlation.full_windows_only(moments)
+    return full.select("price_date", *PAIR, "window_days", *correlation.MOMENTS, pearson)
 
 
 def corr_key(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

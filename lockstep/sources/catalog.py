@@ -57,4 +57,5 @@ def define(spark: SparkSession, root: str, layer: str, name: str, query: str) ->
 
 def is_defined(spark: SparkSession, root: str, layer: str, name: str) -> bool:
     """Whether the warehouse at `root` has defined `layer.name`."""
-    return spark.catalog.tableExists(f"{layer}.{name}") and spark.catalog.getTable(f"{layer}.{name}").description == root
+    view = f"{layer}.{name}"
+    return spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == root

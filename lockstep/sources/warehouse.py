@@ -120,7 +120,8 @@ class Warehouse:
         layer, name = layer.lower(), name.lower()
         if layer == "staging" and name in catalog.STAGING:
             self.read(PRICES)
-            return self.spark.sql(catalog.staging_queries(*(f"({self._query(t)})" for t in (PRICES, MEMBERS)), anchor)[name])
+            raw = (f"({self._query(table)})" for table in (PRICES, MEMBERS))
+            return self.spark.sql(catalog.staging_queries(*raw, anchor)[name])
         for table in PUBLISHED:
             if (table.layer, table.name) == (layer, name):
                 self.require_fresh(table)
@@ -128,7 +129,7 @@ class Warehouse:
         raise KeyError(f"there is no table {layer}.{name}")
 
     def enter_in_catalog(self, anchor: str = DEFAULTS.anchor) -> None:
-        """Give the published tables and the staging models their `layer.name` in SQL. Later writes keep those current."""
+        """Give the published tables and the staging models their `layer.name` in SQL. Writes keep those current."""
         for table in filter(self.exists, PUBLISHED):
             catalog.define(self.spark, self.root, table.layer, table.name, self._query(table))
         for name, query in catalog.staging_queries("raw.prices", "raw.universe_members", anchor).items():
@@ -261,8 +262,9 @@ class Warehouse:
         files.publish_text(self.spark, self._version_file(table, new.number), json.dumps(asdict(new)))
         self._seen[self._home(table)] = new
         for listed in PUBLISHED:
-            if self._home(listed) == self._home(table) and catalog.is_defined(self.spark, self.root, table.layer, table.name):
-                catalog.define(self.spark, self.root, table.layer, table.name, self._query(listed))
+            name = listed.layer, listed.name
+            if name == (table.layer, table.name) and catalog.is_defined(self.spark, self.root, *name):
+                catalog.define(self.spark, self.root, *name, self._query(listed))
         # This run's own folders go once they are two versions old. Readers may still be on the last.
         self._free(self._home(table), {*last.folders.values(), *new.folders.values()})
 

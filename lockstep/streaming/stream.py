@@ -60,7 +60,8 @@ class Stream:
         # The calendar bounds the hours.
         hours = sorted(rows.where(hour.isNotNull()).groupBy(hour).count().collect())
         so_far, n = list(accumulate(count for _, count in hours)), self.settings.replay_batches
-        cuts = {hours[bisect_left(so_far, so_far[-1] * i / n)][0] for i in range(1, n)} - {hours[-1][0]} if hours else ()
+        places = (bisect_left(so_far, max(so_far, default=0) * i / n) for i in range(1, n))
+        cuts = {hours[place][0] for place in places if place < len(hours) - 1}
         for start, end in pairwise([float("-inf"), *sorted(cuts), float("inf")]):
             yield f"{start}-to-{end}", rows.where((hour > start) & (hour <= end))
 
