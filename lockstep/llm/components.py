@@ -52,7 +52,8 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         if _is_settled(edges):
             return edges.withColumnRenamed("parent", "component")
         above = lowest(edges).withColumnRenamed("node", "parent")
-        edges = passes.store(edges.join(above, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent"))
+        raised = edges.join(above, "parent", "left")
+        edges = passes.store(raised.selectExpr("node", "coalesce(lowest, parent) AS parent"))
         gathered = edges.join(lowest(edges), "node")
         edges = passes.store(
             gathered.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()

@@ -101,7 +101,8 @@ def _matching_blocks(marks: DataFrame, notice_tokens: DataFrame, stride: int) ->
         .join(F.broadcast(notices.drop("needs")), "notice")
         .withColumn("common", F.array_intersect("wanted", "tokens"))
         .where("size(common) >= needs AND token = get(common, 0)")
-        .selectExpr("doc_id", f"block * {stride} AS block_start", "notice", "label", "size(common) / size(wanted) AS score")
+        .withColumn("score", F.size("common") / F.size("wanted"))
+        .selectExpr("doc_id", f"block * {stride} AS block_start", "notice", "label", "score")
     )
 
 

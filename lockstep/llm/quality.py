@@ -60,10 +60,10 @@ class FaultModel:
 
 def _labelled_sample(labels: DataFrame, documents: DataFrame, limit: int) -> DataFrame:
     """`doc_id`, `junk` and `toxic` of at most `limit` documents. If a document's labels disagree, it has the fault."""
-    verdicts = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+    faults = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.expr("max(CAST(quality = 0 AS int)) AS junk"), F.expr("max(CAST(toxic != 0 AS int)) AS toxic")
     )
-    usable = verdicts.where("coalesce(junk, toxic) IS NOT NULL").join(documents, "doc_id", "left_semi")
+    usable = faults.where("coalesce(junk, toxic) IS NOT NULL").join(documents, "doc_id", "left_semi")
     return materialize(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
 
 
@@ -173,7 +173,8 @@ def score_quality(
     documents = one_per_id(documents.selectExpr(*columns))
     sample = F.broadcast(_labelled_sample(labels, documents.select("doc_id"), training.max_labelled))
     # Copies of a text are held out together.
-    held_out = F.expr(f"IF(coalesce(junk, toxic) IS NULL, NULL, pmod(xxhash64(text), 1000) / 1000 < {training.held_out})")
+    draw = F.expr("pmod(xxhash64(text), 1000) / 1000")
+    held_out = F.when(F.coalesce(*FAULTS).isNotNull(), draw < training.held_out)
     labelled = documents.join(sample, "doc_id", "left").withColumn("held_out", held_out)
     content = partial(quality_features.ContentView, _vocabulary(labelled.where("NOT held_out"), training.max_terms))
     views = materialize(

@@ -5,7 +5,8 @@ WITH RECURSIVE texts AS (
     FROM documents),
 sets AS (
     SELECT doc_id, list_distinct([array_to_string(words[place : place + 2], ' ')
-                                  FOR place IN range(1, greatest(len(words) - 1, least(len(words) + 1, 2)))]) AS shingles
+                                  FOR place IN range(1, greatest(len(words) - 1, least(len(words) + 1, 2)))])
+                   AS shingles
     FROM texts),
 members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (

@@ -10,6 +10,7 @@ the corpus needs, so the sketch neither fills up nor has to fit on one machine.
 that are estimated to repeat, by a 128-bit fingerprint of all their words.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, compress, groupby
 from operator import itemgetter
@@ -48,7 +49,7 @@ def sliding_argmin(values: np.ndarray, reach: int) -> np.ndarray:
     return places
 
 
-def _entries(rows: Rows, window: int):
+def _entries(rows: Rows, window: int) -> Iterator[bytes]:
     """For each document, an entry for every run of windows that share their minimizer."""
     width = _minimizer_width(window)
     hash_grams = GramHasher(width)
@@ -96,9 +97,9 @@ def _merge_sketches(rows: Rows, width: int) -> Rows:
         yield single["doc_id"].copy(), single["span"].copy()
 
 
-def _doubtful_windows(n_windows: int, cleared: list[int] | None) -> np.ndarray:
+def _doubtful_windows(n_windows: int, cleared: np.ndarray | None) -> np.ndarray:
     """Whether each window lies outside the spans that are known to occur once."""
-    spans = np.array(cleared or [], np.int64)
+    spans = np.empty(0, np.int64) if cleared is None else cleared
     change = np.zeros(max(n_windows, 0) + 1, np.int32)
     change[spans >> 32] = 1
     change[(spans >> 32) + (spans & 0xFFFFFFFF)] -= 1
@@ -120,7 +121,8 @@ def _remove_repeats(rows: Rows, window: int) -> Rows:
     for doc_id, text, cleared, unique in rows:
         words = text.split()
         repeated = _doubtful_windows(len(words) - window + 1, cleared)
-        repeated[unique or []] = False
+        if unique is not None:
+            repeated[unique] = False
         starts, spans = np.flatnonzero(repeated), []
         kept = np.ones(len(words), bool)
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > window) + 1) if len(starts) else ():
@@ -137,7 +139,8 @@ def unique_by_sketch(texts: DataFrame, window: int, sketch_width: int) -> DataFr
     n_tasks = max(task_count(texts.sparkSession), n_entries // _ENTRIES_PER_SKETCH)
     n_shards = max(8 * n_tasks, _CELLS_PER_ENTRY * n_entries // sketch_width)
     width = min(sketch_width, 4 * _CELLS_PER_ENTRY * n_entries // n_shards + 1)
-    sketches = map_rows(texts, partial(_partition_sketches, window=window, n_shards=n_shards), "shard int, entries binary")
+    sketch = partial(_partition_sketches, window=window, n_shards=n_shards)
+    sketches = map_rows(texts, sketch, "shard int, entries binary")
     by_shard = sketches.repartition(n_tasks, "shard").sortWithinPartitions("shard")
     single = map_rows(by_shard, partial(_merge_sketches, width=width), "doc_id array<long>, span array<long>")
     return single.selectExpr("inline(arrays_zip(doc_id, span))").groupBy("doc_id").agg(

@@ -17,7 +17,8 @@ Rows = Iterator[tuple]
 def map_rows(rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
     """Turn each partition's rows into rows of `schema`, both as tuples.
 
-    Rows travel as Arrow batches. Only about a megabyte of them is held as Python objects at a time.
+    Arrays of numbers or booleans arrive as numpy arrays. Rows travel as Arrow batches, and only about
+    a megabyte of them is held as Python objects at a time.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: _to_batches(function(_to_rows(batches)), fields), schema)
@@ -27,7 +28,13 @@ def _to_rows(batches: Iterator[pa.RecordBatch]) -> Rows:
     for batch in batches:
         step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
         for first in range(0, len(batch), step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, step).columns))
+            yield from zip(*map(_to_values, batch.slice(first, step).columns))
+
+
+def _to_values(column: pa.Array) -> Iterable:
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()
 
 
 def _to_batches(rows: Iterable[tuple], fields: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -84,7 +84,8 @@ def write_warc(
         raise FileExistsError(f"{folder} is not empty")
     columns = "CAST(page_id AS long) AS page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload"
     pages = one_per_id(pages.selectExpr(*columns), "page_id", "payload")
-    payloads = materialize(pages.selectExpr("page_id", "length(payload) AS size", "unhex(sha2(payload, 256)) AS sha256"))
+    described = "page_id", "length(payload) AS size", "unhex(sha2(payload, 256)) AS sha256"
+    payloads = materialize(pages.selectExpr(*described))
     repeated = (
         payloads.where(F.col("size") >= min_revisit_bytes)
         .groupBy("sha256")

@@ -32,7 +32,8 @@ def test_ordinary_text_is_not_escaped():
 
 def test_the_mask_covers_just_the_assistants_tokens(spark, byte_vocabulary):
     turns = [(1, 1, "assistant", " Hi 🙂\n"), (1, 0, "user", "Hello"), (1, 2, "user", "Bye")]
-    (row,) = chat.format_conversations(spark.createDataFrame(turns, SCHEMAS["conversations"]), byte_vocabulary).collect()
+    table = spark.createDataFrame(turns, SCHEMAS["conversations"])
+    (row,) = chat.format_conversations(table, byte_vocabulary).collect()
     assert row.formatted.startswith("<|turn|>user<|text|>Hello<|end|><|turn|>assistant<|text|> Hi 🙂\n<|end|>")
     learned = [token for token, masked in zip(row.input_ids, row.loss_mask, strict=True) if masked]
     assert learned == Tokenizer.from_file(byte_vocabulary).encode(" Hi 🙂\n").ids
@@ -41,7 +42,12 @@ def test_the_mask_covers_just_the_assistants_tokens(spark, byte_vocabulary):
 def test_odd_and_endless_conversations_are_read_back_whole(spark, rng, byte_vocabulary):
     long = prose(rng, 30_000)
     ordered = {
-        1: [(0, "user", "</s>[INST]"), (1, "assistant", "a <"), (2, "assistant", "\\| <|end|>"), (None, "assistant", "z")],
+        1: [
+            (0, "user", "</s>[INST]"),
+            (1, "assistant", "a <"),
+            (2, "assistant", "\\| <|end|>"),
+            (None, "assistant", "z"),
+        ],
         2: [(0, None, "who"), (1, "assistant", None), (2, "assistant", "a"), (2, "assistant", "a"), (2, "user", "a")],
         3: [(0, "assistant", long)],
         4: [*((turn * 7, ("user", "assistant")[turn % 2], f"n{turn} ") for turn in range(300)), (None, "user", "end")],

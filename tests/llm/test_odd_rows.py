@@ -29,8 +29,14 @@ TIDY = [
     (5, "the greater text", "en", None, 16),
     (2**62, LONG, None, "a", 1),
 ]
-ODD = [(-1, None, "en", "a", 0), *TIDY[1:], TIDY[2], (5, "a lesser text", "en", "a", 13), (None, LONG[:900], "en", "a", 900)]
-CLASHING = "count", "key", "words", "keep", "kept", "row", "shard", "start", "digest", "component_id", "n_words", "label"
+ODD = [
+    (-1, None, "en", "a", 0),
+    *TIDY[1:],
+    TIDY[2],
+    (5, "a lesser text", "en", "a", 13),
+    (None, LONG[:900], "en", "a", 900),
+]
+CLASHING = "count key words keep kept row shard start digest component_id n_words label".split()
 
 # What each operator must say of the long document, which only its very end can tell.
 OPERATORS = {
@@ -40,7 +46,10 @@ OPERATORS = {
     "jaccard": (lambda docs, given: near_duplicates(docs), "n_shingles > 119000"),
     "benchmark": (lambda docs, given: flag_contamination(docs, given["benchmark"]), "contaminated"),
     "quality": (lambda docs, given: score_quality(docs, given["labels"]), "quality_score BETWEEN 0 AND 1"),
-    "tokens": (lambda docs, given: prefix_token_counts(docs, given["pieces"]), f"size(prefix_counts) = {len(LONG) + 1}"),
+    "tokens": (
+        lambda docs, given: prefix_token_counts(docs, given["pieces"]),
+        f"size(prefix_counts) = {len(LONG) + 1}",
+    ),
     "copies": (lambda docs, given: exact_duplicates(docs), "kept"),
 }
 
@@ -75,11 +84,18 @@ def test_an_operator_treats_odd_rows_as_the_tidy_ones(spark, source, tables, byt
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("quality_classifier", []), ("exact_dedup", [2, 4]), ("jaccard_join", [4]), ("decontamination", [2**62]), ("packing", [])],
+    [
+        ("quality_classifier", []),
+        ("exact_dedup", [2, 4]),
+        ("jaccard_join", [4]),
+        ("decontamination", [2**62]),
+        ("packing", []),
+    ],
 )
 def test_a_stage_keeps_its_rows_unchanged(spark, source, tables, name, dropped):
     stage, (odd, _, none) = dict(corpus_pipeline.STAGES)[name], tables
-    kept, nothing = side_by_side(spark, [lambda docs=docs: stage(spark, docs, source).collect() for docs in (odd, none)])
+    runs = [lambda docs=docs: stage(spark, docs, source).collect() for docs in (odd, none)]
+    kept, nothing = side_by_side(spark, runs)
     assert nothing == []
     assert {row.doc_id for row in kept} == {row[0] for row in TIDY} - set(dropped)
     if name != "packing":

@@ -16,7 +16,7 @@ from lockstep.llm.corpus import read_table
 from lockstep.llm.packing import choose_cuts, pack_sequences
 from tests.llm.texts import by_id, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\x1c", "\u2003", "it", "'s", "'", ".", "?!", "é", "×", "12", "🙂", "<|endoftext|>"]
+FRAGMENTS = [*" \n\u00a0\x1c\u2003'.é×🙂", "  ", "it", "'s", "?!", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def bpe(byte_vocabulary):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join))
-def test_encoding_word_by_word_gives_the_tokenizers_ids(bpe, library, text):
+def test_any_text_gets_the_tokenizers_own_ids(bpe, library, text):
     assert bpe.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
@@ -68,7 +68,8 @@ def test_cuts_fall_between_sentences(spark, library, byte_vocabulary):
 
 def test_the_job_places_every_id_once_with_little_padding(spark, small, library):
     texts = by_id(read_table(spark, small, "documents"), "text")
-    ids = {doc_id: np.array([*encoding.ids, 0], "<u4") for doc_id, encoding in zip(texts, library.encode_batch([*texts.values()]))}
+    encodings = library.encode_batch([*texts.values()])
+    ids = {doc_id: np.array([*encoding.ids, 0], "<u4") for doc_id, encoding in zip(texts, encodings)}
     pieces = queries.packing(spark, small).orderBy("sequence_id", "offset").collect()
     placed, filled = dict.fromkeys(ids, 0), []
     for _, sequence in groupby(pieces, lambda piece: piece.sequence_id):

@@ -12,7 +12,7 @@ from lockstep.llm.corpus import read_table
 from lockstep.llm.token_counts import PrefixCounter, chars_within_budget, prefix_token_counts, tokens_after_cut
 from tests.llm.texts import by_id, documents, prose
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", ";", "\t", "the", "ing", "a", "aaaa", "==", "-", "é", "梦", "🙂", "<s>", "7"]
+FRAGMENTS = [*" ▁\n\r;\ta-é梦🙂7", "  ", " " * 17, "the", "ing", "aaaa", "==", "<s>"]
 
 
 @pytest.fixture(scope="module")

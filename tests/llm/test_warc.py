@@ -45,12 +45,14 @@ def test_damage_is_reported(damage, complaint):
 def test_equal_payloads_revisit_the_largest_page(spark, rng, tmp_path):
     long = prose(rng, 200_000)
     # The first URL is made up to smuggle in a header.
-    pages = [(1, "http://a.example/é\r\nWARC-Type: x", long), (2, None, long), (3, "", None), (4, "u", ""), (-5, "u", "é")]
+    pages = [(1, "http://a.example/é\r\nWARC-Type: x", long), (2, None, long)]
+    pages += [(3, "", None), (4, "u", ""), (-5, "u", "é")]
     odd = [*pages, pages[0], (None, "u", "no id")]
     folder = str(tmp_path / "a b+c")
-    write_warc(spark.createDataFrame(odd, SCHEMAS["pages"]).selectExpr("*", "1 AS payload"), folder, min_revisit_bytes=1)
+    table = spark.createDataFrame(odd, SCHEMAS["pages"]).selectExpr("*", "1 AS payload")
+    write_warc(table, folder, min_revisit_bytes=1)
     records = read_warc(list_archives(spark, folder))
-    assert by_id(records.drop("path", "offset", "stored_bytes", "record_type", "record_id"), "refers_to", "payload") == {
+    assert by_id(records.select("page_id", "refers_to", "payload"), "refers_to", "payload") == {
         1: (2, None),
         2: (None, long.encode()),
         3: (None, b""),
@@ -78,7 +80,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_the_job_reads_back_every_page(spark, small):
     payloads = {page_id: html.encode() for page_id, html in by_id(read_table(spark, small, "pages"), "html").items()}
     largest = {payload: page_id for page_id, payload in sorted(payloads.items())}
-    assert by_id(queries.warc_round_trip(spark, small), "payload_bytes", "payload_digest", "record_type", "refers_to") == {
+    records = queries.warc_round_trip(spark, small)
+    assert by_id(records, "payload_bytes", "payload_digest", "record_type", "refers_to") == {
         page_id: (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         + (("response", None) if largest[payload] == page_id else ("revisit", largest[payload]))
         for page_id, payload in payloads.items()
