@@ -138,8 +138,10 @@ def last_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windo
 
 def correlations_by_window(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
     """All windows' correlations side by side, as `corr_30` and so on, once the longest window is full."""
-    full = moments_by_window(paired, windows).where(f"n_{max(windows)} = {max(windows)}")
-    return full.select("price_date", *PAIR, *(centred_pearson(f"_{n}").alias(f"corr_{n}") for n in windows))
+    full = _side_by_side(paired, windows).where(f"n_{max(windows)} = {max(windows)}")
+    # As in `stack_windows`, this keeps later filters out of the formulas.
+    one_row = f"stack(1, {', '.join(f'correlation_{n}' for n in windows)})"
+    return full.selectExpr("price_date", *PAIR, one_row).toDF("price_date", *PAIR, *(f"corr_{n}" for n in windows))
 
 
 def with_corr_key(correlations: DataFrame, *further: str) -> DataFrame:

@@ -67,15 +67,17 @@ def trailing_sums(
 
 
 def stack_windows(wide: DataFrame, lengths: Sequence[int], label: str = "window_days") -> DataFrame:
-    """Turn the columns `<name>_<length>` into one row per length, which the column `label` tells apart."""
+    """Turn the columns `<name>_<length>` into one row per length, which the column `label` tells apart.
+
+    A single length is stacked too. That keeps Spark from pushing filters into the long formulas behind the columns,
+    where inferring their consequences takes it minutes.
+    """
     suffix = f"_{lengths[0]}"
     names = [column.removesuffix(suffix) for column in wide.columns if column.endswith(suffix)]
     by_length = {length: [f"{name}_{length}" for name in names] for length in lengths}
     shared = [column for column in wide.columns if not any(column in own for own in by_length.values())]
     values = [value for length, own in by_length.items() for value in (str(length), *own)]
-    if len(lengths) > 1:
-        values = [f"stack({len(lengths)}, {', '.join(values)})"]
-    return wide.selectExpr(*shared, *values).toDF(*shared, label, *names)
+    return wide.selectExpr(*shared, f"stack({len(lengths)}, {', '.join(values)})").toDF(*shared, label, *names)
 
 
 def trailing_mean_and_std(
