@@ -1,36 +1,57 @@
-"""Token ids and sentence ends under a byte-level BPE tokenizer."""
+"""Token ids and sentence ends under a byte-level BPE tokenizer.
+
+The ids are those that the `tokenizers` library gives. But `tiktoken` is several times as fast, and it merges alike
+whenever ids are numbered in the order of their merges and every token encodes as itself, which is checked. So it
+takes the texts that both are sure to split alike, and `tokenizers` takes the rest.
+"""
 
 import json
 import re
-from array import array
+import unicodedata
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from lockstep.llm.tasks import Memo
+# How byte-level tokenizers split a text, and the bytes that they write as the character with the same code.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
-# No token reaches from a visible character over the space after it, so a text may be encoded word by word.
-_WORD_START = re.compile(r" (?<=\S.)")
-# Latin letters and then punctuation: a word that the tokenizer is known to split just there.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_BEYOND_LATIN = re.compile("[^\x00-\xff]")
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]]*$""")
-_WORD_MEMO_CHARS = 10_000_000
+# The time that tiktoken takes can grow with the square of a word's length.
+_LONG_RUN = 1000
+
+
+def _has_one_class(character: str) -> bool:
+    """Whether old and new versions of Unicode agree on a character's being a letter, a number, a space or none."""
+    old, new = unicodedata.ucd_3_2_0.category(character), unicodedata.category(character)
+    return new != "Cn" and (old[0] == new[0] or not {old[0], new[0]} & set("LNZ"))
+
+
+def _is_ordinary(text: str) -> bool:
+    stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+    return all(len(stretch.split(None, 1)) == 2 for stretch in stretches) and (
+        text.isascii() or all(map(_has_one_class, set(_BEYOND_LATIN.findall(text))))
+    )
 
 
 class ByteBpe:
-    """Gives the ids that the tokenizer does, several times as fast, by remembering those of each word."""
+    """A tokenizer, from the JSON that defines it."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        split = settings["pre_tokenizer"] or {}
-        if settings["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"]:
-            raise ValueError("the tokenizer must be byte-level and leave the text as it is")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._merge, self._split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
-        self._alphabet = {code: self._split(chr(code))[0][0] for code in range(256)}
-        self._words = Memo(self._word_ids, _WORD_MEMO_CHARS)
+        special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        vocabulary = {token: number for token, number in tokenizer.get_vocab().items() if token not in special}
+        self._check(settings, vocabulary)
+        hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+        to_bytes = {256 + place: byte for place, byte in enumerate(hidden)}
+        ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in vocabulary.items()}
+        self._quick = Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
         texts = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
         self._closes = np.array([bool(_SENTENCE_END.search(text)) for text in texts])
         self._opens = np.array([text[:1].isspace() for text in texts])
@@ -38,21 +59,20 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """A text's ids, with no special tokens added."""
-        first, *words = _WORD_START.split(text)
-        return np.frombuffer(self._ids(first) + b"".join(map(self._words.__getitem__, words)), np.uint32)
+        if _is_ordinary(text):
+            return self._quick.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """After how many ids a sentence or a line ends, the text's own end aside."""
         return np.flatnonzero(self._closes[ids[:-1]] & self._opens[ids[1:]] | self._breaks_line[ids[:-1]]) + 1
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word_ids(self, word: str) -> bytes:
-        """The ids of a word with the space before it."""
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return self._ids(" " + word)
-        letters, marks = plain.groups()
-        if marks:
-            return self._words[letters] + array("I", [token.id for token in self._merge(marks)]).tobytes()
-        return array("I", [token.id for token in self._merge(f" {letters}".translate(self._alphabet))]).tobytes()
+    def _check(self, settings: dict, vocabulary: dict[str, int]) -> None:
+        split, merge = settings["pre_tokenizer"] or {}, self._tokenizer.model.tokenize
+        plain = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        strips = any(token[rule] for token in settings["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
+        if settings["normalizer"] or strips or not plain:
+            raise ValueError("the tokenizer must be byte-level and leave the text as it is")
+        merged = [vocabulary["".join(pair).replace(" ", "")] for pair in settings["model"]["merges"]]
+        if merged != sorted(set(merged)) or any(len(merge(token)) != 1 for token in vocabulary):
+            raise ValueError("the tokenizer's ids must follow its merges, and every token must encode as itself")
