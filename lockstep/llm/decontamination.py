@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, in built-in functions only.
 
-Every window of every document is fingerprinted, at each size that the items have, with pairs of words as features.
-Sizes are rounded down to a ladder, so that items of about the same length share their windows. An item is indexed
-by the windows that cover it from its first to its last word. A close fingerprint lines the item up with a passage
-of exactly its own length, and that passage is verified on its very words.
+Windows slide over every whole document, at each size that the items have, with pairs of words as features. Sizes are
+rounded down to a ladder, so that items of about the same length share their windows. An item is indexed by windows
+that cover it from its first to its last word, each also shifted by a word. So a document's windows need only start at
+every other word, and still one of them falls exactly on each part of a copy. A close fingerprint lines the item up
+with a passage of exactly its own length, and that passage is verified on its very words.
 
 The index is broadcast in shards of bounded size. The corpus is read once for each shard and is never shuffled.
 """
@@ -36,33 +37,26 @@ def _shingles(words: str, width: int) -> str:
 
 
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
-    """The items' distinct sequences of `words`, each with a hash `item`, its smallest `item_id` and window size."""
+    """The items' distinct sequences of `words`, each with a hash `item` and its smallest `item_id`."""
     items = benchmark.selectExpr("CAST(item_id AS long) AS item_id", f"{_WORDS} AS words").where("size(words) > 1")
-    return (
-        items.groupBy("words")
-        .agg(F.min("item_id").alias("item_id"))
-        .selectExpr(
-            "xxhash64(words) AS item",
-            "item_id",
-            "words",
-            f"array_max(filter(array{WINDOW_SIZES}, step -> step < size(words))) AS own_size",
-        )
-    )
+    return items.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
 
 
-def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
-    features = items.selectExpr("item", "own_size", "size(words) AS n_words", _FEATURES)
-    return (
+def _item_windows(items: DataFrame, stride: int) -> tuple[DataFrame, list[int]]:
+    """The windows that cover the items, and the sizes that those have."""
+    own_size = f"array_max(filter(array{WINDOW_SIZES}, step -> step + {stride} <= size(words))) AS own_size"
+    features = items.selectExpr("item", own_size, "size(words) AS n_words", _FEATURES)
+    sizes = sorted(features.agg(F.collect_set("own_size")).first()[0]) or [WINDOW_SIZES[0]]
+    windows = (
         simhash.window_fingerprints(features, sizes)
-        .where("size = own_size AND (start % size = 0 OR start + size + 1 = n_words)")
+        .where(f"size = own_size AND (start % size < {stride} OR start + size + {stride} >= n_words)")
         .selectExpr("item", "n_words", "start AS item_start", "size", "fingerprint")
     )
+    return materialize(windows), sizes
 
 
-def _candidates(texts: DataFrame, item_windows: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+def _candidates(probes: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
     """The passages that line up with an item at some window whose fingerprint is within `radius` of the item's."""
-    features = texts.selectExpr("doc_id", f"{_WORDS} AS words").selectExpr("*", _FEATURES)
-    probes = simhash.probe_keys(simhash.window_fingerprints(features, sizes))
     index = simhash.index_keys(item_windows, radius).selectExpr(
         "key", "item", "n_words", "item_start", "fingerprint AS wanted"
     )
@@ -105,12 +99,14 @@ def benchmark_passages(
     text, identifies nothing and is passed over. Documents are treated as in `flag_contamination`.
     """
     items = materialize(_distinct_items(benchmark))
-    sizes = sorted(items.agg(F.collect_set("own_size")).first()[0]) or [WINDOW_SIZES[0]]
-    windows = materialize(_item_windows(items, sizes))
+    # An item of two words has a single window, which cannot be shifted.
+    stride = 2 if items.where("size(words) = 2").isEmpty() else 1
+    windows, sizes = _item_windows(items, stride)
     n_shards = windows.count() * simhash.N_BLOCKS * len(simhash.block_flips(radius)) // index_rows + 1
-    texts = document_texts(documents)
+    features = document_texts(documents).selectExpr("doc_id", f"{_WORDS} AS words").selectExpr("*", _FEATURES)
+    probes = simhash.probe_keys(simhash.window_fingerprints(features, sizes, stride))
     shards = (windows.where(f"pmod(xxhash64(item, item_start), {n_shards}) = {shard}") for shard in range(n_shards))
-    candidates = reduce(DataFrame.union, [materialize(_candidates(texts, shard, sizes, radius)) for shard in shards])
+    candidates = reduce(DataFrame.union, [materialize(_candidates(probes, shard, radius)) for shard in shards])
 
     def weight(shingles: str) -> str:
         return f"aggregate(classes, 0D, (total, class) -> total + size({shingles}) / class.n_items)"

@@ -38,15 +38,15 @@ def _at_least(planes: list[str], count: int) -> str:
     return reached
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Replace the array of hashes `features` by `start`, `size` and `fingerprint` of each window of the given sizes.
+def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int = 1) -> DataFrame:
+    """Replace the array of hashes `features` by `start`, `size` and `fingerprint` of the windows at every `stride`.
 
     The sizes rise, and each window's counters carry on from the next smaller one at the same start.
     """
     others = [name for name in rows.columns if name != "features"]
     padded = f"concat(features, array_repeat(0L, {sizes[-1]})) AS features"
     windows = rows.selectExpr(*others, "size(features) AS n_features", padded).selectExpr(
-        "*", f"explode(sequence(0, greatest(n_features - {sizes[0]}, 0))) AS start"
+        "*", f"explode(sequence(0, greatest(n_features - {sizes[0]}, 0), {stride})) AS start"
     )
     kept, planes, counted = windows.columns, [], 0
     for size in sizes:
