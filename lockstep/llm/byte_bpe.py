@@ -52,6 +52,7 @@ class ByteBpe:
         ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in vocabulary.items()}
         self._quick = Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
+        self._n_bytes = np.array([*map(len, self._quick.decode_tokens_bytes(range(tokenizer.get_vocab_size())))])
         texts = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
         self._closes = np.array([bool(_SENTENCE_END.search(text)) for text in texts])
         self._opens = np.array([text[:1].isspace() for text in texts])
@@ -63,6 +64,14 @@ class ByteBpe:
             return self._quick.encode_to_numpy(text, allowed_special="all")
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def decode(self, ids: list[int]) -> str:
+        """The text that some ids stand for."""
+        return self._quick.decode(ids)
+
+    def offsets(self, ids: np.ndarray) -> np.ndarray:
+        """Where each token begins in its text's UTF-8, and where the last one ends."""
+        return np.concatenate([[0], self._n_bytes[ids].cumsum()])
+
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """After how many ids a sentence or a line ends, the text's own end aside."""
         return np.flatnonzero(self._closes[ids[:-1]] & self._opens[ids[1:]] | self._breaks_line[ids[:-1]]) + 1

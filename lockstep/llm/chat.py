@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lockstep.llm.byte_bpe import ByteBpe
 from lockstep.llm.tasks import PerWorker, Rows, map_rows
 from lockstep.operators.partitioning import join_summary, spread
 
@@ -40,14 +41,16 @@ def unescape(text: str) -> str:
 
 
 def render(turns: Iterable[tuple[str, str]], learned_roles: Collection[str]) -> tuple[str, list[tuple[int, int]]]:
-    """The formatted turns, and the spans of characters that hold the texts of the learned roles."""
+    """The formatted turns, and the spans of its UTF-8 that hold the texts of the learned roles."""
     parts, spans, length = [], [], 0
     for role, text in turns:
         head, body = f"{TURN}{escape(role)}{TEXT}", escape(text)
+        first = length + len(head.encode())
+        end = first + len(body.encode())
         if role in learned_roles:
-            spans.append((length + len(head), length + len(head) + len(body)))
+            spans.append((first, end))
         parts.append(f"{head}{body}{END}")
-        length += len(parts[-1])
+        length = end + len(END)
     return "".join(parts), spans
 
 
@@ -56,9 +59,9 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def overlapping(token_spans: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Whether each token shares a character with one of the spans. Both are in order, so binary search finds them."""
-    starts, ends = np.array(token_spans, np.int64).reshape(-1, 2).T
+def overlapping(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Whether each token shares a byte with one of the spans. Both are in order, so binary search finds them."""
+    starts, ends = offsets[:-1], offsets[1:]
     mask = np.zeros(len(starts), bool)
     for first, end in spans:
         if first < end:
@@ -66,13 +69,11 @@ def overlapping(token_spans: list[tuple[int, int]], spans: list[tuple[int, int]]
     return mask
 
 
-def chat_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer with the three markers added after its last id."""
+def chat_tokenizer(definition: str) -> ByteBpe:
+    """A byte-level tokenizer with the three markers added after its last id."""
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     tokenizer.add_special_tokens([TURN, TEXT, END])
-    return tokenizer
+    return ByteBpe(tokenizer.to_str())
 
 
 def _shared_tokenizer(spark: SparkSession, path: str) -> PerWorker:
@@ -82,8 +83,8 @@ def _shared_tokenizer(spark: SparkSession, path: str) -> PerWorker:
 def _format(rows: Rows, tokenizer: PerWorker, learned_roles: Collection[str]) -> Rows:
     for (conv_id, part), turns in groupby(rows, itemgetter(0, 1)):
         formatted, spans = render(map(itemgetter(2, 3), turns), learned_roles)
-        encoding = tokenizer.get().encode(formatted, add_special_tokens=False)
-        yield conv_id, part, formatted, encoding.ids, overlapping(encoding.offsets, spans)
+        ids = tokenizer.get().encode(formatted).astype(np.int32)
+        yield conv_id, part, formatted, ids, overlapping(tokenizer.get().offsets(ids), spans).tolist()
 
 
 def format_conversations(
@@ -124,8 +125,8 @@ def _read_back(rows: Rows, tokenizer: PerWorker) -> Rows:
     for conv_id, part, formatted, input_ids, loss_mask in rows:
         turns = parse(formatted)
         edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).tolist()
-        runs = (input_ids[first:end] for first, end in zip(edges[::2], edges[1::2]))
-        learned = "".join(unescape(tokenizer.get().decode(run, skip_special_tokens=False)) for run in runs)
+        runs = (input_ids[first:end].tolist() for first, end in zip(edges[::2], edges[1::2]))
+        learned = "".join(unescape(tokenizer.get().decode(run)) for run in runs)
         yield conv_id, part, len(turns), len(formatted), "".join(f"{role}\n{text}\n" for role, text in turns), learned
 
 
