@@ -46,6 +46,12 @@ def document_texts(documents: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Materialize the small result of a corpus-sized shuffle, and free that shuffle's files at once."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """Materialize the small result of a pass over the corpus, and free that pass's shuffle files at once.
+
+    Texts go to Python in small batches, because both sides keep buffers of several times a batch's size.
+    """
+    with (
+        setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"),
+    ):
         return materialize(rows)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm import quality_features
-from lockstep.llm.corpus import one_per_id
+from lockstep.llm.corpus import one_per_id, settle
 from lockstep.llm.logistic import Calibration, SparseModel, calibrate, fit_sparse, sigmoid
 from lockstep.llm.tasks import PerWorker, Rows, map_rows
 from lockstep.sources.scratch import materialize
@@ -82,7 +82,7 @@ def _vocabulary(taught: DataFrame, max_terms: int) -> list[bytes]:
     # Every document has the empty term once, which so counts them all.
     terms = lists.selectExpr("explode(array_union(split(CAST(terms AS string), ' '), array(''))) AS term", *FAULTS)
     tallies = [f"{how}({fault}) * 1D AS {how}_{fault}" for fault in FAULTS for how in ("sum", "count")]
-    counts = materialize(terms.groupBy("term").agg(*map(F.expr, tallies)).where("greatest(sum_junk, sum_toxic) > 1"))
+    counts = settle(terms.groupBy("term").agg(*map(F.expr, tallies)).where("greatest(sum_junk, sum_toxic) > 1"))
     totals, chosen = counts.where("term = ''").first(), set()
     for fault in FAULTS if totals else ():
         n_faulty, n_all = totals[f"sum_{fault}"], totals[f"count_{fault}"]
@@ -177,7 +177,7 @@ def score_quality(
     held_out = F.when(F.coalesce(*FAULTS).isNotNull(), draw < training.held_out)
     labelled = documents.join(sample, "doc_id", "left").withColumn("held_out", held_out)
     content = partial(quality_features.ContentView, _vocabulary(labelled.where("NOT held_out"), training.max_terms))
-    views = materialize(
+    views = settle(
         map_rows(
             labelled.select("text", "source", "lang", "doc_id", "held_out", *FAULTS),
             partial(_views, content=PerWorker(documents.sparkSession, content)),
