@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
 from lockstep.operators import decoupling, episodes, feed, regimes, returns
+from lockstep.operators.partitioning import salted_join
 from lockstep.plans.market import Market, read_prices
 from lockstep.plans.updates import LiveCloses
 from lockstep.sources import tables
@@ -56,8 +57,8 @@ class StaleUniverses:
 
     def __init__(self, warehouse: Warehouse, market: Market, changed: DataFrame):
         self._warehouse = warehouse
-        first_change = F.min("since").alias("since")
-        self._changed = materialize(market.members.join(changed, "ticker").groupBy("universe_id").agg(first_change))
+        changed_members = salted_join(market.members, changed, ["ticker"], "universe_id")
+        self._changed = materialize(changed_members.groupBy("universe_id").agg(F.min("since").alias("since")))
         members = self._own(market.members)
         self.market = market.narrowed(members, members)
 
