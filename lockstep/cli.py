@@ -13,11 +13,14 @@ from lockstep.config import Settings
 from lockstep.jobs import JOBS
 from lockstep.plans.publishing import expose_to_sql
 from lockstep.session import build_session
-from lockstep.sources.inputs import WRITE_OPTIONS
+from lockstep.sources.inputs import WRITE_OPTIONS, present_inputs
 from lockstep.sources.scratch import materialize, scratch_scope
+from lockstep.sources.sizing import sized_for
 from lockstep.sources.tables import PUBLISHED
 from lockstep.sources.warehouse import Warehouse
 
+# Pairing makes some dozens of bytes to sort out of each stored byte of prices.
+_PARTITION_BYTES = 8 << 20
 # How to read the settings whose type cannot read its own text.
 _READERS = {
     date: date.fromisoformat,
@@ -41,6 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--source", required=True, help="the folder of the input tables")
     shared.add_argument("--output", help="a new folder for the result; without it the first rows are printed")
     shared.add_argument("--output-format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+    shared.add_argument(
+        "--partition-bytes",
+        type=int,
+        default=_PARTITION_BYTES,
+        help="the bytes of the largest input table for each shuffle partition, at most; default: %(default)s",
+    )
     settings = shared.add_argument_group("settings", "described in lockstep.Settings; lists are comma-separated")
     for field in fields(Settings):
         flag = f"--{field.name.replace('_', '-')}"
@@ -91,6 +100,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     strict = args.command == "run" and args.strict
     if strict and args.job not in _FAILURES:
         parser.error(f"{args.job} runs no checks, so --strict does not apply")
+    if args.partition_bytes < 1:
+        parser.error("--partition-bytes must be positive")
     try:
         settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
     except ValueError as problem:
@@ -99,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lockstep").setLevel(logging.INFO)
     spark = build_session()
-    with scratch_scope(spark):
+    with scratch_scope(spark), sized_for(spark, present_inputs(spark, args.source, settings), args.partition_bytes):
         if args.command == "run":
             result = JOBS[args.job](spark, args.source, settings)
         else:

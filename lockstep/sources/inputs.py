@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep import __version__
 from lockstep.config import DEFAULTS, Settings
+from lockstep.sources.files import exists
 
 # Timestamps are UTC and stored without a zone, so the session's time zone cannot shift them.
 SCHEMAS = {
@@ -32,6 +33,11 @@ def read_input(spark: SparkSession, source: str, name: str, settings: Settings =
     return spark.read.load(f"{source}/{name}.{kind}", kind, SCHEMAS[name], **READ_OPTIONS.get(kind, {}))
 
 
+def present_inputs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> list[str]:
+    """The paths of the input tables that the source has."""
+    return [path for name in SCHEMAS if exists(spark, path := f"{source}/{name}.{settings.source_format}")]
+
+
 def stream_input(spark: SparkSession, name: str, settings: Settings) -> DataFrame:
     """The files that land anywhere below the inbox, as a stream of the rows of input table `name`."""
     kind = settings.source_format

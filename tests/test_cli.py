@@ -1,5 +1,7 @@
 """The command line and the settings."""
 
+from math import ceil
+
 import pytest
 
 from lockstep import Settings, cli
@@ -19,6 +21,27 @@ def test_a_job_takes_its_settings_and_writes_its_result(spark, odd, tmp_path, mo
     assert spark.read.csv(f"{tmp_path}/out", header=True).count() == 200
 
 
+@pytest.mark.parametrize("size", [0, 2_000, 50_000, 5_000_000])
+def test_the_shuffle_partitions_follow_the_largest_input_table(spark, tmp_path, monkeypatch, size):
+    key, seen = "spark.sql.shuffle.partitions", []
+    before = int(spark.conf.get(key))
+    # Made-up files, of which only the sizes are read.
+    sizes = {"prices.parquet/year=1/a": size, "prices.parquet/year=2/b": size, "assets.parquet": 9}
+    for name, n_bytes in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(n_bytes))
+
+    def job(*_):
+        seen.append(int(spark.conf.get(key)))
+        return spark.range(1)
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setitem(JOBS, "clean_prices", job)
+    cli.main(["run", "clean_prices", "--source", str(tmp_path), "--partition-bytes", "1000"])
+    assert seen == [max(before, ceil(2 * size / 1000))]
+    assert int(spark.conf.get(key)) == before
+
+
 @pytest.mark.parametrize(
     "wrong", [{"windows": ()}, {"windows": (30, 30)}, {"windows": (1,)}, {"from_marts": True}, {"poll_seconds": 5}]
 )
