@@ -15,6 +15,10 @@ from lockstep.llm.packing import pack_sequences
 from lockstep.llm.quality import score_quality
 from lockstep.llm.queries import BYTE_VOCABULARY
 from lockstep.sources.scratch import Passes, materialize
+from lockstep.sources.sizing import sized_for
+
+# Of compressed documents, which is some hundred megabytes of text.
+PARTITION_BYTES = 32 << 20
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -56,9 +60,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read by the next."""
+def run(spark: SparkSession, sf_dir: str, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+    """Apply the stages to the table `documents`. Each result is written to the shared folder and read by the next.
+
+    Shuffles get at least one partition for every `partition_bytes` of the table, so tasks don't grow with the corpus.
+    """
     docs, results = read_table(spark, sf_dir, "documents"), Passes()
-    for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
+    with sized_for(spark, [f"{sf_dir}/documents.parquet"], partition_bytes):
+        for _, stage in STAGES:
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
