@@ -31,28 +31,33 @@ def salted_join(
     salt_by: str,
     rows_per_salt: int = ROWS_PER_SALT,
     how: str = "inner",
+    size: str | None = None,
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of `many`, such as the anchor.
 
-    Each of that key's small rows in `many` pulls a whole history from `few`, so the join's input
-    looks harmless to Spark's skew handling while its output is not. Here the key's rows in `many`
-    are dealt over tasks by `salt_by`, and its rows in `few` are copied to each.
+    Spark's skew handling sees only the bytes that go into a join, and gives up where splitting would cost another
+    shuffle. Here the key's rows in `many` are dealt over tasks by `salt_by`, and its rows in `few` are copied to each.
+    If a column of `few` tells how many rows of `many` have the key, naming it as `size` saves counting them.
 
-    Only the list of the busiest keys is broadcast, at most MAX_SALTED_KEYS rows. Any other key
+    Only the hashes of the busiest keys are broadcast, at most MAX_SALTED_KEYS. Any other key
     holds less than 1 / MAX_SALTED_KEYS of the rows, or under `rows_per_salt`, and joins unsalted.
     """
+    # Equal keys hash alike only if their types are equal too.
+    fields = many.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
+    sizes = few.select(key_hash, size) if size else many.groupBy(key_hash).count()
     busiest = F.broadcast(
-        many.groupBy(*keys)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), *keys)
+        sizes.toDF("key_hash", "n_rows")
+        .where(f"n_rows > {rows_per_salt}")
+        .orderBy(F.desc("n_rows"), "key_hash")
         .limit(MAX_SALTED_KEYS)
-        .selectExpr(*keys, f"least(ceil(count / {rows_per_salt}), {task_count(many.sparkSession)}) AS n_salts")
-    )
-    dealt = many.join(busiest, keys, "left").selectExpr(
-        *many.columns, f"pmod(xxhash64({salt_by}), coalesce(n_salts, 1)) AS salt"
-    )
-    copied = few.join(busiest, keys, "left").selectExpr(
-        *few.columns, "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
+        .groupBy("key_hash")
+        .agg(F.expr(f"least(ceil(max(n_rows) / {rows_per_salt}), {task_count(many.sparkSession)}) AS n_salts"))
     )
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(busiest, key_hash == F.col("key_hash"), "left").selectExpr(*rows.columns, f"{salt} AS salt")
+
+    dealt = salted(many, f"pmod(xxhash64({salt_by}), coalesce(n_salts, 1))")
+    copied = salted(few, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
