@@ -11,11 +11,8 @@ dropped in the scan, so no text is shuffled.
 import re
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import pairwise
-from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +32,25 @@ def _words(wording: str) -> list[str]:
     return re.findall(WORD, wording.encode().lower().decode())
 
 
+def _split(text: str) -> Column:
+    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0).alias("words")
+
+
 def _notice_tokens(spark: SparkSession, notices: Wordings, threshold: float) -> DataFrame:
     """A row for each distinct `token` of each `notice`, with its label and the overlap that it `needs`."""
-    rows = []
-    for number, (label, wording) in enumerate(notices):
-        tokens = {f"{first} {second}" for first, second in pairwise(_words(wording))}
-        if not tokens:
-            raise ValueError(f"a notice needs two words at least: {wording!r}")
-        needs = ceil(Fraction(str(threshold)) * len(tokens))
-        rows += [{"notice": number, "label": label, "needs": needs, "token": token} for token in sorted(tokens)]
-    if not 0 < len(rows) <= MAX_NOTICE_TOKENS or not 0 < threshold <= 1:
-        raise ValueError(f"give notices of 1 to {MAX_NOTICE_TOKENS} tokens in all, and a threshold in (0, 1]")
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    lengths = [len(_words(wording)) for _, wording in notices]
+    if min(lengths, default=0) < 2 or sum(lengths) > MAX_NOTICE_TOKENS or not 0 < threshold <= 1:
+        raise ValueError(f"give notices of two words or more, {MAX_NOTICE_TOKENS} in all, and a threshold in (0, 1]")
+    shared, whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+    pairs = "transform(sequence(1, size(words) - 1), first -> array_join(slice(words, first, 2), ' '))"
+    return (
+        spark.tvf.posexplode(F.array(*(F.lit(list(notice)) for notice in notices)))
+        .selectExpr("pos AS notice", "col[0] AS label", "col[1] AS wording")
+        .select("notice", "label", _split("wording"))
+        .withColumn("tokens", F.array_distinct(F.expr(pairs)))
+        .withColumn("needs", F.expr(f"(size(tokens) * {shared}L + {whole - 1}) DIV {whole}"))
+        .selectExpr("notice", "label", "needs", "explode(tokens) AS token")
+    )
 
 
 def _phrases_here(phrases: Wordings) -> Column:
@@ -60,10 +64,9 @@ def _phrases_here(phrases: Wordings) -> Column:
 
 def _marks(documents: DataFrame, vocabulary: DataFrame, phrases: Wordings) -> DataFrame:
     """Each `place` at which a notice's `token` starts, and the first place of every document, which may have none."""
-    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
     places = (
         document_texts(documents)
-        .select("doc_id", words.alias("words"))
+        .select("doc_id", _split("text"))
         .selectExpr("doc_id", "words", "posexplode_outer(words) AS (place, word)")
     )
     return (
