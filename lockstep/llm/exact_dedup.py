@@ -16,7 +16,7 @@ from xxhash import xxh3_128_digest
 
 from lockstep.llm.corpus import document_texts, settle
 from lockstep.llm.tasks import Rows, map_rows
-from lockstep.operators.partitioning import join_summary
+from lockstep.operators.partitioning import salted_join
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -88,6 +88,6 @@ def exact_duplicates(
     groups = recipes.groupBy("recipe").agg(
         F.expr("min(struct(-n_chars, doc_id)).doc_id AS keep_id"), F.count("*").alias("group_size")
     )
-    return join_summary(recipes, groups, ["recipe"]).selectExpr(
+    return salted_join(recipes, settle(groups), ["recipe"], "doc_id", size="group_size").selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256"
     )
