@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.tasks import in_groups
+from lockstep.operators.partitioning import salted_join
 from lockstep.sources.scratch import Passes
 
 
@@ -52,9 +53,9 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         if _is_settled(edges):
             return edges.withColumnRenamed("parent", "component")
         above = lowest(edges).withColumnRenamed("node", "parent")
-        raised = edges.join(above, "parent", "left")
+        raised = salted_join(edges, above, ["parent"], "node", how="left")
         edges = passes.store(raised.selectExpr("node", "coalesce(lowest, parent) AS parent"))
-        gathered = edges.join(lowest(edges), "node")
+        gathered = salted_join(edges, lowest(edges), ["node"], "parent")
         edges = passes.store(
             gathered.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
         )

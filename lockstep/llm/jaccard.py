@@ -9,7 +9,8 @@ with the square of a group of copies or of the documents that share a passage, a
 4. Documents are joined in families, not one by one. A family shares a leader, the smallest id behind any block that
    they offer. Those who are similar to their leader are connected already and are not compared with each other.
 
-What is left is compared in tiles, each of two parts of families and of bounded size.
+What is left is compared in tiles, each of two parts of families and of bounded size. Every join on a set, a block,
+a leader or a family is salted, since one of them may hold a large share of the corpus.
 """
 
 from functools import partial
@@ -24,7 +25,7 @@ from lockstep.llm.components import connected_components
 from lockstep.llm.corpus import document_texts, settle
 from lockstep.llm.parity import ParityScheme
 from lockstep.llm.tasks import Rows, map_rows
-from lockstep.operators.partitioning import join_summary, spread
+from lockstep.operators.partitioning import salted_join, spread
 
 PART_BYTES = 1 << 20
 # What a document counts towards its part besides its text, which bounds the number of short ones in a tile.
@@ -73,8 +74,9 @@ def _shingle_sets(documents: DataFrame, scheme: ParityScheme) -> DataFrame:
 
 
 def _representatives(sets: DataFrame) -> DataFrame:
-    """For each `digest`, the smallest id with that set."""
-    return settle(sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("representative")))
+    """For each `digest`, the smallest id with that set, and its `n_copies`."""
+    copies = sets.where("digest IS NOT NULL").groupBy("digest")
+    return settle(copies.agg(F.min("doc_id").alias("representative"), F.count("*").alias("n_copies")))
 
 
 def _offers(distinct_sets: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def _offers(distinct_sets: DataFrame) -> DataFrame:
     shared = blocks.groupBy("key").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("leader"))
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("n_holders"), "key")
     return (
-        join_summary(blocks, shared.where("n_holders > 1"), ["key"])
+        salted_join(blocks, settle(shared.where("n_holders > 1")), ["key"], "doc_id", size="n_holders")
         .repartition("doc_id")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where("rank >= n_agreeing")
@@ -108,20 +110,21 @@ def _tiles(members: DataFrame, part_bytes: int) -> DataFrame:
 
     A family is a `leader` and whether its members are `linked` to it. Only an unlinked family meets itself.
     """
+    texts = members.select("doc_id", "text")
     members = members.selectExpr("doc_id", "struct(leader, linked) AS family", "keys", "text")
-    n_parts = F.ceil(F.sum(F.length("text") + _DOCUMENT_BYTES) / part_bytes)
-    families = settle(members.groupBy("family").agg(F.least(n_parts, F.count("*")).alias("n_parts")))
-    offered = members.selectExpr("doc_id", "family", "explode(keys) AS key")
+    n_parts = F.least(F.ceil(F.sum(F.length("text") + _DOCUMENT_BYTES) / part_bytes), F.count("*"))
+    families = settle(members.groupBy("family").agg(n_parts.alias("n_parts"), F.count("*").alias("n_members")))
+    members = salted_join(members, families, ["family"], "doc_id", size="n_members")
+    offered = members.selectExpr("doc_id", "family", "n_parts", "explode(keys) AS key")
+    offering = settle(offered.selectExpr("key", "family AS other", "n_parts AS n_other_parts").distinct())
     meetings = (
-        join_summary(offered, offered.selectExpr("key", "family AS other").distinct(), ["key"])
+        salted_join(offered, offering, ["key"], "doc_id")
         .where("other != family OR NOT family.linked")
-        .select("doc_id", "other")
+        .select("doc_id", "family", "n_parts", "other", "n_other_parts")
         .distinct()
-        .join(families.toDF("other", "n_other_parts"), "other")
     )
     return (
-        members.join(families, "family")
-        .join(meetings, "doc_id")
+        texts.join(meetings, "doc_id")
         .withColumn("other_part", F.expr("explode(sequence(0L, n_other_parts - 1))"))
         .selectExpr(
             "doc_id",
@@ -155,14 +158,15 @@ def _candidates(sets: DataFrame, representatives: DataFrame) -> DataFrame:
     chosen = representatives.selectExpr("representative AS doc_id")
     open_sets = sets.where("digest IS NOT NULL")
     distinct_sets = settle(open_sets.select("doc_id", "slack", "sketches").join(chosen, "doc_id", "left_semi"))
-    return _offers(distinct_sets).join(open_sets.select("doc_id", "text"), "doc_id")
+    return settle(_offers(distinct_sets)).join(open_sets.select("doc_id", "text"), "doc_id")
 
 
 def _membership(sets: DataFrame, representatives: DataFrame) -> DataFrame:
     """`doc_id, n_shingles, representative` of every document."""
     columns = "doc_id", "n_shingles"
     alone = sets.where("digest IS NULL").selectExpr(*columns, "doc_id AS representative")
-    return sets.join(representatives, "digest").select(*columns, "representative").union(alone)
+    represented = salted_join(sets, representatives, ["digest"], "doc_id", size="n_copies")
+    return represented.select(*columns, "representative").union(alone)
 
 
 def similar_pairs(
@@ -193,7 +197,7 @@ def near_duplicates(
     sets = _shingle_sets(documents, scheme)
     representatives = _representatives(sets)
     leaders = sets.where("digest IS NOT NULL").selectExpr("doc_id AS leader", "text AS leader_text")
-    with_leaders = _candidates(sets, representatives).join(leaders, "leader")
+    with_leaders = salted_join(_candidates(sets, representatives), leaders, ["leader"], "doc_id")
     members = settle(
         map_rows(
             with_leaders.select("doc_id", "leader", "keys", "text", "leader_text"),
@@ -203,8 +207,7 @@ def near_duplicates(
     )
     links = _tile_links(members, scheme, part_bytes, every_link=False).drop("similarity")
     components = connected_components(links.union(members.where("linked").select("leader", "doc_id")))
-    return (
-        _membership(sets, representatives)
-        .join(components.toDF("representative", "component"), "representative", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(component, representative) AS component_id")
+    roots = representatives.join(components.toDF("representative", "component"), "representative", "left").selectExpr(
+        "digest", "coalesce(component, representative) AS representative", "n_copies"
     )
+    return _membership(sets, roots).withColumnRenamed("representative", "component_id")
