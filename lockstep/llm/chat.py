@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 from lockstep.llm.byte_bpe import ByteBpe
 from lockstep.llm.tasks import PerWorker, Rows, map_rows
-from lockstep.operators.partitioning import join_summary, spread
+from lockstep.operators.partitioning import salted_join, spread
+from lockstep.sources.scratch import materialize
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -105,6 +106,7 @@ def format_conversations(
     long = (
         turns.groupBy("conv_id")
         .agg(
+            F.count("*").alias("n_turns"),
             F.ceil(F.count("*") / turns_per_part).alias("n_parts"),
             F.min("turn").cast("double").alias("first"),
             F.max("turn").cast("double").alias("last"),
@@ -112,7 +114,8 @@ def format_conversations(
         .where("n_parts > 1")
     )
     part = "coalesce(least(width_bucket(turn, first, last, n_parts), n_parts) - 1, 0)"
-    parts = spread(join_summary(turns, long, ["conv_id"], "left").withColumn("part", F.expr(part)), "conv_id", "part")
+    measured = salted_join(turns, materialize(long), ["conv_id"], "turn", how="left", size="n_turns")
+    parts = spread(measured.withColumn("part", F.expr(part)), "conv_id", "part")
     ordered = parts.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
     return map_rows(
         ordered.select("conv_id", "part", "role", "text"),
