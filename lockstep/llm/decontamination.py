@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm import simhash
 from lockstep.llm.corpus import document_texts
-from lockstep.operators.partitioning import join_summary
+from lockstep.operators.partitioning import salted_join
 from lockstep.sources.scratch import materialize
 
 # Odd numbers of features, so that no bit of a fingerprint is a tie.
@@ -71,8 +71,9 @@ def _candidates(probes: DataFrame, item_windows: DataFrame, radius: int) -> Data
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
     """Each item's shingles in `classes` by the number of items that have them. A shingle weighs one over that."""
     shingles = items.selectExpr("item", "item_id", f"explode({_shingles('words', width)}) AS shingle")
+    counts = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("n_items")))
     return (
-        join_summary(shingles, shingles.groupBy("shingle").agg(F.count("*").alias("n_items")), ["shingle"])
+        salted_join(shingles, counts, ["shingle"], "item", size="n_items")
         .groupBy("item", "item_id", "n_items")
         .agg(F.collect_list("shingle").alias("shingles"))
         .groupBy("item", "item_id")

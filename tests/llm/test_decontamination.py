@@ -8,7 +8,7 @@ import pytest
 from lockstep.llm import queries, simhash
 from lockstep.llm.corpus import SCHEMAS, read_table
 from lockstep.llm.decontamination import WINDOW_SIZES, benchmark_passages, flag_contamination
-from tests.llm.texts import by_id, documents, prose, words
+from tests.llm.texts import by_id, documents, edited, prose, words
 
 WINDOWS = "name long, size int, fingerprint long"
 
@@ -61,6 +61,20 @@ def test_edited_copies_are_caught_and_a_shared_preamble_is_no_leak(spark, rng):
     assert by_id(flags, "contaminated", "item_id") == {i: (True, i) for i in range(31)} | {31: (False, None)}
 
 
+def test_nine_in_ten_copies_with_words_replaced_added_or_dropped_are_caught(spark, rng):
+    def shingles(text: str) -> set:
+        return set(zip(*(text.split()[first:] for first in range(5))))
+
+    items = [" ".join(words(rng, rng.randint(30, 150))) for _ in range(60)]
+    copies = [(item, edited(rng, item, rng.randint(1, 6))) for item in items * 15]
+    texts = [f"{prose(rng, rng.randint(0, 20))} {copy} {prose(rng, 10)}" for _, copy in copies]
+    shares = [len(shingles(item) & shingles(text)) / len(shingles(item)) for (item, _), text in zip(copies, texts)]
+    flags = by_id(flag_contamination(documents(spark, texts), benchmark(spark, items)), "contaminated")
+    caught = [flags[doc_id] for doc_id, share in enumerate(shares) if 0.8 <= share < 1]
+    assert len(caught) > 300 and sum(caught) >= 0.9 * len(caught)
+    assert not any(flags[doc_id] for doc_id, share in enumerate(shares) if share < 0.8)
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     flags = flag_contamination(documents(spark, ["some words"]), benchmark(spark, []))
     assert [tuple(row) for row in flags.collect()] == [(0, False, 0, None, 0.0)]
