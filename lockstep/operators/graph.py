@@ -1,6 +1,6 @@
 """The network whose nodes are tickers and whose edges are correlated pairs.
 
-The anchor touches most of the network, so no step gathers a node's edges: each is a join, or an
+The anchor touches most of the network, so no step gathers a node's edges: each is a salted join, or an
 aggregate that Spark combines before its shuffle. Every pass is written to shared scratch space, which
 keeps plans short and lets a job lose executors without starting over.
 """
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.operators.pairs import PAIR
-from lockstep.operators.partitioning import join_summary
+from lockstep.operators.partitioning import salted_join
 from lockstep.sources.scratch import Passes, materialize
 
 # Each date has a graph of its own.
 _NODE = ["price_date", "node"]
-_HOPS_PER_PASS = 3
 
 
 def _merge_passes(edges: DataFrame) -> Iterator[DataFrame]:
@@ -31,14 +30,16 @@ def _merge_passes(edges: DataFrame) -> Iterator[DataFrame]:
     edges = passes.store(edges)
     while not edges.isEmpty():
         both_ways = edges.selectExpr("price_date", "stack(2, node, other, other, node) AS (node, root)", "rank")
-        picks = both_ways.groupBy(*_NODE).agg(F.expr("min(struct(rank, root)) AS pick"))
-        merged = _follow_to_roots(picks.select(*_NODE, "pick.*"))
+        picks = both_ways.groupBy(*_NODE).agg(F.expr("min(struct(rank, root)) AS pick"), F.count("*").alias("degree"))
+        merged = _follow_to_roots(picks.select(*_NODE, "degree", "pick.*"))
         yield merged
+        for end, far_end in (("node", "other"), ("other", "node")):
+            roots = merged.selectExpr("price_date", f"node AS {end}", f"root AS {end}_root", "degree")
+            edges = salted_join(edges, roots, ["price_date", end], far_end, size="degree").drop("degree")
+        ends = "least(node_root, other_root) AS node", "greatest(node_root, other_root) AS other"
         edges = passes.store(
-            edges.join(merged.select(*_NODE, "root"), _NODE)
-            .join(merged.selectExpr("price_date", "node AS other", "root AS other_root"), ["price_date", "other"])
-            .where("root != other_root")
-            .selectExpr("price_date", "least(root, other_root) AS node", "greatest(root, other_root) AS other", "rank")
+            edges.where("node_root != other_root")
+            .selectExpr("price_date", *ends, "rank")
             .groupBy(*_NODE, "other")
             .agg(F.min("rank").alias("rank"))
         )
@@ -46,21 +47,19 @@ def _merge_passes(edges: DataFrame) -> Iterator[DataFrame]:
 
 def _follow_to_roots(picks: DataFrame) -> DataFrame:
     """Follow the picks to the two nodes that picked each other, of which the smaller is the `root`."""
+    passes = Passes()
 
-    def hop(pointers: DataFrame, targets: DataFrame, *outcome: str) -> DataFrame:
-        ahead = targets.selectExpr("price_date", "node AS root", "root AS next", "arrived AS next_arrived")
-        return pointers.join(ahead, ["price_date", "root"]).selectExpr(*_NODE, "rank", *outcome)
+    def hop(pointers: DataFrame, *outcome: str) -> DataFrame:
+        """Each node that has not arrived takes over the pointer of the node that it points at."""
+        ahead = pointers.selectExpr("price_date", "node AS root", "root AS next", "arrived AS next_arrived")
+        moved = salted_join(pointers.where("NOT arrived"), ahead, ["price_date", "root"], "node")
+        return passes.store(moved.selectExpr(*_NODE, "degree", "rank", *outcome).unionByName(pointers.where("arrived")))
 
-    passes = Passes()
-    picks = passes.store(picks).withColumn("arrived", F.lit(False))
-    pointers = hop(picks, picks, "IF(next = node, least(node, root), next) AS root", "next = node AS arrived")
-    while True:
-        further = pointers
-        for _ in range(_HOPS_PER_PASS):
-            further = hop(further, pointers, "next AS root", "next_arrived AS arrived")
-        pointers = passes.store(further)
-        if pointers.where("NOT arrived").isEmpty():
-            return pointers
+    pointers = passes.store(picks.withColumn("arrived", F.lit(False)))
+    pointers = hop(pointers, "IF(next = node, least(node, root), next) AS root", "next = node AS arrived")
+    while not pointers.where("NOT arrived").isEmpty():
+        pointers = hop(pointers, "next AS root", "next_arrived AS arrived")
+    return pointers
 
 
 def correlation_clusters(correlations: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -69,12 +68,13 @@ def correlation_clusters(correlations: DataFrame, threshold: float = 0.5) -> Dat
         "price_date", "ticker_a AS node", "ticker_b AS other", "struct(ticker_a, ticker_b) AS rank"
     )
     tickers = correlations.selectExpr("price_date", "stack(2, ticker_a, ticker_b) AS ticker").distinct()
-    placed = tickers.withColumn("node", F.col("ticker"))
+    passes = Passes()
+    placed = passes.store(tickers.withColumn("node", F.col("ticker")))
     for merged in _merge_passes(edges):
-        placed = placed.join(merged, _NODE, "left").selectExpr("price_date", "ticker", "coalesce(root, node) AS node")
-    placed = materialize(placed)
+        moved = salted_join(placed, merged.select(*_NODE, "root"), _NODE, "ticker", how="left")
+        placed = passes.store(moved.selectExpr("price_date", "ticker", "coalesce(root, node) AS node"))
     clusters = placed.groupBy(*_NODE).agg(F.min("ticker").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return join_summary(placed, clusters, _NODE).drop("node")
+    return salted_join(placed, materialize(clusters), _NODE, "ticker", size="cluster_size").drop("node")
 
 
 def spanning_forest(correlations: DataFrame) -> DataFrame:
@@ -100,12 +100,13 @@ def contagion_paths(correlations: DataFrame, anchor: str = DEFAULTS.anchor, thre
         )
         .where(F.col("next") != anchor)
     )
-    first = links.where(F.col("ticker") == anchor)
+    # The anchor's many links start the chains, and take no part in the joins that extend them.
+    first, onward = links.where(F.col("ticker") == anchor), links.where(F.col("ticker") != anchor)
     passes = Passes()
     reached = passes.store(first.selectExpr("next AS ticker", "1 AS hops", "link AS strength", "true AS improved"))
     while not (frontier := reached.where("improved")).isEmpty():
         known = reached.selectExpr("ticker", "hops", "strength", "strength AS before")
-        extended = frontier.join(links, "ticker").selectExpr("next", "hops + 1", "strength * link", "-1D")
+        extended = frontier.join(onward, "ticker").selectExpr("next", "hops + 1", "strength * link", "-1D")
         reached = passes.store(
             known.union(extended)
             .groupBy("ticker")
