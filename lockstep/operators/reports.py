@@ -7,6 +7,7 @@ from lockstep.config import DEFAULTS
 from lockstep.functions.signals import signal_bucket
 from lockstep.operators.catalogue import label_assets
 from lockstep.operators.regimes import GAUGE
+from lockstep.sources.scratch import materialize
 
 
 def pair_history(correlations: DataFrame, first: str, second: str) -> DataFrame:
@@ -32,7 +33,7 @@ def decoupling_snapshot(
 ) -> DataFrame:
     """The latest z-scores with each asset's label and signal."""
     signal = signal_bucket(F.col("decoupling_zscore"), threshold).alias("signal")
-    return label_assets(latest_scores, assets).select(
+    return label_assets(materialize(latest_scores), assets, "universe_id").select(
         "universe_id", "price_date", "ticker", "label", "decoupling_zscore", signal
     )
 
