@@ -13,17 +13,21 @@ from lockstep.operators.partitioning import salted_join
 from lockstep.sources.scratch import Passes
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest place that each place reaches, given `root` for the links so far and further ones."""
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Replace links, about `limit` at a time, by links from each node to the smallest one that they reach."""
     for group in in_groups(batches, len, limit):
         ends = [column.to_numpy() for column in pa.Table.from_batches(group).columns]
         nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-        left, right = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(root[left], root[right]):
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
+        root = merge_roots(np.arange(len(nodes)), *places.reshape(2, -1))
         below = nodes != nodes[root]
         yield pa.record_batch([nodes[below], nodes[root][below]], ["node", "parent"])
 
