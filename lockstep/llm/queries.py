@@ -1,5 +1,6 @@
 """The corpus jobs. Each takes a session and the folder of the corpus tables, and reads its tables whole."""
 
+from hashlib import sha256
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,20 @@ from pyspark.sql import functions as F
 
 from lockstep.llm.corpus import read_table, vocabulary_path
 from lockstep.llm.decontamination import flag_contamination
+from lockstep.llm.embedding_dedup import near_duplicate_vectors
 from lockstep.llm.exact_dedup import exact_duplicates
 from lockstep.llm.jaccard import near_duplicates
 from lockstep.llm.licenses import scan_licenses
 from lockstep.llm.packing import pack_sequences
+from lockstep.llm.periodic_runs import collapse_periodic_runs, most_repeated
 from lockstep.llm.quality import score_quality
 from lockstep.llm.substring_dedup import remove_repeated_passages
 from lockstep.llm.token_counts import chars_within_budget, prefix_token_counts
+from lockstep.llm.vector_codes import compress_vectors
+from lockstep.llm.vectors import vector_rows
 from lockstep.llm.warc import read_warc, write_warc
-from lockstep.sources.scratch import scratch_folder
+from lockstep.operators.partitioning import salted_join
+from lockstep.sources.scratch import materialize, scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -82,3 +88,35 @@ def token_counts(spark: SparkSession, source: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Which document stays for each one, among those that are equal but for white space."""
     return exact_duplicates(read_table(spark, source, "documents"))
+
+
+def vector_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding as eight entries of codebooks of 16, with its error, its label's, and a digest of the books."""
+    vectors = vector_rows(read_table(spark, source, "embeddings"), "label")
+    codes, codebooks = compress_vectors(vectors, n_parts=8, n_entries=16, n_iterations=6, scale=4096)
+    # Inside a struct, null labels equal each other.
+    labelled = materialize(codes.join(vectors.selectExpr("vec_id", "struct(label) AS label"), "vec_id"))
+    labels = labelled.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n_vectors"))
+    digest = sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return salted_join(labelled, materialize(labels), ["label"], "vec_id", size="n_vectors").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def embedding_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's links and group among those of its label that have a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, source, "embeddings"), threshold=0.93)
+
+
+def report_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Each document's most repeated run of words, and digests of all its runs and of its text without them."""
+    collapsed = collapse_periodic_runs(documents, min_words=24, min_repeats=3)
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return collapsed.withColumn("best", most_repeated()).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )

@@ -12,6 +12,7 @@ from lockstep.llm.exact_dedup import exact_duplicates
 from lockstep.llm.jaccard import near_duplicates
 from lockstep.llm.licenses import scan_licenses
 from lockstep.llm.packing import pack_sequences
+from lockstep.llm.periodic_runs import collapse_periodic_runs
 from lockstep.llm.quality import score_quality
 from lockstep.llm.substring_dedup import remove_repeated_passages
 from lockstep.llm.token_counts import prefix_token_counts
@@ -36,7 +37,7 @@ ODD = [
     (5, "a lesser text", "en", "a", 13),
     (None, LONG[:900], "en", "a", 900),
 ]
-CLASHING = "count key words keep kept row shard start digest component_id n_words label".split()
+CLASHING = "count key words keep kept row shard start digest component_id n_words label runs".split()
 
 # What each operator must say of the long document, which only its very end can tell.
 OPERATORS = {
@@ -51,6 +52,7 @@ OPERATORS = {
         f"size(prefix_counts) = {len(LONG) + 1}",
     ),
     "copies": (lambda docs, given: exact_duplicates(docs), "kept"),
+    "runs": (lambda docs, given: collapse_periodic_runs(docs), "n_words = 120010 AND endswith(text, 'comes last')"),
 }
 
 
