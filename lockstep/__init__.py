@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from lockstep.config import Settings
 
 __all__ = ["Settings"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # Helpers that run inside tasks travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

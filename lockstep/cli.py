@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or query the models with SQL."""
+"""The command line: list the jobs, run one, query the models with SQL, or look after a warehouse."""
 
 import argparse
 import logging
@@ -14,9 +14,9 @@ from lockstep.jobs import JOBS
 from lockstep.plans.publishing import expose_to_sql
 from lockstep.session import build_session
 from lockstep.sources.inputs import WRITE_OPTIONS, present_inputs
+from lockstep.sources.retention import superseded
 from lockstep.sources.scratch import materialize, scratch_scope
 from lockstep.sources.sizing import sized_for
-from lockstep.sources.tables import PUBLISHED
 from lockstep.sources.warehouse import Warehouse
 
 # Pairing makes some dozens of bytes to sort out of each stored byte of prices.
@@ -65,11 +65,30 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--strict", action="store_true", help=f"exit with 1 if a check fails in {', '.join(_FAILURES)}")
-    commands.add_parser("superseded", help="list the folders that no table uses any more").add_argument("warehouse")
     commands.add_parser("sql", parents=[shared], help="query the views and stored tables").add_argument("statement")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("warehouse")
+    commands.add_parser("history", parents=[stored], help="list a warehouse's commits")
+    restore = commands.add_parser("restore", parents=[stored], help="serve an earlier commit's build again")
+    restore.add_argument("number", type=int)
+    expired = commands.add_parser("superseded", parents=[stored], help="list the folders that may be removed")
+    expired.add_argument("--keep", type=int, default=1, help="the commits to keep readable; default: %(default)s")
+    expired.add_argument("--sizes", action="store_true", help="put each folder's bytes before it")
     return parser
 
 
+def _look_after(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    if args.command == "restore":
+        warehouse.restore(args.number)
+    elif args.command == "superseded":
+        for folder in superseded(warehouse, args.keep):
+            print(f"{folder.n_bytes}\t{folder.path}" if args.sizes else folder.path)
+    else:
+        for commit in map(warehouse.commits.read, range(1, warehouse.base.number + 1)):
+            state = "served" if commit.tables == commit.served else "held back"
+            print(commit.number, commit.committed_at, state, commit.note, sep="\t")
+
+
 def _deliver(result: DataFrame, output: str | None, kind: str) -> None:
     if output:
         result.write.save(output, kind, **WRITE_OPTIONS.get(kind, {}))
@@ -92,10 +111,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:30} {job.__doc__.splitlines()[0]}")
         return
-    if args.command == "superseded":
-        warehouse = Warehouse(build_session(), args.warehouse)
-        for folder in (folder for table in PUBLISHED for folder in warehouse.superseded(table)):
-            print(folder)
+    if args.command in ("history", "restore", "superseded"):
+        _look_after(Warehouse(build_session(), args.warehouse), args)
         return
     strict = args.command == "run" and args.strict
     if strict and args.job not in _FAILURES:

@@ -10,7 +10,8 @@ ASSET_CLASSES = ("equity", "bond", "commodity", "crypto", "fx")
 REGIME_LABELS = ("STRESS", "NORMAL", "CALM", "WARMUP")
 
 _OPERATIONAL = ("source_format", "warehouse", "from_marts", "inbox", "poll_seconds", "batch_bytes", "replay_batches")
-_SELECTIVE = ("pair", "universe", "table", "run_dates", "report_window", "train_until")
+_SELECTIVE = ("pair", "universe", "table", "commit", "run_dates", "report_window", "train_until")
+_OF_LOADS_AND_CHECKS = ("as_of", "years", "bounds_tolerance")
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,7 @@ class Settings:
         source_format: The file format of the source tables.
         warehouse: The folder of stored tables. Without it a job stores into a new scratch folder.
         from_marts: Whether reports read the warehouse's marts instead of deriving them from prices.
+        commit: The number of an earlier commit whose marts they read. Without it they read the latest.
         inbox: The folder that a stream watches. Without it the source table is replayed.
         poll_seconds: How often a stream looks into its inbox. Without it, it stops once it has caught up.
         batch_bytes: About the most that a stream reads in one batch.
@@ -62,6 +64,7 @@ class Settings:
     source_format: str = "parquet"
     warehouse: str | None = None
     from_marts: bool = False
+    commit: int | None = None
     inbox: str | None = None
     poll_seconds: int | None = None
     batch_bytes: int = 64 * 2**30
@@ -76,6 +79,8 @@ class Settings:
             raise ValueError("lookbacks and replay_batches must be at least 1")
         if (self.from_marts or self.inbox) and not self.warehouse:
             raise ValueError("from_marts and inbox need a warehouse")
+        if self.commit is not None and not self.from_marts:
+            raise ValueError("commit needs from_marts")
         if self.poll_seconds and not self.inbox:
             raise ValueError("poll_seconds needs an inbox")
 
@@ -83,6 +88,11 @@ class Settings:
         """The settings that decide what the tables hold, as opposed to where they lie and what is shown of them."""
         return {name: value for name, value in asdict(self).items() if name not in _OPERATIONAL + _SELECTIVE}
 
+    def model_rules(self) -> dict:
+        """The rules by which the marts follow from the raw prices."""
+        rules = self.rules() | {"windows": sorted(self.windows)}
+        return {name: value for name, value in rules.items() if name not in _OF_LOADS_AND_CHECKS}
+
     def with_window(self, window_days: int | None = None) -> "Settings":
         """These settings for a job that needs a single window, by default the report window."""
         return replace(self, windows=(window_days or self.report_window,))

@@ -54,6 +54,21 @@ def lagged_baseline(averages: DataFrame, lookback: int = DEFAULTS.baseline_lookb
     return stats.selectExpr(*averages.columns, "mean AS baseline_corr", "std AS baseline_std")
 
 
+def last_baselines(averages: DataFrame, lookback: int = DEFAULTS.baseline_lookback) -> DataFrame:
+    """Each member's last row of `lagged_baseline`, which takes just a plain aggregate of the rows before it."""
+    return (
+        last_rows(averages, MEMBER, lookback + 1)
+        .groupBy(MEMBER)
+        .agg(
+            F.max("price_date").alias("price_date"),
+            F.expr("max(asset_avg_corr) FILTER (WHERE recency = 1) AS asset_avg_corr"),
+            F.expr("avg(asset_avg_corr) FILTER (WHERE recency > 1) AS baseline_corr"),
+            F.expr("stddev_samp(asset_avg_corr) FILTER (WHERE recency > 1) AS baseline_std"),
+        )
+        .select(*averages.columns, "baseline_corr", "baseline_std")
+    )
+
+
 def score_decoupling(baselines: DataFrame) -> DataFrame:
     """The rows that have a baseline, with their distance from it."""
     scores = decoupling_scores(*map(F.col, ["asset_avg_corr", "baseline_corr", "baseline_std"]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lockstep.config import DEFAULTS
 from lockstep.functions.quotes import fill_volume, is_usable_close, zoned_trade_date
 from lockstep.operators.pairs import with_ticker_facts
-from lockstep.operators.returns import align_to_calendar, clean_prices, daily_closes
+from lockstep.operators.returns import align_to_calendar, clean_prices, daily_closes, trading_calendar
 
 LATE_AFTER_HOURS = 48
 
@@ -139,6 +139,40 @@ def changed_pairs(pairs: DataFrame, changed: DataFrame) -> DataFrame:
     return dated.where("since IS NOT NULL")
 
 
+def unseen_updates(updates: DataFrame, prices: DataFrame) -> DataFrame:
+    """The updates that were sent after the message, if any, that set their close in `prices`."""
+    standing = prices.where("sent_at IS NOT NULL").selectExpr(*_CLOSE_KEY, "(sent_at, message_id) AS standing")
+    both = updates.join(standing, _CLOSE_KEY, "left")
+    return both.where("standing IS NULL OR standing < (sent_at, message_id)").drop("standing")
+
+
+def first_changes(updates: DataFrame, prices: DataFrame, anchor: str = DEFAULTS.anchor) -> DataFrame:
+    """`since` when the updates change each ticker's returns. `prices` are those before, on the updates' dates at least.
+
+    A close off the calendar changes nothing. An anchor close on a new date changes every ticker that has a close then.
+    """
+    old = clean_prices(prices).select("ticker", "price_date")
+    new = updates.selectExpr("ticker", "date AS price_date")
+    old_sessions, updated_sessions = (trading_calendar(closes, anchor) for closes in (old, new))
+    admitted = align_to_calendar(old, updated_sessions.subtract(old_sessions))
+    revised = align_to_calendar(new, old_sessions.union(updated_sessions))
+    return admitted.union(revised).groupBy("ticker").agg(F.min("price_date").alias("since"))
+
+
+def dated_pairs(pairs: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The pairs of priced tickers, with the day they were `born` at the earliest, and `since` when they change.
+
+    `tickers` has their `first_date`, `last_date` and `since`. A pair of which one ticker ends earlier doesn't change.
+    """
+    facts = with_ticker_facts(pairs, tickers.selectExpr("ticker", "(first_date, last_date, since)"))
+    since = "least(fact_a.since, fact_b.since)"
+    return facts.dropna(subset=["fact_a", "fact_b"]).selectExpr(
+        *pairs.columns,
+        "greatest(fact_a.first_date, fact_b.first_date) AS born",
+        f"IF({since} <= least(fact_a.last_date, fact_b.last_date), {since}, NULL) AS since",
+    )
+
+
 def message_health(feed: DataFrame) -> DataFrame:
     """Each message's hour of `sent_at`, and whether it is unusable or late. A redelivery gives the same row."""
     return judge_messages(feed).selectExpr(

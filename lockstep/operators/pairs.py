@@ -20,8 +20,9 @@ from lockstep.session import task_count
 from lockstep.sources.scratch import materialize
 
 PAIR = ["ticker_a", "ticker_b"]
+ROUTE = ["shelf", "sole_universe"]
 BLOCK_SIZE = 8
-# The days that one number of a mask covers, with two bits for each.
+# The days that one number of a mask covers.
 STRETCH_DAYS = 32
 
 
@@ -54,20 +55,29 @@ def universe_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     )
 
 
-def listed_pairs(pairs_by_universe: DataFrame, routed: bool = False) -> DataFrame:
-    """Each pair once, in the first tile that holds it. If `routed`, with its `sole_universe` unless it is shared."""
-    route = [F.expr("IF(count(*) = 1, min(universe_id), NULL) AS sole_universe")] if routed else []
-    return pairs_by_universe.groupBy(*PAIR).agg(F.min("tile").alias("tile"), *route)
+def listed_pairs(pairs_by_universe: DataFrame) -> DataFrame:
+    """Each pair once, in the first tile that holds it."""
+    return pairs_by_universe.groupBy(*PAIR).agg(F.min("tile").alias("tile"))
+
+
+def routed_pairs(shelved_pairs: DataFrame, *facts: str) -> DataFrame:
+    """Each pair once, with its `facts`, its first tile and that one's shelf, and its `sole_universe` unless shared."""
+    return shelved_pairs.groupBy(*PAIR, *facts).agg(
+        F.min("tile").alias("tile"),
+        F.min_by("shelf", "tile").alias("shelf"),
+        F.expr("IF(count(*) = 1, min(universe_id), NULL) AS sole_universe"),
+    )
 
 
 def series_keys(rows: DataFrame) -> list[str]:
     """The columns that identify a pair's series. With `lane` among them, Spark sees it needs no shuffle."""
-    return [name for name in ("ticker_b", "ticker_a", "universe_id", "lane") if name in rows.columns]
+    return [name for name in ("ticker_b", "ticker_a", "universe_id", "run", "lane") if name in rows.columns]
 
 
-def with_lane(pairs: DataFrame) -> DataFrame:
-    """Tiled pairs with their `lane` in place of their tile."""
-    return pairs.withColumn("lane", F.expr(f"pmod(tile, {task_count(pairs.sparkSession)})::int")).drop("tile")
+def with_lane(pairs: DataFrame, keep_tile: bool = False) -> DataFrame:
+    """Tiled pairs with their `lane`, by default in place of their tile."""
+    dealt = pairs.withColumn("lane", F.expr(f"pmod(tile, {task_count(pairs.sparkSession)})::int"))
+    return dealt if keep_tile else dealt.drop("tile")
 
 
 def into_lanes(rows: DataFrame) -> DataFrame:
@@ -93,14 +103,13 @@ def pair_histories(packed: DataFrame, pairs: DataFrame, *periods: str, wanted: D
 
 @dataclass(frozen=True)
 class Reach:
-    """How much of each pair's history is needed: `n_rows` before its end, or before the date in its column `since`.
-
-    With `varied_within`, only rows count that lie in a stretch of at most so many rows in which both tickers rise on
-    some days and not on others. Every window of that length around such a stretch has a correlation.
-    """
+    """How much of each pair's history is needed: `n_rows` before its end, or before the date in its column `since`."""
 
     n_rows: int
-    varied_within: int | None = None
+
+
+def _with_year(returns: DataFrame) -> DataFrame:
+    return returns.withColumn("new_year", F.trunc("price_date", "year"))
 
 
 def pair_returns(returns: DataFrame, pairs: DataFrame, reach: Reach | None = None) -> DataFrame:
@@ -108,12 +117,16 @@ def pair_returns(returns: DataFrame, pairs: DataFrame, reach: Reach | None = Non
 
     With a `reach`, years that no pair in a lane needs are neither sent there nor unpacked.
     """
-    by_year = returns.withColumn("new_year", F.trunc("price_date", "year"))
-    packed = pack_returns(by_year, "datediff(price_date, new_year)", "new_year")
-    years = pair_histories(packed, pairs, "new_year", wanted=reach and years_in_reach(by_year, pairs, reach))
+    return pair_years(returns, pairs, reach and years_in_reach(_with_year(returns), pairs, reach))
+
+
+def pair_years(returns: DataFrame, pairs: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The rows of `pair_returns` for at least the years that `wanted` lists as `new_year`, by pair and lane."""
+    packed = pack_returns(_with_year(returns), "datediff(price_date, new_year)", "new_year")
     carried = [name for name in pairs.columns if name != "tile"]
     return (
-        years.selectExpr("*", "posexplode_outer(returns_a) AS (day, return_a)")
+        pair_histories(packed, pairs, "new_year", wanted=wanted)
+        .selectExpr("*", "posexplode_outer(returns_a) AS (day, return_a)")
         .selectExpr("lane", "new_year + day AS price_date", *carried, "return_a", "get(returns_b, day) AS return_b")
         .where("return_a IS NOT NULL AND return_b IS NOT NULL")
     )
@@ -122,24 +135,16 @@ def pair_returns(returns: DataFrame, pairs: DataFrame, reach: Reach | None = Non
 def years_in_reach(by_year: DataFrame, pairs: DataFrame, reach: Reach) -> DataFrame:
     """Each pair's years within `reach`, worked out exactly from masks of a hundred bytes per ticker and year.
 
-    A mask has a number for every 32 days: a low bit for each day with a return, and a high one if that is a rise.
+    A mask has a number for every 32 days, with a bit for each day that has a return.
     """
     day = "datediff(price_date, new_year)"
-    bits = f"shiftleft(IF(log_return > 0, {2**STRETCH_DAYS + 1}L, 1L), {day} % {STRETCH_DAYS})"
     by_stretch = by_year.groupBy("ticker", "new_year", F.expr(f"{day} DIV {STRETCH_DAYS} AS stretch"))
-    stretches = by_stretch.agg(F.expr(f"bit_or({bits}) AS bits"))
+    stretches = by_stretch.agg(F.expr(f"bit_or(shiftleft(1L, {day} % {STRETCH_DAYS})) AS bits"))
     mask = ", ".join(f"max(IF(stretch = {stretch}, bits, NULL))" for stretch in range(366 // STRETCH_DAYS + 1))
     masks = stretches.groupBy("ticker", "new_year").agg(F.expr(f"array({mask}) AS returns"))
 
-    common = f"(a & returns_b[i] & {2**STRETCH_DAYS - 1}L)"
-    counts = ["true"]
-    if "since" in pairs.columns:
-        counts.append(f"new_year + {STRETCH_DAYS} * (i + 1) <= since")
-    if reach.varied_within:
-        for side in "a", "returns_b[i]":
-            counts.append(f"(shiftright({side}, {STRETCH_DAYS}) & {common}) NOT IN (0, {common})")
-        counts.append(f"bit_count({common}) <= {reach.varied_within}")
-    n_counted = f"transform(returns_a, (a, i) -> IF({' AND '.join(counts)}, bit_count({common}), 0))"
+    counts = f"new_year + {STRETCH_DAYS} * (i + 1) <= since" if "since" in pairs.columns else "true"
+    n_counted = f"transform(returns_a, (a, i) -> IF({counts}, bit_count(a & returns_b[i]), 0))"
     years = pair_histories(masks, pairs, "new_year")
     newest_first = Window.partitionBy(*series_keys(years)).orderBy(F.desc("new_year"))
     n_later = F.sum(F.expr(f"aggregate({n_counted}, 0, (total, n) -> total + coalesce(n, 0))")).over(

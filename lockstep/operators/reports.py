@@ -111,3 +111,23 @@ def regime_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     after = new.selectExpr(*key, "regime AS new_regime", "corr_zscore AS new_zscore")
     revised = before.join(after, key).where("old_regime != new_regime")
     return revised.select(*key, "old_regime", "new_regime", "old_zscore", "new_zscore")
+
+
+def daily_overview(regimes: DataFrame, flags: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each day's gauge and regime, with how many members are scored and signal, and its matrix if it is the latest."""
+    day = [*GAUGE, "price_date"]
+    signals = flags.groupBy(day).agg(
+        F.count("*").alias("n_scored"),
+        F.count_if("decoupling_flag").alias("n_decoupling"),
+        F.count_if("contagion_flag").alias("n_contagion"),
+        F.min("decoupling_score").alias("min_score"),
+    )
+    matrices = cells.groupBy(day).agg(
+        F.count("*").alias("n_cells"), F.expr("max(correlation) FILTER (WHERE ticker_a != ticker_b) AS max_cell")
+    )
+    return (
+        regimes.select(*day, "n_pairs", "avg_corr", "corr_zscore", "regime")
+        .join(signals, day, "left")
+        .join(matrices, day, "left")
+        .fillna(0, ["n_scored", "n_decoupling", "n_contagion", "n_cells"])
+    )

@@ -11,15 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
-from lockstep.functions.quotes import is_usable_close
 from lockstep.operators.partitioning import spread
 from lockstep.operators.series import by_date, drop_warmup
 
+# These rules are SQL, so that the staging views in the catalog can be made of them too. NaN counts as above infinity.
+IS_CLEAN = "adj_close > 0 AND adj_close < double('Infinity')"
+CLEAN_COLUMNS = ("date AS price_date", "ticker", "name AS asset_name", "asset_class", "adj_close", "volume")
+# The quotient is the more precise form, but absurd closes can overflow it.
+LOG_RETURN = "IF(adj_close / previous BETWEEN 1e-300 AND 1e300, ln(adj_close / previous), ln(adj_close) - ln(previous))"
+# Sorted `entries` as an array that has each one's return at the index `slot`. An array that cannot be null keeps
+# Spark from building it a second time just to test for that.
+PACKED_ENTRIES = (
+    "coalesce(flatten(transform(entries, (entry, i) -> "
+    "array_repeat(NULL, entry.slot - coalesce(get(entries, i - 1).slot, -1) - 1) || array(entry.log_return))), array())"
+)
+
 
 def clean_prices(prices: DataFrame) -> DataFrame:
     """The rows with a finite close above zero, under their staging names. Repeats stay."""
-    return prices.where(is_usable_close(F.col("adj_close"))).selectExpr(
-        "date AS price_date", "ticker", "name AS asset_name", "asset_class", "adj_close", "volume"
+    return prices.where(IS_CLEAN).selectExpr(*CLEAN_COLUMNS)
+
+
+def ticker_extents(clean: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each ticker's `first_date` and `last_date`, and its latest name and class, also taking in `known` extents."""
+    named = clean.groupBy("ticker", F.col("asset_name").alias("name"), "asset_class").agg(
+        F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date")
+    )
+    return (
+        (named.unionByName(known) if known else named)
+        .groupBy("ticker")
+        .agg(F.min("first_date").alias("first_date"), F.expr("max((last_date, name, asset_class)) AS latest"))
+        .select("ticker", "first_date", "latest.*")
     )
 
 
@@ -54,12 +76,7 @@ def align_to_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 def log_returns(closes: DataFrame) -> DataFrame:
     """Add ln(close / the ticker's previous close), spanning any gap. Each ticker's first row goes."""
     lagged = spread(closes, "ticker").withColumn("previous", F.lag("adj_close").over(by_date("ticker")))
-    # The quotient is the more precise form, but absurd closes can overflow it.
-    log_return = (
-        "CASE WHEN adj_close / previous BETWEEN 1e-300 AND 1e300 THEN ln(adj_close / previous) "
-        "ELSE ln(adj_close) - ln(previous) END AS log_return"
-    )
-    return drop_warmup(lagged, "previous").selectExpr(*closes.columns, log_return)
+    return drop_warmup(lagged, "previous").selectExpr(*closes.columns, f"{LOG_RETURN} AS log_return")
 
 
 def aligned_returns(closes: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -82,8 +99,5 @@ def pack_returns(returns: DataFrame, slot: str, *periods: str) -> DataFrame:
     ten bytes in a shuffle instead of a row, and is looked up by its index instead of by a join.
     """
     entries = F.expr(f"sort_array(collect_list(struct({slot} AS slot, log_return))) AS entries")
-    n_skipped = "entry.slot - coalesce(get(entries, i - 1).slot, -1) - 1"
-    padded = f"transform(entries, (entry, i) -> array_repeat(NULL, {n_skipped}) || array(entry.log_return))"
-    # An array that cannot be null keeps Spark from building it a second time just to test for that.
-    packed = f"coalesce(flatten({padded}), array()) AS returns"
+    packed = f"{PACKED_ENTRIES} AS returns"
     return returns.groupBy("ticker", *periods).agg(entries).selectExpr("ticker", *periods, packed)

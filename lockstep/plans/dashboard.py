@@ -12,10 +12,9 @@ from lockstep.functions.signals import signal_bucket
 from lockstep.operators import catalogue, decoupling, matrix, reports
 from lockstep.operators.regimes import GAUGE
 from lockstep.plans import builds
-from lockstep.plans.market import open_market, reported_members
+from lockstep.plans.market import open_market, reported_members, served_build
 from lockstep.sources.inputs import read_input
 from lockstep.sources.scratch import materialize
-from lockstep.sources.warehouse import StaleTable, Warehouse
 
 
 def _ordered(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -81,15 +80,11 @@ def decoupling_snapshot(spark: SparkSession, source: str, settings: Settings = D
 
 
 def _on_finished_build(spark: SparkSession, source: str, settings: Settings) -> Settings:
-    """Settings that read four marts of one build. Unless they do already, what that build lacks is stored first."""
-    if not settings.from_marts:
-        build = builds.build_from_prices(spark, source, settings, resumes=True)
-        build.run()
-        settings = replace(settings, warehouse=build.warehouse.root, from_marts=True)
-    warehouse = Warehouse.open(spark, settings)
-    if len({warehouse.version(mart).stamp for mart in builds.MARTS.values()}) > 1:
-        raise StaleTable(f"the marts in {warehouse.root} don't all come from one finished build")
-    return settings
+    """Settings that read the marts of one commit. Unless there is a finished build, one is stored first."""
+    build = served_build(spark, settings)
+    if not (settings.from_marts or all(map(build.exists, builds.MARTS.values()))):
+        build = builds.finished_build(spark, source, settings).warehouse
+    return replace(settings, warehouse=build.root, from_marts=True, commit=build.base.number)
 
 
 def _panel(name: str, rows: DataFrame, order: list[str | Column], *shown: str) -> DataFrame:
@@ -103,7 +98,7 @@ def universe_dashboard(spark: SparkSession, source: str, settings: Settings = DE
     The universe is the chosen one, or else the first that lists both tickers of the pair. Each row is one point.
     """
     stored = _on_finished_build(spark, source, settings)
-    members = reported_members(spark, source, settings)
+    members = open_market(spark, source, stored).members
     if settings.universe is None:
         of_pair = members.where(F.col("ticker").isin(*settings.pair)).groupBy("universe_id")
         members = of_pair.agg(F.count_distinct("ticker").alias("n_listed")).where("n_listed = 2")
@@ -116,8 +111,8 @@ def universe_dashboard(spark: SparkSession, source: str, settings: Settings = DE
         member = ["universe_id", f"ticker_{side}"]
         cells = cells.join(places.toDF(*member, f"place_{side}"), member)
     ticker_a, ticker_b = sorted(settings.pair)
-    all_pairs = open_market(spark, source, replace(stored, universe=None)).correlations
-    history = reports.pair_history(all_pairs, *settings.pair)
+    of_any_universe = open_market(spark, source, replace(stored, universe=None)).correlations_among(settings.pair)
+    history = reports.pair_history(of_any_universe, *settings.pair)
     named = {"universe_id": F.lit(universe).cast("long"), "ticker_a": F.lit(ticker_a), "ticker_b": F.lit(ticker_b)}
     bars = catalogue.label_assets(
         decoupling.rank_decouplers(market.latest_scores), read_input(spark, source, "assets", settings)

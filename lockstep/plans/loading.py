@@ -77,8 +77,9 @@ def ingest_prices(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
     Safe to rerun. Assets without data are skipped and reported; if all are, nothing is written.
     """
-    warehouse = Warehouse.open(spark, settings)
+    warehouse = Warehouse.open(spark, settings).begin()
     QuoteLoad(spark, source, settings).store(warehouse)
+    warehouse.commit(f"load as of {settings.as_of}")
     return warehouse.read(tables.PRICES)
 
 

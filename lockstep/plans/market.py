@@ -1,21 +1,23 @@
 """The chain of models from prices to marts, which the jobs draw on."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import correlation, decoupling, matrix, pairs, profiles, regimes, returns, series
+from lockstep.operators import correlation, decoupling, matrix, pairs, profiles, recent, regimes, returns, series
 from lockstep.operators.pairs import PAIR, Reach
-from lockstep.operators.partitioning import join_summary
 from lockstep.operators.regimes import GAUGE
 from lockstep.sources import tables
 from lockstep.sources.inputs import read_input
 from lockstep.sources.scratch import materialize
 from lockstep.sources.warehouse import Warehouse
 
+_RANK_AND_FLAGS = "decoupling_rank", "decoupling_flag", "contagion_flag"
+
 
 class Market:
     """The models over one price table and one set of universes, each derived from the prices.
@@ -25,7 +27,7 @@ class Market:
 
     def __init__(
         self,
-        prices: DataFrame,
+        prices: DataFrame | None,
         members: DataFrame | None = None,
         settings: Settings = DEFAULTS,
         one_price_a_day: bool = False,
@@ -166,13 +168,22 @@ class Market:
     def latest_scores(self) -> DataFrame:
         """The scores on the latest date of their universe and window.
 
-        A member's last score rests on a baseline's worth of rows up to its last known correlation, so older history is
-        left out. That correlation may lie a stretch of the pairs' masks before their end, or years if closes froze.
+        A member's last score rests on a baseline's worth of its pairs' last correlations, so no older return is
+        derived. Only a universe in which no member has a baseline on the last day, as when closes froze, is read whole.
         """
-        windows = self.settings.windows
-        reach = Reach(max(windows) + self.settings.baseline_lookback + pairs.STRETCH_DAYS, varied_within=min(windows))
-        recent = correlation.rolling_correlations(self.paired(by_universe=True, reach=reach), windows)
-        return decoupling.latest_snapshot(self.scores_of(decoupling.member_totals(recent)))
+        windows, lookback = self.settings.windows, self.settings.baseline_lookback
+        paired = recent.last_pair_returns(self.clean, self.sessions, self.universe_pairs, max(windows) + lookback)
+        totals = decoupling.member_totals(correlation.rolling_correlations(paired, windows))
+        last = materialize(decoupling.last_baselines(decoupling.asset_avg_corr(totals), lookback))
+        scored_end = F.expr("max(struct(price_date, baseline_corr IS NOT NULL AS is_scored)) AS end")
+        ends = materialize(last.groupBy(GAUGE).agg(scored_end).select(*GAUGE, "end.*"))
+        scores = decoupling.score_decoupling(last.join(ends, [*GAUGE, "price_date"]).select(last.columns))
+        unscored = ends.where("NOT is_scored")
+        if unscored.isEmpty():
+            return scores
+        members = self.members.join(unscored, "universe_id", "left_semi")
+        older = decoupling.latest_snapshot(self.narrowed(members, members).scores)
+        return scores.unionByName(older.join(unscored, GAUGE, "left_semi"))
 
     def scores_of(self, member_totals: DataFrame) -> DataFrame:
         """Any members' totals, scored against a baseline of this market's length."""
@@ -260,46 +271,77 @@ class StoredCorrelations(Market):
         )
         return pairs.in_universes(last, self.universe_pairs) if by_universe else last
 
+    @cached_property
+    def latest_flags(self) -> DataFrame:
+        """The stored flags on each universe's latest date. Only the cells of those dates are read whole."""
+        latest = materialize(series.latest_dates(self.warehouse.read(tables.FLAGS), GAUGE))
+        return _on_dates(latest, lambda cells: self.warehouse.read(tables.FLAGS, parts=cells))
+
     def _read(self, table: tables.Table) -> DataFrame:
-        return series.select_window(self.warehouse.read(table), *self.settings.windows)
+        return self._chosen(self.warehouse.read(table))
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return series.select_window(rows, *self.settings.windows)
+
+
+def _on_dates(latest: DataFrame, read: Callable[[Callable[[int], bool]], DataFrame]) -> DataFrame:
+    """The rows on some dates of universes and windows, given a way to read cells. The calendar bounds the dates."""
+    days = latest.agg(F.collect_set("price_date")).first()[0]
+    months = {day.replace(day=1) for day in days}
+    rows = read(lambda cell: any(tables.overlaps(cell, month, month) for month in months))
+    return rows.where(F.col("price_date").isin(days)).join(latest, latest.columns, "left_semi").select(rows.columns)
 
 
 class RoutedCorrelations(StoredCorrelations):
     """A build's own correlation mart, which knows these very universes. Each model reads only the folders it needs."""
 
+    @cached_property
+    def universe_pairs(self) -> DataFrame:
+        return self.warehouse.read(tables.PAIRS).drop("shelf")
+
     @cached_property
     def universe_correlations(self) -> DataFrame:
-        return self._in_universes(lambda year: True)
+        return self._in_universes(lambda cell: True)
+
+    def correlations_between(self, first: date, last: date) -> DataFrame:
+        """Each universe's correlations from one day to another."""
+        rows = self._in_universes(lambda cell: tables.overlaps(cell, first, last))
+        return rows.where(F.col("price_date").between(first, last))
 
     @cached_property
     def latest_matrix(self) -> DataFrame:
-        """The stored regimes tell each universe's latest date, and the calendar bounds those dates."""
+        """The stored regimes tell each universe's latest date."""
         latest = materialize(series.latest_dates(self.warehouse.read(tables.REGIMES), GAUGE))
-        days = latest.agg(F.collect_set("price_date")).first()[0]
-        on_days = self._in_universes({day.year for day in days}.__contains__).where(F.col("price_date").isin(days))
-        return matrix.complete_matrix(materialize(on_days.join(latest, matrix.MATRIX, "left_semi")))
+        return matrix.complete_matrix(materialize(_on_dates(latest, self._in_universes)))
 
     def _in_universes(self, wanted: Callable[[int], bool]) -> DataFrame:
         def read(shared: bool) -> DataFrame:
-            mart = self.warehouse.read(tables.ROUTED_CORRELATIONS, parts=lambda p: p % 2 == shared and wanted(p // 2))
-            return mart.drop("corr_key")
+            mart = self.warehouse.read(tables.ROUTED_CORRELATIONS, parts=lambda c: c % 2 == shared and wanted(c))
+            return mart.drop("corr_key", "shelf")
 
         routed = read(shared=False).withColumnRenamed("sole_universe", "universe_id")
         return routed.unionByName(pairs.in_universes(read(shared=True).drop("sole_universe"), self.universe_pairs))
 
 
 class StoredMarts(StoredCorrelations):
-    """A market whose four marts all come from the warehouse, as a dashboard reads them. Stale ones are refused."""
+    """A market whose four marts all come from one served build, as a dashboard reads them."""
 
-    def _read(self, table: tables.Table) -> DataFrame:
-        self.warehouse.require_fresh(table)
-        rows = super()._read(table)
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        rows = super()._chosen(rows)
         if self.settings.universe is None:
             return rows
         if "universe_id" in rows.columns:
             return rows.where(F.col("universe_id") == self.settings.universe)
         return rows.join(self.universe_pairs, PAIR, "left_semi").select(rows.columns)
 
+    def correlations_among(self, tickers: Sequence[str]) -> DataFrame:
+        """A build's list of pairs tells their shelves, and no other files are opened."""
+        if not all(map(self.warehouse.is_current, [tables.PAIRS, tables.ROUTED_CORRELATIONS])):
+            return self.correlations
+        among = self.warehouse.read(tables.PAIRS).where(F.col(PAIR[0]).isin(*tickers) & F.col(PAIR[1]).isin(*tickers))
+        shelves = self.warehouse.read_buckets(tables.ROUTED_CORRELATIONS, pairs.routed_pairs(among))
+        return self._chosen(shelves.drop("corr_key", *pairs.ROUTE))
+
     @cached_property
     def regimes(self) -> DataFrame:
         return self._read(tables.REGIMES)
@@ -314,12 +356,13 @@ class StoredMarts(StoredCorrelations):
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self.flags.drop("decoupling_rank", "decoupling_flag", "contagion_flag")
+        return self.flags.drop(*_RANK_AND_FLAGS)
 
     @cached_property
     def latest_scores(self) -> DataFrame:
-        latest = series.latest_dates(self.scores, GAUGE)
-        return join_summary(self.scores, latest, [*GAUGE, "price_date"], "left_semi").select(self.scores.columns)
+        """A build stores the latest flags apart. Flags that were replaced on their own are searched for them."""
+        stored = self.warehouse.is_current(tables.LATEST_FLAGS)
+        return self._chosen(self.warehouse.read(tables.LATEST_FLAGS) if stored else self.latest_flags).drop(*_RANK_AND_FLAGS)
 
     @cached_property
     def matrix_dates(self) -> DataFrame:
@@ -334,9 +377,9 @@ class StoredMarts(StoredCorrelations):
 
 
 def read_prices(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    """The raw prices: those that a refresh loaded if reports read its marts, else the source's."""
+    """The raw prices: the warehouse's last committed ones if reports read its marts, else the source's."""
     if settings.from_marts:
-        warehouse = Warehouse.open(spark, settings)
+        warehouse = Warehouse.open(spark, settings) if settings.commit is None else served_build(spark, settings)
         if warehouse.exists(tables.PRICES):
             return warehouse.read(tables.PRICES)
     return read_input(spark, source, "prices", settings)
@@ -353,13 +396,33 @@ def derived_market(spark: SparkSession, source: str, settings: Settings) -> Mark
     return Market(read_prices(spark, source, settings), members, settings)
 
 
+def _of_chosen_universe(members: DataFrame, settings: Settings) -> DataFrame:
+    return members if settings.universe is None else members.where(F.col("universe_id") == settings.universe)
+
+
 def reported_members(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
     """The members of all universes, or of the one that the settings choose."""
-    members = read_input(spark, source, "universe_members", settings)
-    return members if settings.universe is None else members.where(F.col("universe_id") == settings.universe)
+    return _of_chosen_universe(read_input(spark, source, "universe_members", settings), settings)
+
+
+def served_build(spark: SparkSession, settings: Settings) -> Warehouse:
+    """The build that readers get. It stays the same whatever is committed later."""
+    return Warehouse.open(spark, settings).served(settings.commit)
+
+
+def stored_market(warehouse: Warehouse, source: str, settings: Settings) -> Market:
+    """The market over the raw tables of a warehouse, or over the source's where it has none."""
+    prices, members = (
+        warehouse.read(table) if warehouse.exists(table) else read_input(warehouse.spark, source, table.name, settings)
+        for table in (tables.PRICES, tables.MEMBERS)
+    )
+    return Market(prices, members, settings)
 
 
 def open_market(spark: SparkSession, source: str, settings: Settings) -> Market:
     """The market for reports, on all universes or the chosen one: its stored marts if asked for, else derived ones."""
-    market = Market(read_prices(spark, source, settings), reported_members(spark, source, settings), settings)
-    return StoredMarts(Warehouse.open(spark, settings), market) if settings.from_marts else market
+    if not settings.from_marts:
+        return Market(read_prices(spark, source, settings), reported_members(spark, source, settings), settings)
+    build = served_build(spark, settings)
+    whole = stored_market(build, source, settings)
+    return StoredMarts(build, Market(whole.prices, _of_chosen_universe(whole.members, settings), settings))

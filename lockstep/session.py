@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs. The jobs also run on any other session."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -26,7 +26,11 @@ RECOMMENDED = {
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("lockstep").config(map=RECOMMENDED | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if on_one_machine(spark):
+        # One machine lists a table's folders sooner than it starts a task for each.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 2000)
+    return spark
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -51,7 +55,7 @@ def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def side_by_side(spark: SparkSession, actions: list[Callable]) -> list:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Run independent Spark actions at once, so that one's small stages fill another's idle cores."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(a)) for a in actions]

@@ -1,61 +1,91 @@
-"""Names in Spark's own catalog, under which plain SQL finds the stored tables and the staging models."""
+"""Names in Spark's own catalog, under which plain SQL finds the stored tables and the staging models.
+
+A catalog changes one entry at a time, so names that were moved one by one would show two builds side by side. Here no
+name ever moves. Each selects its table from a single view, the switch, which lists the served version of every table:
+
+    marts.fct_stress_regimes  ->  lockstep.served  ->  lockstep.fct_stress_regimes_<digest>  ->  Parquet folders
+
+Altering the switch moves all names at once, and a statement looks it up only once however many names it uses.
+Spark's optimiser drops the other tables from a name's plan, so filters and column choices still reach the files.
+"""
+
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
-# The staging models in Spark SQL, for readers who don't have this library. Each may use those before it.
-STAGING = {
-    "stg_prices": """
-        SELECT date AS price_date, ticker, name AS asset_name, asset_class, adj_close, volume
-        FROM {prices}
-        WHERE adj_close > 0 AND adj_close < double('Infinity')""",
-    "stg_returns": """
-        SELECT ticker, asset_name, asset_class, price_date, adj_close,
-               IF(adj_close / previous BETWEEN 1e-300 AND 1e300, ln(adj_close / previous), ln(adj_close) - ln(previous))
-                   AS log_return
-        FROM (
-            SELECT ticker, price_date, best.*,
-                   lag(best.adj_close) OVER (PARTITION BY ticker ORDER BY price_date) AS previous
-            FROM (
-                SELECT /*+ BROADCAST(calendar) */ ticker, price_date, max((adj_close, asset_name, asset_class)) AS best
-                FROM {stg_prices}
-                JOIN (SELECT DISTINCT price_date FROM {stg_prices} WHERE ticker = {anchor}) calendar USING (price_date)
-                GROUP BY ticker, price_date))
-        WHERE previous IS NOT NULL""",
-    "int_returns_paired": """
-        SELECT a.price_date, ticker_a, ticker_b, a.log_return AS return_a, b.log_return AS return_b
-        FROM (
-            SELECT DISTINCT one.ticker AS ticker_a, other.ticker AS ticker_b
-            FROM {universe_members} one JOIN {universe_members} other USING (universe_id)
-            WHERE one.ticker < other.ticker)
-        JOIN {stg_returns} a ON a.ticker = ticker_a
-        JOIN {stg_returns} b ON b.ticker = ticker_b AND b.price_date = a.price_date""",
-}
-
-
-def text_literal(text: str) -> str:
+from lockstep.session import task_count
+from lockstep.sources import staging
+from lockstep.sources.tables import MEMBERS, PRICES, PUBLISHED, Table
+
+_DATABASE = "lockstep"
+SWITCH = f"{_DATABASE}.served"
+
+
+def _text(text: str) -> str:
     """A string as Spark SQL writes it."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def staging_queries(prices: str, universe_members: str, anchor: str) -> dict[str, str]:
-    """Each staging model as one statement over the two given tables or subqueries."""
-    known, queries = {"prices": prices, "universe_members": universe_members, "anchor": text_literal(anchor)}, {}
-    for name, template in STAGING.items():
-        queries[name] = template.format_map(known)
-        known[name] = f"({queries[name]})"
-    return queries
+def serves(spark: SparkSession, root: str) -> bool:
+    """Whether the names stand for the warehouse at `root`. A catalog serves one warehouse at a time."""
+    return spark.catalog.tableExists(SWITCH) and spark.catalog.getTable(SWITCH).description == root
+
+
+def _slots(table: Table) -> dict[str, str]:
+    """The switch's columns that carry the table's, such as `date_0` for its first date. All tables share them."""
+    kinds = [kind for _, kind in table.fields]
+    return {f"{kind}_{kinds[:place].count(kind)}": name for place, (name, kind) in enumerate(table.fields)}
 
 
-def define(spark: SparkSession, root: str, layer: str, name: str, query: str) -> None:
-    """Make `layer.name` a view for all sessions, on behalf of the warehouse at `root`."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {text_literal(f'{root}/{layer}')}")
-    if is_defined(spark, root, layer, name):
-        spark.sql(f"ALTER VIEW {layer}.{name} AS {query}")
+def _branch(name: str, anchor: str, slots: dict[str, str], source: str) -> str:
+    shared = sorted({slot for table in PUBLISHED for slot in _slots(table)})
+    columns = (f"{slots.get(slot, 'NULL::' + slot.rpartition('_')[0])} AS {slot}" for slot in shared)
+    return f"SELECT {_text(name)} AS served_table, {_text(anchor)} AS anchor, {', '.join(columns)} {source}"
+
+
+def _enter_version(spark: SparkSession, table: Table, location: str) -> str:
+    """An external table for one version's folders. Dropping it touches no file."""
+    name = f"{_DATABASE}.{table.name}_{sha256(location.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet LOCATION {_text(location)}")
+    return name
+
+
+def _turn_switch(spark: SparkSession, root: str, query: str) -> None:
+    """Versions stay in the catalog for one more turn, for statements that have just looked up the switch."""
+    before = ""
+    if serves(spark, root):
+        (before,) = spark.sql(f"SHOW CREATE TABLE {SWITCH}").first()
+        spark.sql(f"ALTER VIEW {SWITCH} AS {query}")
     else:
-        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} COMMENT {text_literal(root)} AS {query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {SWITCH} COMMENT {_text(root)} AS {query}")
+    for entry in spark.sql(f"SHOW TABLES IN {_DATABASE}").collect():
+        name, is_version = entry.tableName, entry.tableName.rpartition("_")[0] in {table.name for table in PUBLISHED}
+        if is_version and name not in before + query:
+            spark.sql(f"DROP TABLE {_DATABASE}.{name}")
+
+
+def serve(spark: SparkSession, root: str, locations: dict[Table, str | None], anchor: str) -> None:
+    """Let all names stand for the tables at these locations, in every session. A table without one is empty."""
+
+    def define(layer: str, name: str, query: str) -> None:
+        if not spark.catalog.tableExists(f"{layer}.{name}"):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {_text(f'{root}/{layer}')}")
+            spark.sql(f"CREATE VIEW {layer}.{name} COMMENT {_text(SWITCH)} AS {query}")
+        elif is_new and spark.catalog.getTable(f"{layer}.{name}").description != SWITCH:
+            raise ValueError(f"the catalog already has another {layer}.{name}")
+
+    is_new = not serves(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_DATABASE} LOCATION {_text(f'{root}/catalog')}")
+    stored = {table: _enter_version(spark, table, location) for table, location in locations.items() if location}
+    branches = [_branch(table.full_name, anchor, _slots(table), f"FROM {name}") for table, name in stored.items()]
+    _turn_switch(spark, root, " UNION ALL ".join(branches) or _branch("", anchor, {}, "WHERE false"))
 
+    def rows_of(table: Table, *further: str) -> str:
+        columns = [*(f"{slot} AS {name}" for slot, name in _slots(table).items()), *further]
+        return f"SELECT {', '.join(columns)} FROM {SWITCH} WHERE served_table = {_text(table.full_name)}"
 
-def is_defined(spark: SparkSession, root: str, layer: str, name: str) -> bool:
-    """Whether the warehouse at `root` has defined `layer.name`."""
-    view = f"{layer}.{name}"
-    return spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == root
+    for table in {PRICES, MEMBERS, *locations}:
+        define(table.layer, table.name, rows_of(table))
+    for name in staging.MODELS:
+        raw = f"({rows_of(PRICES, 'anchor')})", f"({rows_of(MEMBERS)})"
+        define("staging", name, staging.statement(name, *raw, task_count(spark)))

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark is set up for."""
 
 import os
+from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
@@ -45,6 +46,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small text file."""
     system, path = _locate(spark, file)
@@ -82,6 +89,12 @@ class OwnFolder:
         system, path = _locate(self._spark, self.path)
         system.delete(path, True)
 
+    def remove_parts(self, names: Iterable[str]) -> None:
+        """Remove some of the folders that were written into this one."""
+        for name in names:
+            system, path = _locate(self._spark, f"{self.path}/{name}")
+            system.delete(path, True)
+
     def remove_at_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
         system, path = _locate(self._spark, self.path)

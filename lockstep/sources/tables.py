@@ -1,11 +1,11 @@
 """The stored tables: their layer, columns and partitioning."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from lockstep.sources.inputs import SCHEMAS
 
-# A cell's number is its month's number times this, plus its bucket.
+# A cell's number is its month's number times this, plus its bucket. Month 0 stands for the whole year.
 MAX_BUCKETS = 1000
 
 
@@ -14,9 +14,20 @@ def month_number(day: date) -> int:
     return 100 * day.year + day.month
 
 
+def whole_year(cell: int) -> int:
+    """The cell that has a month's rows until its year is cut into months."""
+    return cell - cell // MAX_BUCKETS % 100 * MAX_BUCKETS
+
+
+def overlaps(cell: int, first: date, last: date = date.max) -> bool:
+    """Whether a cell may have rows from one day to another."""
+    month = cell // MAX_BUCKETS
+    return month <= month_number(last) and month_number(first) <= (month if month % 100 else month + 12)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table of the warehouse.
+    """A Parquet table of the warehouse. Two descriptions with the same layer and name are the same table.
 
     Attributes:
         layer: The folder that groups it with its like.
@@ -25,32 +36,49 @@ class Table:
         partition: An integer SQL expression. Rows with the same value are stored and replaced together.
         required: Columns in which a null fails the write.
         follows: The tables that it derives from. It is stale once one of them changes.
-        key: The columns by which updates name its rows. Such a table is partitioned into cells instead: by a hash
-            bucket of the key, and by the month of the column `day` if it has one.
+        key: The columns by which a stream names its rows. Their hash bucket takes the place of `partition`.
+        day: The column by which partitions are cut further, into cells. A table with a key is cut by month. Any other
+            is written by year, and a year is cut into months when it is first revised.
+        order: The columns by which each file is sorted, so that Parquet can skip the pages that a filter rules out.
+        keeps_unchanged: Whether a replacement goes on using the stored partitions whose rows it doesn't change.
     """
 
     layer: str
     name: str
-    schema: str
-    partition: str = "0"
-    required: tuple[str, ...] = ()
-    follows: tuple["Table", ...] = ()
-    key: str | None = None
-    day: str | None = None
+    schema: str = field(compare=False)
+    partition: str = field(default="0", compare=False)
+    required: tuple[str, ...] = field(default=(), compare=False)
+    follows: tuple["Table", ...] = field(default=(), compare=False)
+    key: str | None = field(default=None, compare=False)
+    day: str | None = field(default=None, compare=False)
+    order: tuple[str, ...] = field(default=(), compare=False)
+    keeps_unchanged: bool = field(default=False, compare=False)
+
+    @property
+    def full_name(self) -> str:
+        """The name in SQL."""
+        return f"{self.layer}.{self.name}"
+
+    @property
+    def fields(self) -> list[tuple[str, ...]]:
+        """The name and type of each column, in order."""
+        return [tuple(column.split()) for column in self.schema.split(",")]
 
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        return [name for name, _ in self.fields]
 
     def bucket(self, n_buckets: int) -> str:
-        """The SQL of a key's bucket."""
-        return f"pmod(xxhash64({self.key}), {n_buckets})"
+        """The SQL of a row's partition within its period."""
+        return f"pmod(xxhash64({self.key}), {n_buckets})" if self.key else f"({self.partition})"
 
-    def cell(self, n_buckets: int) -> str:
-        """The SQL of a row's cell."""
-        month = f"(100 * year({self.day}) + month({self.day}))" if self.day else "0"
-        return f"({month} * {MAX_BUCKETS}L + {self.bucket(n_buckets)})"
+    def cell(self, n_buckets: int, by_year: bool = False) -> str:
+        """The SQL of a row's partition."""
+        if not self.day:
+            return self.bucket(n_buckets)
+        month = f"100 * year({self.day})" + ("" if by_year else f" + month({self.day})")
+        return f"(({month}) * {MAX_BUCKETS}L + {self.bucket(n_buckets)})"
 
 
 _PRICE_REQUIRED = ("date", "ticker", "adj_close")
@@ -58,34 +86,50 @@ _MATRIX_CELLS = (
     "universe_id long, price_date date, window_days int, ticker_a string, ticker_b string, correlation double"
 )
 
-PRICES = Table("raw", "prices", SCHEMAS["prices"], required=_PRICE_REQUIRED)
+PRICES = Table("raw", "prices", SCHEMAS["prices"], required=_PRICE_REQUIRED, day="date", keeps_unchanged=True)
+# The same table with a note that updates leave for each other: the message that set a close, if one did.
+MERGED_PRICES = replace(PRICES, schema=f"{PRICES.schema}, message_id long, sent_at timestamp_ntz")
 MEMBERS = Table("raw", "universe_members", SCHEMAS["universe_members"])
 FILE_PRICES = Table("raw", "file_prices", f"{SCHEMAS['prices']}, file_id long", required=_PRICE_REQUIRED)
 
+# Each ticker with a clean price: its latest name and class, and the extent of its history.
+TICKERS = Table(
+    "marts",
+    "dim_tickers",
+    "ticker string, name string, asset_class string, first_date date, last_date date",
+    follows=(PRICES,),
+)
+# Each universe's pairs. A pair's correlations lie on the shelf of its first tile.
+PAIRS = Table("marts", "dim_pairs", "universe_id long, ticker_a string, ticker_b string, tile long, shelf int")
+N_SHELVES = MAX_BUCKETS // 2
+
 CORRELATIONS = Table(
     "marts",
     "fct_rolling_correlations",
     "corr_key string, price_date date, ticker_a string, ticker_b string, window_days int, correlation double",
-    "year(price_date)",
     follows=(PRICES,),
+    day="price_date",
+    order=("ticker_b", "ticker_a"),
 )
-# The same table with a note that a build leaves for itself: the universe of each pair that has only one.
-# Its partitions are twice the year, plus 1 for the pairs that several universes share.
+# The same table with notes that a build leaves: each pair's shelf, and its universe if it has only one.
+# A shelf has two buckets, of which the second is for the pairs that several universes share.
 ROUTED_CORRELATIONS = replace(
     CORRELATIONS,
-    schema=f"{CORRELATIONS.schema}, sole_universe long",
-    partition="2 * year(price_date) + int(sole_universe IS NULL)",
+    schema=f"{CORRELATIONS.schema}, shelf int, sole_universe long",
+    partition="2 * shelf + int(sole_universe IS NULL)",
+    follows=(PRICES, PAIRS),
 )
-# The same table as updates keep it.
-REVISED_CORRELATIONS = replace(CORRELATIONS, key="ticker_a, ticker_b", day="price_date")
+# The same table as it is kept on its own, without a build around it.
+REVISED_CORRELATIONS = replace(CORRELATIONS, key="ticker_a, ticker_b")
 REGIMES = Table(
     "marts",
     "fct_stress_regimes",
     "universe_id long, price_date date, window_days int, avg_corr double, corr_dispersion double, "
     "min_corr double, max_corr double, n_pairs long, roll_mean double, roll_std double, "
     "corr_zscore double, regime string",
-    "window_days",
     follows=(PRICES, CORRELATIONS),
+    day="price_date",
+    order=("window_days", "universe_id"),
 )
 FLAGS = Table(
     "marts",
@@ -93,9 +137,12 @@ FLAGS = Table(
     "universe_id long, price_date date, window_days int, ticker string, asset_avg_corr double, "
     "baseline_corr double, decoupling_score double, decoupling_zscore double, decoupling_rank long, "
     "decoupling_flag boolean, contagion_flag boolean",
-    "window_days",
     follows=(PRICES, CORRELATIONS),
+    day="price_date",
+    order=("window_days", "price_date"),
 )
+# The flags on the latest date of each universe and window, however long ago that is.
+LATEST_FLAGS = Table("marts", "fct_decoupling_latest", FLAGS.schema, "window_days", follows=(FLAGS,))
 LATEST_MATRIX = Table(
     "marts", "fct_correlation_matrix_latest", _MATRIX_CELLS, "window_days", follows=(PRICES, CORRELATIONS)
 )
@@ -105,6 +152,7 @@ CATALOGUE = Table(
     "dim_assets",
     "universe_id long, display_order int, ticker string, name string, asset_class string, class_label string, "
     "label string",
+    keeps_unchanged=True,
 )
 
 MISSING_TICKERS = Table(
@@ -128,7 +176,12 @@ CLOSE_VERSIONS = Table(
 REJECTED_LINES = Table(
     "audit", "rejected_lines", "file_id long, line_number int, ticker string, reason string, line string"
 )
-REJECTED_MESSAGES = Table("audit", "rejected_messages", f"{SCHEMAS['quote_feed']}, reason string")
+REJECTED_MESSAGES = Table(
+    "audit",
+    "rejected_messages",
+    f"{SCHEMAS['quote_feed']}, reason string",
+    "coalesce(100 * year(sent_at) + month(sent_at), 0)",
+)
 OUT_OF_BOUNDS = Table("audit", "correlations_out_of_bounds", "corr_key string, correlation double")
 QUALITY_REPORT = Table(
     "audit",
@@ -200,23 +253,18 @@ FEED_HEALTH = Table(
     "100 * year(hour_start) + month(hour_start)",
 )
 
-# The tables that loads and builds store.
+MARTS = (CORRELATIONS, REGIMES, FLAGS, LATEST_MATRIX)
+# The tables of one build. Readers never get some of them from one build and some from another.
+BUILD = (PRICES, MISSING_TICKERS, LOAD_AUDIT, MEMBERS, TICKERS, PAIRS, *MARTS, LATEST_FLAGS, QUALITY_REPORT)
+# The tables that have a name in SQL.
 PUBLISHED = (
-    PRICES,
-    MEMBERS,
+    *BUILD,
     FILE_PRICES,
-    CORRELATIONS,
-    REGIMES,
-    FLAGS,
-    LATEST_MATRIX,
     MONTHLY_MATRIX,
     CATALOGUE,
-    MISSING_TICKERS,
-    LOAD_AUDIT,
     RUN_LOG,
     CLOSE_VERSIONS,
     REJECTED_LINES,
     REJECTED_MESSAGES,
     OUT_OF_BOUNDS,
-    QUALITY_REPORT,
 )

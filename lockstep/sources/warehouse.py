@@ -1,41 +1,52 @@
-"""Parquet tables that are replaced atomically, whole or by partition.
+"""Parquet tables that change atomically: one at a time, or all tables of a build together.
 
-Overwriting a folder in place loses the table if the job dies halfway. So each write goes to a new
-folder, and becomes the table only when a small numbered file names it:
+Overwriting a folder in place loses the table if the job dies halfway. So each write goes to a new folder, which a
+numbered version of the table then names. Others see that version only once a commit names it in turn:
 
     <root>/<layer>/<table>/data-<id>/part=<value>/*.parquet
     <root>/<layer>/<table>/versions/00000007.json
+    <root>/commits/00000003.json
 
-A table has one writer at a time. Folders of earlier runs are never removed; `superseded` lists them.
+One application writes to a warehouse at a time. Folders of earlier runs are never removed; see `retention`.
 """
 
 import copy
-import json
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+import logging
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, field, replace
+from datetime import UTC, date, datetime
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
 from lockstep.session import task_count
-from lockstep.sources import catalog, files
+from lockstep.sources import catalog, files, staging
+from lockstep.sources.commits import Commit, NumberedFiles
 from lockstep.sources.scratch import materialize, scratch_folder
-from lockstep.sources.tables import MAX_BUCKETS, MEMBERS, PRICES, PUBLISHED, Table, month_number
+from lockstep.sources.tables import BUILD, MARTS, MAX_BUCKETS, MEMBERS, PRICES, PUBLISHED, Table, overlaps, whole_year
+
+log = logging.getLogger(__name__)
 
 Change = Callable[[DataFrame], DataFrame]
 
+_committing = RLock()
+
 
 class StaleTable(RuntimeError):
     """A table was built before one that it derives from, so it may contradict that one."""
 
 
+class CommitConflict(RuntimeError):
+    """Another job has changed a table that a transaction wrote or derived from. Nothing of it is committed."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """A finished state of a table: the data folder of each partition, and what it was built from.
+    """A finished write of a table: the data folder of each partition, and what it was built from.
 
-    `upstream` has the version numbers of other tables that it reflects. `n_buckets` is 0 unless it is kept in cells.
+    `upstream` has the version numbers of other tables that it reflects. `n_buckets` is 0 unless the table has a key.
     """
 
     number: int = 0
@@ -46,7 +57,7 @@ class Version:
 
 
 class Warehouse:
-    """The stored tables below one folder.
+    """The stored tables below one folder, as of its latest commit. Each write is a commit, except after `begin`.
 
     A `stamp` names the inputs of a job. Tables are then written under it, and one that was written
     under any other is stale: it doesn't exist for this job, and none of its rows are carried over.
@@ -56,9 +67,12 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.stamp = stamp
+        self.commits = NumberedFiles(spark, f"{root}/commits", Commit)
         self._reflected: tuple[Table, ...] = ()
-        self._seen: dict[str, Version] = {}
-        self._written: dict[str, list[files.OwnFolder]] = {}
+        self._pinned: Commit | None = None
+        self._staged: dict[Table, int] = {}
+        self._versions: dict[Table, NumberedFiles] = {}
+        self._written: dict[Table, dict[files.OwnFolder, set[str]]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, settings: Settings, stamp: str | None = None) -> "Warehouse":
@@ -71,14 +85,62 @@ class Warehouse:
         other.stamp, other._reflected = stamp, reflected
         return other
 
+    @property
+    def base(self) -> Commit:
+        """The commit that is read, apart from a transaction's own writes."""
+        return self._pinned or self.commits.latest()
+
+    def served(self, number: int | None = None) -> "Warehouse":
+        """What readers get as of the latest commit, or of an earlier one. Later commits change nothing in it."""
+        commit = self.commits.latest() if number is None else self.commits.read(number)
+        return self._pinned_to(replace(commit, tables=commit.served)).under(None)
+
+    def begin(self) -> "Warehouse":
+        """A transaction: the tables as they are now, with writes that nobody else sees until it calls `commit`."""
+        return self._pinned_to(self.commits.latest())
+
+    def resume(self, tables: Iterable[Table]) -> None:
+        """Take into this transaction those tables that a stopped one finished writing under the same stamp."""
+        for table in tables:
+            last = self.versions(table).latest()
+            if self.stamp and last.stamp == self.stamp and last.number > self.version(table).number:
+                self._staged[table] = last.number
+
+    def commit(self, note: str, rules: dict | None = None) -> None:
+        """Make all writes of this transaction visible at once, also by SQL name. A build gives its `rules`."""
+        with _committing:
+            last = self.commits.latest()
+            relied_on = {other.full_name for table in self._staged for other in (table, *table.follows)}
+            if changed := sorted(name for name in relied_on if last.tables.get(name) != self.base.tables.get(name)):
+                raise CommitConflict(f"{' and '.join(changed)} changed while '{note}' ran; run it again")
+            if self._staged:
+                self._append(self._successor(last, rules or last.rules), note)
+            # Also with nothing to commit, since the run before may have stopped just short of this.
+            self._follow_in_catalog()
+            self._pinned = self.commits.latest()
+            # This run's own folders go once they are two commits old. Readers may still be on the last.
+            for table in self._staged:
+                self._free(table, last, self._pinned)
+            self._staged.clear()
+
+    def restore(self, number: int) -> None:
+        """Commit again the build that an earlier commit served, as after a bad load. No row is copied."""
+        with _committing:
+            earlier, last = self.served(number), self.commits.latest()
+            for path in (path for table in BUILD for path in earlier.paths(table)):
+                if not files.exists(self.spark, path):
+                    raise FileNotFoundError(f"commit {number} needs {path}, which has been removed")
+            restored = last.tables | {table.full_name: earlier.version(table).number for table in BUILD}
+            self._append(replace(last, tables=restored, served=restored, rules=earlier.base.rules), f"restore {number}")
+            self._follow_in_catalog()
+
+    def versions(self, table: Table) -> NumberedFiles:
+        """All finished writes of a table, committed or not."""
+        return self._versions.setdefault(table, NumberedFiles(self.spark, f"{self.home(table)}/versions", Version))
+
     def version(self, table: Table) -> Version:
-        """The table's latest version, stale or not. It is number 0 until a write has finished."""
-        home = self._home(table)
-        # A stream adds a version with every batch, so they are listed only if there may be an unseen one.
-        if home not in self._seen or files.exists(self.spark, self._version_file(table, self._seen[home].number + 1)):
-            names = [name for name in files.list_names(self.spark, f"{home}/versions") if name.endswith(".json")]
-            self._seen[home] = self._numbered(table, int(names[-1].removesuffix(".json")) if names else 0)
-        return self._seen[home]
+        """The table's version, stale or not. It is number 0 until a write has finished."""
+        return self.versions(table).read(self._staged.get(table) or self.base.tables.get(table.full_name, 0))
 
     def exists(self, table: Table) -> bool:
         """Whether the table has a finished version under this stamp."""
@@ -90,15 +152,14 @@ class Warehouse:
         reflected = self.version(table).upstream
         return [other.name for other in table.follows if self.version(other).number != reflected.get(other.name, 0)]
 
-    def require_fresh(self, table: Table) -> None:
-        """Refuse a table that a stopped build has left behind the tables that it follows."""
-        if self.exists(table) and (newer := self.overtaken_by(table)):
-            raise StaleTable(f"{table.layer}.{table.name} is older than {' and '.join(newer)}; finish the build first")
+    def is_current(self, table: Table) -> bool:
+        """Whether the table exists, and reflects the tables that it follows as they are."""
+        return self.exists(table) and not self.overtaken_by(table)
 
     def read(self, table: Table, missing_ok: bool = False, parts: Callable[[int], bool] | None = None) -> DataFrame:
-        """The table as it is now, or only the partitions that `parts` accepts; with `missing_ok`, empty if absent."""
+        """The table's rows, or only the partitions that `parts` accepts; with `missing_ok`, none if it is absent."""
         if not (missing_ok or self.exists(table)):
-            raise FileNotFoundError(f"{table.layer}.{table.name} has not been built in {self.root}")
+            raise FileNotFoundError(f"{table.full_name} has not been built in {self.root}")
         return self._scan(table, {p: name for p, name in self._folders(table).items() if not parts or parts(int(p))})
 
     def read_buckets(self, table: Table, keys: DataFrame) -> DataFrame:
@@ -106,41 +167,46 @@ class Warehouse:
         buckets = self._distinct(keys, table.bucket(self._n_buckets(table)))
         return self.read(table, missing_ok=True, parts=lambda cell: cell % MAX_BUCKETS in buckets)
 
-    def read_months(self, table: Table, since: date) -> DataFrame:
-        """The cells that hold all rows from a day on."""
-        return self.read(table, parts=lambda cell: cell // MAX_BUCKETS >= month_number(since))
+    def read_days(self, table: Table, first: date, last: date = date.max) -> DataFrame:
+        """The rows from one day to another. Only the cells that can hold them are opened."""
+        cells = self.read(table, parts=lambda cell: overlaps(cell, first, last))
+        return cells.where(F.col(table.day).between(first, last))
 
     def read_rewritten(self, table: Table, after: int) -> DataFrame:
         """The partitions that were written after the version with this number."""
-        before, now = self._numbered(table, after).folders, self._folders(table)
+        before, now = self.versions(table).read(after).folders, self._folders(table)
         return self.read(table, parts=lambda part: before.get(str(part)) != now[str(part)])
 
     def read_table(self, layer: str, name: str, anchor: str = DEFAULTS.anchor) -> DataFrame:
         """A published table, or a staging model over the stored raw tables, by its layer and name in any case."""
         layer, name = layer.lower(), name.lower()
-        if layer == "staging" and name in catalog.STAGING:
-            self.read(PRICES)
-            raw = (f"({self._query(table)})" for table in (PRICES, MEMBERS))
-            return self.spark.sql(catalog.staging_queries(*raw, anchor)[name])
+        if layer == "staging" and name in staging.MODELS:
+            return staging.derive(name, self.read(PRICES), self.read(MEMBERS, missing_ok=True), anchor)
         for table in PUBLISHED:
             if (table.layer, table.name) == (layer, name):
-                self.require_fresh(table)
+                if self.exists(table) and (newer := self.overtaken_by(table)):
+                    raise StaleTable(f"{table.full_name} is older than {' and '.join(newer)}; read the served build")
                 return self.read(table)
         raise KeyError(f"there is no table {layer}.{name}")
 
     def enter_in_catalog(self, anchor: str = DEFAULTS.anchor) -> None:
-        """Give the published tables and the staging models their `layer.name` in SQL. Writes keep those current."""
-        for table in filter(self.exists, PUBLISHED):
-            catalog.define(self.spark, self.root, table.layer, table.name, self._query(table))
-        for name, query in catalog.staging_queries("raw.prices", "raw.universe_members", anchor).items():
-            catalog.define(self.spark, self.root, "staging", name, query)
+        """Give the served tables and the staging models their `layer.name` in SQL. Every commit moves them along.
+
+        The staging models take the anchor of the served build, or `anchor` if there has been none.
+        """
+        with _committing:
+            served = self.served()
+            locations = {table: served._location(table) for table in PUBLISHED if served.exists(table)}
+            catalog.serve(self.spark, self.root, locations, served.base.rules.get("anchor", anchor))
 
     def replace(self, table: Table, rows: DataFrame, validate: Callable[[DataFrame], None] | None = None) -> None:
         """Make `rows` the table's content. `validate` sees them before any reader does, and may raise to refuse."""
         draft = self._draft(table)
-        fresh = self._write(table, rows)
+        fresh = self._write(table, rows, by_year=not table.key)
         if validate:
             validate(self._scan(table, fresh))
+        if table.keeps_unchanged:
+            fresh |= self._unchanged(table, draft.folders, fresh)
         self._publish(table, replace(draft, folders=fresh))
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -160,50 +226,69 @@ class Warehouse:
 
         self.revise(table, keys, change)
 
-    def upsert_since(self, table: Table, changed: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in the place of the series that `changed` names, each from its `since` on.
+    def upsert_since(self, table: Table, changed: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of the series that `changed` names, each from its `since` on. Returns them, stored.
 
-        Only the cells in which some row really differs are rewritten. An old correction thus leaves the months alone
-        that its windows don't reach. A table that a build has stored in bulk is first cut into cells, once.
+        Only the cells in which some row really differs are rewritten. An old correction thus leaves the periods alone
+        that its windows don't reach.
         """
-        if self.exists(table) and not (bulk := self.version(table)).n_buckets:
-            cells = self._write(table, self.read(table))
-            self._publish(table, replace(bulk, folders=cells, n_buckets=self._n_buckets(table)))
 
         def join_changed(stored: DataFrame, how: str) -> DataFrame:
-            same_series = [stored[key] == changed[key] for key in changed.columns if key != "since"]
+            same_series = [stored[key].eqNullSafe(changed[key]) for key in changed.columns if key != "since"]
             return stored.join(changed, [*same_series, stored[table.day] >= changed["since"]], how)
 
-        starts = dict(changed.groupBy(F.expr(table.bucket(self._n_buckets(table)))).agg(F.min("since")).collect())
-        later = self.read(
-            table, True, lambda cell: cell // MAX_BUCKETS >= month_number(starts.get(cell % MAX_BUCKETS, date.max))
-        )
+        by_bucket = changed.selectExpr(f"{table.bucket(self._n_buckets(table))} AS bucket", "since").groupBy("bucket")
+        starts = dict(by_bucket.agg(F.min("since")).collect())
+        later = self.read(table, True, lambda cell: overlaps(cell, starts.get(cell % MAX_BUCKETS, date.max)))
         new = materialize(rows.select(table.columns))
         compared = [F.rint(F.col(name) * 1e13) if kind == "double" else name for name, kind in new.dtypes]
         differing = join_changed(later, "left_semi").union(new).groupBy(compared).count().where("count = 1")
         cells = self._distinct(differing, self._partition(table))
-        inside = new.where(f"{self._partition(table)} IN ({', '.join(map(str, cells)) or 'NULL'})")
-        self._rewrite(table, cells, lambda stored: join_changed(stored, "left_anti").union(inside))
+        inside = f"{self._partition(table)} IN ({', '.join(map(str, cells)) or 'NULL'})"
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = join_changed(stored.where(inside), "left_anti")
+            return kept.union(stored.where(f"NOT {inside}")).union(new.where(inside))
+
+        self._rewrite(table, cells, change)
+        return new
 
     def free_replaced(self) -> None:
         """Remove the folders that this run wrote and has since replaced, without waiting for their last readers."""
-        for home in self._written:
-            self._free(home, self._seen[home].folders.values())
-
-    def superseded(self, table: Table) -> list[str]:
-        """The table's data folders that its latest version doesn't use, for housekeeping."""
-        in_use = set(self.version(table).folders.values())
-        names = files.list_names(self.spark, self._home(table))
-        return [f"{self._home(table)}/{n}" for n in names if n.startswith("data-") and n not in in_use]
+        for table in PUBLISHED:
+            self._free(table, self.commits.latest())
 
-    def _home(self, table: Table) -> str:
+    def home(self, table: Table) -> str:
+        """The folder below which all versions of a table lie."""
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _version_file(self, table: Table, number: int) -> str:
-        return f"{self._home(table)}/versions/{number:08d}.json"
+    def paths(self, table: Table, *commits: Commit) -> set[str]:
+        """The folders of the table's partitions, or those that any of some commits needs."""
+        numbers = {named.get(table.full_name, 0) for commit in commits for named in (commit.tables, commit.served)}
+        versions = map(self.versions(table).read, numbers) if commits else [self.version(table)]
+        return {path for version in versions for path in self._paths(table, version.folders)}
+
+    def _pinned_to(self, commit: Commit) -> "Warehouse":
+        other = copy.copy(self)
+        other._pinned, other._staged = commit, {}
+        return other
 
-    def _numbered(self, table: Table, number: int) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(table, number)) if number else "{}"))
+    def _successor(self, last: Commit, rules: dict) -> Commit:
+        tables = last.tables | {table.full_name: number for table, number in self._staged.items()}
+        then = self._pinned_to(replace(last, tables=tables))
+        if behind := [mart.name for mart in MARTS if then.version(mart).number and then.overtaken_by(mart)]:
+            log.warning("readers keep the last whole build until these are rebuilt: %s", ", ".join(behind))
+            held_back = {table.full_name: last.served.get(table.full_name, 0) for table in BUILD}
+            return replace(last, tables=tables, served=tables | held_back)
+        return replace(last, tables=tables, served=tables, rules=rules)
+
+    def _append(self, draft: Commit, note: str) -> None:
+        now = datetime.now(UTC).isoformat(timespec="seconds")
+        self.commits.add(replace(draft, number=draft.number + 1, note=note, committed_at=now))
+
+    def _follow_in_catalog(self) -> None:
+        if catalog.serves(self.spark, self.root):
+            self.enter_in_catalog()
 
     def _folders(self, table: Table) -> dict[str, str]:
         return self.version(table).folders if self.exists(table) else {}
@@ -215,41 +300,55 @@ class Warehouse:
         wanted = max(2, task_count(self.spark) // (4 if table.day else 1))
         return self.version(table).n_buckets or min(wanted, MAX_BUCKETS)
 
-    def _partition(self, table: Table) -> str:
-        return table.cell(self._n_buckets(table)) if table.key else table.partition
+    def _partition(self, table: Table, by_year: bool = False) -> str:
+        return table.cell(self._n_buckets(table), by_year)
 
     def _distinct(self, rows: DataFrame, partition: str) -> set[int]:
         """The calendar and the number of buckets bound these values."""
         return {value for (value,) in rows.selectExpr(partition).distinct().collect()}
 
+    def _paths(self, table: Table, folders: dict[str, str]) -> list[str]:
+        return [f"{self.home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
+
     def _scan(self, table: Table, folders: dict[str, str]) -> DataFrame:
-        paths = [f"{self._home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def _query(self, table: Table) -> str:
-        """Plain SQL that reads the table's latest version."""
-        if not (folders := self.version(table).folders):
-            nulls = (f"NULL::{kind} AS {name}" for name, kind in map(str.split, table.schema.split(",")))
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        paths = ",".join(f"{name}/part={part}" for part, name in sorted(folders.items()))
-        home = files.qualified(self.spark, self._home(table)).replace("`", "``")
-        return f"SELECT {', '.join(table.columns)} FROM parquet.`{home}/{{{paths}}}`"
+        return self.spark.read.schema(table.schema).parquet(*self._paths(table, folders))
+
+    def _location(self, table: Table) -> str | None:
+        """One pattern that matches the table's folders, if it has any."""
+        names = ",".join(f"{name}/part={part}" for part, name in sorted(self._folders(table).items()))
+        return f"{files.qualified(self.spark, self.home(table))}/{{{names}}}" if names else None
 
     def _rewrite(self, table: Table, partitions: Collection[int], change: Change) -> DataFrame:
         draft, kept = self._draft(table), dict(self._folders(table))
-        taken = {part: kept.pop(part) for part in map(str, partitions) if part in kept}
+        covering = {*partitions, *(map(whole_year, partitions) if table.day else ())}
+        taken = {part: kept.pop(part) for part in map(str, covering) if part in kept}
         fresh = self._write(table, change(self._scan(table, taken))) if partitions else {}
         if strays := fresh.keys() & kept.keys():
             raise ValueError(f"rows for {table.name} lie in partitions not being replaced: {sorted(strays)}")
         self._publish(table, replace(draft, folders=kept | fresh))
         return self._scan(table, fresh)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = files.OwnFolder(self.spark, self._home(table), "data")
-        self._written.setdefault(self._home(table), []).append(folder)
-        _lay_out(table, rows, self._partition(table)).write.partitionBy("part").parquet(folder.path)
-        names = files.list_names(self.spark, folder.path)
-        return {name.removeprefix("part="): folder.name for name in names if name.startswith("part=")}
+    def _write(self, table: Table, rows: DataFrame, by_year: bool = False) -> dict[str, str]:
+        folder = files.OwnFolder(self.spark, self.home(table), "data")
+        names = self._written.setdefault(table, {})[folder] = set()
+        _lay_out(table, rows, self._partition(table, by_year)).write.partitionBy("part").parquet(folder.path)
+        names.update(name for name in files.list_names(self.spark, folder.path) if name.startswith("part="))
+        return {name.removeprefix("part="): folder.name for name in names}
+
+    def _unchanged(self, table: Table, old: dict[str, str], new: dict[str, str]) -> dict[str, str]:
+        """The old folders of the partitions that hold the same rows as the new ones, by a checksum of 128 bits."""
+        if not (common := old.keys() & new.keys()):
+            return {}
+        cells = ", ".join(f"{name}, isnull({name})" for name in table.columns)
+        part = self._partition(table, by_year=not table.key)
+        signed = [
+            self._scan(table, {name: folders[name] for name in common}).selectExpr(
+                f"{part} AS part", *(f"{sign} * xxhash64({n}, {cells})::decimal(20) AS half{n}" for n in (0, 1))
+            )
+            for sign, folders in ((-1, old), (1, new))
+        ]
+        equal = signed[0].union(signed[1]).groupBy("part").agg(F.expr("sum(half0) = 0 AND sum(half1) = 0"))
+        return {str(part): old[str(part)] for part, is_equal in equal.collect() if is_equal}
 
     def _draft(self, table: Table) -> Version:
         """The next version but for its folders, made before the rows are read."""
@@ -257,25 +356,30 @@ class Warehouse:
         return replace(self.version(table), stamp=self.stamp, upstream=upstream, n_buckets=self._n_buckets(table))
 
     def _publish(self, table: Table, draft: Version) -> None:
-        last = self.version(table)
-        new = replace(draft, number=last.number + 1)
-        files.publish_text(self.spark, self._version_file(table, new.number), json.dumps(asdict(new)))
-        self._seen[self._home(table)] = new
-        for listed in PUBLISHED:
-            name = listed.layer, listed.name
-            if name == (table.layer, table.name) and catalog.is_defined(self.spark, self.root, *name):
-                catalog.define(self.spark, self.root, *name, self._query(listed))
-        # This run's own folders go once they are two versions old. Readers may still be on the last.
-        self._free(self._home(table), {*last.folders.values(), *new.folders.values()})
-
-    def _free(self, home: str, in_use: Collection[str]) -> None:
-        for folder in [own for own in self._written.get(home, ()) if own.name not in in_use]:
-            folder.remove()
-            self._written[home].remove(folder)
+        with _committing:
+            transaction = self if self._pinned else self.begin()
+            new = replace(draft, number=self.versions(table).latest().number + 1)
+            self.versions(table).add(new)
+            transaction._staged[table] = new.number
+            if transaction is not self:
+                transaction.commit(f"write {table.full_name}")
+
+    def _free(self, table: Table, *commits: Commit) -> None:
+        """Remove the partitions of a table that this run wrote and that none of the commits needs."""
+        own = self._written.get(table, {})
+        in_use = self.paths(table, *commits) if own else ()
+        for folder, names in list(own.items()):
+            unused = {name for name in names if f"{folder.path}/{name}" not in in_use}
+            names -= unused
+            if names:
+                folder.remove_parts(unused)
+            else:
+                folder.remove()
+                del own[folder]
 
 
 def _lay_out(table: Table, rows: DataFrame, partition: str) -> DataFrame:
-    """The table's columns, guarded against forbidden nulls, and each row's partition."""
+    """The table's columns, guarded against forbidden nulls, and each row's partition, in the order of its files."""
     columns = [
         f"coalesce({name}, raise_error('{table.name}.{name} must not be null')) AS {name}"
         if name in table.required
@@ -283,4 +387,6 @@ def _lay_out(table: Table, rows: DataFrame, partition: str) -> DataFrame:
         for name in table.columns
     ]
     rows = rows.selectExpr(*columns, f"{partition} AS part")
-    return rows.repartition(task_count(rows.sparkSession), "part") if table.key else rows
+    if table.key:
+        rows = rows.repartition(task_count(rows.sparkSession), "part")
+    return rows.sortWithinPartitions("part", *table.order) if table.order else rows
