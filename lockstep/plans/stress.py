@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import episodes, regimes, reports
+from lockstep.operators import episodes, feed, regimes, replay, reports
 from lockstep.plans.loading import QuoteLoad
-from lockstep.plans.market import Market, open_market
+from lockstep.plans.market import Market, open_market, reported_members
 from lockstep.sources.inputs import read_input
 from lockstep.sources.scratch import materialize
 
@@ -80,3 +80,20 @@ def regime_revisions(spark: SparkSession, source: str, settings: Settings = DEFA
     fresh_prices = materialize(QuoteLoad(spark, source, settings).prices)
     refreshed = Market(fresh_prices, published.members, settings, one_price_a_day=True)
     return reports.regime_revisions(published.regimes, refreshed.regimes)
+
+
+def realtime_signal_replay(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether stress shows in real time: each evening's latest regime as known then, beside that in hindsight.
+
+    Every weekday on which the feed sent something has a run, which knows the source's prices and the messages sent by
+    18:00 in New York. A row is `revised` if the whole feed gives its day another regime.
+    """
+    prices, messages = (read_input(spark, source, name, settings) for name in ("prices", "quote_feed"))
+    dates = replay.run_dates(messages)
+    by_run = materialize(replay.returns_by_run(feed.close_versions(prices, messages), dates, settings.anchor))
+    market = Market(None, reported_members(spark, source, settings), settings)
+    market.returns = replay.in_hindsight(by_run)
+    hindsight = materialize(market.regimes)
+    differences = materialize(replay.first_differences(by_run, market.members, len(dates)))
+    revised = replay.revised_gauges(by_run, market.universe_pairs, differences, settings.windows)
+    return replay.beside_hindsight(replay.latest_signals(hindsight, revised, differences, settings), hindsight, dates)
