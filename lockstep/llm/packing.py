@@ -1,8 +1,8 @@
 """Packing documents into training sequences, in the order of their ids.
 
 The documents' ids form one stream. Dynamic programming chooses where to cut it, so that the padding of all
-sequences plus a penalty for each cut inside a document is least. The stream is packed in shards of a few megabytes,
-whose bounds follow from the documents alone: the result is the same on any cluster.
+sequences plus a penalty for each cut inside a document is least. The stream is packed in even shards of a few
+megabytes, whose bounds follow from a running total of the documents' sizes: the result is the same on any cluster.
 """
 
 from collections import deque
@@ -13,18 +13,18 @@ from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.byte_bpe import ByteBpe
 from lockstep.llm.corpus import document_texts
-from lockstep.llm.tasks import PerWorker, Rows, in_groups, map_rows
+from lockstep.llm.prefix_sums import with_total_before
+from lockstep.llm.tasks import PerWorker, Rows, map_rows
 from lockstep.session import task_count
+from lockstep.sources.scratch import materialize
 
-# The shards' bounds are broadcast. Beyond this many, shards grow instead, and each is packed in stretches.
-MAX_SHARDS = 1_000_000
-_STRETCH_TOKENS = 2_000_000
+# What a document counts towards its shard besides its text, which bounds the number of short ones there.
+_DOCUMENT_BYTES = 200
 _SHARDS_PER_TASK = 8
 
 
@@ -80,16 +80,12 @@ def _cut_stream(bounds: np.ndarray, sentence_ends: np.ndarray, length: int, pena
 def _pack_shards(rows: Rows, tokenizer: PerWorker, length: int, end_id: int, penalties: Penalties) -> Rows:
     bpe, end = tokenizer.get(), np.array([end_id], np.uint32)
     for shard, members in groupby(rows, itemgetter(0)):
-        first_sequence = shard << 32
-        encoded = ((doc_id, bpe.encode(text)) for _, doc_id, text in members)
-        for stretch in in_groups(encoded, lambda document: len(document[1]) + 16, _STRETCH_TOKENS):
-            doc_ids, texts = zip(*stretch)
-            stream = np.concatenate([part for ids in texts for part in (ids, end)]).astype("<u4", copy=False)
-            bounds = np.cumsum([0, *(len(ids) + 1 for ids in texts)])
-            sentence_ends = np.concatenate([bpe.sentence_ends(ids) + first for ids, first in zip(texts, bounds)])
-            cuts = _cut_stream(bounds, sentence_ends, length, penalties)
-            yield from _pieces(np.array(doc_ids), stream, bounds, cuts, first_sequence)
-            first_sequence += len(cuts) - 1
+        doc_ids, texts = zip(*((doc_id, bpe.encode(text)) for _, doc_id, text in members))
+        stream = np.concatenate([part for ids in texts for part in (ids, end)]).astype("<u4", copy=False)
+        bounds = np.cumsum([0, *(len(ids) + 1 for ids in texts)])
+        sentence_ends = np.concatenate([bpe.sentence_ends(ids) + first for ids, first in zip(texts, bounds)])
+        cuts = _cut_stream(bounds, sentence_ends, length, penalties)
+        yield from _pieces(np.array(doc_ids), stream, bounds, cuts, shard << 32)
 
 
 def _pieces(doc_ids: np.ndarray, stream: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, first_sequence: int) -> Rows:
@@ -109,20 +105,11 @@ def _pieces(doc_ids: np.ndarray, stream: np.ndarray, bounds: np.ndarray, cuts: n
     return zip(*(column.tolist() for column in columns), (ids.tobytes() for ids in np.split(stream, edges[1:-1])))
 
 
-def _shard_bounds(texts: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The ids at which a shard begins. A document is one by a hash of its id, with a chance that follows its size."""
-    draws = texts.selectExpr("doc_id", "(xxhash64(doc_id) / pow(2, 64) + 0.5) / (octet_length(text) + 1) AS draw")
-    firsts = draws.where(F.col("draw") < 1 / shard_bytes).orderBy("draw", "doc_id").limit(MAX_SHARDS)
-    return np.sort(firsts.toArrow()["doc_id"].to_numpy())
-
-
-def _shard_of(texts: DataFrame, bounds: np.ndarray) -> Column:
-    shared = texts.sparkSession.sparkContext.broadcast(bounds)
-
-    def place(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shared.value, doc_ids.to_numpy(), "right"))
-
-    return F.arrow_udf(place, "long")("doc_id")
+def _shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """The `shard` in which each document begins. So a shard exceeds `shard_bytes` by at most its last document."""
+    sizes = texts.selectExpr("doc_id", f"octet_length(text) + {_DOCUMENT_BYTES}L AS size")
+    placed = with_total_before(sizes, ["doc_id"], "size")
+    return materialize(placed.selectExpr("doc_id", f"before DIV {shard_bytes} AS shard"))
 
 
 def pack_sequences(
@@ -144,10 +131,12 @@ def pack_sequences(
     """
     spark, texts = documents.sparkSession, document_texts(documents)
     tokenizer = PerWorker(spark, partial(ByteBpe, Path(tokenizer_path).read_text(encoding="utf-8")))
-    bounds = _shard_bounds(texts, shard_bytes)
+    places = _shards(texts, shard_bytes)
+    n_tasks = max(task_count(spark), (places.agg(F.max("shard")).first()[0] or 0) // _SHARDS_PER_TASK)
     shards = (
-        texts.select(_shard_of(texts, bounds).alias("shard"), "doc_id", "text")
-        .repartition(max(task_count(spark), len(bounds) // _SHARDS_PER_TASK), "shard")
+        texts.join(places, "doc_id")
+        .select("shard", "doc_id", "text")
+        .repartitionById(n_tasks, F.expr(f"int(shard % {n_tasks})"))
         .sortWithinPartitions("doc_id")
     )
     return map_rows(

@@ -59,6 +59,14 @@ def test_the_sequences_spell_the_documents_in_order_however_they_are_partitioned
     assert dealt_anew.orderBy("sequence_id", "offset").collect() == pieces
 
 
+def test_shards_are_even_however_the_ids_are_spread(spark, rng, byte_vocabulary):
+    rows = [(number**6 - 2**40, prose(rng, 300)[:800].encode("ascii", "replace").decode()) for number in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = pack_sequences(table, byte_vocabulary, shard_bytes=20_000)
+    sizes = pieces.selectExpr("shiftright(sequence_id, 32) AS shard", "doc_id").distinct().groupBy("shard").count()
+    assert by_id(sizes, "count") == dict.fromkeys(range(10), 20)
+
+
 def test_cuts_fall_between_sentences(spark, library, byte_vocabulary):
     texts = ["One two three. " * n + "The end." for n in range(30)]
     pieces = pack_sequences(documents(spark, texts), byte_vocabulary, length=50).collect()
