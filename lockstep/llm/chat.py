@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lockstep.llm.byte_bpe import ByteBpe
+from lockstep.llm.prefix_sums import with_total_before
 from lockstep.llm.tasks import PerWorker, Rows, map_rows
 from lockstep.operators.partitioning import salted_join, spread
 from lockstep.sources.scratch import materialize
@@ -83,18 +84,43 @@ def _shared_tokenizer(spark: SparkSession, path: str) -> PerWorker:
 
 def _format(rows: Rows, tokenizer: PerWorker, learned_roles: Collection[str]) -> Rows:
     for (conv_id, part), turns in groupby(rows, itemgetter(0, 1)):
-        formatted, spans = render(map(itemgetter(2, 3), turns), learned_roles)
+        repeated = ((role, text) for _, _, role, text, n_copies in turns for _ in range(n_copies))
+        formatted, spans = render(repeated, learned_roles)
         ids = tokenizer.get().encode(formatted).astype(np.int32)
         yield conv_id, part, formatted, ids, overlapping(tokenizer.get().offsets(ids), spans).tolist()
 
 
+def _turn_order() -> list:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _cut_into_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The `part` in which each turn begins, by the bytes before it. Equal turns travel as one row with `n_copies`."""
+    distinct = turns.groupBy("conv_id", "turn", "role", "text", "size").agg(F.sum("size").alias("total_size"))
+    placed = materialize(with_total_before(distinct, ["conv_id", *_turn_order()], "total_size"))
+    origins = placed.groupBy("conv_id").agg(F.min("before").alias("origin"), F.count("*").alias("n_rows"))
+
+    def copies_before(part: str) -> str:
+        return f"(least(greatest({part} * {part_bytes} - first, 0), total_size) + size - 1) DIV size"
+
+    parts = f"sequence(first DIV {part_bytes}, (first + total_size - size) DIV {part_bytes})"
+    return (
+        salted_join(placed, materialize(origins), ["conv_id"], "before", size="n_rows")
+        .withColumn("first", F.expr("before - origin"))
+        .withColumn("part", F.expr(f"explode({parts})"))
+        .withColumn("n_copies", F.expr(f"{copies_before('(part + 1)')} - {copies_before('part')}"))
+        .where("n_copies > 0")
+    )
+
+
 def format_conversations(
-    turns: DataFrame, tokenizer_path: str, learned_roles: Collection[str] = ("assistant",), turns_per_part: int = 2000
+    turns: DataFrame, tokenizer_path: str, learned_roles: Collection[str] = ("assistant",), part_bytes: int = 1 << 19
 ) -> DataFrame:
     """Turn rows of `conv_id, turn, role, text` into `conv_id, part, formatted, input_ids, loss_mask`.
 
-    The mask covers exactly the texts of the `learned_roles`. A conversation is one row, `part` 0, unless it has more
-    than `turns_per_part` turns. Then it is formatted by several tasks, and its parts in order add up to the whole.
+    The mask covers exactly the texts of the `learned_roles`. A conversation is one row, `part` 0, unless it is longer
+    than `part_bytes`. Then it is formatted by several tasks, and its parts in order add up to the whole. A part exceeds
+    that size by at most its last turn, however the turns are numbered.
 
     A null role or text is empty, and a text of any length is kept whole. Rows without `conv_id` are left out, and rows
     without `turn` come last. Every other row is a turn, repeated or not; ties go by role and text. Other columns are
@@ -102,23 +128,16 @@ def format_conversations(
     """
     turns = turns.where("conv_id IS NOT NULL").selectExpr(
         "CAST(conv_id AS long) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    )
-    long = (
-        turns.groupBy("conv_id")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.ceil(F.count("*") / turns_per_part).alias("n_parts"),
-            F.min("turn").cast("double").alias("first"),
-            F.max("turn").cast("double").alias("last"),
-        )
-        .where("n_parts > 1")
-    )
-    part = "coalesce(least(width_bucket(turn, first, last, n_parts), n_parts) - 1, 0)"
-    measured = salted_join(turns, materialize(long), ["conv_id"], "turn", how="left", size="n_turns")
-    parts = spread(measured.withColumn("part", F.expr(part)), "conv_id", "part")
-    ordered = parts.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
+    ).withColumn("size", F.expr(f"octet_length(role) + octet_length(text) + {len(TURN + TEXT + END)}L"))
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.sum("size").alias("n_bytes"))
+    long = materialize(sizes.where(f"n_bytes > {part_bytes}"))
+    measured = salted_join(turns, long, ["conv_id"], "turn, text", how="left", size="n_turns")
+    columns = "conv_id", "part", "role", "text", "n_copies", "turn"
+    whole = measured.where("n_turns IS NULL").withColumns({"part": F.lit(0), "n_copies": F.lit(1)})
+    parts = _cut_into_parts(measured.where("n_turns IS NOT NULL"), part_bytes).select(*columns)
+    dealt = spread(parts.union(whole.select(*columns)), "conv_id", "part")
     return map_rows(
-        ordered.select("conv_id", "part", "role", "text"),
+        dealt.sortWithinPartitions("conv_id", "part", *_turn_order()).drop("turn"),
         partial(_format, tokenizer=_shared_tokenizer(turns.sparkSession, tokenizer_path), learned_roles=learned_roles),
         "conv_id long, part long, formatted string, input_ids array<int>, loss_mask array<boolean>",
     )

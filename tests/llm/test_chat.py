@@ -55,7 +55,7 @@ def test_odd_and_endless_conversations_are_read_back_whole(spark, rng, byte_voca
     rows = [(conv_id, *turn) for conv_id, turns in ordered.items() for turn in turns] + [(None, 0, "user", "lost")]
     rng.shuffle(rows)
     table = spark.createDataFrame(rows, SCHEMAS["conversations"]).selectExpr("*", "1 AS part", "'x' AS formatted")
-    formatted = chat.format_conversations(table, byte_vocabulary, turns_per_part=50)
+    formatted = chat.format_conversations(table, byte_vocabulary, part_bytes=1500)
     assert by_id(formatted.groupBy("conv_id").count(), "count") == {1: 1, 2: 1, 3: 1, 4: 7}
     audit = chat.audit_conversations(formatted, byte_vocabulary)
     for conv_id, found in by_id(audit, "n_turns", "turns_sha256", "loss_chars", "loss_sha256").items():
@@ -65,6 +65,33 @@ def test_odd_and_endless_conversations_are_read_back_whole(spark, rng, byte_voca
         assert found == (len(turns), sha256(transcript), len(learned), sha256(learned))
 
 
+def test_parts_stay_small_with_sparse_tied_null_and_repeated_turns(spark, byte_vocabulary):
+    numberings = [[*range(999), 10**18], [7] * 1000, [None] * 1000]
+    rows = [(c, turn, "user", f"{n:03}") for c, turns in enumerate(numberings) for n, turn in enumerate(turns)]
+    table = spark.createDataFrame(rows + [(3, 0, "user", "hey")] * 1000, SCHEMAS["conversations"])
+    parts = chat.format_conversations(table, byte_vocabulary, part_bytes=1000).collect()
+    assert max(len(row.formatted) for row in parts) < 1000 + 30
+    for conv_id in range(4):
+        turns = chat.parse("".join(row.formatted for row in sorted(parts) if row.conv_id == conv_id))
+        assert turns == [("user", "hey" if conv_id == 3 else f"{n:03}") for n in range(1000)]
+
+
+def test_ids_and_mask_equal_those_of_encoding_piece_by_piece(spark, rng, byte_vocabulary):
+    library = Tokenizer.from_file(byte_vocabulary)
+    library.add_special_tokens([chat.TURN, chat.TEXT, chat.END])
+    texts = ["", " ", "🙂\n\n", *CONTROLS, *(prose(rng, n) for n in range(1, 30))]
+    turns = [(1, place, rng.choice(["user", "assistant"]), text) for place, text in enumerate(texts * 2)]
+    expected = [
+        (token, role == "assistant" and place == 3)
+        for _, _, role, text in turns
+        for place, piece in enumerate([chat.TURN, role, chat.TEXT, chat.escape(text), chat.END])
+        for token in library.encode(piece).ids
+    ]
+    table = spark.createDataFrame(turns, SCHEMAS["conversations"])
+    (row,) = chat.format_conversations(table, byte_vocabulary).collect()
+    assert list(zip(row.input_ids, row.loss_mask, strict=True)) == expected
+
+
 def test_no_turns_give_no_rows(spark, byte_vocabulary):
     formatted = chat.format_conversations(spark.createDataFrame([], SCHEMAS["conversations"]), byte_vocabulary)
     assert chat.audit_conversations(formatted, byte_vocabulary).collect() == []
