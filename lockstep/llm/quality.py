@@ -3,7 +3,8 @@
 For each fault there is one classifier for each view of a document (see `quality_features`). Both start from a bounded
 sample of labelled documents. In each exchange, both score all unlabelled documents, and each learns from those of
 which the other is confident. Held-out labels calibrate the views and weigh them against each other, so a view that
-cannot see a fault is never confident of it and has no say in the score.
+cannot see a fault is never confident of it and has no say in the score. They also judge each exchange, which is undone
+unless it lowers their loss.
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ FAULTS = ("junk", "toxic")
 VIEWS = ("content", "metadata")
 # The value of twice the log-likelihood ratio that chance exceeds once in ten thousand times.
 _TELLING = 15.1
+# A term that every document has once, and that so counts them all.
+_EVERY_DOCUMENT = -1
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,6 @@ class Training:
     max_labelled: int = 30_000
     # The share of those that is held out for calibration.
     held_out: float = 0.2
-    # The words that the content view may know, for each fault.
-    max_terms: int = 1_000
     exchanges: int = 2
     # The pseudo-labels of each class that a view hands over in one exchange, at most about.
     pseudo_labels: int = 1_000
@@ -46,11 +47,12 @@ class Training:
 
 @dataclass(frozen=True)
 class FaultModel:
-    """The two classifiers of one fault, the calibration of each, and their combination."""
+    """The two classifiers of one fault, the calibration of each, their combination, and its held-out loss."""
 
     classifiers: dict[str, SparseModel]
     calibrations: dict[str, Calibration]
     combination: Calibration
+    loss: float
 
     def chances(self, rows: pa.RecordBatch) -> list[np.ndarray]:
         """The probability of the fault by each view, and by both together."""
@@ -69,30 +71,30 @@ def _labelled_sample(labels: DataFrame, documents: DataFrame, limit: int) -> Dat
 
 def _term_lists(rows: Rows) -> Rows:
     for text, *faults in rows:
-        yield b" ".join(quality_features.terms(set(quality_features.plain_words(text)))), *faults
+        yield [_EVERY_DOCUMENT, *quality_features.terms(set(quality_features.plain_words(text)))], *faults
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, expected))).otherwise(0)
 
 
-def _vocabulary(taught: DataFrame, max_terms: int) -> list[bytes]:
-    """For each fault, the terms that go with it most clearly, by the likelihood ratio (Dunning, 1993)."""
-    lists = map_rows(taught.select("text", *FAULTS), _term_lists, "terms binary, junk int, toxic int")
-    # Every document has the empty term once, which so counts them all.
-    terms = lists.selectExpr("explode(array_union(split(CAST(terms AS string), ' '), array(''))) AS term", *FAULTS)
-    tallies = [f"{how}({fault}) * 1D AS {how}_{fault}" for fault in FAULTS for how in ("sum", "count")]
-    counts = settle(terms.groupBy("term").agg(*map(F.expr, tallies)).where("greatest(sum_junk, sum_toxic) > 1"))
-    totals, chosen = counts.where("term = ''").first(), set()
-    for fault in FAULTS if totals else ():
-        n_faulty, n_all = totals[f"sum_{fault}"], totals[f"count_{fault}"]
-        if n_faulty and n_faulty < n_all:
-            holders, faulty, rate = F.col(f"count_{fault}"), F.col(f"sum_{fault}"), n_faulty / n_all
+def _vocabulary(taught: DataFrame) -> list[int]:
+    """All terms that go with a fault beyond chance, by the likelihood ratio (Dunning, 1993).
+
+    If faulty documents are the longer ones, they hold any term more often. That much is put down to chance too.
+    """
+    lists = map_rows(taught.select("text", *FAULTS), _term_lists, "terms array<int>, junk int, toxic int")
+    tallies = [F.expr(f"{how}({fault}) * 1D AS {how}_{fault}") for fault in FAULTS for how in ("sum", "count")]
+    counts = settle(lists.selectExpr("explode(terms) AS term", *FAULTS).groupBy("term").agg(*tallies))
+    shares = (F.expr(f"try_divide(sum(sum_{fault}), sum(count_{fault})) AS {fault}") for fault in FAULTS)
+    rates = counts.groupBy(F.col("term") == _EVERY_DOCUMENT).agg(*shares).groupBy().max(*FAULTS).first()
+    is_telling = F.lit(False)
+    for fault, rate in zip(FAULTS, rates):
+        if rate and rate < 1:
+            holders, faulty = F.col(f"count_{fault}"), F.col(f"sum_{fault}")
             strength = _surprise(faulty, holders * rate) + _surprise(holders - faulty, holders * (1 - rate))
-            telling = counts.where((faulty > holders * rate) & (strength > _TELLING))
-            best = telling.orderBy(strength.desc(), "term").limit(max_terms)
-            chosen.update(bytes(row.term) for row in best.select(F.col("term").cast("binary")).collect())
-    return sorted(chosen)
+            is_telling |= (faulty > 1) & (faulty > holders * rate) & (strength > _TELLING)
+    return sorted(counts.where(is_telling).select("term").toArrow()["term"].to_pylist())
 
 
 def _views(rows: Rows, content: PerWorker) -> Rows:
@@ -113,7 +115,9 @@ def _fit(sample: pa.Table, pseudo: pa.Table | None, fault: str, sizes: dict[str,
         logits = classifiers[view].logits(held_out[view].combine_chunks())
         calibrations[view] = calibrate(truth, logits)
         calibrated.append(calibrations[view](logits))
-    return FaultModel(classifiers, calibrations, calibrate(truth, *calibrated))
+    combination = calibrate(truth, *calibrated)
+    logits = combination(*calibrated)
+    return FaultModel(classifiers, calibrations, combination, (np.logaddexp(0, logits) - truth * logits).sum())
 
 
 def _with_chances(views: DataFrame, models: dict[str, FaultModel]) -> DataFrame:
@@ -150,10 +154,14 @@ def co_train(views: DataFrame, sizes: dict[str, int], training: Training) -> dic
     sample = views.where("held_out IS NOT NULL").toArrow().sort_by("doc_id")
     taught = sample.filter(~pc.field("held_out"))
     faults = [fault for fault in FAULTS if pc.count_distinct(taught[fault]).as_py() == 2]
-    models, handed_over = {fault: _fit(sample, None, fault, sizes) for fault in faults}, []
+    models, accepted = {fault: _fit(sample, None, fault, sizes) for fault in faults}, {fault: [] for fault in faults}
     for exchange in range(training.exchanges if models else 0):
-        handed_over.append(_pseudo_labels(views.where("held_out IS NULL"), models, exchange, training))
-        models = {fault: _fit(sample, pa.concat_tables(handed_over), fault, sizes) for fault in faults}
+        offered = _pseudo_labels(views.where("held_out IS NULL"), models, exchange, training)
+        for fault in faults:
+            trial = _fit(sample, pa.concat_tables([*accepted[fault], offered]), fault, sizes)
+            if trial.loss < models[fault].loss:
+                models[fault] = trial
+                accepted[fault].append(offered)
     return models
 
 
@@ -176,7 +184,7 @@ def score_quality(
     draw = F.expr("pmod(xxhash64(text), 1000) / 1000")
     held_out = F.when(F.coalesce(*FAULTS).isNotNull(), draw < training.held_out)
     labelled = documents.join(sample, "doc_id", "left").withColumn("held_out", held_out)
-    content = partial(quality_features.ContentView, _vocabulary(labelled.where("NOT held_out"), training.max_terms))
+    content = partial(quality_features.ContentView, _vocabulary(labelled.where("NOT held_out")))
     views = settle(
         map_rows(
             labelled.select("text", "source", "lang", "doc_id", "held_out", *FAULTS),

@@ -20,6 +20,8 @@ _N_PAGE_MEASURES = 5
 _N_TAGS = 1 << 14
 N_METADATA_FEATURES = _N_PAGE_MEASURES * N_BINS + _N_TAGS
 
+# Terms are hashed to this many numbers, which bounds a model whatever the texts hold.
+N_TERMS = 1 << 24
 _STEM_BYTES = 4, 5, 6, 7
 # A term has one feature for each of these that it occurs once in as many words, or more often. So a stray word
 # counts for less in a long text.
@@ -36,9 +38,10 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_TO_PLAIN).split()
 
 
-def terms(distinct_words: set[bytes]) -> set[bytes]:
-    """The words and their first letters, through which one form of a word speaks for the others."""
-    return distinct_words | {word[:n] + b"*" for word in distinct_words for n in _STEM_BYTES if n < len(word)}
+def terms(distinct_words: set[bytes]) -> set[int]:
+    """The numbers of the words and of their first letters, through which one form of a word speaks for the others."""
+    stems = {word[:n] + b"*" for word in distinct_words for n in _STEM_BYTES if n < len(word)}
+    return {xxh3_64_intdigest(term) % N_TERMS for term in distinct_words | stems}
 
 
 def _binned(measures: list[float]) -> list[int]:
@@ -48,7 +51,7 @@ def _binned(measures: list[float]) -> list[int]:
 class ContentView:
     """The content view, for some telling terms."""
 
-    def __init__(self, vocabulary: list[bytes]):
+    def __init__(self, vocabulary: list[int]):
         self._numbers = {term: number for number, term in enumerate(vocabulary)}
         self._telling = Memo(self._numbers_of, _MEMO_BYTES)
         self.n_features = _N_CONTENT_MEASURES * N_BINS + len(vocabulary) * len(_RARITIES)

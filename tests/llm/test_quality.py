@@ -29,6 +29,17 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert alone["junk"].chances(new_kind)[0] < 0.7 < 0.95 < together["junk"].chances(new_kind)[0]
 
 
+def test_an_exchange_that_misleads_is_undone(spark):
+    # Content feature 1 marks all labelled junk. In the unlabelled rows it goes with page feature 0 of the clean ones.
+    kinds = [([0], [0], 0)] * 6 + [([0], [1], 0)] * 2 + [([1], [1], 1)]
+    labelled = [(*kinds[i % 9][:2], i, i % 5 < 3, kinds[i % 9][2], 0) for i in range(900)]
+    unlabelled = [([1], [0], i, None, None, None) for i in range(900, 1500)]
+    schema = "content array<int>, metadata array<int>, doc_id long, held_out boolean, junk int, toxic int"
+    views = spark.createDataFrame(labelled + unlabelled, schema)
+    alone, together = (co_train(views, {"content": 2, "metadata": 2}, Training(exchanges=n)) for n in (0, 1))
+    assert together["junk"].loss == alone["junk"].loss
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, medium):
     labels = read_table(spark, medium, "labels")
     scores = score_quality(read_table(spark, medium, "documents"), labels.where("doc_id % 4 != 0"))
@@ -40,5 +51,7 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, medium)
 
 @pytest.mark.parametrize("labels", [[], [(0, 1, 0), (0, 1, 0), (1, None, None), (None, 0, 1), (99, 0, 1)]])
 def test_without_examples_of_a_fault_all_documents_stay(spark, labels):
-    scores = score_quality(documents(spark, ["a b", None, ""]), spark.createDataFrame(labels, SCHEMAS["labels"]))
+    # The chance of either fault is then 0, and a tie with the threshold is kept.
+    table = spark.createDataFrame(labels, SCHEMAS["labels"])
+    scores = score_quality(documents(spark, ["a b", None, ""]), table, threshold=0.0)
     assert by_id(scores, "keep", "quality_score", "toxic_score") == dict.fromkeys(range(3), (True, 1.0, 0.0))
