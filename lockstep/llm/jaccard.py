@@ -1,19 +1,22 @@
 """The exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Documents meet through the blocks of their parity sketches (see `parity`). Four things keep the join from growing
-with the square of a group of copies or of the documents that share a passage, and none of them loses a link:
+Documents meet through the blocks of their parity sketches (see `parity`). Five things spare most comparisons within a
+group of copies or among the documents that share a passage, and none of them loses a link:
 
 1. A document with more blocks all its own than it may differ in has no partner. Most end here.
 2. Documents with equal sets are represented by one of them.
 3. A partner agrees on several blocks, so a document need not offer its most frequent ones.
-4. Documents are joined in families, not one by one. A family shares a leader, the smallest id behind any block that
-   they offer. Those who are similar to their leader are connected already and are not compared with each other.
-
-What is left is compared in tiles, each of two parts of families and of bounded size. Every join on a set, a block,
-a leader or a family is salted, since one of them may hold a large share of the corpus.
+4. Documents are joined in families, not one by one. Each block draws one of its holders by lot, and a document follows
+   the leader whom most of its offered blocks drew. Those similar to their leader are not compared with each other.
+5. A document meets the leader of a large family first. If the two are similar it is connected already, and if they are
+   too far apart, the triangle inequality rules out every member.
+
+What is left is compared in tiles, each of two parts of families and of bounded size. That is quadratic only among
+documents that stay near the threshold without linking. Every join on a set, a block, a leader or a family is salted,
+since one of them may hold a large share of the corpus.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,6 +33,7 @@ from lockstep.operators.partitioning import salted_join, spread
 PART_BYTES = 1 << 20
 # What a document counts towards its part besides its text, which bounds the number of short ones in a tile.
 _DOCUMENT_BYTES = 500
+_ROUNDING = 1e-9
 
 
 def _block_keys(rows: Rows, scheme: ParityScheme) -> Rows:
@@ -88,7 +92,8 @@ def _offers(distinct_sets: DataFrame) -> DataFrame:
     blocks = distinct_sets.selectExpr("doc_id", "slack", "posexplode(sketches) AS (band, keys)").selectExpr(
         "doc_id", "band", "size(keys) - slack AS n_agreeing", "explode(keys) AS key"
     )
-    shared = blocks.groupBy("key").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("leader"))
+    drawn = F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader")
+    shared = blocks.groupBy("key").agg(F.count("*").alias("n_holders"), drawn)
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("n_holders"), "key")
     return (
         salted_join(blocks, settle(shared.where("n_holders > 1")), ["key"], "doc_id", size="n_holders")
@@ -96,33 +101,65 @@ def _offers(distinct_sets: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(commonest_first))
         .where("rank >= n_agreeing")
         .groupBy("doc_id")
-        .agg(F.min("leader").alias("leader"), F.collect_list("key").alias("keys"))
+        .agg(F.mode("leader", deterministic=True).alias("leader"), F.collect_list("key").alias("keys"))
     )
 
 
-def _compare_with_leaders(rows: Rows, scheme: ParityScheme) -> Rows:
-    for doc_id, leader, keys, text, leader_text in rows:
-        yield doc_id, leader, keys, text, doc_id == leader or any(scheme.links([text, leader_text], 1, False))
+def _measure_distances(rows: Rows, scheme: ParityScheme) -> Rows:
+    """Replace each row's last two values, a text and a leader's, by the Jaccard distance and whether they link."""
+    of_leader = lru_cache(1)(scheme.shingles)
+    for *others, text, leader_text in rows:
+        if text == leader_text:
+            yield *others, 0.0, True
+            continue
+        own, led = scheme.shingles(text), of_leader(leader_text)
+        total, common = len(own) + len(led), len(own & led)
+        yield *others, 1 - common / (total - common), scheme.within_reach(total - 2 * common, total)
 
 
-def _tiles(members: DataFrame, part_bytes: int) -> DataFrame:
-    """Each member once for every part of every family that offers one of its blocks.
+def _meetings(members: DataFrame, part_bytes: int) -> DataFrame:
+    """Each member once for every `other` family that offers one of its blocks, with that one's size and `radius`.
 
     A family is a `leader` and whether its members are `linked` to it. Only an unlinked family meets itself.
     """
-    texts = members.select("doc_id", "text")
-    members = members.selectExpr("doc_id", "struct(leader, linked) AS family", "keys", "text")
+    members = members.selectExpr("doc_id", "struct(leader, linked) AS family", "keys", "text", "distance")
     n_parts = F.least(F.ceil(F.sum(F.length("text") + _DOCUMENT_BYTES) / part_bytes), F.count("*"))
-    families = settle(members.groupBy("family").agg(n_parts.alias("n_parts"), F.count("*").alias("n_members")))
+    sizes = n_parts.alias("n_parts"), F.count("*").alias("n_members"), F.max("distance").alias("radius")
+    families = settle(members.groupBy("family").agg(*sizes))
     members = salted_join(members, families, ["family"], "doc_id", size="n_members")
-    offered = members.selectExpr("doc_id", "family", "n_parts", "explode(keys) AS key")
-    offering = settle(offered.selectExpr("key", "family AS other", "n_parts AS n_other_parts").distinct())
-    meetings = (
-        salted_join(offered, offering, ["key"], "doc_id")
+    offered = members.selectExpr("doc_id", "family", "n_parts", "radius", "explode(keys) AS key")
+    offering = settle(offered.selectExpr("key", "family AS other", "n_parts AS n_other_parts", "radius").distinct())
+    return (
+        salted_join(offered.drop("radius"), offering, ["key"], "doc_id")
         .where("other != family OR NOT family.linked")
-        .select("doc_id", "family", "n_parts", "other", "n_other_parts")
+        .drop("key")
         .distinct()
     )
+
+
+def _meet_leaders(
+    meetings: DataFrame, texts: DataFrame, leaders: DataFrame, scheme: ParityScheme, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The meetings that remain once members have met the leaders of large linked families, and their links to those."""
+    is_large = "other.linked AND n_other_parts > 1"
+    visits = settle(meetings.where(is_large).selectExpr("doc_id", "other.leader", "radius"))
+    hosts = settle(leaders.join(visits, "leader", "left_semi"))
+    pairs = salted_join(texts.join(visits, "doc_id"), hosts, ["leader"], "doc_id")
+    measured = settle(
+        map_rows(
+            pairs.select("doc_id", "leader", "radius", "text", "leader_text"),
+            partial(_measure_distances, scheme=scheme),
+            "doc_id long, leader long, radius double, distance double, linked boolean",
+        )
+    )
+    undecided = measured.where(f"NOT linked AND distance - radius <= {1 - threshold + _ROUNDING}")
+    kept = undecided.selectExpr("doc_id", "struct(leader, true AS linked) AS other")
+    remaining = meetings.where(f"NOT ({is_large})").unionByName(meetings.join(kept, kept.columns, "left_semi"))
+    return remaining, measured.where("linked").select("leader", "doc_id")
+
+
+def _tiles(meetings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's text once for every part of every family that it meets."""
     return (
         texts.join(meetings, "doc_id")
         .withColumn("other_part", F.expr("explode(sequence(0L, n_other_parts - 1))"))
@@ -144,8 +181,8 @@ def _compare_tiles(rows: Rows, scheme: ParityScheme, every_link: bool) -> Rows:
                 yield *sorted((doc_ids[one], doc_ids[other])), similarity
 
 
-def _tile_links(members: DataFrame, scheme: ParityScheme, part_bytes: int, every_link: bool) -> DataFrame:
-    tiles = spread(_tiles(members, part_bytes), "left", "right")
+def _tile_links(meetings: DataFrame, texts: DataFrame, scheme: ParityScheme, every_link: bool) -> DataFrame:
+    tiles = spread(_tiles(meetings, texts), "left", "right")
     return map_rows(
         tiles.sortWithinPartitions("left", "right", F.desc("is_left"), "doc_id"),
         partial(_compare_tiles, scheme=scheme, every_link=every_link),
@@ -180,8 +217,9 @@ def similar_pairs(
     scheme = ParityScheme(width, threshold)
     sets = _shingle_sets(documents, scheme)
     representatives = _representatives(sets)
-    members = settle(_candidates(sets, representatives).withColumn("linked", F.lit(False)))
-    return _tile_links(members, scheme, part_bytes, every_link=True), _membership(sets, representatives)
+    members = settle(_candidates(sets, representatives).selectExpr("*", "1D AS distance", "false AS linked"))
+    links = _tile_links(_meetings(members, part_bytes), members.select("doc_id", "text"), scheme, every_link=True)
+    return links, _membership(sets, representatives)
 
 
 def near_duplicates(
@@ -200,12 +238,14 @@ def near_duplicates(
     with_leaders = salted_join(_candidates(sets, representatives), leaders, ["leader"], "doc_id")
     members = settle(
         map_rows(
-            with_leaders.select("doc_id", "leader", "keys", "text", "leader_text"),
-            partial(_compare_with_leaders, scheme=scheme),
-            "doc_id long, leader long, keys array<long>, text binary, linked boolean",
+            with_leaders.selectExpr("doc_id", "leader", "keys", "text", "text AS compared", "leader_text"),
+            partial(_measure_distances, scheme=scheme),
+            "doc_id long, leader long, keys array<long>, text binary, distance double, linked boolean",
         )
     )
-    links = _tile_links(members, scheme, part_bytes, every_link=False).drop("similarity")
+    texts = members.select("doc_id", "text")
+    meetings, links = _meet_leaders(settle(_meetings(members, part_bytes)), texts, leaders, scheme, threshold)
+    links = links.union(_tile_links(meetings, texts, scheme, every_link=False).drop("similarity"))
     components = connected_components(links.union(members.where("linked").select("leader", "doc_id")))
     roots = representatives.join(components.toDF("representative", "component"), "representative", "left").selectExpr(
         "digest", "coalesce(component, representative) AS representative", "n_copies"

@@ -89,6 +89,18 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, m
     assert tile_rows[0].count() < 3 * 3000
 
 
+@pytest.mark.parametrize("n_older", [2, 1000])
+def test_nor_is_it_if_an_older_version_with_smaller_ids_shares_its_blocks(spark, rng, monkeypatch, n_older):
+    page, tile_rows, tiles = prose(rng, 500).split(), [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *given: tile_rows.append(tiles(*given)) or tile_rows[-1])
+    older = ["formerly" if place % 45 == 20 else word for place, word in enumerate(page)]
+    versions = [older] * n_older + [page] * 1000
+    copies = documents(spark, [f"{edited(rng, ' '.join(version), 1)} {n}" for n, version in enumerate(versions)])
+    found = by_id(jaccard.near_duplicates(copies, 3, 0.9, part_bytes=100_000), "component_id")
+    assert found == {doc_id: 0 if doc_id < n_older else n_older for doc_id in range(len(versions))}
+    assert tile_rows[0].count() < 3 * len(versions)
+
+
 def test_long_chains_and_stars_are_joined_across_tasks(spark, rng):
     nodes = rng.sample(range(-1000, 1000), 260)
     links = [*pairwise(nodes[:60]), *((nodes[60], node) for node in nodes[61:200]), *zip(nodes[200:230], nodes[230:])]
