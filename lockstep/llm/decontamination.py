@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents, in built-in functions only.
 
-Windows slide over every whole document, at each size that the items have, with pairs of words as features. Sizes are
-rounded down to a ladder, so that items of about the same length share their windows. An item is indexed by windows
-that cover it from its first to its last word, each also shifted by a word. So a document's windows need only start at
-every other word, and still one of them falls exactly on each part of a copy. A close fingerprint lines the item up
-with a passage of exactly its own length, and that passage is verified on its very words.
+A window starts at every word of every whole document, at each size that the items have, with pairs of words as
+features. Sizes are rounded down by up to three words, so that items of about the same length share their windows. An
+item is indexed by windows that cover it from its first to its last word. It is indexed by its halves too, so that a
+copy is also found if a passage interrupts it. A close fingerprint lines the item up with a passage, and the passages of
+one document and item are verified together, on their very words.
 
 The index is broadcast in shards of bounded size. The corpus is read once for each shard and is never shuffled.
 """
@@ -19,10 +19,14 @@ from lockstep.llm.corpus import document_texts
 from lockstep.operators.partitioning import salted_join
 from lockstep.sources.scratch import materialize
 
-# Odd numbers of features, so that no bit of a fingerprint is a tie.
-WINDOW_SIZES = (1, 3, 7, 15, 23, 31, 39, 47, 55, 63)
+# Odd numbers of features, so that no bit of a fingerprint is a tie. A single word has none.
+WINDOW_SIZES = (0, 1, *range(3, 64, 4))
+_HALF_SIZES = tuple(range(7, 32, 4))
 
-_WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+# The Unicode ranges of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_WORDS = f"regexp_extract_all(lower(text), r'[a-z[{_LETTERS}&&[^{_UNSPACED}]]]+|[{_UNSPACED}&&[{_LETTERS}]]', 0)"
 # The lambda must not name `words`: wherever Spark inlines that column, it would split the text again for every word.
 _FEATURES = (
     "zip_with(slice(words, 1, greatest(size(words) - 1, 0)), slice(words, 2, size(words)), "
@@ -30,54 +34,83 @@ _FEATURES = (
 )
 
 
-def _shingles(words: str, width: int) -> str:
-    """The distinct runs of `width` words. Fewer words are one shingle."""
+def _shingles(words: str, width: int | str) -> str:
+    """The runs of `width` words, in order. Fewer words are one shingle."""
     starts = f"sequence(1, greatest(size({words}) - {width} + 1, 1))"
-    return f"array_distinct(transform({starts}, first -> array_join(slice({words}, first, {width}), ' ')))"
+    return f"transform({starts}, first -> array_join(slice({words}, first, {width}), ' '))"
 
 
-def _distinct_items(benchmark: DataFrame) -> DataFrame:
-    """The items' distinct sequences of `words`, each with a hash `item` and its smallest `item_id`."""
-    items = benchmark.selectExpr("CAST(item_id AS long) AS item_id", f"{_WORDS} AS words").where("size(words) > 1")
-    return items.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
+def _weighed_items(benchmark: DataFrame, width: int) -> DataFrame:
+    """The items' distinct sequences of `words`, each with a hash `item`, its smallest `item_id`, and its shingles.
 
+    Those come in `classes` by the number of items that have them, the rarest first. A shingle weighs one over that.
+    """
+    texts = benchmark.selectExpr("CAST(item_id AS long) AS item_id", f"{_WORDS} AS words").where("size(words) > 0")
+    distinct = texts.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    items = materialize(distinct.withColumn("item", F.xxhash64("words")))
+    shingles = items.selectExpr("item", f"posexplode({_shingles('words', width)}) AS (place, shingle)")
+    counts = materialize(shingles.groupBy("shingle").agg(F.count_distinct("item").alias("n_items")))
+    classes = (
+        salted_join(shingles, counts, ["shingle"], "item", size="n_items")
+        .groupBy("item", "n_items")
+        .agg(F.collect_set("shingle").alias("shingles"), F.min("place").alias("first"), F.max("place").alias("last"))
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list(struct(n_items, shingles, first, last))) AS classes"))
+    )
+    return materialize(items.join(classes, "item"))
+
+
+def _weight(shingles: str = "class.shingles") -> str:
+    return f"aggregate(classes, 0D, (total, class) -> total + size({shingles}) / class.n_items)"
 
-def _item_windows(items: DataFrame, stride: int) -> tuple[DataFrame, list[int]]:
-    """The windows that cover the items, and the sizes that those have."""
-    own_size = f"array_max(filter(array{WINDOW_SIZES}, step -> step + {stride} <= size(words))) AS own_size"
-    features = items.selectExpr("item", own_size, "size(words) AS n_words", _FEATURES)
-    sizes = sorted(features.agg(F.collect_set("own_size")).first()[0]) or [WINDOW_SIZES[0]]
+
+def _item_windows(items: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
+    """The windows that cover the items, and the sizes that those have.
+
+    If an item's rarest shingles have half its weight or more, only their stretch is covered. A preamble that many items
+    share would otherwise make each of them a candidate for every document that quotes it.
+    """
+    is_distinct = f"2 * size(classes[0].shingles) / classes[0].n_items >= {_weight()}"
+    cores = items.selectExpr(
+        "item",
+        "size(words) AS n_words",
+        f"IF({is_distinct}, classes[0].first, 0) AS skipped",
+        f"slice(words, skipped + 1, IF({is_distinct}, classes[0].last + {width} - skipped, n_words)) AS core",
+    )
+    whole = f"array_max(filter(array{WINDOW_SIZES}, whole -> whole < size(words))) AS whole"
+    half = f"array_max(filter(array{_HALF_SIZES}, half -> 2 * half + 2 <= size(words))) AS half"
+    features = materialize(cores.withColumnRenamed("core", "words").selectExpr("*", whole, half, _FEATURES))
+    sizes = sorted(features.selectExpr("array_union(collect_set(whole), collect_set(half))").first()[0]) or [0]
     windows = (
-        simhash.window_fingerprints(features, sizes)
-        .where(f"size = own_size AND (start % size < {stride} OR start + size + {stride} >= n_words)")
-        .selectExpr("item", "n_words", "start AS item_start", "size", "fingerprint")
+        _fingerprints(features, sizes)
+        .where("size IN (whole, half) AND (start + size + 1 = size(words) OR start % greatest(size, 1) = 0)")
+        .withColumns({"item_start": F.expr("skipped + start"), "is_whole": F.expr("size = whole")})
+        .select("item", "n_words", "item_start", "is_whole", "size", "fingerprint")
     )
     return materialize(windows), sizes
 
 
-def _candidates(probes: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
-    """The passages that line up with an item at some window whose fingerprint is within `radius` of the item's."""
-    index = simhash.index_keys(item_windows, radius).selectExpr(
-        "key", "item", "n_words", "item_start", "fingerprint AS wanted"
-    )
-    return (
-        probes.join(F.broadcast(index), "key")
-        .where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        .withColumn("first_word", F.expr("greatest(start - item_start, 0)"))
-        .selectExpr("doc_id", "item", "first_word", "slice(words, first_word + 1, n_words) AS passage")
-    )
+def _fingerprints(features: DataFrame, sizes: list[int]) -> DataFrame:
+    """A window of a single word has no pair, and takes the word's own hash."""
+    return simhash.window_fingerprints(features, sizes, featureless="xxhash64(get(words, start))")
+
+
+def _index(item_windows: DataFrame, radius: int) -> DataFrame:
+    keys = simhash.index_keys(item_windows.where("is_whole"), radius)
+    keys = keys.union(simhash.index_keys(item_windows.where("NOT is_whole"), radius // 2))
+    own_radius = f"IF(is_whole, {radius}, {radius // 2}) AS radius"
+    return keys.selectExpr("key", "item", "n_words", "item_start", "fingerprint AS wanted", own_radius)
 
 
-def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
-    """Each item's shingles in `classes` by the number of items that have them. A shingle weighs one over that."""
-    shingles = items.selectExpr("item", "item_id", f"explode({_shingles('words', width)}) AS shingle")
-    counts = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("n_items")))
+def _candidates(windows: DataFrame, index: DataFrame, largest_size: int) -> DataFrame:
+    """The places that line up with an item at some close window, and the `passage` of twice its length around each."""
     return (
-        salted_join(shingles, counts, ["shingle"], "item", size="n_items")
-        .groupBy("item", "item_id", "n_items")
-        .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item", "item_id")
-        .agg(F.expr("sort_array(collect_list(struct(n_items, shingles))) AS classes"))
+        simhash.with_indexed_key(simhash.probe_keys(windows), index, largest_size)
+        .join(F.broadcast(index), "key")
+        .selectExpr("*", "bit_count(fingerprint ^ wanted) AS distance", "greatest(start - item_start, 0) AS first_word")
+        .where("distance <= radius")
+        .withColumn("passage", F.expr("slice(words, greatest(first_word - int(n_words DIV 2), 0) + 1, 2 * n_words)"))
+        .selectExpr("doc_id", "item", "first_word", "passage", "radius + 1 - distance AS closeness")
     )
 
 
@@ -89,41 +122,44 @@ def benchmark_passages(
     radius: int = 11,
     index_rows: int = 2_000_000,
 ) -> DataFrame:
-    """`doc_id, item_id, first_word, n_words, similarity` of the passages that copy a benchmark item.
+    """`doc_id, item_id, first_word, n_words, similarity` for each benchmark item that a document copies.
 
-    Words are runs of letters and digits in lower case. `similarity` is the weight of the item's `width`-word shingles
-    that the passage has, over the weight of all; wording that many items share weighs little. It must reach
-    `threshold`. Every window within `radius` bits is found, and so every verbatim copy. `index_rows` is the size of a
-    broadcast shard of the index.
+    Words are runs of letters and digits in lower case, or single characters in scripts without spaces. `similarity` is
+    the weight of the item's `width`-word shingles that the document has around its close windows, over the weight of
+    all; wording that many items share weighs little. It must reach `threshold`. Every window within `radius` bits of an
+    item's is found, or within half that of a half's, and so every verbatim copy. `first_word` is where the closest
+    copy begins, the first of equal ones. `index_rows` is the size of a broadcast shard of the index.
 
-    Items with the same words are reported under their smallest id. An item of fewer than two words, or with a null
-    text, identifies nothing and is passed over. Documents are treated as in `flag_contamination`.
+    Items with the same words are reported under their smallest id. An item without a word, or with a null text,
+    identifies nothing and is passed over. Documents are treated as in `flag_contamination`.
     """
-    items = materialize(_distinct_items(benchmark))
-    # An item of two words has a single window, which cannot be shifted.
-    stride = 2 if items.where("size(words) = 2").isEmpty() else 1
-    windows, sizes = _item_windows(items, stride)
-    n_shards = windows.count() * simhash.N_BLOCKS * len(simhash.block_flips(radius)) // index_rows + 1
+    items = _weighed_items(benchmark, width)
+    item_windows, sizes = _item_windows(items, width)
+    index = _index(item_windows, radius)
+    n_shards = index.count() // index_rows + 1
     features = document_texts(documents).selectExpr("doc_id", f"{_WORDS} AS words").selectExpr("*", _FEATURES)
-    probes = simhash.probe_keys(simhash.window_fingerprints(features, sizes, stride))
-    shards = (windows.where(f"pmod(xxhash64(item, item_start), {n_shards}) = {shard}") for shard in range(n_shards))
-    candidates = reduce(DataFrame.union, [materialize(_candidates(probes, shard, radius)) for shard in shards])
-
-    def weight(shingles: str) -> str:
-        return f"aggregate(classes, 0D, (total, class) -> total + size({shingles}) / class.n_items)"
+    windows = _fingerprints(features, sizes)
+    shards = (index.where(f"pmod(xxhash64(item, item_start), {n_shards}) = {shard}") for shard in range(n_shards))
+    candidates = reduce(DataFrame.union, [materialize(_candidates(windows, shard, sizes[-1])) for shard in shards])
 
-    similarity = f"{weight('array_intersect(class.shingles, found)')} / {weight('class.shingles')}"
+    places = candidates.groupBy("doc_id", "item", "first_word", "passage").agg(F.sum("closeness").alias("closeness"))
+    passages = salted_join(places, items.withColumn("n_words", F.size("words")), ["item"], "doc_id")
+    found = f"array_intersect(flatten(classes.shingles), {_shingles('passage', f'least({width}, n_words)')})"
     return (
-        candidates.distinct()
-        .join(materialize(_weighted_shingles(items, width)), "item")
-        .withColumn("found", F.expr(_shingles("passage", width)))
-        .selectExpr("doc_id", "item_id", "first_word", "size(passage) AS n_words", f"{similarity} AS similarity")
+        passages.groupBy("doc_id", "item", "item_id", "n_words")
+        .agg(
+            F.expr("min((-closeness, first_word)).first_word AS first_word"),
+            F.expr(f"flatten(collect_set({found})) AS found"),
+            F.first("classes").alias("classes"),
+        )
+        .withColumn("similarity", F.expr(f"{_weight('array_intersect(class.shingles, found)')} / {_weight()}"))
         .where(F.col("similarity") >= threshold)
+        .select("doc_id", "item_id", "first_word", "n_words", "similarity")
     )
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Whether each document is `contaminated`, with its `n_passages` and the `item_id` and `similarity` of the best.
+    """Whether each document is `contaminated`, by how many items, and the `item_id` and `similarity` of the best.
 
     The options are those of `benchmark_passages`. Of equally similar items, the smallest id is named. A null or empty
     text is clean, and so is every text if the benchmark is empty. A text of any length is read whole. Null and
@@ -135,7 +171,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
         .groupBy("doc_id")
         .agg(
             F.expr("count(similarity) > 0 AS contaminated"),
-            F.expr("count(similarity) AS n_passages"),
+            F.expr("count(similarity) AS n_items"),
             F.expr("min(IF(similarity IS NULL, NULL, struct(-similarity, item_id))).item_id AS item_id"),
             F.expr("coalesce(max(similarity), 0D) AS similarity"),
         )

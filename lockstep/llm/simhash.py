@@ -10,6 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.sources.scratch import materialize
+
 N_BLOCKS, BLOCK_BITS = 4, 16
 # Features are added a few to a projection, which keeps each generated method small enough to be compiled.
 _FEATURES_PER_STEP = 8
@@ -38,38 +40,40 @@ def _at_least(planes: list[str], count: int) -> str:
     return reached
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int = 1) -> DataFrame:
-    """Replace the array of hashes `features` by `start`, `size` and `fingerprint` of the windows at every `stride`.
+def window_fingerprints(rows: DataFrame, sizes: Sequence[int], featureless: str = "0L") -> DataFrame:
+    """Replace the array of hashes `features` by `start`, `size` and `fingerprint` of all its windows of these sizes.
 
-    The sizes rise, and each window's counters carry on from the next smaller one at the same start.
+    The sizes rise, and each window's counters carry on from the next smaller one at the same start. `featureless` is
+    the SQL of the fingerprint of a window of size 0.
     """
     others = [name for name in rows.columns if name != "features"]
-    padded = f"concat(features, array_repeat(0L, {sizes[-1]})) AS features"
-    windows = rows.selectExpr(*others, "size(features) AS n_features", padded).selectExpr(
-        "*", f"explode(sequence(0, greatest(n_features - {sizes[0]}, 0), {stride})) AS start"
-    )
+    windows = rows.selectExpr("*", f"explode(sequence(0, greatest(size(features) - {sizes[0]}, 0))) AS start")
     kept, planes, counted = windows.columns, [], 0
+    # A fingerprint is taken in the projection that adds the next features.
+    due = {"fingerprint_0": featureless} if sizes[0] == 0 else {}
     for size in sizes:
         while counted < size:
-            features = [f"features[start + {place}]" for place in range(counted, size)][:_FEATURES_PER_STEP]
+            features = [f"coalesce(get(features, start + {n}), 0L)" for n in range(counted, size)][:_FEATURES_PER_STEP]
             counted += len(features)
             sums = _add(planes, features, counted.bit_length())
             planes = [f"plane_{level}" for level in range(len(sums))]
-            windows = windows.selectExpr(*kept, *(f"{value} AS {name}" for value, name in zip(sums, planes)))
-        windows = windows.selectExpr("*", f"{_at_least(planes, size // 2 + 1)} AS fingerprint_{size}")
-        kept = [*kept, f"fingerprint_{size}"]
-    fingerprints = F.array(*(f"fingerprint_{size}" for size in sizes))
+            added = due | dict(zip(planes, sums))
+            windows = windows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in added.items()))
+            kept = [*kept, *due]
+            due = {f"fingerprint_{size}": _at_least(planes, size // 2 + 1)} if counted == size else {}
+    fingerprints = ", ".join(due.get(f"fingerprint_{size}", f"fingerprint_{size}") for size in sizes)
+    stepped = f"posexplode(array({fingerprints})) AS (step, fingerprint)"
     return (
-        windows.select(*others, "n_features", "start", F.posexplode(fingerprints).alias("step", "fingerprint"))
+        windows.selectExpr(*others, "start", "size(features) - start AS room", stepped)
         .withColumn("size", F.lit(list(sizes))[F.col("step")])
-        .where("start + size <= n_features")
+        .where("size <= room")
         .select(*others, "start", "size", "fingerprint")
     )
 
 
 def _block_key(flipped: str) -> Column:
-    bits = f"(shiftright(fingerprint, block * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}) ^ {flipped}"
-    return F.expr(f"shiftleft(size * {N_BLOCKS}L + block, {BLOCK_BITS}) | ({bits})")
+    bits = f"int(shiftright(fingerprint, block * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}) ^ {flipped}"
+    return F.expr(f"shiftleft(size * {N_BLOCKS} + block, {BLOCK_BITS}) | ({bits})")
 
 
 def probe_keys(windows: DataFrame) -> DataFrame:
@@ -78,6 +82,15 @@ def probe_keys(windows: DataFrame) -> DataFrame:
     return blocks.withColumn("key", _block_key("0")).drop("block")
 
 
+def with_indexed_key(probes: DataFrame, index: DataFrame, largest_size: int) -> DataFrame:
+    """The probes whose key is in the index. A bitmap of 32 KB for each size tells that far sooner than a join."""
+    marks = index.selectExpr("shiftright(key, 6) AS word", "shiftleft(1L, key) AS bit")
+    blanks = index.sparkSession.range((largest_size + 1) * N_BLOCKS * 2**BLOCK_BITS // 64).selectExpr("id", "0L")
+    words = marks.union(blanks).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    bitmap = materialize(words.selectExpr("sort_array(collect_list((word, bits))).bits AS bitmap")).scalar()
+    return probes.where(bitmap[F.shiftright("key", 6)].bitwiseAND(F.expr("shiftleft(1L, key)")) != 0)
+
+
 def block_flips(radius: int) -> list[int]:
     """How fingerprints within `radius` can differ in the block where they differ least."""
     choices = (combinations(range(BLOCK_BITS), n_bits) for n_bits in range(radius // N_BLOCKS + 1))

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from lockstep.llm import queries, simhash
+from lockstep.llm import decontamination, queries, simhash
 from lockstep.llm.corpus import SCHEMAS, read_table
 from lockstep.llm.decontamination import WINDOW_SIZES, benchmark_passages, flag_contamination
 from tests.llm.texts import by_id, documents, edited, prose, words
@@ -17,7 +17,7 @@ def benchmark(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), SCHEMAS["benchmark"])
 
 
-@pytest.mark.parametrize("sizes", [WINDOW_SIZES, (3, 47)])
+@pytest.mark.parametrize("sizes", [WINDOW_SIZES[1:], (3, 47)])
 def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark, sizes):
     features = np.random.default_rng(0).integers(-(2**63), 2**63, 80)
     bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
@@ -36,12 +36,13 @@ def test_the_index_offers_every_fingerprint_within_the_radius(spark, rng):
     near = [centre ^ sum(1 << bit for bit in rng.sample(range(64), 11)) for _ in range(2000)]
     probes = spark.createDataFrame([(name, 7, value - 2**63) for name, value in enumerate(near)], WINDOWS)
     index = simhash.index_keys(spark.createDataFrame([(0, 7, centre - 2**63)], WINDOWS), 11)
-    assert simhash.probe_keys(probes).join(index, "key", "left_semi").select("name").distinct().count() == 2000
+    keys = simhash.with_indexed_key(simhash.probe_keys(probes), index, 7)
+    assert keys.join(index, "key", "left_semi").select("name").distinct().count() == 2000
 
 
 def test_items_of_any_length_are_found_wherever_they_stand_and_in_any_shard(spark, rng):
-    items = [" ".join(f"{word}{n}" for word in words(rng, n)) for n in (2, 5, 16, 23, 40, 64, 300)]
-    planted = [(item, before, after) for item in range(7) for before, after in ((0, 0), (0, 30), (211, 0), (17, 80))]
+    items = [" ".join(f"{word}{n}" for word in words(rng, n)) for n in (2, 5, 16, 23, 40, 64, 300, 1)]
+    planted = [(item, before, after) for item in range(8) for before, after in ((0, 0), (0, 30), (211, 0), (17, 80))]
     texts = [f"{prose(rng, before)} {items[item].upper()}! {prose(rng, after)}" for item, before, after in planted]
     clean = [prose(rng, 300), " ".join(reversed(items[4].split())), " ".join(items[6].split()[:150]), None, ""]
     table = benchmark(spark, [*items, items[2], None, "", "alone"])
@@ -61,20 +62,42 @@ def test_edited_copies_are_caught_and_a_shared_preamble_is_no_leak(spark, rng):
     assert by_id(flags, "contaminated", "item_id") == {i: (True, i) for i in range(31)} | {31: (False, None)}
 
 
-def test_nine_in_ten_copies_with_words_replaced_added_or_dropped_are_caught(spark, rng):
+def test_nine_in_ten_copies_with_words_replaced_added_or_dropped_or_a_passage_inserted_are_caught(spark, rng):
     def shingles(text: str) -> set:
         return set(zip(*(text.split()[first:] for first in range(5))))
 
     items = [" ".join(words(rng, rng.randint(30, 150))) for _ in range(60)]
     copies = [(item, edited(rng, item, rng.randint(1, 6))) for item in items * 15]
+    for item in items * 3:
+        cut = rng.randrange(len(item.split()) // 3, 2 * len(item.split()) // 3)
+        copies.append((item, " ".join([*item.split()[:cut], *words(rng, 10), *item.split()[cut:]])))
     texts = [f"{prose(rng, rng.randint(0, 20))} {copy} {prose(rng, 10)}" for _, copy in copies]
     shares = [len(shingles(item) & shingles(text)) / len(shingles(item)) for (item, _), text in zip(copies, texts)]
     flags = by_id(flag_contamination(documents(spark, texts), benchmark(spark, items)), "contaminated")
-    caught = [flags[doc_id] for doc_id, share in enumerate(shares) if 0.8 <= share < 1]
+    caught = [flags[doc_id] for doc_id, share in enumerate(shares[:900]) if 0.8 <= share < 1]
     assert len(caught) > 300 and sum(caught) >= 0.9 * len(caught)
+    interrupted = [flags[doc_id] for doc_id in range(900, len(copies))]
+    assert sum(interrupted) >= 0.9 * len(interrupted)
     assert not any(flags[doc_id] for doc_id, share in enumerate(shares) if share < 0.8)
 
 
+def test_a_preamble_of_many_items_makes_no_candidates(spark, rng, monkeypatch):
+    preamble, offered, find = prose(rng, 40), [], decontamination._candidates
+    monkeypatch.setattr(decontamination, "_candidates", lambda *given: offered.append(find(*given)) or offered[-1])
+    items = [f"{preamble} {n} {prose(rng, 9)}" for n in range(200)]
+    texts = [items[7], *(f"{prose(rng, 20)} {preamble} {prose(rng, 20)}" for _ in range(200))]
+    assert by_id(benchmark_passages(documents(spark, texts), benchmark(spark, items)), "item_id") == {0: 7}
+    assert offered[0].count() < 50
+
+
+def test_items_without_spaces_are_found_and_the_smallest_of_equally_similar_ids_is_named(spark):
+    # Made-up questions in Chinese and Thai.
+    chinese, thai = "小明有三个苹果，他给了小红一个，请问他还剩下几个苹果？", "แมวมีกี่ขา"
+    texts = [chinese, f"前面的话{chinese}后面的话", f"x{thai}y", thai + chinese, chinese[:9]]
+    flags = flag_contamination(documents(spark, texts), benchmark(spark, [chinese, thai]))
+    assert by_id(flags, "n_items", "item_id") == {0: (1, 0), 1: (1, 0), 2: (1, 1), 3: (2, 0), 4: (0, None)}
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     flags = flag_contamination(documents(spark, ["some words"]), benchmark(spark, []))
     assert [tuple(row) for row in flags.collect()] == [(0, False, 0, None, 0.0)]
