@@ -26,7 +26,9 @@ _HALF_SIZES = tuple(range(7, 32, 4))
 # The Unicode ranges of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 _LETTERS = r"\p{L}\p{M}\p{N}"
-_WORDS = f"regexp_extract_all(lower(text), r'[a-z[{_LETTERS}&&[^{_UNSPACED}]]]+|[{_UNSPACED}&&[{_LETTERS}]]', 0)"
+_SPACED = f"[{_LETTERS}&&[^{_UNSPACED}]]"
+# The first alternative is only a quicker way to match the second.
+_WORDS = f"regexp_extract_all(lower(text), r'[a-z]+{_SPACED}*|{_SPACED}+|[{_LETTERS}]', 0)"
 # The lambda must not name `words`: wherever Spark inlines that column, it would split the text again for every word.
 _FEATURES = (
     "zip_with(slice(words, 1, greatest(size(words) - 1, 0)), slice(words, 2, size(words)), "
@@ -85,7 +87,7 @@ def _item_windows(items: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
         _fingerprints(features, sizes)
         .where("size IN (whole, half) AND (start + size + 1 = size(words) OR start % greatest(size, 1) = 0)")
         .withColumns({"item_start": F.expr("skipped + start"), "is_whole": F.expr("size = whole")})
-        .select("item", "n_words", "item_start", "is_whole", "size", "fingerprint")
+        .select("item", "n_words", "item_start", "is_whole", "step", "fingerprint")
     )
     return materialize(windows), sizes
 
@@ -102,10 +104,10 @@ def _index(item_windows: DataFrame, radius: int) -> DataFrame:
     return keys.selectExpr("key", "item", "n_words", "item_start", "fingerprint AS wanted", own_radius)
 
 
-def _candidates(windows: DataFrame, index: DataFrame, largest_size: int) -> DataFrame:
+def _candidates(windows: DataFrame, index: DataFrame, n_sizes: int) -> DataFrame:
     """The places that line up with an item at some close window, and the `passage` of twice its length around each."""
     return (
-        simhash.with_indexed_key(simhash.probe_keys(windows), index, largest_size)
+        simhash.probe_keys(windows, index, n_sizes)
         .join(F.broadcast(index), "key")
         .selectExpr("*", "bit_count(fingerprint ^ wanted) AS distance", "greatest(start - item_start, 0) AS first_word")
         .where("distance <= radius")
@@ -140,7 +142,7 @@ def benchmark_passages(
     features = document_texts(documents).selectExpr("doc_id", f"{_WORDS} AS words").selectExpr("*", _FEATURES)
     windows = _fingerprints(features, sizes)
     shards = (index.where(f"pmod(xxhash64(item, item_start), {n_shards}) = {shard}") for shard in range(n_shards))
-    candidates = reduce(DataFrame.union, [materialize(_candidates(windows, shard, sizes[-1])) for shard in shards])
+    candidates = reduce(DataFrame.union, [materialize(_candidates(windows, shard, len(sizes))) for shard in shards])
 
     places = candidates.groupBy("doc_id", "item", "first_word", "passage").agg(F.sum("closeness").alias("closeness"))
     passages = salted_join(places, items.withColumn("n_words", F.size("words")), ["item"], "doc_id")

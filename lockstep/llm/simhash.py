@@ -43,8 +43,8 @@ def _at_least(planes: list[str], count: int) -> str:
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], featureless: str = "0L") -> DataFrame:
     """Replace the array of hashes `features` by `start`, `size` and `fingerprint` of all its windows of these sizes.
 
-    The sizes rise, and each window's counters carry on from the next smaller one at the same start. `featureless` is
-    the SQL of the fingerprint of a window of size 0.
+    The sizes rise, and `step` is the place of a window's among them. Each window's counters carry on from the next
+    smaller one at the same start. `featureless` is the SQL of the fingerprint of a window of size 0.
     """
     others = [name for name in rows.columns if name != "features"]
     windows = rows.selectExpr("*", f"explode(sequence(0, greatest(size(features) - {sizes[0]}, 0))) AS start")
@@ -67,28 +67,34 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], featureless: str
         windows.selectExpr(*others, "start", "size(features) - start AS room", stepped)
         .withColumn("size", F.lit(list(sizes))[F.col("step")])
         .where("size <= room")
-        .select(*others, "start", "size", "fingerprint")
+        .select(*others, "start", "size", "step", "fingerprint")
     )
 
 
-def _block_key(flipped: str) -> Column:
-    bits = f"int(shiftright(fingerprint, block * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}) ^ {flipped}"
-    return F.expr(f"shiftleft(size * {N_BLOCKS} + block, {BLOCK_BITS}) | ({bits})")
+def _block_key(block: str | int, flipped: str = "0") -> Column:
+    bits = f"int(shiftright(fingerprint, {block} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}) ^ {flipped}"
+    table = f"shiftleft(step, {(N_BLOCKS - 1).bit_length()}) | {block}"
+    return F.expr(f"shiftleft({table}, {BLOCK_BITS}) | ({bits})")
 
 
-def probe_keys(windows: DataFrame) -> DataFrame:
-    """Each window once for every block of its fingerprint, with the `key` to look up."""
-    blocks = windows.withColumn("block", F.explode(F.lit(list(range(N_BLOCKS)))))
-    return blocks.withColumn("key", _block_key("0")).drop("block")
-
-
-def with_indexed_key(probes: DataFrame, index: DataFrame, largest_size: int) -> DataFrame:
-    """The probes whose key is in the index. A bitmap of 32 KB for each size tells that far sooner than a join."""
+def _bitmap(index: DataFrame, n_sizes: int) -> Column:
+    """An array of 32 KB for each size, which has a bit set for every key of the index."""
     marks = index.selectExpr("shiftright(key, 6) AS word", "shiftleft(1L, key) AS bit")
-    blanks = index.sparkSession.range((largest_size + 1) * N_BLOCKS * 2**BLOCK_BITS // 64).selectExpr("id", "0L")
+    blanks = index.sparkSession.range(n_sizes * N_BLOCKS * 2**BLOCK_BITS // 64).selectExpr("id", "0L")
     words = marks.union(blanks).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    bitmap = materialize(words.selectExpr("sort_array(collect_list((word, bits))).bits AS bitmap")).scalar()
-    return probes.where(bitmap[F.shiftright("key", 6)].bitwiseAND(F.expr("shiftleft(1L, key)")) != 0)
+    return materialize(words.selectExpr("sort_array(collect_list((word, bits))).bits AS bitmap")).scalar()
+
+
+def probe_keys(windows: DataFrame, index: DataFrame, n_sizes: int) -> DataFrame:
+    """Each window once for every block whose `key` is in the index. A bitmap tells that far sooner than a join."""
+    bitmap, marked = _bitmap(index, n_sizes), F.lit(0)
+    for block in range(N_BLOCKS):
+        key = _block_key(block)
+        bit = F.call_function("shiftright", F.get(bitmap, F.shiftright(key, 6)), key).bitwiseAND(1)
+        marked = marked.bitwiseOR(F.shiftleft(bit, block))
+    blocks = windows.withColumn("marked", marked).where("marked != 0")
+    blocks = blocks.withColumn("block", F.explode(F.lit(list(range(N_BLOCKS))))).where("(marked >> block & 1) = 1")
+    return blocks.withColumn("key", _block_key("block")).drop("marked", "block")
 
 
 def block_flips(radius: int) -> list[int]:
@@ -104,4 +110,4 @@ def index_keys(windows: DataFrame, radius: int) -> DataFrame:
     """
     blocks = windows.withColumn("block", F.explode(F.lit(list(range(N_BLOCKS)))))
     flips = blocks.withColumn("flip", F.expr(f"explode(array({', '.join(map(str, block_flips(radius)))}))"))
-    return flips.withColumn("key", _block_key("flip")).drop("block", "flip")
+    return flips.withColumn("key", _block_key("block", "flip")).drop("block", "flip")

@@ -10,7 +10,7 @@ from lockstep.llm.corpus import SCHEMAS, read_table
 from lockstep.llm.decontamination import WINDOW_SIZES, benchmark_passages, flag_contamination
 from tests.llm.texts import by_id, documents, edited, prose, words
 
-WINDOWS = "name long, size int, fingerprint long"
+WINDOWS = "name long, step int, fingerprint long"
 
 
 def benchmark(spark, texts):
@@ -28,7 +28,7 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark, sizes):
         if start + size <= 80
     ]
     rows = spark.createDataFrame([(features.tolist(),), ([],)], "features array<long>")
-    assert sorted(map(tuple, simhash.window_fingerprints(rows, sizes).collect())) == expected
+    assert sorted(map(tuple, simhash.window_fingerprints(rows, sizes).drop("step").collect())) == expected
 
 
 def test_the_index_offers_every_fingerprint_within_the_radius(spark, rng):
@@ -36,7 +36,7 @@ def test_the_index_offers_every_fingerprint_within_the_radius(spark, rng):
     near = [centre ^ sum(1 << bit for bit in rng.sample(range(64), 11)) for _ in range(2000)]
     probes = spark.createDataFrame([(name, 7, value - 2**63) for name, value in enumerate(near)], WINDOWS)
     index = simhash.index_keys(spark.createDataFrame([(0, 7, centre - 2**63)], WINDOWS), 11)
-    keys = simhash.with_indexed_key(simhash.probe_keys(probes), index, 7)
+    keys = simhash.probe_keys(probes, index, 8)
     assert keys.join(index, "key", "left_semi").select("name").distinct().count() == 2000
 
 
