@@ -362,7 +362,8 @@ class StoredMarts(StoredCorrelations):
     def latest_scores(self) -> DataFrame:
         """A build stores the latest flags apart. Flags that were replaced on their own are searched for them."""
         stored = self.warehouse.is_current(tables.LATEST_FLAGS)
-        return self._chosen(self.warehouse.read(tables.LATEST_FLAGS) if stored else self.latest_flags).drop(*_RANK_AND_FLAGS)
+        latest = self.warehouse.read(tables.LATEST_FLAGS) if stored else self.latest_flags
+        return self._chosen(latest).drop(*_RANK_AND_FLAGS)
 
     @cached_property
     def matrix_dates(self) -> DataFrame:
