@@ -26,6 +26,8 @@ from lockstep.sources.scratch import materialize
 # What a document counts towards its shard besides its text, which bounds the number of short ones there.
 _DOCUMENT_BYTES = 200
 _SHARDS_PER_TASK = 8
+# Each task's first id is broadcast. Beyond this many, a task takes more shards, one after the other. No shard changes.
+_MAX_TASKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,23 @@ def _shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     return materialize(placed.selectExpr("doc_id", f"before DIV {shard_bytes} AS shard"))
 
 
+def _dealt(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The texts with their `shard`, in order. Tasks take whole shards by their ids, so one shuffle does."""
+    n_shards = (places.agg(F.max("shard")).first()[0] or 0) + 1
+    n_tasks = min(max(task_count(texts.sparkSession), n_shards // _SHARDS_PER_TASK), _MAX_TASKS)
+    firsts = places.groupBy(F.expr(f"shard * {n_tasks} DIV {n_shards}")).agg(F.min("doc_id").alias("first"))
+    listed = materialize(firsts.selectExpr("sort_array(collect_list(first)) AS firsts")).scalar()
+    steps = ", ".join(str(1 << level) for level in reversed(range(n_tasks.bit_length())))
+    search = f"aggregate(array({steps}), 0, (task, step) -> IF(get(firsts, task + step) <= doc_id, task + step, task))"
+
+    def routed(rows: DataFrame) -> DataFrame:
+        with_task = rows.withColumn("firsts", listed).selectExpr(*rows.columns, f"{search} AS task")
+        return with_task.repartitionById(n_tasks, "task")
+
+    joined = routed(texts).join(routed(places).hint("merge"), ["task", "doc_id"])
+    return joined.sortWithinPartitions("task", "doc_id").select("shard", "doc_id", "text")
+
+
 def pack_sequences(
     documents: DataFrame,
     tokenizer_path: str,
@@ -131,16 +150,8 @@ def pack_sequences(
     """
     spark, texts = documents.sparkSession, document_texts(documents)
     tokenizer = PerWorker(spark, partial(ByteBpe, Path(tokenizer_path).read_text(encoding="utf-8")))
-    places = _shards(texts, shard_bytes)
-    n_tasks = max(task_count(spark), (places.agg(F.max("shard")).first()[0] or 0) // _SHARDS_PER_TASK)
-    shards = (
-        texts.join(places, "doc_id")
-        .select("shard", "doc_id", "text")
-        .repartitionById(n_tasks, F.expr(f"int(shard % {n_tasks})"))
-        .sortWithinPartitions("doc_id")
-    )
     return map_rows(
-        shards,
+        _dealt(texts, _shards(texts, shard_bytes)),
         partial(_pack_shards, tokenizer=tokenizer, length=length, end_id=end_id, penalties=penalties),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
     )

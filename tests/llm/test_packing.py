@@ -67,6 +67,12 @@ def test_shards_are_even_however_the_ids_are_spread(spark, rng, byte_vocabulary)
     assert by_id(sizes, "count") == dict.fromkeys(range(10), 20)
 
 
+def test_no_shuffle_follows_the_one_that_deals_the_texts(spark, small, byte_vocabulary, capsys):
+    pack_sequences(read_table(spark, small, "documents"), byte_vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_cuts_fall_between_sentences(spark, library, byte_vocabulary):
     texts = ["One two three. " * n + "The end." for n in range(30)]
     pieces = pack_sequences(documents(spark, texts), byte_vocabulary, length=50).collect()
