@@ -124,8 +124,9 @@ def _dealt(texts: DataFrame, places: DataFrame) -> DataFrame:
     search = f"aggregate(array({steps}), 0, (task, step) -> IF(get(firsts, task + step) <= doc_id, task + step, task))"
 
     def routed(rows: DataFrame) -> DataFrame:
-        with_task = rows.withColumn("firsts", listed).selectExpr(*rows.columns, f"{search} AS task")
-        return with_task.repartitionById(n_tasks, "task")
+        searched = rows.withColumn("firsts", listed).selectExpr(*rows.columns, f"{search} AS found")
+        # Stacking keeps Spark from inferring filters that repeat one side's search on the other side of the join.
+        return searched.selectExpr(*rows.columns, "stack(1, found) AS task").repartitionById(n_tasks, "task")
 
     joined = routed(texts).join(routed(places).hint("merge"), ["task", "doc_id"])
     return joined.sortWithinPartitions("task", "doc_id").select("shard", "doc_id", "text")
