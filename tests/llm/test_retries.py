@@ -6,20 +6,26 @@ from multiprocessing import get_context
 from pathlib import Path
 from uuid import uuid4
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from lockstep.llm import tasks
+from lockstep.llm.chat import format_conversations
 from lockstep.llm.corpus import SCHEMAS
+from lockstep.llm.embedding_dedup import near_duplicate_vectors
 from lockstep.llm.exact_dedup import exact_duplicates
 from lockstep.llm.jaccard import near_duplicates
 from lockstep.llm.packing import pack_sequences
+from lockstep.llm.periodic_runs import collapse_periodic_runs
 from lockstep.llm.substring_dedup import remove_repeated_passages
+from lockstep.llm.vector_codes import compress_vectors
 from lockstep.llm.warc import list_archives, read_warc, write_warc
 from lockstep.session import build_session
 from lockstep.sources.scratch import materialize
 from tests.llm.texts import documents, edited, prose
+from tests.llm.vectors import clustered, embeddings
 
 
 def results(spark: SparkSession, folder: Path, vocabulary: str) -> dict[str, list[tuple]]:
@@ -30,7 +36,14 @@ def results(spark: SparkSession, folder: Path, vocabulary: str) -> dict[str, lis
     pages = spark.createDataFrame([(number, None, text) for number, text in enumerate(texts)], SCHEMAS["pages"])
     write_warc(materialize(pages.coalesce(2)), f"{folder}/archives")
     records = read_warc(list_archives(spark, f"{folder}/archives"))
+    # The texts stand in for the turns of made-up conversations.
+    turns = docs.selectExpr("doc_id % 3 AS conv_id", "doc_id AS turn", "'assistant' AS role", "text")
+    vectors = embeddings(spark, clustered(np.random.default_rng(0), [30, 10, 1, 1], 16, 0.2))
     found = {
+        "conversations": format_conversations(turns, vocabulary, part_bytes=4000),
+        "runs": collapse_periodic_runs(docs.selectExpr("doc_id", "repeat(text || ' ', 3) AS text")),
+        "codes": compress_vectors(vectors, n_iterations=1)[0],
+        "near vectors": near_duplicate_vectors(vectors),
         "copies": exact_duplicates(docs),
         "near copies": near_duplicates(docs),
         "passages": remove_repeated_passages(docs),
