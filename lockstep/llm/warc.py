@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lockstep.llm.corpus import one_per_id, settle
 from lockstep.llm.tasks import Rows, map_rows
 from lockstep.llm.warc_records import DamagedArchive, Record, digest, encode_record, read_records
-from lockstep.operators.partitioning import join_summary
+from lockstep.operators.partitioning import salted_join
 from lockstep.session import task_count
 from lockstep.sources.files import list_names, qualified
 from lockstep.sources.scratch import materialize
@@ -92,7 +92,8 @@ def write_warc(
         .agg(F.max("page_id").alias("response_id"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
     )
-    responses = join_summary(payloads, repeated, ["sha256"]).select("page_id", "response_id")
+    copies = salted_join(payloads, materialize(repeated), ["sha256"], "page_id", size="n_pages")
+    responses = copies.select("page_id", "response_id")
     n_archives = max(task_count(spark), (payloads.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1)
     # Pages meet their responses in the shuffle that deals them into archives, so a payload travels once.
     dealt = (
@@ -154,6 +155,7 @@ def read_warc(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
 
     `offset` and `stored_bytes` locate the record in its file. A revisit has no `payload`, but the size and digest of
     the one that it stands for. `page_id` and `refers_to` are null for records that `write_warc` did not write.
+    A null path is passed over, a repeated one is read once, other columns are not read, and no paths give no rows.
     """
     paths = archives.select("path").where("path IS NOT NULL").distinct()
     dealt = paths.repartition(max(1, paths.count()))

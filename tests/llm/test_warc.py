@@ -12,6 +12,7 @@ from lockstep.llm import queries
 from lockstep.llm.corpus import SCHEMAS, read_table
 from lockstep.llm.warc import list_archives, read_warc, write_warc
 from lockstep.llm.warc_records import DamagedArchive, digest, encode_record, read_records
+from lockstep.session import setting
 from tests.llm.texts import by_id, prose
 
 
@@ -86,3 +87,11 @@ def test_the_job_reads_back_every_page(spark, small):
         + (("response", None) if largest[payload] == page_id else ("revisit", largest[payload]))
         for page_id, payload in payloads.items()
     }
+
+
+def test_a_payload_that_a_third_of_all_pages_share_has_one_response(spark, tmp_path):
+    pages = spark.range(9000).selectExpr("id AS page_id", "'u' AS url", "IF(id % 3 = 0, 'gone', string(id)) AS html")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        archives = write_warc(pages, str(tmp_path))
+    kinds = read_warc(archives).groupBy("record_type", "refers_to").count().collect()
+    assert sorted(map(tuple, kinds)) == [("response", None, 6001), ("revisit", 8997, 2999)]
