@@ -133,10 +133,11 @@ def changed_tickers(
     return admitted.unionByName(revised).groupBy("ticker").agg(F.min("price_date").alias("since"))
 
 
-def changed_pairs(pairs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The pairs with a changed ticker, and `since` when either has changed."""
-    dated = with_ticker_facts(pairs, changed).selectExpr(*pairs.columns, "least(fact_a, fact_b) AS since")
-    return dated.where("since IS NOT NULL")
+def extents(closes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The `first_date` and `last_date` of each ticker's closes, also taking in `known` extents."""
+    days = closes.selectExpr("ticker", "date AS first_date", "date AS last_date")
+    ends = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    return (days.unionByName(known) if known else days).groupBy("ticker").agg(*ends)
 
 
 def unseen_updates(updates: DataFrame, prices: DataFrame) -> DataFrame:
@@ -160,16 +161,17 @@ def first_changes(updates: DataFrame, prices: DataFrame, anchor: str = DEFAULTS.
 
 
 def dated_pairs(pairs: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The pairs of priced tickers, with the day they were `born` at the earliest, and `since` when they change.
+    """The pairs of priced tickers, whose common days lie from `born` to `ended`, and `since` when they change.
 
     `tickers` has their `first_date`, `last_date` and `since`. A pair of which one ticker ends earlier doesn't change.
     """
     facts = with_ticker_facts(pairs, tickers.selectExpr("ticker", "(first_date, last_date, since)"))
-    since = "least(fact_a.since, fact_b.since)"
+    since, ended = "least(fact_a.since, fact_b.since)", "least(fact_a.last_date, fact_b.last_date)"
     return facts.dropna(subset=["fact_a", "fact_b"]).selectExpr(
         *pairs.columns,
         "greatest(fact_a.first_date, fact_b.first_date) AS born",
-        f"IF({since} <= least(fact_a.last_date, fact_b.last_date), {since}, NULL) AS since",
+        f"{ended} AS ended",
+        f"IF({since} <= {ended}, {since}, NULL) AS since",
     )
 
 

@@ -5,8 +5,6 @@ span the same intervals, so every ticker is cut down to the dates on which the a
 A calendar has one row per day at most, whatever the size of the data, and so it is broadcast.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,14 +82,6 @@ def aligned_returns(closes: DataFrame, calendar: DataFrame) -> DataFrame:
     return log_returns(align_to_calendar(closes, calendar))
 
 
-def returns_since(closes: DataFrame, calendar: DataFrame, first_day: date) -> DataFrame:
-    """The aligned returns from `first_day` on. Older history shrinks to one close per ticker before any shuffle."""
-    aligned = align_to_calendar(closes, calendar).select("ticker", "price_date", "adj_close")
-    older = aligned.where(F.col("price_date") < first_day).groupBy("ticker")
-    last_older = older.agg(F.max("price_date"), F.max_by("adj_close", "price_date"))
-    return log_returns(aligned.where(F.col("price_date") >= first_day).union(last_older))
-
-
 def pack_returns(returns: DataFrame, slot: str, *periods: str) -> DataFrame:
     """One row per ticker and `periods`, whose array `returns` has each return at the index `slot`.
 

@@ -198,6 +198,10 @@ LIVE_CLOSES = Table(
     key="ticker",
     day="date",
 )
+# The first and last close of each ticker, which tell a batch whether older months can hold anything that it needs.
+LIVE_EXTENTS = Table(
+    "live", "extents", "ticker string, first_date date, last_date date", follows=(LIVE_CLOSES,), key="ticker"
+)
 LIVE_DOWNLOADS = Table("live", "downloads", "ticker string, fetched_at timestamp_ntz", key="ticker")
 # A download restates its ticker's whole history, so these cells have no months.
 LIVE_PRICES = Table(
@@ -230,7 +234,7 @@ LIVE_ALERTS = Table(
     "regime_alerts",
     "universe_id long, window_days int, price_date date, alert string, previous_regime string, regime string, "
     "corr_zscore double",
-    key="universe_id",
+    day="price_date",
 )
 LIVE_LEADERBOARD = Table(
     "live",

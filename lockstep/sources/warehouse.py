@@ -172,6 +172,13 @@ class Warehouse:
         cells = self.read(table, parts=lambda cell: overlaps(cell, first, last))
         return cells.where(F.col(table.day).between(first, last))
 
+    def read_since(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows of some keys, each from its `since` on. A bucket is opened as far back as its keys need."""
+        by_bucket = keys.selectExpr(f"{table.bucket(self._n_buckets(table))} AS bucket", "since").groupBy("bucket")
+        starts = dict(by_bucket.agg(F.min("since")).collect())
+        cells = self.read(table, True, lambda cell: overlaps(cell, starts.get(cell % MAX_BUCKETS, date.max)))
+        return cells.where(F.col(table.day) >= min(starts.values(), default=date.max))
+
     def read_rewritten(self, table: Table, after: int) -> DataFrame:
         """The partitions that were written after the version with this number."""
         before, now = self.versions(table).read(after).folders, self._folders(table)
@@ -237,9 +244,7 @@ class Warehouse:
             same_series = [stored[key].eqNullSafe(changed[key]) for key in changed.columns if key != "since"]
             return stored.join(changed, [*same_series, stored[table.day] >= changed["since"]], how)
 
-        by_bucket = changed.selectExpr(f"{table.bucket(self._n_buckets(table))} AS bucket", "since").groupBy("bucket")
-        starts = dict(by_bucket.agg(F.min("since")).collect())
-        later = self.read(table, True, lambda cell: overlaps(cell, starts.get(cell % MAX_BUCKETS, date.max)))
+        later = self.read_since(table, changed)
         new = materialize(rows.select(table.columns))
         compared = [F.rint(F.col(name) * 1e13) if kind == "double" else name for name, kind in new.dtypes]
         differing = join_changed(later, "left_semi").union(new).groupBy(compared).count().where("count = 1")

@@ -2,19 +2,21 @@
 
 A correction can reach back any distance, and a late close of the anchor adds a day to everybody's
 calendar. So the state is a stored table of closes. Each batch is merged into it, and then only the
-tickers or universes that the batch changed are derived again, from their first changed date on.
+tickers or universes that the batch changed are derived again, from their first changed date on. Only
+the months that lead up to that date are opened, so a daily batch doesn't grow with the years stored.
 """
 
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.operators import decoupling, episodes, feed, regimes, returns
+from lockstep.operators import correlation, decoupling, episodes, feed, matrix, regimes
+from lockstep.operators.lead_in import rows_since, with_lead_in, within
 from lockstep.operators.partitioning import salted_join
+from lockstep.operators.regimes import GAUGE
 from lockstep.plans.market import Market, read_prices
 from lockstep.plans.updates import LiveCloses
 from lockstep.sources import tables
@@ -24,56 +26,72 @@ from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.stream import Stream
 
 
-def revise_returns(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
+def revise_returns(warehouse: Warehouse, closes: LiveCloses, _: Market, changed: DataFrame) -> None:
     """Replace the returns of the changed tickers."""
-    (first_change,) = changed.agg(F.min("since")).first()
-    recent = returns.returns_since(market.narrowed(changed).closes, market.calendar, first_change or date.max)
-    warehouse.upsert_since(tables.LIVE_RETURNS, changed, recent.join(changed, "ticker").where("price_date >= since"))
-
-
-def revise_matrices(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
-    """Replace the latest matrices of the universes with a changed ticker."""
-    stale = StaleUniverses(warehouse, market, changed)
-    stale.publish(tables.LIVE_MATRIX, stale.market.latest_matrix)
-
-
-def revise_alerts(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
-    """Add, revise and withdraw the alerts of the universes with a changed ticker."""
-    stale = StaleUniverses(warehouse, market, changed)
-    gauge = stale.catch_up(tables.LIVE_GAUGE, regimes.daily_corr_stats)
-    stale.publish(tables.LIVE_ALERTS, episodes.regime_alerts(market.regimes_of(gauge)))
-
-
-def revise_leaderboards(warehouse: Warehouse, market: Market, changed: DataFrame) -> None:
-    """Replace the leaderboards of the universes with a changed ticker."""
-    stale = StaleUniverses(warehouse, market, changed)
-    scores = market.scores_of(stale.catch_up(tables.LIVE_MEMBER_TOTALS, decoupling.member_totals))
-    board = decoupling.decoupling_leaderboard(decoupling.latest_snapshot(scores), market.settings.signal_threshold)
-    stale.publish(tables.LIVE_LEADERBOARD, board)
+    warehouse.upsert_since(tables.LIVE_RETURNS, changed, closes.returns_since(changed))
+
+
+def revise_matrices(warehouse: Warehouse, closes: LiveCloses, market: Market, changed: DataFrame) -> None:
+    """Replace the latest matrices that a change reaches. No correlation's row ever goes, so the others stand."""
+    stale = StaleUniverses(warehouse, closes, market, changed)
+    last = correlation.last_correlations(closes.paired_since(stale.live_pairs), market.settings.windows)
+    latest = materialize(matrix.latest_correlations(rows_since(last, stale.universes)))
+    warehouse.upsert(tables.LIVE_MATRIX, latest.select(GAUGE).distinct(), matrix.complete_matrix(latest))
+
+
+def revise_alerts(warehouse: Warehouse, closes: LiveCloses, market: Market, changed: DataFrame) -> None:
+    """Add, revise and withdraw the alerts of the universes with a changed ticker, from their first change on."""
+    stale = StaleUniverses(warehouse, closes, market, changed)
+    stale.catch_up(tables.LIVE_GAUGE, regimes.daily_corr_stats)
+    births = stale.pairs.groupBy("universe_id").agg(F.min("born").alias("born"))
+    # An alert compares with the regime of the day before, which takes a whole lookback.
+    gauge = stale.leading_up(tables.LIVE_GAUGE, births, market.settings.stress_lookback)
+    alerts = episodes.regime_alerts(market.regimes_of(gauge))
+    warehouse.upsert_since(tables.LIVE_ALERTS, stale.universes, rows_since(alerts, stale.universes))
+
+
+def revise_leaderboards(warehouse: Warehouse, closes: LiveCloses, market: Market, changed: DataFrame) -> None:
+    """Replace the leaderboards that a change reaches."""
+    stale = StaleUniverses(warehouse, closes, market, changed)
+    stale.catch_up(tables.LIVE_MEMBER_TOTALS, decoupling.member_totals)
+    births = decoupling.directed_pairs(stale.pairs).groupBy("universe_id", "ticker").agg(F.min("born").alias("born"))
+    totals = stale.leading_up(tables.LIVE_MEMBER_TOTALS, births, market.settings.baseline_lookback)
+    latest = decoupling.latest_snapshot(rows_since(market.scores_of(totals), stale.universes))
+
+    # A correction that freezes the closes can take away a board's day, and the last scored one may be years older.
+    outdated = rows_since(warehouse.read(tables.LIVE_LEADERBOARD, missing_ok=True), stale.universes)
+    moved_back = materialize(outdated.select("universe_id").subtract(latest.select("universe_id")))
+    replaced = latest.select("universe_id").union(moved_back).distinct()
+    if not moved_back.isEmpty():
+        history = warehouse.read_buckets(tables.LIVE_MEMBER_TOTALS, moved_back).join(moved_back, "universe_id")
+        latest = latest.unionByName(decoupling.latest_snapshot(market.scores_of(history)))
+    board = decoupling.decoupling_leaderboard(latest, market.settings.signal_threshold)
+    warehouse.upsert(tables.LIVE_LEADERBOARD, replaced, board)
 
 
 class StaleUniverses:
-    """The universes that have a changed ticker, and the `market` of their members alone."""
+    """The `universes` in which a pair changes, each with the day `since` which one does.
 
-    def __init__(self, warehouse: Warehouse, market: Market, changed: DataFrame):
-        self._warehouse = warehouse
-        changed_members = salted_join(market.members, changed, ["ticker"], "universe_id")
-        self._changed = materialize(changed_members.groupBy("universe_id").agg(F.min("since").alias("since")))
-        members = self._own(market.members)
-        self.market = market.narrowed(members, members)
+    `pairs` has the dated pairs of all universes, and `live_pairs` those of the stale ones that last until that day.
+    """
 
-    def catch_up(self, table: tables.Table, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Revise a stored daily summary of the correlations, and return these universes' whole history of it."""
-        stale_pairs = self.market.universe_pairs.join(self._changed, "universe_id")
-        self._warehouse.upsert_since(table, self._changed, summarise(self.market.correlations_since(stale_pairs)))
-        return self._own(self._warehouse.read_buckets(table, self._changed))
+    def __init__(self, warehouse: Warehouse, closes: LiveCloses, market: Market, changed: DataFrame):
+        self._warehouse, self._closes = warehouse, closes
+        self.pairs = closes.dated(market.universe_pairs, changed)
+        summary = F.min("since").alias("since"), F.count("*").alias("n_pairs")
+        sized = materialize(self.pairs.groupBy("universe_id").agg(*summary).dropna())
+        self.universes = sized.drop("n_pairs")
+        together = salted_join(self.pairs.drop("since"), sized, ["universe_id"], "tile", size="n_pairs")
+        self.live_pairs = materialize(together.where("ended >= since").drop("n_pairs"))
 
-    def publish(self, table: tables.Table, rows: DataFrame) -> None:
-        """Make `rows` all that the table holds for these universes."""
-        self._warehouse.upsert(table, self._changed.select("universe_id"), rows)
+    def catch_up(self, table: tables.Table, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        """Revise a stored daily summary of the correlations."""
+        self._warehouse.upsert_since(table, self.universes, summarise(self._closes.correlations_since(self.live_pairs)))
 
-    def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._changed, "universe_id", "left_semi")
+    def leading_up(self, table: tables.Table, births: DataFrame, n_rows: int) -> DataFrame:
+        """The revised rows of such a summary, and at least the `n_rows` before them in each series."""
+        rows_within = partial(within, rows_between=partial(self._warehouse.read_days, table))
+        return with_lead_in(rows_within, self.universes, births, n_rows)
 
 
 def _keep_current(
@@ -81,27 +99,24 @@ def _keep_current(
     source: str,
     settings: Settings,
     table: tables.Table,
-    revise: Callable[[Warehouse, Market, DataFrame], None],
+    revise: Callable[[Warehouse, LiveCloses, Market, DataFrame], None],
 ) -> DataFrame:
     stream = Stream(spark, source, "quote_feed", table.name, settings)
     closes = LiveCloses(stream.warehouse, settings)
     static_inputs = ["universe_members"] if "universe_id" in table.columns else []
-    members = read_input(spark, source, "universe_members", settings) if static_inputs else None
+    market = Market(None, read_input(spark, source, "universe_members", settings) if static_inputs else None, settings)
     # After a restart with other universes or rules the closes stay, and all that is derived from them is redone.
     warehouse = Warehouse(spark, stream.warehouse.root, input_stamp(spark, source, static_inputs, settings))
 
-    def all_tickers() -> DataFrame:
-        return materialize(closes.read().groupBy("ticker").agg(F.min("date").alias("since")))
-
     def handle(messages: DataFrame) -> None:
         updates = closes.merge(messages)
-        market = closes.market(members)
-        revise(warehouse, market, closes.changed_by(updates, market) if warehouse.exists(table) else all_tickers())
+        changed = closes.changed_by(updates) if warehouse.exists(table) else closes.all_changed()
+        revise(warehouse, closes, market, changed)
 
     closes.start_from(read_prices(spark, source, settings))
     stream.run(handle)
     if not warehouse.exists(table):
-        revise(warehouse, closes.market(members), all_tickers())
+        revise(warehouse, closes, market, closes.all_changed())
     return warehouse.read(table)
 
 

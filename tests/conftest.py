@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lockstep.session import build_session
+from lockstep.sources import tables
+from lockstep.sources.warehouse import Warehouse
 from tests import samples
 
 
@@ -51,3 +53,17 @@ def odd(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return samples.write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def years_read(monkeypatch) -> dict[str, set[int]]:
+    """The years of the cells that are opened, by table."""
+    years, scan = {}, Warehouse._scan
+
+    def noted(warehouse, table, folders):
+        if table.day:
+            years.setdefault(table.name, set()).update(int(cell[:4]) for cell in folders)
+        return scan(warehouse, table, folders)
+
+    monkeypatch.setattr(Warehouse, "_scan", noted)
+    return years
