@@ -40,6 +40,50 @@ def test_an_exchange_that_misleads_is_undone(spark):
     assert together["junk"].loss == alone["junk"].loss
 
 
+def dense_logits(features: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Every document's logit, from an elastic net that plain proximal gradient steps fit to some rows."""
+    design = np.column_stack([np.ones(len(features)), features])
+    taught, penalised = design[rows], np.arange(design.shape[1]) > 0
+    weights, rate = np.zeros(design.shape[1]), 1 / (np.linalg.norm(taught, 2) ** 2 / 4 + 0.3)
+    for _ in range(20_000):
+        weights -= rate * (taught.T @ (sigmoid(taught @ weights) - labels) + 0.3 * penalised * weights)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * 0.1 * penalised, 0)
+    return design @ weights
+
+
+def plain_co_training(views: list[np.ndarray], junk: np.ndarray, taught, held_out, unlabelled) -> np.ndarray:
+    """The chance of junk after one exchange of all confident opinions, or before it if that fits better."""
+
+    def fit(lessons: list[tuple[np.ndarray, np.ndarray]]) -> tuple[float, np.ndarray, list[np.ndarray]]:
+        raw = [dense_logits(view, *lesson) for view, lesson in zip(views, lessons)]
+        each = [calibrate(junk[held_out], logits[held_out])(logits) for logits in raw]
+        both = sigmoid(calibrate(junk[held_out], *(logits[held_out] for logits in each))(*each))
+        return -np.log(np.where(junk, both, 1 - both)[held_out]).sum(), both, list(map(sigmoid, each))
+
+    def lesson_from(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sure = unlabelled[np.abs(chances[unlabelled] - 0.5) >= Training.confidence - 0.5]
+        return np.r_[taught, sure], np.r_[junk[taught], chances[sure] > 0.5]
+
+    alone = fit([(taught, junk[taught])] * 2)
+    together = fit([lesson_from(chances) for chances in reversed(alone[2])])
+    return together[1] if together[0] < alone[0] else alone[1]
+
+
+def test_the_scores_equal_those_of_a_plain_version_in_memory(spark):
+    random = np.random.default_rng(1)
+    junk = (random.random(1200) < 0.4).astype(int)
+    content, page = (random.random((1200, 2)) < np.where(junk, 0.93, 0.05)[:, None] for _ in range(2))
+    taught, held_out, unlabelled = np.split(np.arange(1200), [60, 700])
+    labels = [(i in held_out, int(junk[i]), 0) if i < unlabelled[0] else (None,) * 3 for i in range(1200)]
+    rows = [(*(np.flatnonzero(view[i]).tolist() for view in (content, page)), i, *labels[i]) for i in range(1200)]
+    schema = "content array<int>, metadata array<int>, doc_id long, held_out boolean, junk int, toxic int"
+    views = spark.createDataFrame(rows, schema)
+    model = co_train(views, {"content": 2, "metadata": 2}, Training(exchanges=1))["junk"]
+    (everything,) = views.toArrow().sort_by("doc_id").combine_chunks().to_batches()
+    expected = plain_co_training([content, page], junk, taught, held_out, unlabelled)
+    assert model.chances(everything)[2] == pytest.approx(expected, abs=0.01)
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, medium):
     labels = read_table(spark, medium, "labels")
     scores = score_quality(read_table(spark, medium, "documents"), labels.where("doc_id % 4 != 0"))
