@@ -2,7 +2,8 @@
 
 Linked vectors are close in some block of their rotated coordinates (see `subspaces`). Each block is cut into cells,
 as many as the label needs. A vector is a host in its own cell and a guest in the others within its range, and every
-cell joins its hosts with each other and with its guests. Three things bound the work of a task, and none loses a link:
+cell joins its hosts with each other and with its guests. Blocks that are not cut share one cell, so that a vector
+travels once for all of them. Three things bound the work of a task, and none loses a link:
 
 1. A cell with too many hosts or guests is split into tiles.
 2. The vectors of a crowd (see `crowds`) are linked without meeting. They are guests of the others, and hosts only in
@@ -12,7 +13,7 @@ cell joins its hosts with each other and with its guests. Three things bound the
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from math import ceil
 from operator import itemgetter
@@ -31,6 +32,7 @@ from lockstep.operators.partitioning import salted_join, spread
 
 # A cell's key has its place in the grid, above that its block, and above that the crowd that hosts in it, or 0.
 _BLOCK_UNIT, _CROWD_UNIT = 1 << 32, 1 << 48
+_ALL_BLOCKS = _CROWD_UNIT // _BLOCK_UNIT - 1
 _VALUES_AT_ONCE = 1 << 16
 
 Scheme = Callable[[int], Subspaces]
@@ -46,11 +48,6 @@ def _in_spaces(vectors: DataFrame, tile_values: int) -> DataFrame:
     )
 
 
-def _depth(n_vectors: float, tile_rows: int) -> int:
-    """How often a grid must be halved for its cells to hold a tile's rows on average."""
-    return max(ceil(n_vectors / tile_rows) - 1, 0).bit_length()
-
-
 def _seats(
     scheme: Subspaces, blocks: np.ndarray, hosting_crowd: int, depth: int, hosts: np.ndarray, guests: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -59,7 +56,7 @@ def _seats(
     Of two hosts in different cells, only the one in the lower cell visits the other.
     """
     (involved,) = np.nonzero(hosts | guests)
-    for block, points in enumerate(blocks):
+    for block, points in enumerate(blocks) if depth else [(_ALL_BLOCKS, blocks[0])]:
         homes, rows, cells = scheme.cells(points[involved], depth)
         places, homes = involved[rows], homes[rows]
         at_home = hosts[places] & (cells == homes)
@@ -83,11 +80,13 @@ def _seat_vectors(vectors: list[np.ndarray], scheme: Subspaces, depth: int, crow
 
 
 def _seat(rows: Rows, scheme_for: Scheme, crowds: dict[int, list[Crowd]]) -> Rows:
+    depth_for = cache(lambda n_dims, n_parts: scheme_for(n_dims).grid_depth(n_parts))
     for batch in in_groups(rows, lambda row: len(row[1]), _VALUES_AT_ONCE):
         # Spaces without crowds share their grids, so that many small labels are seated in one go.
         alike = defaultdict(list)
         for vec_id, vector, space, n_vectors, tile_rows in batch:
-            depth = _depth(n_vectors - sum(crowd.size for crowd in crowds.get(space, ())), tile_rows)
+            n_scattered = n_vectors - sum(crowd.size for crowd in crowds.get(space, ()))
+            depth = depth_for(len(vector), ceil(n_scattered / tile_rows))
             alike[len(vector), depth, space if space in crowds else None].append((vec_id, vector, space, tile_rows))
         for (n_dims, depth, space), members in alike.items():
             seats = _seat_vectors([member[1] for member in members], scheme_for(n_dims), depth, crowds.get(space, []))
@@ -120,9 +119,11 @@ def _join_tiles(rows: Rows, scheme_for: Scheme) -> Rows:
         *_, parts, vec_ids, vectors = zip(*tile)
         block, n_hosts = cell % _CROWD_UNIT // _BLOCK_UNIT, None if low == high else parts.count(low)
         vec_ids, n_links, root = np.array(vec_ids), np.zeros(len(vectors), np.int64), np.arange(len(vectors))
-        for ones, others in scheme_for(len(vectors[0])).links(unit_vectors(vectors), block, n_hosts):
-            np.add.at(n_links, np.concatenate([ones, others]), 1)
-            root = merge_roots(root, ones, others)
+        scheme, units = scheme_for(len(vectors[0])), unit_vectors(vectors)
+        for joined in range(scheme.n_blocks) if block == _ALL_BLOCKS else [block]:
+            for ones, others in scheme.links(units, joined, n_hosts):
+                np.add.at(n_links, np.concatenate([ones, others]), 1)
+                root = merge_roots(root, ones, others)
         yield from zip(*(column[n_links > 0].tolist() for column in (vec_ids, n_links, vec_ids[root])))
 
 

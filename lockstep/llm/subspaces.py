@@ -18,6 +18,7 @@ from lockstep.llm.vectors import squared_norms
 # The length of a rotated vector. Doubles hold the products of such vectors exactly.
 _LENGTH = 1 << 20
 _SWEEP_ROWS = 64
+_N_PROBES = 256
 
 
 def unit_vectors(vectors: Sequence[np.ndarray]) -> np.ndarray:
@@ -69,6 +70,20 @@ class Subspaces:
             homes = homes * n_slabs + np.searchsorted(edges, values, "right") - 1
         return homes, rows, cells
 
+    def grid_depth(self, n_parts: int) -> int:
+        """How often to halve the blocks for vectors that fill `n_parts` tiles' sides: until a cell holds about one.
+
+        Without a grid, a vector is sent once to each part, for all blocks together. With one, it is sent to its home
+        and to half the other cells in range, block by block. The depth is 0 unless that makes fewer copies of evenly
+        spread vectors. Those are derived from hashes, so every task comes to the same depth.
+        """
+        if n_parts <= self.n_blocks:
+            return 0
+        depth = (n_parts - 1).bit_length()
+        signs = (mix(np.arange(1, _N_PROBES * self._width + 1, dtype=np.uint64)) >> np.uint64(63)) - 0.5
+        _, in_range, _ = self.cells(self.rotate(unit_vectors(signs.reshape(_N_PROBES, -1)))[0], depth)
+        return depth if self.n_blocks * (_N_PROBES + len(in_range)) < 2 * _N_PROBES * n_parts else 0
+
     def links(self, units: np.ndarray, block: int, n_hosts: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of linked vectors, some at a time: any two, or one of the first `n_hosts` and one of the rest.
 
