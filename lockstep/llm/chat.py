@@ -83,11 +83,11 @@ def _shared_tokenizer(spark: SparkSession, path: str) -> PerWorker:
 
 
 def _format(rows: Rows, tokenizer: PerWorker, learned_roles: Collection[str]) -> Rows:
-    for (conv_id, part), turns in groupby(rows, itemgetter(0, 1)):
-        repeated = ((role, text) for _, _, role, text, n_copies in turns for _ in range(n_copies))
+    for (conv_id, part, is_whole), turns in groupby(rows, itemgetter(0, 1, 2)):
+        repeated = ((role, text) for *_, role, text, n_copies in turns for _ in range(n_copies))
         formatted, spans = render(repeated, learned_roles)
         ids = tokenizer.get().encode(formatted).astype(np.int32)
-        yield conv_id, part, formatted, ids, overlapping(tokenizer.get().offsets(ids), spans).tolist()
+        yield conv_id, part, formatted, ids, overlapping(tokenizer.get().offsets(ids), spans).tolist(), is_whole
 
 
 def _turn_order() -> list:
@@ -116,11 +116,11 @@ def _cut_into_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
 def format_conversations(
     turns: DataFrame, tokenizer_path: str, learned_roles: Collection[str] = ("assistant",), part_bytes: int = 1 << 19
 ) -> DataFrame:
-    """Turn rows of `conv_id, turn, role, text` into `conv_id, part, formatted, input_ids, loss_mask`.
+    """Turn rows of `conv_id, turn, role, text` into `conv_id, part, formatted, input_ids, loss_mask, is_whole`.
 
     The mask covers exactly the texts of the `learned_roles`. A conversation is one row, `part` 0, unless it is longer
-    than `part_bytes`. Then it is formatted by several tasks, and its parts in order add up to the whole. A part exceeds
-    that size by at most its last turn, however the turns are numbered.
+    than `part_bytes`. Then `is_whole` is false: it is formatted by several tasks, and its parts in order add up to the
+    whole. A part exceeds that size by at most its last turn, however the turns are numbered.
 
     A null role or text is empty, and a text of any length is kept whole. Rows without `conv_id` are left out, and rows
     without `turn` come last. Every other row is a turn, repeated or not; ties go by role and text. Other columns are
@@ -132,48 +132,57 @@ def format_conversations(
     sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.sum("size").alias("n_bytes"))
     long = materialize(sizes.where(f"n_bytes > {part_bytes}"))
     measured = salted_join(turns, long, ["conv_id"], "turn, text", how="left", size="n_turns")
-    columns = "conv_id", "part", "role", "text", "n_copies", "turn"
-    whole = measured.where("n_turns IS NULL").withColumns({"part": F.lit(0), "n_copies": F.lit(1)})
-    parts = _cut_into_parts(measured.where("n_turns IS NOT NULL"), part_bytes).select(*columns)
-    dealt = spread(parts.union(whole.select(*columns)), "conv_id", "part")
+    columns = "conv_id", "part", "is_whole", "role", "text", "n_copies", "turn"
+    whole = measured.where("n_turns IS NULL").selectExpr("*", "0 AS part", "1 AS n_copies", "true AS is_whole")
+    parts = _cut_into_parts(measured.where("n_turns IS NOT NULL"), part_bytes).withColumn("is_whole", F.lit(False))
+    dealt = spread(parts.select(*columns).union(whole.select(*columns)), "conv_id", "part")
     return map_rows(
         dealt.sortWithinPartitions("conv_id", "part", *_turn_order()).drop("turn"),
         partial(_format, tokenizer=_shared_tokenizer(turns.sparkSession, tokenizer_path), learned_roles=learned_roles),
-        "conv_id long, part long, formatted string, input_ids array<int>, loss_mask array<boolean>",
+        "conv_id long, part long, formatted string, input_ids array<int>, loss_mask array<boolean>, is_whole boolean",
     )
 
 
 def _read_back(rows: Rows, tokenizer: PerWorker) -> Rows:
-    for conv_id, part, formatted, input_ids, loss_mask in rows:
+    for conv_id, part, is_whole, formatted, input_ids, loss_mask in rows:
         turns = parse(formatted)
         edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).tolist()
         runs = (input_ids[first:end].tolist() for first, end in zip(edges[::2], edges[1::2]))
         learned = "".join(unescape(tokenizer.get().decode(run)) for run in runs)
-        yield conv_id, part, len(turns), len(formatted), "".join(f"{role}\n{text}\n" for role, text in turns), learned
+        texts = "".join(f"{role}\n{text}\n" for role, text in turns), learned
+        if is_whole:
+            texts = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        yield conv_id, part, is_whole, len(turns), len(formatted), len(learned), *texts
 
 
 def _digest(rows: Rows) -> Rows:
     for conv_id, parts in groupby(rows, itemgetter(0)):
         turns_hash, loss_hash, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-        for _, _, part_turns, part_chars, transcript, learned in parts:
+        for _, _, is_whole, part_turns, part_chars, learned_chars, transcript, learned in parts:
             turns_hash.update(transcript.encode())
             loss_hash.update(learned.encode())
             n_turns += part_turns
-            loss_chars += len(learned)
+            loss_chars += learned_chars
             formatted_chars += part_chars
-        yield conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), formatted_chars
+        of_turns, of_loss = (transcript, learned) if is_whole else (turns_hash.hexdigest(), loss_hash.hexdigest())
+        yield conv_id, n_turns, of_turns, loss_chars, of_loss, formatted_chars
 
 
 def audit_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """Digests of what the output of `format_conversations` holds, to compare with its source.
 
     `turns_sha256` covers role, line break, text and line break of each turn parsed from `formatted`. `loss_chars` and
-    `loss_sha256` cover the text that the masked ids decode to. A digest takes in one part at a time.
+    `loss_sha256` cover the text that the masked ids decode to. A whole conversation is digested where it lies, so only
+    the texts of those in parts are shuffled, and their digests take in one part at a time.
+
+    A row with a null in one of these columns is left out, and a repeated row adds to the counts each time, so that
+    either fault shows against the source. Other columns are not read, and no rows give none.
     """
     texts = map_rows(
-        formatted.select("conv_id", "part", "formatted", "input_ids", "loss_mask"),
+        formatted.select("conv_id", "part", "is_whole", "formatted", "input_ids", "loss_mask").dropna(),
         partial(_read_back, tokenizer=_shared_tokenizer(formatted.sparkSession, tokenizer_path)),
-        "conv_id long, part long, n_turns long, n_chars long, transcript string, learned string",
+        "conv_id long, part long, is_whole boolean, n_turns long, n_chars long, learned_chars long, "
+        "transcript string, learned string",
     )
     return map_rows(
         texts.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
