@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
+from lockstep.sources.scratch import materialize
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,9 +78,8 @@ def quality_report(table_name: str, rows: DataFrame, checks: Sequence[Check]) ->
     parts = [_outcomes(rows, F.count("*"), {check: _failures(check) for check in scanned})] if scanned else []
     for check in checks:
         if check.name == "unique":
-            repeated = F.count_if(F.isnotnull(check.column) & (F.col("count") > 1))
-            counted = rows.groupBy(check.column).count()
-            parts.append(_outcomes(counted, F.expr("coalesce(sum(count), 0)"), {check: repeated}))
+            repeated = check_unique(_possible_repeats(rows, check.column), [check.column])
+            parts.append(_outcomes(repeated, F.lit(rows.count()).cast("long"), {check: F.count("*")}))
     return reduce(DataFrame.unionByName, parts).select(
         F.lit(table_name).alias("table_name"),
         "column_name",
@@ -90,6 +90,13 @@ def quality_report(table_name: str, rows: DataFrame, checks: Sequence[Check]) ->
     )
 
 
+def _possible_repeats(rows: DataFrame, column: str) -> DataFrame:
+    """The values, nulls aside, whose hash occurs more than once. Of all others only eight bytes are shuffled."""
+    hashed = rows.where(F.isnotnull(column)).select(column, F.xxhash64(column).alias("value_hash"))
+    shared = materialize(check_unique(hashed, ["value_hash"]).select("value_hash"))
+    return hashed.join(shared, "value_hash", "left_semi")
+
+
 def _failures(check: Check) -> Column:
     match check.name:
         case "not_null":
