@@ -2,7 +2,8 @@
 
 Runs are numbered from 0, and hindsight is one more after the last. Up to its first close that is missing or later
 corrected, a run's history is that of hindsight. So no history is copied for each run: a return that was ever different
-carries its value in every run, and a pair is worked out again, in its own lane, only from a run's first difference on.
+carries its value in every run, and a pair is worked out again, in its own lane, only from its universe's first
+difference on. That is done for all runs at once; see `run_arrays`.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from lockstep.config import Settings
 from lockstep.functions.signals import regime_label, stress_zscore
-from lockstep.operators.correlation import rolling_correlations
-from lockstep.operators.pairs import Reach, pair_returns, series_keys
+from lockstep.operators.pairs import into_lanes, with_lane
 from lockstep.operators.partitioning import salted_join, spread
 from lockstep.operators.regimes import GAUGE
 from lockstep.operators.returns import LOG_RETURN, align_to_calendar, pack_returns
-from lockstep.operators.series import by_date, drop_warmup, last_rows
+from lockstep.operators.run_arrays import last_readings, sum_correlations
+from lockstep.operators.series import by_date, drop_warmup
+from lockstep.sources.scratch import materialize
 
 # The daily run starts after the close in New York.
 RUN_ZONE, RUN_TIME = "America/New_York", time(18)
@@ -93,47 +95,50 @@ def first_differences(by_run: DataFrame, members: DataFrame, n_runs: int) -> Dat
     )
 
 
-def _for_each_run(rows: DataFrame, keys: list[str], n_before: int) -> DataFrame:
-    """Each row for every `run` whose first difference, `since`, lies at most `n_before` rows after it in its series."""
-    return (
-        rows.withColumn("reach", F.lead("price_date", n_before).over(by_date(*keys)))
-        .selectExpr("*", "posexplode(differs_from) AS (run, since)")
-        .where("reach IS NULL OR reach >= since")
-        .drop("reach", "differs_from")
-    )
+def _earliest(differences: DataFrame) -> DataFrame:
+    """For each universe, the day `since` which any of the `n_runs` differs from hindsight."""
+    return differences.selectExpr("universe_id", "array_min(differs_from) AS since", "size(differs_from) AS n_runs")
+
+
+def _histories(by_run: DataFrame) -> DataFrame:
+    """Each ticker's `days` with a return, and all values of those returns in one array. Revised days come last."""
+    entries = F.expr("sort_array(collect_list(struct(unix_date(price_date) AS day, log_return))) AS entries")
+    packed = spread(by_run, "ticker").groupBy("ticker").agg(entries)
+    return packed.selectExpr("ticker", "entries.day AS days", "flatten(entries.log_return) AS returns")
 
 
 def revised_gauges(by_run: DataFrame, pairs: DataFrame, differences: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Each run's `avg_corr` and `n_pairs` of each universe, from the run's first difference in that universe on."""
-    differing = differences.withColumn("since", F.array_min("differs_from")).where(f"since < {_NEVER}")
-    paired = pair_returns(by_run, pairs.join(differing, "universe_id"), Reach(max(windows))).drop("since")
-    known = {side: F.expr(f"{side}[least(run, size({side}) - 1)]") for side in ("return_a", "return_b")}
-    replayed = _for_each_run(paired, series_keys(paired), max(windows) - 1).withColumns(known)
-    present = replayed.where(f"since < {_NEVER} AND return_a IS NOT NULL AND return_b IS NOT NULL")
-    return (
-        rolling_correlations(present, windows)
-        .where("price_date >= since")
-        .groupBy("run", *GAUGE, "price_date")
-        .agg(F.avg("correlation").alias("avg_corr"), F.count("*").alias("n_pairs"))
+    """Each lane's share of each universe's gauges: the `sums` of all runs on the `days` from the first difference on.
+
+    A ticker's history is shuffled once to each lane that needs it. No row is ever made for a pair and a day or a run.
+    """
+    share = ["universe_id", "lane", "since", "n_runs"]
+    seats = materialize(
+        with_lane(pairs.join(_earliest(differences).where(f"since < {_NEVER}"), "universe_id"))
+        .selectExpr(*share, "stack(2, ticker_a, ticker_b, ticker_b, NULL) AS (ticker, partner)")
+        .groupBy(*share, "ticker")
+        .agg(F.collect_list("partner").alias("partners"))
     )
+    delivered = seats.select("lane", "ticker").distinct().join(_histories(by_run).hint("merge"), "ticker")
+    seated = into_lanes(seats).join(into_lanes(delivered).hint("merge"), ["ticker", "lane"])
+    schema = "universe_id long, window_days int, days array<int>, sums binary"
+    return seated.groupBy("universe_id", "lane").applyInArrow(lambda rows: sum_correlations(rows, windows), schema)
 
 
 def latest_signals(hindsight: DataFrame, revised: DataFrame, differences: DataFrame, settings: Settings) -> DataFrame:
     """Each run's last day of each gauge, with its z-score and regime. Its earlier days are partly hindsight's."""
     lookback = settings.stress_lookback
-    shared = _for_each_run(hindsight.join(differences, "universe_id"), GAUGE, lookback).where("price_date < since")
-    gauge = F.col("avg_corr")
-    score = F.min_by(gauge, "recency"), F.avg(gauge), F.stddev_samp(gauge), F.count("*"), settings.stress_min_rows
-    return (
-        last_rows(shared.select(revised.columns).union(revised), ["run", *GAUGE], lookback)
-        .groupBy("run", *GAUGE)
-        .agg(
-            F.max("price_date").alias("price_date"),
-            F.min_by("n_pairs", "recency").alias("n_pairs"),
-            stress_zscore(*score).alias("corr_zscore"),
-        )
-        .withColumn("regime", regime_label(F.col("corr_zscore"), settings.stress_threshold))
+    shared = hindsight.join(_earliest(differences), "universe_id").where("price_date < since")
+    shared = shared.selectExpr(*GAUGE, "n_runs", "unix_date(price_date) AS day", "avg_corr", "n_pairs")
+    gauges = spread(shared, *GAUGE).groupBy(GAUGE).cogroup(spread(revised, *GAUGE).groupBy(GAUGE))
+    last = gauges.applyInArrow(
+        lambda gauge, before, shares: last_readings(gauge, before, shares, lookback),
+        "universe_id long, window_days int, run long, day int, n_pairs long, "
+        "avg_corr double, mean double, std double, n long",
     )
+    score = stress_zscore(*map(F.col, ["avg_corr", "mean", "std", "n"]), settings.stress_min_rows).alias("corr_zscore")
+    scored = last.select("run", *GAUGE, F.date_from_unix_date("day").alias("price_date"), "n_pairs", score)
+    return scored.withColumn("regime", regime_label(F.col("corr_zscore"), settings.stress_threshold))
 
 
 def beside_hindsight(signals: DataFrame, hindsight: DataFrame, dates: Sequence[date]) -> DataFrame:
