@@ -70,28 +70,31 @@ def decoupling_order(regimes: DataFrame, flags: DataFrame) -> DataFrame:
 def decoupling_followers(flags: DataFrame, within_days: int = 7) -> DataFrame:
     """How often the onset of one asset's decoupling is followed by another's within some civil days.
 
-    An onset looks up each of the next days by equality, so only onsets that are that close ever meet.
+    An onset looks up each of the days before it by equality, back to its own asset's previous onset at most. So a
+    leader's onset meets only each follower's earliest one after it. Nothing that grows with the onsets is broadcast.
     """
-    was_flagged = F.lag("decoupling_flag", default=False).over(by_date(*MEMBER))
+    history = by_date(*MEMBER)
     onsets = materialize(
-        flags.withColumn("was_flagged", was_flagged)
+        flags.withColumn("was_flagged", F.lag("decoupling_flag", default=False).over(history))
         .where("decoupling_flag AND NOT was_flagged")
-        .select(*GAUGE, "ticker", "price_date")
+        .select(
+            *MEMBER,
+            "price_date",
+            F.datediff("price_date", F.lag("price_date").over(history)).alias("pause"),
+            F.count("*").over(Window.partitionBy(*MEMBER)).alias("n_onsets"),
+        )
     )
-    leads = onsets.selectExpr(*GAUGE, "ticker AS leader", "price_date AS onset_date")
+    leads = onsets.selectExpr(*GAUGE, "ticker AS leader", "price_date AS onset_date", "n_onsets")
     follows = onsets.selectExpr(
-        *GAUGE, "ticker AS follower", "price_date", f"explode(sequence(1, {within_days})) AS lag_days"
+        *GAUGE, "ticker AS follower", "price_date", f"explode(sequence(1, least(pause, {within_days}))) AS lag_days"
     ).withColumn("onset_date", F.expr("price_date - lag_days"))
     followed = (
-        salted_join(leads, follows, [*GAUGE, "onset_date"], salt_by="leader")
+        salted_join(leads, follows, [*GAUGE, "onset_date"], salt_by="leader", multiplies=True)
         .where("leader != follower")
-        .groupBy(*GAUGE, "leader", "follower", "onset_date")
-        .agg(F.min("lag_days").alias("lag_days"))
-        .groupBy(*GAUGE, "leader", "follower")
+        .groupBy(*GAUGE, "leader", "follower", "n_onsets")
         .agg(F.count("*").alias("n_followed"), F.avg("lag_days").alias("avg_lag_days"))
     )
-    totals = leads.groupBy(*GAUGE, "leader").agg(F.count("*").alias("n_onsets"))
-    return followed.join(totals, [*GAUGE, "leader"]).selectExpr(
+    return followed.selectExpr(
         *GAUGE,
         "leader",
         "follower",

@@ -32,12 +32,15 @@ def salted_join(
     rows_per_salt: int = ROWS_PER_SALT,
     how: str = "inner",
     size: str | None = None,
+    multiplies: bool = False,
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of `many`, such as the anchor.
 
     Spark's skew handling sees only the bytes that go into a join, and gives up where splitting would cost another
     shuffle. Here the key's rows in `many` are dealt over tasks by `salt_by`, and its rows in `few` are copied to each.
     If a column of `few` tells how many rows of `many` have the key, naming it as `size` saves counting them.
+    If the join `multiplies` rows, both sides are spread by key and salt however small they look. A broadcast would
+    undo the salts, and could be far larger than the stored rows from which Spark estimates it.
 
     Only the hashes of the busiest keys are broadcast, at most MAX_SALTED_KEYS. Any other key
     holds less than 1 / MAX_SALTED_KEYS of the rows, or under `rows_per_salt`, and joins unsalted.
@@ -60,4 +63,6 @@ def salted_join(
 
     dealt = salted(many, f"pmod(xxhash64({salt_by}), coalesce(n_salts, 1))")
     copied = salted(few, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
+    if multiplies:
+        dealt, copied = (spread(side, *keys, "salt").hint("merge") for side in (dealt, copied))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
