@@ -17,6 +17,8 @@ from lockstep.sources.scratch import materialize
 
 # Correlations closer together than this count as equal.
 CORRELATION_NOISE = 1e-9
+# Each holding of a ticker becomes a row for every day of its history.
+_HOLDINGS_PER_SALT = 100
 
 
 def pair_corr_extremes(correlations: DataFrame) -> DataFrame:
@@ -116,7 +118,8 @@ def tail_dependence(returns: DataFrame, pairs: DataFrame, one_in: int = 20, min_
 def _portfolio_days(returns: DataFrame, members: DataFrame) -> GroupedData:
     """The members' returns, grouped by universe and date. Repeated members count once."""
     holdings = materialize(members.select("universe_id", "ticker").distinct())
-    held = salted_join(holdings, returns.select("ticker", "price_date", "log_return"), ["ticker"], "universe_id")
+    daily = returns.select("ticker", "price_date", "log_return")
+    held = salted_join(holdings, daily, ["ticker"], "universe_id", _HOLDINGS_PER_SALT, multiplies=True)
     return held.groupBy("universe_id", "price_date")
 
 
