@@ -5,6 +5,8 @@ A null or missing cell counts as zero. Arrays travel as the bytes of their doubl
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,6 +21,7 @@ from lockstep.operators.partitioning import spread
 from lockstep.sources.scratch import materialize
 
 STRIP_CELLS = 2**20
+_BATCH_BYTES = 2**20
 
 Rows = Iterator[SimpleNamespace]
 
@@ -62,24 +65,41 @@ def to_strips(cells: DataFrame, axes: DataFrame) -> DataFrame:
         )
     )
 
-    def fill(given: pa.Table) -> pa.Table:
-        down, across, value = (given[name].to_numpy() for name in ("down", "across", "value"))
-        values = np.zeros((down.max() + 1, given["n_assets"][0].as_py()))
-        values[down, across] = value
-        return given.select(keys).slice(0, 1).append_column("values", [[values.tobytes()]])
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch["cells"].value_lengths().to_numpy().cumsum()
+            columns = (np.split(column.to_numpy(), ends[:-1]) for column in batch["cells"].flatten().flatten())
+            strips = []
+            for n_assets, down, across, value in zip(batch["n_assets"].to_pylist(), *columns):
+                values = np.zeros((down.max() + 1, n_assets))
+                values[down, across] = value
+                strips.append(values.tobytes())
+            yield batch.select(keys).append_column("values", pa.array(strips, pa.binary()))
 
     schema = StructType([*placed.select(keys).schema, *StructType.fromDDL("values binary")])
-    return materialize(spread(placed, *keys).groupBy(keys).applyInArrow(fill, schema))
+    gathered = spread(placed, *keys).groupBy(keys).agg(F.expr("collect_list((down, across, value)) AS cells"))
+    return materialize(gathered.mapInArrow(fill, schema))
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[Rows], Iterable[dict]], schema: str) -> DataFrame:
-    """Stream the rows of each group through `function`. What it yields, as `schema` says, gets the matrix's key."""
+    """Stream the rows of each group through `function`. What it yields, as `schema` says, gets the matrix's key.
+
+    Groups go to Python and back many at a time. Sent one by one, a small matrix's journey costs more than its algebra.
+    """
     full = StructType([*rows.select(MATRIX).schema, *StructType.fromDDL(schema)])
     fields = to_arrow_schema(full)
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = {name: value.as_py() for name, value in zip(MATRIX, key)}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (SimpleNamespace(**row) for batch in batches for row in batch.to_pylist())
-        yield pa.RecordBatch.from_pylist([matrix | row for row in function(given)], fields)
-
-    return spread(rows, *MATRIX, *keys).groupBy(*MATRIX, *keys).applyInArrow(run, full)
+        results, n_bytes = [], 0
+        for key, group in groupby(given, attrgetter(*MATRIX, *keys)):
+            for row in function(group):
+                results.append(dict(zip(MATRIX, key)) | row)
+                n_bytes += sum(len(value) if isinstance(value, bytes) else 8 for value in results[-1].values())
+                if n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(results, fields)
+                    results, n_bytes = [], 0
+        if results:
+            yield pa.RecordBatch.from_pylist(results, fields)
+
+    return spread(rows, *MATRIX, *keys).sortWithinPartitions(*MATRIX, *keys).mapInArrow(run, full)
