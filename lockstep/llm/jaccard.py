@@ -1,6 +1,6 @@
 """The exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Documents meet through the blocks of their parity sketches (see `parity`). Five things spare most comparisons within a
+Documents meet through the blocks of their parity sketches (see `parity`). Six things spare most comparisons within a
 group of copies or among the documents that share a passage, and none of them loses a link:
 
 1. A document with more blocks all its own than it may differ in has no partner. Most end here.
@@ -10,6 +10,8 @@ group of copies or among the documents that share a passage, and none of them lo
    the leader whom most of its offered blocks drew. Those similar to their leader are not compared with each other.
 5. A document meets the leader of a large family first. If the two are similar it is connected already, and if they are
    too far apart, the triangle inequality rules out every member.
+6. Loose copies of one text fall into many small families that all share blocks. Those are pooled, so that a document
+   travels once for each full part of the pool, not once for each family.
 
 What is left is compared in tiles, each of two parts of families and of bounded size. That is quadratic only among
 documents that stay near the threshold without linking. Every join on a set, a block, a leader or a family is salted,
@@ -34,6 +36,8 @@ PART_BYTES = 1 << 20
 # What a document counts towards its part besides its text, which bounds the number of short ones in a tile.
 _DOCUMENT_BYTES = 500
 _ROUNDING = 1e-9
+# Up to this many families that offer one block meet each other singly.
+_FEW_FAMILIES = 4
 
 
 def _block_keys(rows: Rows, scheme: ParityScheme) -> Rows:
@@ -117,16 +121,40 @@ def _measure_distances(rows: Rows, scheme: ParityScheme) -> Rows:
         yield *others, 1 - common / (total - common), scheme.within_reach(total - 2 * common, total)
 
 
+def _families(members: DataFrame, part_bytes: int) -> DataFrame:
+    """Each family's `n_parts`, `n_members` and `radius`."""
+    n_parts = F.least(F.ceil(F.sum("n_bytes") / part_bytes), F.count("*"))
+    sizes = n_parts.alias("n_parts"), F.count("*").alias("n_members"), F.max("distance").alias("radius")
+    return settle(members.groupBy("family").agg(*sizes))
+
+
+def _pooled(members: DataFrame, part_bytes: int) -> DataFrame:
+    """Move each family that shares a block with many others into the unlinked family of the largest one's leader.
+
+    Large linked families stay, since their leaders stand in for them.
+    """
+    families = _families(members, part_bytes)
+    offered = members.selectExpr("family", "explode(keys) AS key").distinct()
+    offering = settle(salted_join(offered, families, ["family"], "key", size="n_members"))
+    largest = F.expr("max((n_members, family.leader AS leader)) AS largest")
+    crowded = settle(offering.groupBy("key").agg(F.count("*").alias("n"), largest).where(f"n > {_FEW_FAMILIES}"))
+    pools = settle(
+        salted_join(offering.where("n_parts = 1 OR NOT family.linked"), crowded, ["key"], "family", size="n")
+        .groupBy("family", "n_members")
+        .agg(F.expr("struct(max(largest).leader AS leader, false AS linked) AS pool"))
+    )
+    placed = salted_join(members, pools, ["family"], "doc_id", how="left", size="n_members")
+    return settle(placed.withColumn("family", F.coalesce("pool", "family")).select(members.columns))
+
+
 def _meetings(members: DataFrame, part_bytes: int) -> DataFrame:
     """Each member once for every `other` family that offers one of its blocks, with that one's size and `radius`.
 
     A family is a `leader` and whether its members are `linked` to it. Only an unlinked family meets itself.
     """
-    members = members.selectExpr("doc_id", "struct(leader, linked) AS family", "keys", "text", "distance")
-    n_parts = F.least(F.ceil(F.sum(F.length("text") + _DOCUMENT_BYTES) / part_bytes), F.count("*"))
-    sizes = n_parts.alias("n_parts"), F.count("*").alias("n_members"), F.max("distance").alias("radius")
-    families = settle(members.groupBy("family").agg(*sizes))
-    members = salted_join(members, families, ["family"], "doc_id", size="n_members")
+    family, n_bytes = "struct(leader, linked) AS family", f"length(text) + {_DOCUMENT_BYTES} AS n_bytes"
+    members = _pooled(members.selectExpr("doc_id", family, "keys", n_bytes, "distance"), part_bytes)
+    members = salted_join(members, _families(members, part_bytes), ["family"], "doc_id", size="n_members")
     offered = members.selectExpr("doc_id", "family", "n_parts", "radius", "explode(keys) AS key")
     offering = settle(offered.selectExpr("key", "family AS other", "n_parts AS n_other_parts", "radius").distinct())
     return (

@@ -101,6 +101,15 @@ def test_nor_is_it_if_an_older_version_with_smaller_ids_shares_its_blocks(spark,
     assert tile_rows[0].count() < 3 * len(versions)
 
 
+def test_loose_copies_do_not_travel_once_for_each_of_their_many_families(spark, rng, monkeypatch):
+    base, tile_rows, tiles = prose(rng, 150), [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *given: tile_rows.append(tiles(*given)) or tile_rows[-1])
+    copies = [edited(rng, base, rng.randint(3, 9)) for _ in range(600)]
+    expected = smallest_reachable(range(len(copies)), all_links([shingle_set(text, 5) for text in copies], 0.8))
+    assert by_id(jaccard.near_duplicates(documents(spark, copies)), "component_id") == expected
+    assert tile_rows[0].count() < 3 * len(copies)
+
+
 def test_long_chains_and_stars_are_joined_across_tasks(spark, rng):
     nodes = rng.sample(range(-1000, 1000), 260)
     links = [*pairwise(nodes[:60]), *((nodes[60], node) for node in nodes[61:200]), *zip(nodes[200:230], nodes[230:])]
