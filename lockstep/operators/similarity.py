@@ -25,10 +25,13 @@ _BLOCK = ["bucket", "down", "across"]
 _PATTERN_ROWS = 16
 _SIGNATURE_BITS = 512
 
-# The size that the cells of a tree aim at, the most branches of a node, and the trees of the first pass.
+# The least size that the cells of a tree aim at, the most branches of a node, and the trees of the first pass.
 CELL_ROWS = 512
 _FAN_OUT = 32
 _FIRST_TREES = 4
+# A sketch has an eighth of a profile's bytes, so a block holds eight times as many.
+_SKETCH_BLOCK_ROWS = 8 * BLOCK_ROWS
+_SCORES_AT_ONCE = 1 << 20
 
 # Given a block's correlations, the row and column indexes of those to keep.
 Pick = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -54,22 +57,46 @@ def _in_blocks(seekers: DataFrame, offers: DataFrame, block_rows: int):
 
 
 def compare_in_buckets(seekers: DataFrame, offers: DataFrame, pick: Pick, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The picked `correlation`s of each seeking `ticker` with the `peer`s on offer in its `bucket`."""
+    """The picked `correlation`s of each seeking `ticker` with the `peer`s on offer in its `bucket`.
+
+    Seekers that have a `floor` get none below it.
+    """
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         left, right = left.sort_by("ticker"), right.sort_by("ticker")
-        rows = columns = np.empty(0, int)
-        scores = np.empty((0, 0))
+        picked = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         if len(left) and len(right):
-            scores = to_matrix(left["profile"]) @ to_matrix(right["profile"]).T
-            rows, columns = pick(scores)
-        found = left["ticker"].take(rows), right["ticker"].take(columns), scores[rows, columns].round(12)
+            (ours, our_scales), theirs = _scaled(to_matrix(left["profile"])), _scaled(to_matrix(right["profile"]))
+            step = max(_SCORES_AT_ONCE // len(right), 1)
+            for start in range(0, len(left), step):
+                scores = _cosines(ours[start : start + step], our_scales[start : start + step], *theirs)
+                rows, columns = pick(scores)
+                picked.append((start + rows, columns, scores[rows, columns]))
+        rows, columns, scores = map(np.concatenate, zip(*picked))
+        if "floor" in left.column_names:
+            kept = ~(scores.round(12) < left["floor"].to_numpy()[rows])
+            rows, columns, scores = rows[kept], columns[kept], scores[kept]
+        found = left["ticker"].take(rows), right["ticker"].take(columns), scores.round(12)
         return pa.table([left["bucket"].take(rows).cast("int64"), *found], ["bucket", "ticker", "peer", "correlation"])
 
-    blocks = _in_blocks(*(side.select("bucket", "ticker", "profile") for side in (seekers, offers)), block_rows)
+    sent = "bucket", "ticker", "profile"
+    blocks = _in_blocks(seekers.select(*sent, *{"floor"} & {*seekers.columns}), offers.select(*sent), block_rows)
     return blocks.applyInArrow(compare, "bucket long, ticker string, peer string, correlation double")
 
 
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Profiles or sketches as floats, and one over their lengths. Single precision multiplies sketches exactly."""
+    vectors = vectors.astype(np.result_type(vectors, np.float32))
+    return vectors, 1 / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def _cosines(ours: np.ndarray, our_scales: np.ndarray, theirs: np.ndarray, their_scales: np.ndarray) -> np.ndarray:
+    scores = ours @ theirs.swapaxes(-1, -2)
+    scores *= our_scales
+    scores *= their_scales.swapaxes(-1, -2)
+    return scores
+
+
 def lookalike_assets(profiles: DataFrame, threshold: float = 0.9, miss_rate: float = 0.001) -> DataFrame:
     """The pairs that correlate at `threshold` or more. Each is missed with a chance of about `miss_rate` at most.
 
@@ -115,27 +142,33 @@ def lookalike_assets(profiles: DataFrame, threshold: float = 0.9, miss_rate: flo
 
     signed = materialize(profiles.select("ticker", signature("profile").alias("signature")))
     placed = signed.withColumn("bucket", F.explode(buckets("signature")))
-    dot_product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (total, term) -> total + term)"
     return (
         _in_blocks(placed, placed, BLOCK_ROWS)
         .applyInArrow(screen, "ticker_a string, ticker_b string")
         .join(profiles.selectExpr("ticker AS ticker_a", "profile AS a"), "ticker_a")
         .join(profiles.selectExpr("ticker AS ticker_b", "profile AS b"), "ticker_b")
-        .selectExpr("ticker_a", "ticker_b", f"round({dot_product}, 12) AS correlation")
+        .selectExpr("ticker_a", "ticker_b", _true_correlation("a", "b"))
         .where(F.col("correlation") >= threshold)
     )
 
 
-def market_peers(profiles: DataFrame, k: int = 5, slack: float = 0.02, cell_rows: int = CELL_ROWS) -> DataFrame:
+def market_peers(profiles: DataFrame, k: int = 5, slack: float = 0.02, cell_rows: int | None = None) -> DataFrame:
     """Each ticker's `k` most correlated peers, by `peer_rank`.
 
     Random trees divide the market into cells of about `cell_rows`, and a ticker is compared with its own cell in each.
     From the second pass on, the peers of a ticker are also introduced to each other (Dong et al., 2011), and the trees
     double. A ticker stops searching once the trees keep turning up the same peers within `slack` of its k-th best, or
     once a whole pass has left its best 2k peers as they were. It is then unlikely to have missed a better one.
+
+    Every tree shuffles the market once more, and with cells of a fixed size a larger market needs ever more trees. So
+    by default the cells grow with its square root. No trees are grown for the last seekers: they meet everybody, in
+    blocks, once that takes no more comparisons than a first pass. Only sketches of a byte a day go through the search,
+    and each ticker's best 2k peers are then scored by their profiles.
     """
-    copies, distinct = _distinct_profiles(profiles)
+    copies, exact = _distinct_profiles(profiles)
+    distinct = materialize(_sketches(exact))
     n_distinct = distinct.count()
+    cell_rows = cell_rows or max(CELL_ROWS, math.isqrt(CELL_ROWS * n_distinct))
     n_wanted = min(k, n_distinct - 1)
     seekers, passes, trees = distinct.selectExpr("ticker", "NULL::double AS standing"), Passes(), range(_FIRST_TREES)
     met = distinct.selectExpr("ticker", "ticker AS peer", "1D AS correlation", "0L AS n_meetings").limit(0)
@@ -148,17 +181,28 @@ def market_peers(profiles: DataFrame, k: int = 5, slack: float = 0.02, cell_rows
         )
         return passes.store(_best_peers(tallies, 4 * k).drop("peer_rank"))
 
-    while n_wanted > 0 and not seekers.isEmpty():
-        cells = _tree_cells(distinct, trees, n_distinct, cell_rows)
-        met = with_found(compare_in_buckets(cells.join(seekers, "ticker", "left_semi"), cells, _highest(2 * k + 1)), 1)
+    def floors() -> DataFrame:
+        """The correlation that a peer needs to get into a ticker's list, once that is full."""
+        return met.groupBy("ticker").agg(F.expr(f"IF(count(*) = {4 * k}, min(correlation), NULL) AS floor"))
+
+    while n_wanted > 0 and (n_seekers := seekers.count()):
+        are_few = n_seekers <= _FIRST_TREES * cell_rows
+        one_cell = distinct.selectExpr("ticker", "0L AS bucket")
+        cells = materialize(one_cell) if are_few else _tree_cells(distinct, trees, n_distinct, cell_rows)
+        seeking = cells.join(distinct.join(seekers, "ticker", "left_semi").join(floors(), "ticker", "left"), "ticker")
+        offers = cells.join(distinct, "ticker")
+        met = with_found(compare_in_buckets(seeking, offers, _highest(2 * k + 1), _SKETCH_BLOCK_ROWS), 1)
+        if are_few:
+            break
         for _ in range(2 if trees.start else 0):
-            met = with_found(_introductions(met, seekers, distinct, 2 * k), 0)
+            met = with_found(_introductions(met, seekers, distinct.join(floors(), "ticker", "left"), 2 * k), 0)
         seekers = materialize(_still_seeking(met.join(seekers, "ticker"), seekers, n_wanted, slack))
         trees = range(trees.stop, 2 * trees.stop)
 
     # Of a group of copies, however large, only the first k + 1 can be anybody's peers.
     first_copies = copies.withColumn("copy", F.row_number().over(Window.partitionBy("original").orderBy("ticker")))
-    among_originals = distinct.selectExpr("ticker", "ticker", "1D").union(_best_peers(met, k).select(met.columns[:3]))
+    best = _best_peers(_rescored(_best_peers(met, 2 * k), exact), k).drop("peer_rank")
+    among_originals = distinct.selectExpr("ticker", "ticker", "1D").union(best)
     found = (
         among_originals.toDF("original", "peer_original", "correlation")
         .join(first_copies.where(f"copy <= {k + 1}").toDF("peer", "peer_original", "copy"), "peer_original")
@@ -174,8 +218,27 @@ def _distinct_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(copies.select("ticker", "original")), distinct
 
 
+def _sketches(profiles: DataFrame) -> DataFrame:
+    """Each profile in whole numbers from -127 to 127."""
+    return profiles.selectExpr("*", "greatest(array_max(profile), -array_min(profile)) AS peak").selectExpr(
+        "ticker", "transform(profile, value -> tinyint(rint(127 * value / peak))) AS profile"
+    )
+
+
+def _rescored(found: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Some pairs of `ticker` and `peer` with their true `correlation`."""
+    sides = (profiles.selectExpr(f"ticker AS {side}", f"profile AS of_{side}") for side in ("peer", "ticker"))
+    both = found.join(next(sides), "peer").join(next(sides), "ticker")
+    return both.selectExpr("ticker", "peer", _true_correlation("of_ticker", "of_peer"))
+
+
+def _true_correlation(a: str, b: str) -> str:
+    dot_product = f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+    return f"round({dot_product}, 12) AS correlation"
+
+
 def _tree_cells(profiles: DataFrame, trees: range, n_profiles: int, cell_rows: int) -> DataFrame:
-    """Each profile's `bucket` in each tree. A crowded node draws some members as centres, and all go to the nearest."""
+    """Each ticker's `bucket` in each tree. A crowded node draws some members as centres, and all go to the nearest."""
     nodes = profiles.selectExpr("ticker", f"explode(sequence({trees[0]}L, {trees[-1]})) AS bucket")
     levels = Passes()
     for level in range(2 + math.ceil(math.log(max(n_profiles / cell_rows, 1), _FAN_OUT))):
@@ -187,7 +250,7 @@ def _tree_cells(profiles: DataFrame, trees: range, n_profiles: int, cell_rows: i
         centres = members.where(f"pmod(xxhash64(ticker, bucket, {level}), count) < {n_centres}")
         moved = nodes.join(compare_in_buckets(members, centres, _nearest), ["bucket", "ticker"], "left")
         nodes = levels.store(moved.selectExpr("ticker", "xxhash64(bucket, peer) AS bucket"))
-    return nodes.join(profiles, "ticker")
+    return nodes
 
 
 def _nearest(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,18 +282,20 @@ def _introductions(met: DataFrame, seekers: DataFrame, profiles: DataFrame, n: i
         seats.join(seats.join(seekers, "ticker").select("host").distinct(), "host")
         .join(profiles, "ticker")
         .groupBy("host")
-        .agg(F.expr("sort_array(collect_list(struct(ticker, profile))) AS guests"))
+        .agg(F.expr("sort_array(collect_list(struct(ticker, profile, floor))) AS guests"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for guests in (batch["guests"] for batch in batches):
             sizes = guests.value_lengths().to_numpy()
             for size in np.unique(sizes).tolist():
-                tickers, profile = guests.filter(sizes == size).flatten().flatten()
-                vectors = to_matrix(profile).reshape(len(tickers) // size, size, -1)
-                scores = (vectors @ vectors.transpose(0, 2, 1)).reshape(-1, size)
+                tickers, profile, floor = guests.filter(sizes == size).flatten().flatten()
+                scaled = _scaled(to_matrix(profile).reshape(len(tickers) // size, size, -1))
+                scores = _cosines(*scaled, *scaled).reshape(-1, size).astype(float).round(12)
                 rows, columns = _highest(n + 1)(scores)
-                found = tickers.take(rows), tickers.take(rows - rows % size + columns), scores[rows, columns].round(12)
+                kept = ~(scores[rows, columns] < floor.to_numpy(zero_copy_only=False)[rows])
+                rows, columns = rows[kept], columns[kept]
+                found = tickers.take(rows), tickers.take(rows - rows % size + columns), scores[rows, columns]
                 yield pa.record_batch(list(found), ["ticker", "peer", "correlation"])
 
     return circles.mapInArrow(compare, "ticker string, peer string, correlation double")
