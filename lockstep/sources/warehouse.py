@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS, Settings
-from lockstep.session import task_count
+from lockstep.session import setting, task_count
 from lockstep.sources import catalog, files, staging
 from lockstep.sources.commits import Commit, NumberedFiles
 from lockstep.sources.scratch import materialize, scratch_folder
@@ -32,9 +32,12 @@ log = logging.getLogger(__name__)
 Change = Callable[[DataFrame], DataFrame]
 
 _committing = RLock()
+_listing = RLock()
 
 # Snappy cannot shrink hex digests, which are most of the largest table. This halves them.
 _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Ten years cut a bucket into 120 cells, so more buckets would only make files too small to be worth opening.
+_TASKS_PER_DATED_BUCKET = 32
 
 
 class StaleTable(RuntimeError):
@@ -305,7 +308,7 @@ class Warehouse:
         """A table keeps the number of buckets that suited the cluster when it was first written."""
         if not table.key:
             return 0
-        wanted = max(2, task_count(self.spark) // (4 if table.day else 1))
+        wanted = max(2, task_count(self.spark) // (_TASKS_PER_DATED_BUCKET if table.day else 1))
         return self.version(table).n_buckets or min(wanted, MAX_BUCKETS)
 
     def _partition(self, table: Table, by_year: bool = False) -> str:
@@ -319,7 +322,10 @@ class Warehouse:
         return [f"{self.home(table)}/{name}/part={part}" for part, name in sorted(folders.items())]
 
     def _scan(self, table: Table, folders: dict[str, str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*self._paths(table, folders))
+        # Left alone, Spark starts a task for each folder that it lists, and a table has thousands of cells.
+        n_tasks = max(task_count(self.spark) // 4, self.spark.sparkContext.defaultParallelism)
+        with _listing, setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks):
+            return self.spark.read.schema(table.schema).parquet(*self._paths(table, folders))
 
     def _location(self, table: Table) -> str | None:
         """One pattern that matches the table's folders, if it has any."""
