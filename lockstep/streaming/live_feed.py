@@ -34,7 +34,7 @@ def revise_returns(warehouse: Warehouse, closes: LiveCloses, _: Market, changed:
 def revise_matrices(warehouse: Warehouse, closes: LiveCloses, market: Market, changed: DataFrame) -> None:
     """Replace the latest matrices that a change reaches. No correlation's row ever goes, so the others stand."""
     stale = StaleUniverses(warehouse, closes, market, changed)
-    last = correlation.last_correlations(closes.paired_since(stale.live_pairs), market.settings.windows)
+    last = correlation.last_correlations(closes.last_paired(stale.live_pairs), market.settings.windows)
     latest = materialize(matrix.latest_correlations(rows_since(last, stale.universes)))
     warehouse.upsert(tables.LIVE_MATRIX, latest.select(GAUGE).distinct(), matrix.complete_matrix(latest))
 
