@@ -111,6 +111,11 @@ def rolling_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.wi
     return _full_windows(_side_by_side(paired, windows), windows)
 
 
+def wide_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
+    """`rolling_correlations` with one row for all windows. `correlation_<length>` counts where `n_<length>` is full."""
+    return _side_by_side(paired, windows).where(f"n_{min(windows)} = {min(windows)}")
+
+
 def month_end_correlations(paired: DataFrame, windows: Sequence[int] = DEFAULTS.windows) -> DataFrame:
     """Each pair's last correlation in every month."""
     return _full_windows(month_end_rows(_side_by_side(paired, windows), series_keys(paired)), windows)

@@ -4,17 +4,20 @@ An asset's mean correlation with the other members is compared with its own rece
 fall is decoupling and a sharp rise contagion.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.config import DEFAULTS
 from lockstep.functions.signals import decoupling_scores, signal_flags
+from lockstep.operators.correlation import full_windows_only
 from lockstep.operators.pairs import PAIR
 from lockstep.operators.partitioning import spread
 from lockstep.operators.ranking import rank_within
 from lockstep.operators.regimes import GAUGE
 from lockstep.operators.series import drop_warmup, last_rows, on_latest_date
-from lockstep.operators.trailing import trailing_mean_and_std
+from lockstep.operators.trailing import stack_windows, trailing_mean_and_std
 
 MEMBER = ["ticker", *GAUGE]
 LEADERBOARD_COLUMNS = [
@@ -43,6 +46,18 @@ def member_totals(correlations: DataFrame) -> DataFrame:
     )
 
 
+def member_totals_of_wide(correlations: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """`member_totals` from `wide_correlations`. All windows of a day are added up and shuffled in one row."""
+    sums = []
+    for n in windows:
+        full = F.when(F.col(f"n_{n}") == n, F.col(f"correlation_{n}"))
+        sums += [F.sum(full).alias(f"total_corr_{n}"), F.count(full).alias(f"n_known_{n}")]
+        sums.append(F.max(f"n_{n}").alias(f"n_{n}"))
+    wide = directed_pairs(correlations).groupBy("universe_id", "price_date", "ticker").agg(*sums)
+    totals = full_windows_only(stack_windows(wide, windows))
+    return totals.select("universe_id", "price_date", "window_days", "ticker", "total_corr", "n_known")
+
+
 def asset_avg_corr(totals: DataFrame) -> DataFrame:
     """Each member's daily mean correlation with its fellow members; null if none is known."""
     return totals.withColumn("asset_avg_corr", F.try_divide("total_corr", "n_known")).drop("total_corr", "n_known")

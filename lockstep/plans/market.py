@@ -151,7 +151,9 @@ class Market:
     @cached_property
     def member_totals(self) -> DataFrame:
         """The sum and number of each member's correlations with the others."""
-        return decoupling.member_totals(self.universe_correlations)
+        windows = self.settings.windows
+        wide = correlation.wide_correlations(self.paired(by_universe=True), windows)
+        return decoupling.member_totals_of_wide(wide, windows)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -237,6 +239,10 @@ class StoredCorrelations(Market):
     def universe_correlations(self) -> DataFrame:
         return pairs.in_universes(self.correlations, self.universe_pairs)
 
+    @cached_property
+    def member_totals(self) -> DataFrame:
+        return decoupling.member_totals(self.universe_correlations)
+
     def correlations_of(self, chosen_pairs: DataFrame) -> DataFrame:
         return self.correlations.join(materialize(chosen_pairs.drop("tile")), PAIR)
 
