@@ -64,8 +64,12 @@ def asset_avg_corr(totals: DataFrame) -> DataFrame:
 
 
 def lagged_baseline(averages: DataFrame, lookback: int = DEFAULTS.baseline_lookback) -> DataFrame:
-    """Add `baseline_corr` and `baseline_std` over the `lookback` rows before today."""
-    stats = trailing_mean_and_std(spread(averages, *MEMBER), MEMBER, "asset_avg_corr", [lookback], include_today=False)
+    """Add `baseline_corr` and `baseline_std` over the `lookback` rows before today.
+
+    A universe's members stay together, so their daily rank needs no further shuffle. However wide it is, they number
+    only about the square root of its pairs, which all tasks have shared.
+    """
+    stats = trailing_mean_and_std(spread(averages, *GAUGE), MEMBER, "asset_avg_corr", [lookback], include_today=False)
     return stats.selectExpr(*averages.columns, "mean AS baseline_corr", "std AS baseline_std")
 
 
@@ -92,7 +96,10 @@ def score_decoupling(baselines: DataFrame) -> DataFrame:
 
 def rank_decouplers(scored: DataFrame) -> DataFrame:
     """Add each day's `decoupling_rank` within the universe: 1 is the sharpest fall."""
-    return scored.withColumn("decoupling_rank", rank_within(["price_date", *GAUGE], "decoupling_zscore"))
+    # A sort looks into the rows only where their first keys tie, so the first key tells most groups apart.
+    packed = F.expr("shiftleft(window_days::long, 52) ^ shiftleft(unix_date(price_date)::long, 32) ^ universe_id")
+    rank = rank_within(["packed", "price_date", *GAUGE], "decoupling_zscore")
+    return scored.withColumn("packed", packed).withColumn("decoupling_rank", rank).drop("packed")
 
 
 def decoupling_flags(scored: DataFrame, threshold: float = DEFAULTS.signal_threshold) -> DataFrame:
