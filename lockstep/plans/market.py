@@ -146,7 +146,9 @@ class Market:
         """Each universe's correlations with its `regime` of that day. The labels, being fewer, go to the lanes."""
         lanes = pairs.with_lane(self.universe_pairs).select("universe_id", "lane").distinct()
         labels = materialize(self.regimes.select(*GAUGE, "price_date", "regime")).join(lanes, "universe_id")
-        return self.universe_correlations.join(pairs.into_lanes(labels).hint("merge"), [*GAUGE, "price_date", "lane"])
+        # Looking the labels up spares each lane a second sort of its correlations.
+        delivered = pairs.into_lanes(labels).hint("shuffle_hash")
+        return self.universe_correlations.join(delivered, [*GAUGE, "price_date", "lane"])
 
     @cached_property
     def member_totals(self) -> DataFrame:
