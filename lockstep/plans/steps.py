@@ -20,6 +20,7 @@ from lockstep.operators import (
     trailing,
 )
 from lockstep.operators.pairs import PAIR
+from lockstep.operators.partitioning import spread
 from lockstep.plans import measures, stress
 from lockstep.plans.market import derived_market, open_market, whole_market
 from lockstep.sources.inputs import read_input
@@ -111,7 +112,9 @@ def pearson_from_moments(spark: SparkSession, source: str, settings: Settings =
 def corr_key(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the correlation keys that several rows share, and the pairs whose hyphens cause that."""
     keyed = correlation.with_corr_key(open_market(spark, source, settings).correlations)
-    return quality.check_unique(keyed, ["corr_key"], F.min(F.concat_ws("-", *PAIR)).alias("tickers"))
+    # Nearly all keys differ, so grouping them before their shuffle would only sort them twice.
+    named = spread(keyed.select("corr_key", F.concat_ws("-", *PAIR).alias("tickers")), "corr_key")
+    return quality.check_unique(named, ["corr_key"], F.min("tickers").alias("tickers"))
 
 
 def select_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
