@@ -4,7 +4,7 @@ There are far more pair-days than prices, so pair-days are made in the task that
 never shuffled. Two things could still overload a task:
 
 - A wide universe. Its members are hashed into blocks of about BLOCK_SIZE, and each two blocks make a
-  `tile` of some dozens of pairs. An ordinary universe is one tile or a few.
+  `tile` of some dozens of pairs. A universe of up to two blocks stays one tile, so one task adds up all its pairs.
 - The anchor, which is in most universes. Tiles are dealt into one `lane` per task, and the lane salts
   the joins. A ticker's returns are shuffled once to each lane that needs them, not once per pair.
 """
@@ -29,9 +29,8 @@ STRETCH_DAYS = 32
 def universe_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each universe's unordered pairs, with their `tile`. Repeated members count once."""
     members = members.select("universe_id", "ticker")
-    widths = members.groupBy("universe_id").agg(
-        F.expr(f"greatest(round(approx_count_distinct(ticker, 0.15) / {block_size}), 1)::long AS n_blocks")
-    )
+    n_blocks = f"round(approx_count_distinct(ticker, 0.15) / {block_size})::long"
+    widths = members.groupBy("universe_id").agg(F.expr(f"IF({n_blocks} > 2, {n_blocks}, 1) AS n_blocks"))
     # A member faces every block, so a wide universe is spread out before its rows multiply.
     seats = spread(members.join(widths, "universe_id"), "universe_id", "ticker").selectExpr(
         "universe_id",

@@ -35,7 +35,8 @@ _committing = RLock()
 _listing = RLock()
 
 # Snappy cannot shrink hex digests, which are most of the largest table. This halves them.
-_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Version 2 pages keep the lengths of strings apart from their characters, which then compress better.
+_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
 # Ten years cut a bucket into 120 cells, so more buckets would only make files too small to be worth opening.
 _TASKS_PER_DATED_BUCKET = 32
 
