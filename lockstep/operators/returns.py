@@ -46,9 +46,10 @@ def ticker_extents(clean: DataFrame, known: DataFrame | None = None) -> DataFram
 def daily_closes(clean: DataFrame, *details: str) -> DataFrame:
     """One row per ticker and date: the highest close, then the greatest `details`, nulls least.
 
-    This aggregates before the shuffle, so a ticker that was loaded over and over is no hot key later.
+    Each ticker goes to one task, so its returns need no second shuffle. That task holds a row for each day, however
+    often the ticker was loaded.
     """
-    days = clean.groupBy("ticker", "price_date")
+    days = spread(clean, "ticker").groupBy("ticker", "price_date")
     if not details:
         return days.agg(F.max("adj_close").alias("adj_close"))
     best = days.agg(F.max(F.struct("adj_close", *details)).alias("best"))
@@ -73,8 +74,10 @@ def align_to_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def log_returns(closes: DataFrame) -> DataFrame:
     """Add ln(close / the ticker's previous close), spanning any gap. Each ticker's first row goes."""
-    lagged = spread(closes, "ticker").withColumn("previous", F.lag("adj_close").over(by_date("ticker")))
-    return drop_warmup(lagged, "previous").selectExpr(*closes.columns, f"{LOG_RETURN} AS log_return")
+    # The dates alone tell which rows stay, so a reader who only counts them shuffles no closes or names.
+    before = {"previous": F.lag("adj_close"), "follows": F.lag(F.lit(True))}
+    lagged = spread(closes, "ticker").withColumns({name: lag.over(by_date("ticker")) for name, lag in before.items()})
+    return drop_warmup(lagged, "follows").selectExpr(*closes.columns, f"{LOG_RETURN} AS log_return")
 
 
 def aligned_returns(closes: DataFrame, calendar: DataFrame) -> DataFrame:
