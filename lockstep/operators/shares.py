@@ -5,15 +5,15 @@ it up, and again to bring it there. Here each task adds up the correlations that
 series straight to the gauge's task, as one row a year with an array for each column.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.operators import share_arrays
+from lockstep.operators import share_arrays, tile_arrays
 from lockstep.operators.decoupling import MEMBER
-from lockstep.operators.pairs import PAIR
+from lockstep.operators.pairs import PAIR, into_lanes, with_lane
 from lockstep.operators.partitioning import MAX_SALTED_KEYS, spread
 from lockstep.operators.regimes import GAUGE
 from lockstep.sources.scratch import materialize
@@ -67,6 +67,24 @@ def member_totals(correlations: DataFrame, pairs_by_universe: DataFrame) -> Data
     )
 
 
+def member_totals_of_returns(returns: DataFrame, pairs_by_universe: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """`member_totals` of the rolling correlations of tiled pairs, stored for several readers.
+
+    Each lane correlates its tiles as arrays and adds them up at once, so no pair's day becomes a row or is sorted.
+    """
+
+    def of_lane(pairs: pa.Table, histories: pa.Table) -> pa.Table:
+        return tile_arrays.lane_shares(pairs, histories, windows)
+
+    pairs = with_lane(pairs_by_universe, keep_tile=True)
+    needed = pairs.selectExpr("lane", "explode(array(ticker_a, ticker_b)) AS ticker").distinct()
+    packed = returns.groupBy("ticker").agg(F.expr("collect_list((unix_date(price_date) AS day, log_return)) AS own"))
+    histories = needed.join(packed, "ticker").selectExpr("lane AS lane", "ticker", "own.day", "own.log_return")
+    lanes = into_lanes(pairs).groupBy("lane").cogroup(into_lanes(histories).groupBy("lane"))
+    totals = _by_gauge(materialize(_merged(lanes.applyInArrow(of_lane, _MEMBER_SHARES))), MEMBER)
+    return totals.select("universe_id", "price_date", "window_days", "ticker", "total_corr", "n_known")
+
+
 def _in_chunks(rows: DataFrame, add_up: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """The shares of each task's rows, of which it holds a bounded number at a time."""
     n_at_once = _ROWS_AT_ONCE

@@ -204,11 +204,18 @@ class Market:
         """The scores, ranked and flagged."""
         return decoupling.decoupling_flags(self.scores, self.settings.signal_threshold)
 
+    @cached_property
+    def kept_totals(self) -> DataFrame:
+        """The rows of `member_totals`, worked out on arrays and kept in scratch space."""
+        return shares.member_totals_of_returns(self.returns, self.universe_pairs, self.settings.windows)
+
+    def reported_flags(self) -> DataFrame:
+        """The flags from the kept totals."""
+        return decoupling.decoupling_flags(self.scores_of(self.kept_totals), self.settings.signal_threshold)
+
     def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
         """The labelled gauge and the flags, from a single pass over the pairs."""
-        totals = materialize(self.member_totals)
-        flags = decoupling.decoupling_flags(self.scores_of(totals), self.settings.signal_threshold)
-        return self.regimes_of(regimes.gauge_from_totals(totals)), flags
+        return self.regimes_of(regimes.gauge_from_totals(self.kept_totals)), self.reported_flags()
 
     @cached_property
     def latest_matrix(self) -> DataFrame:
@@ -256,6 +263,10 @@ class StoredCorrelations(Market):
     def member_totals(self) -> DataFrame:
         return decoupling.member_totals(self.universe_correlations)
 
+    @cached_property
+    def kept_totals(self) -> DataFrame:
+        return materialize(self.member_totals)
+
     def correlations_of(self, chosen_pairs: DataFrame) -> DataFrame:
         return self.correlations.join(materialize(chosen_pairs.drop("tile")), PAIR)
 
@@ -386,6 +397,9 @@ class StoredMarts(StoredCorrelations):
     def matrix_dates(self) -> DataFrame:
         return series.latest_dates(self.latest_matrix, GAUGE)
 
+    def reported_flags(self) -> DataFrame:
+        return self.flags
+
     def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
         return self.regimes, self.flags
 
