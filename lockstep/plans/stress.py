@@ -30,7 +30,7 @@ def yearly_avg_corr(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 def top_decoupler_days(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank assets by the days a year on which they were their universe's sharpest decoupler."""
-    return reports.top_decoupler_days(open_market(spark, source, settings).flags)
+    return reports.top_decoupler_days(open_market(spark, source, settings).reported_flags())
 
 
 def stress_breadth(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +55,7 @@ def decoupling_order(spark: SparkSession, source: str, settings: Settings = DEFA
 
 def decoupling_followers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how often one asset's decoupling is followed within a week by another's."""
-    return episodes.decoupling_followers(open_market(spark, source, settings).flags)
+    return episodes.decoupling_followers(open_market(spark, source, settings).reported_flags())
 
 
 def event_review(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
