@@ -55,9 +55,9 @@ def regime_transitions(regimes: DataFrame) -> DataFrame:
 
 def decoupling_order(regimes: DataFrame, flags: DataFrame) -> DataFrame:
     """The assets flagged during each episode, ranked by their first flag in it."""
-    day = [*GAUGE, "price_date"]
-    # Each stress day knows its episode, so an equi-join on the day does the work of a range join.
-    flagged = flags.where("decoupling_flag").join(_stress_days(regimes).select(*day, "start_date"), day)
+    # The calendar bounds a gauge's episodes, so each flag can look through them, and the flags need no sort.
+    spans = stress_episodes(regimes).select(*EPISODE, "end_date").hint("shuffle_hash")
+    flagged = flags.where("decoupling_flag").join(spans, GAUGE).where("price_date BETWEEN start_date AND end_date")
     movers = flagged.groupBy(*EPISODE, "ticker").agg(
         F.expr("min(price_date) AS first_flag_date"),
         F.expr("datediff(min(price_date), start_date) AS days_after_start"),

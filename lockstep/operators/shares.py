@@ -6,12 +6,13 @@ series straight to the gauge's task, as one row a year with an array for each co
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.operators import share_arrays, tile_arrays
+from lockstep.operators import share_arrays, tile_arrays, total_arrays
 from lockstep.operators.decoupling import MEMBER
 from lockstep.operators.pairs import PAIR, into_lanes, with_lane
 from lockstep.operators.partitioning import MAX_SALTED_KEYS, spread
@@ -21,10 +22,10 @@ from lockstep.sources.scratch import materialize
 # A universe with more pairs lies in so many tasks that its shares are merged by member before they meet.
 WIDE_PAIRS = 2_000
 _ROWS_AT_ONCE = 1 << 19
-_MEMBER_SHARES = (
-    "ticker string, universe_id long, window_days int, "
-    "price_date array<date>, total_corr array<double>, n_known array<long>"
-)
+_TOTALS = "universe_id long, window_days int, price_date array<date>, total_corr array<double>, n_known array<long>"
+_MEMBER_SHARES = f"ticker string, {_TOTALS}"
+_BASELINES = f"{_MEMBER_SHARES}, baseline_corr array<double>, baseline_std array<double>"
+_TILE_SHARES = "ticker string, universe_id long, window_days int, price_date binary, total_corr binary, n_known binary"
 _GAUGE_SHARES = (
     "universe_id long, window_days int, price_date array<date>, mean array<double>, variance array<double>, "
     "min_corr array<double>, max_corr array<double>, n_known array<long>, n_pairs array<long>"
@@ -67,8 +68,8 @@ def member_totals(correlations: DataFrame, pairs_by_universe: DataFrame) -> Data
     )
 
 
-def member_totals_of_returns(returns: DataFrame, pairs_by_universe: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """`member_totals` of the rolling correlations of tiled pairs, stored for several readers.
+def shares_of_returns(returns: DataFrame, pairs_by_universe: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Each tile's share in its members' daily totals of rolling correlations, stored for several readers.
 
     Each lane correlates its tiles as arrays and adds them up at once, so no pair's day becomes a row or is sorted.
     """
@@ -81,8 +82,22 @@ def member_totals_of_returns(returns: DataFrame, pairs_by_universe: DataFrame, w
     packed = returns.groupBy("ticker").agg(F.expr("collect_list((unix_date(price_date) AS day, log_return)) AS own"))
     histories = needed.join(packed, "ticker").selectExpr("lane AS lane", "ticker", "own.day", "own.log_return")
     lanes = into_lanes(pairs).groupBy("lane").cogroup(into_lanes(histories).groupBy("lane"))
-    totals = _by_gauge(materialize(_merged(lanes.applyInArrow(of_lane, _MEMBER_SHARES))), MEMBER)
-    return totals.select("universe_id", "price_date", "window_days", "ticker", "total_corr", "n_known")
+    return materialize(lanes.applyInArrow(of_lane, _TILE_SHARES))
+
+
+def gauge_totals(tile_shares: DataFrame) -> DataFrame:
+    """Daily totals that take in several members at once, each in the task of its gauge. A day may have several."""
+    return _by_gauge(tile_shares.drop("ticker").mapInArrow(total_arrays.gauge_totals, _TOTALS), GAUGE)
+
+
+def totals_with_baselines(tile_shares: DataFrame, lookback: int) -> DataFrame:
+    """The rows of `decoupling.member_totals`, with the columns that `decoupling.lagged_baseline` adds.
+
+    A member's shares meet in one task. Its days become rows only once they have their baselines, so none is sorted.
+    """
+    shares = F.collect_list(F.struct(*total_arrays.PACKED)).alias("shares")
+    members = spread(tile_shares, *MEMBER).groupBy(MEMBER).agg(shares)
+    return _unpacked(members.mapInArrow(partial(total_arrays.member_baselines, lookback=lookback), _BASELINES), MEMBER)
 
 
 def _in_chunks(rows: DataFrame, add_up: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -113,7 +128,11 @@ def _merged(shares: DataFrame) -> DataFrame:
 
 def _by_gauge(shares: DataFrame, keys: list[str]) -> DataFrame:
     """Move shares to their gauge's task and give each day its row. Sorting the few shares eases the days' sort."""
+    return _unpacked(spread(shares, *GAUGE).sortWithinPartitions(*keys, F.col("price_date")[0]), keys)
+
+
+def _unpacked(shares: DataFrame, keys: list[str]) -> DataFrame:
+    """A row for each day in the arrays."""
     arrays = [name for name in shares.columns if name not in (*keys, "price_date")]
-    ordered = spread(shares, *GAUGE).sortWithinPartitions(*keys, F.col("price_date")[0])
-    days = ordered.selectExpr("*", "posexplode(price_date) AS (place, day)")
+    days = shares.selectExpr("*", "posexplode(price_date) AS (place, day)")
     return days.selectExpr(*keys, "day AS price_date", *(f"{name}[place] AS {name}" for name in arrays))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from lockstep.functions.exact import rounded
 
 # Correlations are cut at these binary places into three digits whose products add up exactly.
-_DIGIT_PLACES = (16, 33, 50)
+DIGIT_PLACES = (16, 33, 50)
 
 
 def in_two_parts(term: str) -> list[str]:
@@ -88,7 +88,7 @@ def trailing_mean_and_std(
     Nulls count only as rows. Correlations can hover around 0.999, where a variance from raw sums would
     be all rounding error. Taken digit by digit it is not, and a constant series has exactly none.
     """
-    cuts = ["0", *(rounded(column, places) for places in _DIGIT_PLACES)]
+    cuts = ["0", *(rounded(column, places) for places in DIGIT_PLACES)]
     digits = {name: f"({fine} - {coarse})" for name, coarse, fine in zip("abc", cuts, cuts[1:])}
     products = list(combinations_with_replacement(digits, 2))
     terms = {"known": [f"int({column} IS NOT NULL)"]}

@@ -21,6 +21,7 @@ from lockstep.operators import (
     shares,
 )
 from lockstep.operators.pairs import PAIR, Reach
+from lockstep.operators.partitioning import spread
 from lockstep.operators.regimes import GAUGE
 from lockstep.sources import tables
 from lockstep.sources.inputs import read_input
@@ -28,6 +29,8 @@ from lockstep.sources.scratch import materialize
 from lockstep.sources.warehouse import Warehouse
 
 _RANK_AND_FLAGS = "decoupling_rank", "decoupling_flag", "contagion_flag"
+_MEMBER_DAY = "universe_id", "price_date", "window_days", "ticker"
+_BASELINE = "baseline_corr", "baseline_std"
 
 
 class Market:
@@ -204,18 +207,30 @@ class Market:
         """The scores, ranked and flagged."""
         return decoupling.decoupling_flags(self.scores, self.settings.signal_threshold)
 
+    @cached_property
+    def kept_shares(self) -> DataFrame:
+        """Each tile's share in `member_totals`, worked out on arrays and kept in scratch space."""
+        return shares.shares_of_returns(self.returns, self.universe_pairs, self.settings.windows)
+
     @cached_property
     def kept_totals(self) -> DataFrame:
-        """The rows of `member_totals`, worked out on arrays and kept in scratch space."""
-        return shares.member_totals_of_returns(self.returns, self.universe_pairs, self.settings.windows)
+        """The rows of `member_totals`, from the kept shares."""
+        return self._kept_days.drop(*_BASELINE)
+
+    @cached_property
+    def _kept_days(self) -> DataFrame:
+        days = shares.totals_with_baselines(self.kept_shares, self.settings.baseline_lookback)
+        return days.select(*_MEMBER_DAY, "total_corr", "n_known", *_BASELINE)
 
     def reported_flags(self) -> DataFrame:
-        """The flags from the kept totals."""
-        return decoupling.decoupling_flags(self.scores_of(self.kept_totals), self.settings.signal_threshold)
+        """The flags from the kept shares. Only the rows and columns that a report needs go on to their gauge's task."""
+        baselines = decoupling.asset_avg_corr(self._kept_days).select(*_MEMBER_DAY, "asset_avg_corr", *_BASELINE)
+        scores = spread(decoupling.score_decoupling(baselines), *GAUGE)
+        return decoupling.decoupling_flags(scores, self.settings.signal_threshold)
 
     def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
         """The labelled gauge and the flags, from a single pass over the pairs."""
-        return self.regimes_of(regimes.gauge_from_totals(self.kept_totals)), self.reported_flags()
+        return self.regimes_of(regimes.gauge_from_totals(shares.gauge_totals(self.kept_shares))), self.reported_flags()
 
     @cached_property
     def latest_matrix(self) -> DataFrame:
@@ -267,6 +282,12 @@ class StoredCorrelations(Market):
     def kept_totals(self) -> DataFrame:
         return materialize(self.member_totals)
 
+    def reported_flags(self) -> DataFrame:
+        return decoupling.decoupling_flags(self.scores_of(self.kept_totals), self.settings.signal_threshold)
+
+    def regimes_and_flags(self) -> tuple[DataFrame, DataFrame]:
+        return self.regimes_of(regimes.gauge_from_totals(self.kept_totals)), self.reported_flags()
+
     def correlations_of(self, chosen_pairs: DataFrame) -> DataFrame:
         return self.correlations.join(materialize(chosen_pairs.drop("tile")), PAIR)
 
