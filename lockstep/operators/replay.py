@@ -4,6 +4,9 @@ Runs are numbered from 0, and hindsight is one more after the last. Up to its fi
 corrected, a run's history is that of hindsight. So no history is copied for each run: a return that was ever different
 carries its value in every run, and a pair is worked out again, in its own lane, only from its universe's first
 difference on. That is done for all runs at once; see `run_arrays`.
+
+Most runs only add later days to what the run before knew, which changes no earlier return or correlation. Such runs
+form a spell, and only its last one is worked out. The others take its values on the days that they know.
 """
 
 from collections.abc import Sequence
@@ -58,20 +61,38 @@ def returns_by_run(versions: DataFrame, dates: Sequence[date], anchor: str) -> D
     calendar = closes.where(F.col("ticker") == anchor).groupBy("price_date").agg(F.min("first_run").alias("opened"))
     aligned = align_to_calendar(closes, calendar).withColumn("first_run", F.greatest("first_run", "opened"))
     is_revised = F.expr(f"first_run > 0 OR last_run < {hindsight}")
+    # The last settled close gets a `revised_from` too, since the first revised return starts from it.
+    up_to_next = by_date("ticker").rowsBetween(Window.unboundedPreceding, 1)
     places = {
-        "revised_from": F.min(F.when(is_revised, F.col("price_date"))).over(Window.partitionBy("ticker")),
-        "next_date": F.coalesce(F.lead("price_date").over(by_date("ticker")), "price_date"),
+        "revised_from": F.min(F.when(is_revised, F.col("price_date"))).over(up_to_next),
+        "previous": F.lag("adj_close").over(by_date("ticker")),
     }
-    runs = f"IF(next_date >= revised_from, sequence(first_run, last_run), array({hindsight}))"
+    placed = spread(aligned.where("first_run <= last_run"), "ticker").withColumns(places)
+    settled = drop_warmup(placed.where(f"price_date < coalesce(revised_from, {_NEVER})"), "previous")
+    revised = _revised_returns(placed.where("revised_from IS NOT NULL").select(closes.columns), hindsight)
+    return settled.selectExpr("ticker", "price_date", f"array({LOG_RETURN}) AS log_return").union(revised)
+
+
+def _revised_returns(closes: DataFrame, hindsight: int) -> DataFrame:
+    """Every run's returns between some closes, each of which stood from its `first_run` to its `last_run`.
+
+    A ticker's spell ends before a run that corrects one of its closes or fills a gap.
+    """
+    whole = Window.partitionBy("ticker")
+    ends = F.expr(f"collect_set(IF(first_run > reached_by, first_run - 1, {hindsight}))").over(whole)
     lagged = (
-        spread(aligned.where("first_run <= last_run"), "ticker")
-        .withColumns(places)
-        .withColumn("run", F.expr(f"explode({runs})"))
-        .withColumn("previous", F.lag("adj_close").over(by_date("ticker", "run")))
+        closes.withColumn("reached_by", F.min("first_run").over(whole.orderBy(F.desc("price_date"))))
+        .withColumn("ends", F.sort_array(ends))
+        .selectExpr("*", "posexplode(ends) AS (spell, run)")
+        .where("run BETWEEN first_run AND last_run")
+        .withColumn("n_runs", F.expr("run - greatest(first_run - 1, get(ends, spell - 1))"))
+        .withColumn("previous", F.lag("adj_close").over(by_date("ticker", "spell")))
     )
-    own = drop_warmup(lagged, "previous").withColumn("log_return", F.expr(LOG_RETURN))
-    packed = pack_returns(own, "IF(price_date >= revised_from, run, 0)", "price_date")
-    return packed.withColumnRenamed("returns", "log_return")
+    own = drop_warmup(lagged, "previous").withColumn("log_return", F.expr(f"array_repeat({LOG_RETURN}, n_runs)"))
+    known = pack_returns(own, "spell", "price_date").withColumn("known", F.flatten(F.array_compact("returns")))
+    # Once a run has a day's return, all later runs have one too. So only the first runs can lack it.
+    padded = f"array_repeat(NULL, {hindsight + 1} - size(known)) || known"
+    return known.selectExpr("ticker", "price_date", f"{padded} AS log_return")
 
 
 def in_hindsight(by_run: DataFrame) -> DataFrame:

@@ -54,6 +54,14 @@ def pair_sums(a: np.ndarray, b: np.ndarray, windows: Sequence[int]) -> Iterator[
         yield sums
 
 
+def _spells(a: np.ndarray, b: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last run of each spell in which runs only add later `common` days to a pair, and the spell of every run."""
+    reached = np.logical_or.accumulate(common[:, ::-1], axis=1)[:, ::-1]
+    differs = (common[:-1] | common[1:]) & ((a[:-1] != a[1:]) | (b[:-1] != b[1:]))
+    is_last = np.append((differs & reached[:-1]).any(axis=1), True)
+    return np.flatnonzero(is_last), is_last.cumsum() - is_last
+
+
 def _arrays(lists: pa.ChunkedArray) -> list[np.ndarray]:
     return [one.values.to_numpy(zero_copy_only=False) for one in lists]
 
@@ -80,8 +88,10 @@ def sum_correlations(seats: pa.Table, windows: Sequence[int]) -> pa.Table:
                 continue
             start, columns = max(n_before - max(windows) + 1, 0), np.searchsorted(calendar, common[n_before:])
             a, b = (_known_on(own[start:], days[t], returns[t], n_runs) for t, own in zip((ticker, partner), places))
-            for total, sums in zip(totals, pair_sums(a, b, windows)):
-                total[columns] += np.moveaxis(sums[..., n_before - start :], -1, 0)
+            known, wanted = ~np.isnan(a + b), slice(n_before - start, None)
+            ends, spell = _spells(a, b, known)
+            for total, sums in zip(totals, pair_sums(a[ends], b[ends], windows)):
+                total[columns] += np.moveaxis(sums[:, spell, wanted] * known[:, wanted], -1, 0)
     return pa.table(
         {
             "universe_id": pa.repeat(seats["universe_id"][0], len(windows)),
