@@ -42,10 +42,9 @@ def revise_matrices(warehouse: Warehouse, closes: LiveCloses, market: Market, ch
 def revise_alerts(warehouse: Warehouse, closes: LiveCloses, market: Market, changed: DataFrame) -> None:
     """Add, revise and withdraw the alerts of the universes with a changed ticker, from their first change on."""
     stale = StaleUniverses(warehouse, closes, market, changed)
-    stale.catch_up(tables.LIVE_GAUGE, regimes.daily_corr_stats)
     births = stale.pairs.groupBy("universe_id").agg(F.min("born").alias("born"))
     # An alert compares with the regime of the day before, which takes a whole lookback.
-    gauge = stale.leading_up(tables.LIVE_GAUGE, births, market.settings.stress_lookback)
+    gauge = stale.catch_up(tables.LIVE_GAUGE, regimes.daily_corr_stats, births, market.settings.stress_lookback)
     alerts = episodes.regime_alerts(market.regimes_of(gauge))
     warehouse.upsert_since(tables.LIVE_ALERTS, stale.universes, rows_since(alerts, stale.universes))
 
@@ -53,9 +52,9 @@ def revise_alerts(warehouse: Warehouse, closes: LiveCloses, market: Market, chan
 def revise_leaderboards(warehouse: Warehouse, closes: LiveCloses, market: Market, changed: DataFrame) -> None:
     """Replace the leaderboards that a change reaches."""
     stale = StaleUniverses(warehouse, closes, market, changed)
-    stale.catch_up(tables.LIVE_MEMBER_TOTALS, decoupling.member_totals)
     births = decoupling.directed_pairs(stale.pairs).groupBy("universe_id", "ticker").agg(F.min("born").alias("born"))
-    totals = stale.leading_up(tables.LIVE_MEMBER_TOTALS, births, market.settings.baseline_lookback)
+    lookback = market.settings.baseline_lookback
+    totals = stale.catch_up(tables.LIVE_MEMBER_TOTALS, decoupling.member_totals, births, lookback)
     latest = decoupling.latest_snapshot(rows_since(market.scores_of(totals), stale.universes))
 
     # A correction that freezes the closes can take away a board's day, and the last scored one may be years older.
@@ -84,9 +83,16 @@ class StaleUniverses:
         together = salted_join(self.pairs.drop("since"), sized, ["universe_id"], "tile", size="n_pairs")
         self.live_pairs = materialize(together.where("ended >= since").drop("n_pairs"))
 
-    def catch_up(self, table: tables.Table, summarise: Callable[[DataFrame], DataFrame]) -> None:
-        """Revise a stored daily summary of the correlations."""
-        self._warehouse.upsert_since(table, self.universes, summarise(self._closes.correlations_since(self.live_pairs)))
+    def catch_up(
+        self, table: tables.Table, summarise: Callable[[DataFrame], DataFrame], births: DataFrame, n_rows: int
+    ) -> DataFrame:
+        """Revise a stored daily summary of the correlations, and return its rows as `leading_up` does."""
+        fresh = summarise(self._closes.correlations_since(self.live_pairs))
+        # A new table has nothing to compare with, and no older rows to search.
+        if not self._warehouse.exists(table):
+            return self._warehouse.store(table, fresh)
+        self._warehouse.upsert_since(table, self.universes, fresh)
+        return self.leading_up(table, births, n_rows)
 
     def leading_up(self, table: tables.Table, births: DataFrame, n_rows: int) -> DataFrame:
         """The revised rows of such a summary, and at least the `n_rows` before them in each series."""
